@@ -69,11 +69,15 @@ class Valuation:
         tables = self.tables
         return enrich_properties(tables.hotel_catalog, tables.award_chart, tables.brand_chains, self.rules.property_countries)
 
+    @cached_property
+    def priced(self) -> DataFrame:
+        """The flexible rates with dollar price and phone key."""
+        return priced_rates(self.rates, self.rules.rate_type, self.rules.rate_countries, self.rules.usd_rates)
+
     @cached_property
     def normalized(self) -> DataFrame:
-        """The flexible rates with region, dollar price, tidy city and phone key."""
-        priced = priced_rates(self.rates, self.rules.rate_type, self.rules.rate_countries, self.rules.usd_rates)
-        return with_listing(priced, self.tables.search_regions)
+        """The priced rates with region and tidy city."""
+        return with_listing(self.priced, self.tables.search_regions)
 
     @cached_property
     def nights(self) -> DataFrame:
