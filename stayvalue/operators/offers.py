@@ -49,6 +49,11 @@ def project_address(entries: DataFrame, keys: Sequence[str] | None = None) -> Da
     )
 
 
+def room_description() -> Column:
+    """The free text of ``offer``, which begins with the label of its rate."""
+    return _text("offer.room.description.text")
+
+
 def project_room(offers: DataFrame) -> DataFrame:
     """Take the room's category, bed count and bed type from ``offer``. Each may be missing."""
     estimate = "offer.room.typeEstimated"
@@ -78,7 +83,7 @@ def unnest_offers(decoded: DataFrame, carry: Sequence[str], keep_empty: bool = F
     offers = project_room(hotels.select("*", explode("offers").alias("offer_no", "offer"))).withColumns(
         {
             "check_in_date": parse_date("offer.checkInDate"),
-            "rate_type": rate_label(_text("offer.room.description.text")),
+            "rate_type": rate_label(room_description()),
             "currency": _text("offer.price.currency"),
             "base": parse_number("offer.price.base"),
             "total": parse_number("offer.price.total"),

@@ -24,23 +24,25 @@ def _decoded(markup: str) -> str:
 IS_WELL_FORMED = r"regexp_matches(kml, '</(\w+:)?kml>\s*$')"
 CATALOG_COLUMNS = ", ".join(CATALOG.names)
 
-PLACEMARKS = f"""
+PLACEMARK_VALUES = f"""
 WITH files AS (
     SELECT file_id, exported_at, regexp_extract_all(kml, {_element("Placemark")}, 1) AS found
     FROM catalog_files WHERE {IS_WELL_FORMED}
 ), marks AS (
     SELECT file_id, exported_at, unnest(found) AS mark, generate_subscripts(found, 1)::INTEGER AS position FROM files
-), texts AS (
-    SELECT *, regexp_extract(mark, {_element("name")}, 1) AS raw_name,
-           list_transform(regexp_extract_all(mark, {_element("value")}, 1), lambda raw: {_decoded("raw")}) AS v
-    FROM marks
 )
-SELECT file_id, position, exported_at, coalesce(len(v), 0)::INTEGER AS value_count, {_decoded("raw_name")} AS name,
+SELECT file_id, position, exported_at, {_decoded("raw_name")} AS name,
+       list_transform(regexp_extract_all(mark, {_element("value")}, 1), lambda raw: {_decoded("raw")}) AS v
+FROM (SELECT *, regexp_extract(mark, {_element("name")}, 1) AS raw_name FROM marks)
+"""
+
+PLACEMARKS = f"""
+SELECT file_id, position, exported_at, coalesce(len(v), 0)::INTEGER AS value_count, name,
        v[1] AS brand, v[2] AS hotel_id, {number("v[3]")} AS lon, {number("v[4]")} AS lat, v[5] AS category,
        v[7] AS website_url, v[10] AS localization, v[11] AS property_type, v[12] AS address, v[13] AS city,
        v[14] AS postal_code, v[15] AS country, v[16] AS phone_number, v[17] AS rating, v[18] AS reviews,
        v[19] AS state, v[21] AS description
-FROM texts
+FROM ({PLACEMARK_VALUES})
 """
 
 ENRICHED_PROPERTIES = f"""
