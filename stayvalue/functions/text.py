@@ -41,7 +41,10 @@ def format_city(name: Column | str, keep: Sequence[str] = VERBATIM_WORDS) -> Col
     """
     words = F.regexp_extract_all(name, F.lit(r"(?U)[^\s-]+"), 0)
     capitalised = F.transform(words, lambda word: F.when(word.isin(*keep), word).otherwise(F.initcap(word)))
-    return _unless_empty(name, F.array_join(capitalised, " "))
+    # Most names are single-spaced words too long to be kept, and need no splitting.
+    long_word = rf"\p{{L}}{{{max(map(len, keep), default=0) + 1},}}+"
+    is_plain = as_column(name).rlike(rf"^{long_word}(?: {long_word}){{0,9}}\z")
+    return _unless_empty(name, F.when(is_plain, F.initcap(name)).otherwise(F.array_join(capitalised, " ")))
 
 
 def normalize_phone(phone: Column | str) -> Column:

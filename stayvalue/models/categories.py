@@ -40,7 +40,7 @@ def suggested_categories(hotels: DataFrame, chart: DataFrame, brands: DataFrame,
     """Each hotel's ``predicted_category`` from a model fitted without it. A positive ``gap`` is a bargain."""
     examples = _with_features(hotels, brands).selectExpr("hotel_id", "category", "avg_min_rate", "features", "double(category) AS label")
     regression = LinearRegression(solver="normal", regParam=0.01)
-    estimated = predict_out_of_fold(regression, materialize(examples, "examples"), ["hotel_id"], F.col("prediction"), seed)
+    estimated = predict_out_of_fold(regression, materialize(examples, "examples"), ["hotel_id"], seed)
     guess = "coalesce(estimate, (array_min(chart) + array_max(chart)) / 2)"
     return (
         estimated.withColumn("chart", chart.agg(F.collect_set("category")).scalar())

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml import Estimator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayvalue.functions.parsing import as_column
-from stayvalue.operators.tables import union_batches
 from stayvalue.session import run_together
 
 FOLDS = 5
@@ -42,18 +42,23 @@ def mean_log_error(estimate: str, price: str) -> Column:
     return F.avg(F.abs(F.log(estimate) - F.log(price)))
 
 
-def predict_out_of_fold(estimator: Estimator, rows: DataFrame, unit: Sequence[str], answer: Column, seed: int) -> DataFrame:
-    """Add ``estimate``, the ``answer`` of a model that was fitted without the row's ``unit``.
+def predict_out_of_fold(estimator: Estimator, rows: DataFrame, unit: Sequence[str], seed: int) -> DataFrame:
+    """Add ``estimate``, the weighted sum of a linear model that was fitted without the row's ``unit``.
 
     ``rows`` has ``features`` and a ``label``, which is null for rows that are only to be scored. The
-    estimate is null where the other folds hold nothing to learn from.
+    estimate is null where the other folds hold nothing to learn from. The models' weights become
+    literals, so one pass scores all folds.
     """
     fold = F.pmod(F.xxhash64(F.lit(seed), *unit), F.lit(FOLDS))
 
-    def held_out(number: int) -> DataFrame:
-        training, scored = rows.where((fold != number) & F.isnotnull("label")), rows.where(fold == number)
+    def estimate_for(number: int) -> Column:
+        training = rows.where((fold != number) & F.isnotnull("label"))
         if training.isEmpty():
-            return scored.withColumn("estimate", F.lit(None).cast("double"))
-        return estimator.copy().fit(training).transform(scored).select(*rows.columns, answer.alias("estimate"))
-
-    return union_batches(*run_together(rows.sparkSession, *(partial(held_out, number) for number in range(FOLDS))))
+            return F.lit(None).cast("double")
+        model = estimator.copy().fit(training)
+        weights = F.lit(model.coefficients.toArray().tolist())
+        terms = F.zip_with(vector_to_array("features"), weights, lambda feature, weight: feature * weight)
+        return F.when(fold == number, F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term))
+
+    estimates = run_together(rows.sparkSession, *(partial(estimate_for, number) for number in range(FOLDS)))
+    return rows.withColumn("estimate", F.coalesce(*estimates))

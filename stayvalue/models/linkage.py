@@ -6,7 +6,7 @@ two agree. Phones supply the training labels and nothing else.
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,11 +131,14 @@ def link_records(rates: DataFrame, properties: DataFrame, min_score: float = 0.5
         *RECORD, "hotel_id", _agreement().alias("agreement"), F.expr("double(hotel_id = phone_hotel_id) AS label")
     )
     examples = materialize(pairs, "pairs").withColumn("features", array_to_vector("agreement"))
-    likelihood = F.round(vector_to_array("probability")[1], 6)
     classifier = LogisticRegression(family="binomial", regParam=0.001, maxIter=30, tol=1e-4)
-    scored = predict_out_of_fold(classifier, examples, ["chain_code", "name", "street"], likelihood, seed)
-    best = first_row(scored.where(F.col("estimate") >= min_score), RECORD, [F.desc("estimate"), F.desc("agreement"), "hotel_id"])
-    return records.join(best, RECORD, "left").selectExpr(*RECORD, "phone_hotel_id", "hotel_id AS predicted_hotel_id", "estimate AS score")
+    plausible = (
+        predict_out_of_fold(classifier, examples, ["chain_code", "name", "street"], seed)
+        .selectExpr("*", "round(1 / (1 + exp(-estimate)), 6) AS score", "hotel_id AS predicted_hotel_id")
+        .where(F.col("score") >= min_score)
+    )
+    best = first_row(plausible, RECORD, [F.desc("score"), F.desc("agreement"), "hotel_id"])
+    return records.join(best, RECORD, "left").select(*RECORD, "phone_hotel_id", "predicted_hotel_id", "score")
 
 
 def link_agreement(links: DataFrame) -> DataFrame:

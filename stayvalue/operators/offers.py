@@ -15,12 +15,11 @@ from stayvalue.sources.responses import decode_responses
 ADDRESS_COLUMNS = ("zip_code", "city", "country", "state")
 
 
-def _text(variant: str) -> Column:
-    """A JSON member as text, or null if it is empty, an object or an array."""
-    text = f"try_variant_get({variant}, '$', 'string')"
+def _text(member: str) -> Column:
+    """A member's text, or null if it is empty or is the JSON of an object or array that stood in its place."""
     return F.expr(
-        f"""CASE WHEN substring({text}, 1, 1) NOT IN ('', '{{', '[') THEN {text}
-                 WHEN schema_of_variant({variant}) = 'STRING' THEN nullif({text}, '') END"""
+        f"""CASE WHEN ascii({member}) NOT IN (0, ascii('{{'), ascii('[')) THEN {member}
+                 WHEN try_parse_json({member}) IS NULL THEN nullif({member}, '') END"""
     )
 
 
@@ -43,7 +42,8 @@ def project_address(entries: DataFrame, keys: Sequence[str] | None = None) -> Da
     columns = {name: _text(f"get(_members, {index})") for index, name in enumerate(ADDRESS_COLUMNS, start=1)}
     return (
         entries.withColumn("_members", members)
-        .withColumns({"street": _text("try_variant_get(get(_members, 0), '$[0]')"), **columns})
+        .withColumn("street", F.expr("get(from_json(get(_members, 0), 'ARRAY<STRING>'), 0)"))
+        .withColumns({"street": _text("street"), **columns})
         .withColumn("street_num", street_number("street"))
         .drop("_members")
     )

@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from stayvalue.schemas import RESPONSES, TEXT, schema
 
-# Text members are variants, which tell a string from an object. Numbers are read as text because
-# they may be quoted. The address is a map, which keeps its members in document order.
+# Every leaf is read as text, because numbers may be quoted. The address is a map, which keeps its
+# members in document order.
 HOTEL = """STRUCT<
-    name: VARIANT, chainCode: VARIANT, longitude: STRING, latitude: STRING,
-    address: MAP<STRING, VARIANT>, contact: STRUCT<phone: VARIANT>>"""
+    name: STRING, chainCode: STRING, longitude: STRING, latitude: STRING,
+    address: MAP<STRING, STRING>, contact: STRUCT<phone: STRING>>"""
 OFFER = """STRUCT<
     checkInDate: STRING,
     room: STRUCT<
-        description: STRUCT<text: VARIANT>,
-        typeEstimated: STRUCT<category: VARIANT, beds: STRING, bedType: VARIANT>>,
-    price: STRUCT<currency: VARIANT, base: STRING, total: STRING>>"""
+        description: STRUCT<text: STRING>,
+        typeEstimated: STRUCT<category: STRING, beds: STRING, bedType: STRING>>,
+    price: STRUCT<currency: STRING, base: STRING, total: STRING>>"""
 ENVELOPE = f"""
     _answer STRUCT<errors: STRING, data: ARRAY<STRUCT<hotel: {HOTEL}, offers: ARRAY<{OFFER}>>>>,
     _complete BOOLEAN, _misshapen STRING"""
