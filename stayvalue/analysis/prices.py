@@ -31,19 +31,15 @@ def price_index(flagged: DataFrame) -> DataFrame:
 def flexible_premium(rates: DataFrame, flexible: str = FLEXIBLE_RATE) -> DataFrame:
     """Per chain and other rate label, how the flexible price of the same room compares with it."""
     usable = rates.where(F.col("country").isin(*RATE_COUNTRIES) & (finite("total") > 0))
-    lowest = materialize(
-        drop_missing(usable, ["chain_code", "name", "check_in_date", "rate_type"])
-        .groupBy(*SAME_ROOM, "rate_type")
-        .agg(F.min("total").alias("total")),
-        "rooms",
-    )
-    # Structs compare with nulls equal.
-    rooms = lowest.select(F.struct(*SAME_ROOM).alias("same_room"), "rate_type", "total")
     is_flexible = F.col("rate_type") == flexible
+    # The window holds one row per rate that a single search offered for a single room.
     return (
-        rooms.where(~is_flexible)
-        .join(rooms.where(is_flexible).selectExpr("same_room", "total AS flexible_total"), "same_room")
-        .groupBy("same_room.chain_code", "rate_type")
+        drop_missing(usable, ["chain_code", "name", "check_in_date", "rate_type"])
+        .groupBy(*SAME_ROOM, "rate_type")
+        .agg(F.min("total").alias("total"))
+        .withColumn("flexible_total", F.min(F.when(is_flexible, F.col("total"))).over(Window.partitionBy(*SAME_ROOM)))
+        .where(~is_flexible & F.isnotnull("flexible_total"))
+        .groupBy("chain_code", "rate_type")
         .agg(
             F.expr("count(*) AS pairs"),
             F.expr("count_if(total < flexible_total) AS cheaper_pairs"),

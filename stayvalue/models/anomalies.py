@@ -41,11 +41,10 @@ def anomaly_scores(rates: DataFrame, regions: DataFrame, threshold: float = 8.0)
     ``verdict`` is ``too_high`` or ``too_low`` above ``threshold``, otherwise ``normal``.
     """
     distinct = with_key_and_price(rates).where("adj_total IS NOT NULL").select(*OFFER).distinct()
-    # As structs, the factors join with nulls equal.
-    offers = materialize(search_region(distinct, regions), "offers").withColumns(
-        {"log_price": F.log(F.greatest("adj_total", F.lit(LEAST_PRICE)))}
-        | {factor: F.struct(*columns) for factor, columns in FACTORS.items()}
-    )
+    # The fitting passes read only these four numbers of each offer.
+    numbers = {factor: F.xxhash64(*columns) for factor, columns in FACTORS.items()}
+    numbers["log_price"] = F.log(F.greatest("adj_total", F.lit(LEAST_PRICE)))
+    offers = materialize(search_region(distinct, regions).withColumns(numbers), "offers")
     residual = F.col("log_price") - F.col("expected")
     effects: dict[str, DataFrame] = {}
     for factor in FITTING_ORDER:

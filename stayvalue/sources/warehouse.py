@@ -19,7 +19,7 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 def spread(documents: DataFrame, by: str) -> DataFrame:
     """Give every core some documents to parse. A scan that has enough splits is not shuffled."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents if documents.rdd.getNumPartitions() > cores else documents.repartition(cores, by)
+    return documents if documents.rdd.getNumPartitions() >= cores else documents.repartition(cores, by)
 
 
 class Warehouse:

@@ -47,8 +47,10 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | pa.Tabl
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str | Path, sql: str) -> None:
     """The same column names, types and rows as the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(folder, sql)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(folder, sql)
+    assert actual.schema.names == expected.schema.names, f"found {actual.schema}, expected {expected.schema}"
+    assert actual.schema.types == expected.schema.types, f"found {actual.schema}, expected {expected.schema}"
     assert_same_rows(actual, expected)
