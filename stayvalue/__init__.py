@@ -2,6 +2,6 @@
 
 from stayvalue.session import build_session
 from stayvalue.sources.warehouse import Warehouse
-from stayvalue.valuation import Valuation
+from stayvalue.valuation import Rules, Valuation
 
-__all__ = ["Valuation", "Warehouse", "build_session"]
+__all__ = ["Rules", "Valuation", "Warehouse", "build_session"]

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayvalue.analysis.redemptions import QUOTE_COLUMNS, response_quotes
+from stayvalue.distributed.groups import salted_join
 from stayvalue.distributed.ordered import as_of_join
 from stayvalue.functions.money import night_value
 from stayvalue.operators.offers import attempts, failures_among, rates_and_failures
 from stayvalue.operators.values import keyed_properties
 from stayvalue.schemas import HOTEL_KEY, RATES, REQUEST_KEY
+from stayvalue.sources.folders import materialize
 from stayvalue.sources.stored import KeyedTable, StoredTable
-from stayvalue.streaming.runner import run_stream
+from stayvalue.streaming.runner import computed, run_stream
 
 THROTTLED_STATUS = "429"
 RETRY_MINUTES = 60
@@ -23,12 +25,9 @@ def collect_rates(responses: DataFrame, output: str, every: str | None = None) -
     failures = StoredTable(responses.sparkSession, f"{output}/collected_failures")
 
     def apply(batch: DataFrame, label: str) -> None:
-        batch.persist()
-        try:
+        with computed(batch):
             rates.append(batch.where("failure IS NULL").select(*RATES.names), label)
             failures.append(failures_among(batch), label)
-        finally:
-            batch.unpersist()
 
     unseen = rates_and_failures(responses).dropDuplicates(["response_id", *RATES.names])
     run_stream(unseen, f"{rates.path}/_checkpoint", apply, every)
@@ -78,7 +77,9 @@ def follow_retries(responses: DataFrame, output: str, every: str | None = None,
     reach = f"INTERVAL {minutes} MINUTES"
 
     def apply(batch: DataFrame, label: str) -> None:
-        spans = logged.append(batch, label).groupBy(*REQUEST_KEY).agg(F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until"))
+        with computed(batch):
+            arrived = logged.append(batch, label)
+        spans = arrived.groupBy(*REQUEST_KEY).agg(F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until"))
         nearby = logged.read().join(spans, REQUEST_KEY).where(f"fetched_at BETWEEN since - {reach} AND until + {reach}")
         table.upsert(recoveries(nearby.where("failed AND fetched_at <= until"), nearby.where("NOT failed"), minutes))
 
@@ -94,16 +95,15 @@ def raise_alerts(
     Where properties share a hotel key, the one that costs the most points decides.
     """
     table = StoredTable(responses.sparkSession, f"{output}/alerts")
-    points = (
-        keyed_properties(properties)
-        .where("standard_points > 0")
-        .groupBy(*HOTEL_KEY)
-        .agg(F.max("standard_points").alias("standard_points"))
-    )
+    redeemable = keyed_properties(properties).where("standard_points > 0")
+    points = materialize(redeemable.groupBy(*HOTEL_KEY).agg(F.max("standard_points").alias("standard_points")), "points")
 
     def apply(batch: DataFrame, label: str) -> None:
-        valued = response_quotes(batch).join(points, HOTEL_KEY).withColumn("night_value", night_value("price", "standard_points"))
-        table.append(valued.where(F.col("night_value") >= threshold).select(*QUOTE_COLUMNS, "standard_points", "night_value"), label)
+        with computed(response_quotes(batch)) as quotes:
+            valued = salted_join(quotes, points, HOTEL_KEY, ["response_id"]).select(
+                *QUOTE_COLUMNS, "standard_points", night_value("price", "standard_points").alias("night_value")
+            )
+            table.append(valued.where(F.col("night_value") >= threshold), label)
 
     run_stream(responses.dropDuplicates(["response_id"]), f"{table.path}/_checkpoint", apply, every)
     return table.read()

@@ -1,6 +1,7 @@
 """Open a table as a stream, and drive a stream into stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,6 +21,21 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return reader.parquet(path)
 
 
+@contextmanager
+def computed(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch in full and hold it for the block.
+
+    A stream saves its state only as its batch is read. That must happen also when a replay finds the
+    batch's output already written.
+    """
+    batch.persist()
+    try:
+        batch.count()
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def run_stream(rows: DataFrame, checkpoint: str, apply: Callable[[DataFrame, str], object], every: str | None) -> None:
     """Call ``apply`` with each batch and a label that is the same when the batch is replayed.
 

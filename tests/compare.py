@@ -54,3 +54,8 @@ def assert_matches_sql(result: DataFrame | pa.Table, folder: str | Path, sql: st
     assert actual.schema.names == expected.schema.names, f"found {actual.schema}, expected {expected.schema}"
     assert actual.schema.types == expected.schema.types, f"found {actual.schema}, expected {expected.schema}"
     assert_same_rows(actual, expected)
+
+
+def joined_text(folder: str | Path) -> str:
+    """The files that Spark wrote to a folder, joined in name order."""
+    return "".join(path.read_bytes().decode() for path in sorted(Path(folder).glob("part-*")))

@@ -17,7 +17,10 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-Xmn512m -XX:ReservedCodeCacheSize=512m",
+            # Thousands of tiny jobs gain nothing from the optimising compiler or a large young generation.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn384m"
+            ),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },
