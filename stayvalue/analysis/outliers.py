@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayvalue.distributed.groups import salted_join
@@ -37,7 +37,8 @@ def threshold_sweep(
     )
     setting = ["iqr_k", "sigma_k", "rule"]
     grid = ", ".join(
-        f"({iqr_k}D AS iqr_k, {sigma_k}D AS sigma_k, '{rule}' AS rule, {iqr_no} AS iqr_no, {sigma_no} AS sigma_no, {needed} AS needed)"
+        f"({iqr_k}D AS iqr_k, {sigma_k}D AS sigma_k, '{rule}' AS rule, "
+        f"{iqr_no} AS iqr_no, {sigma_no} AS sigma_no, {needed} AS needed)"
         for iqr_no, iqr_k in enumerate(iqr_widths)
         for sigma_no, sigma_k in enumerate(sigma_widths)
         for rule, needed in FLAGS_NEEDED.items()
@@ -87,7 +88,7 @@ def trim_repeatedly(nights: DataFrame) -> DataFrame:
     the hotels that the pass before it changed.
     """
 
-    def is_outlier(price: str):
+    def is_outlier(price: str) -> Column:
         return iqr_outlier(price, "w_max") + sigma_outlier(price, "mean_price", "std") == 2
 
     remaining, passes = drop_missing(nights, ["adj_total"]), []

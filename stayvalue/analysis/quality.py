@@ -1,18 +1,20 @@
 """Where rates and properties get lost or mixed up on the way to the report."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayvalue.functions.money import USD_RATES
+from stayvalue.functions.parsing import finite
 from stayvalue.operators.properties import with_hotel_key
-from stayvalue.operators.rates import FLEXIBLE_RATE, RATE_COUNTRIES, search_region
+from stayvalue.operators.rates import FLEXIBLE_RATE, RATE_COUNTRIES, cheapest_rate, search_region
 from stayvalue.operators.tables import drop_missing, union_batches
 from stayvalue.operators.values import exclude_names
-from stayvalue.functions.money import USD_RATES
-from stayvalue.functions.parsing import finite
 from stayvalue.schemas import HOTEL_KEY, LISTING_KEY, NIGHT_KEY
 from stayvalue.valuation import Valuation
 
-FUNNEL_STAGES = ["raw", "flexible", "keyed", "nights", "kept_nights", "listings", "joined", "valued", "reported"]
+
+def _is_unconverted() -> Column:
+    return F.isnull("currency") | ~F.col("currency").isin("USD", *USD_RATES)
 
 
 def with_broken_rules(rates: DataFrame, regions: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def with_broken_rules(rates: DataFrame, regions: DataFrame) -> DataFrame:
         "no_date": F.isnull("check_in_date"),
         "no_price": total.isNull(),
         "implausible_price": (total <= 0) | (total < finite("base")),
-        "unconverted_currency": F.isnull("currency") | ~F.col("currency").isin("USD", *USD_RATES),
+        "unconverted_currency": _is_unconverted(),
     }
     broken = F.array_compact(F.array(*(F.when(test, name) for name, test in rules.items())))
     return search_region(rates, regions).select(*rates.columns, broken.alias("broken_rules"))
@@ -42,18 +44,24 @@ def rule_counts(checked: DataFrame) -> DataFrame:
     )
 
 
+def _letters(text: Column | str) -> Column:
+    return F.lower(F.regexp_replace(text, "[^A-Za-z]+", ""))
+
+
 def rate_labels(rates: DataFrame, wanted: str = FLEXIBLE_RATE) -> DataFrame:
     """Count each rate label in the covered countries, and mark those that nearly match the wanted one."""
-    covered = rates.where(F.col("country").isin(*RATE_COUNTRIES))
-    labels = covered.groupBy(F.expr("coalesce(rate_type, '') AS rate_type")).agg(
-        F.count("*").alias("rate_rows"), F.count_distinct("search_code").alias("search_codes")
+    per_code = (
+        rates.where(F.col("country").isin(*RATE_COUNTRIES))
+        .groupBy(F.expr("coalesce(rate_type, '') AS rate_type"), "search_code")
+        .count()
     )
-    letters, wanted_letters = (F.lower(F.regexp_replace(text, "[^A-Za-z]+", "")) for text in ("rate_type", F.lit(wanted)))
-    verdict = F.when(F.col("rate_type") == wanted, "kept").when(letters.startswith(wanted_letters), "near_miss")
+    labels = per_code.groupBy("rate_type").agg(F.sum("count").alias("rate_rows"), F.count("*").alias("search_codes"))
+    is_close = _letters("rate_type").startswith(_letters(F.lit(wanted)))
+    verdict = F.when(F.col("rate_type") == wanted, "kept").when(is_close, "near_miss")
     return labels.select(
         "rate_type",
         "rate_rows",
-        (F.col("rate_rows") / covered.agg(F.count("*")).scalar()).alias("share"),
+        (F.col("rate_rows") / per_code.agg(F.sum("count")).scalar()).alias("share"),
         "search_codes",
         verdict.otherwise("other").alias("verdict"),
     )
@@ -68,23 +76,23 @@ def _matches_per_key(valuation: Valuation) -> DataFrame:
 def row_funnel(valuation: Valuation) -> DataFrame:
     """The rows left after each stage. Rows of the match are counted without being formed."""
     valued = drop_missing(valuation.property_values, ["value"])
+    keys = valuation.hotel_keys.join(_matches_per_key(valuation), HOTEL_KEY, "left")
+    stages = {
+        "raw": (valuation.rates, "count(*)"),
+        "flexible": (valuation.priced, "count(*)"),
+        "keyed": (drop_missing(valuation.normalized, NIGHT_KEY), "count(*)"),
+        "nights": (valuation.nights, "count(*)"),
+        "kept_nights": (valuation.coverage, "sum(num_dates)"),
+        "listings": (valuation.coverage, "count(*)"),
+        "joined": (keys, "sum(listings * coalesce(properties, 1))"),
+        "valued": (valued, "sum(listings)"),
+        "reported": (exclude_names(valued, valuation.tables.excluded_hotels), "sum(listings)"),
+    }
     counts = [
-        (valuation.rates, "count(*)"),
-        (valuation.normalized, "count(*)"),
-        (drop_missing(valuation.normalized, NIGHT_KEY), "count(*)"),
-        (valuation.nights, "count(*)"),
-        (valuation.coverage, "sum(num_dates)"),
-        (valuation.coverage, "count(*)"),
-        (valuation.hotel_keys.join(_matches_per_key(valuation), HOTEL_KEY, "left"), "sum(listings * coalesce(properties, 1))"),
-        (valued, "sum(listings)"),
-        (exclude_names(valued, valuation.tables.excluded_hotels), "sum(listings)"),
+        rows.selectExpr(f"{number} AS stage_no", f"'{stage}' AS stage", f"coalesce({count}, 0) AS row_count")
+        for number, (stage, (rows, count)) in enumerate(stages.items(), start=1)
     ]
-    return union_batches(
-        *(
-            rows.selectExpr(f"{number} AS stage_no", f"'{stage}' AS stage", f"coalesce({count}, 0) AS row_count")
-            for number, (stage, (rows, count)) in enumerate(zip(FUNNEL_STAGES, counts, strict=True), start=1)
-        )
-    )
+    return union_batches(*counts)
 
 
 def unvalued_listings(valuation: Valuation) -> DataFrame:
@@ -143,3 +151,23 @@ def key_collisions(normalized: DataFrame) -> DataFrame:
         )
         .where("addresses > 1")
     )
+
+
+def currency_exposure(normalized: DataFrame) -> DataFrame:
+    """The hotel keys with nights whose cheapest price is in a currency that is merely taken as dollars.
+
+    ``unsupported_nights`` are those of them that have no price in a known currency at all.
+    """
+    trusted = F.min(F.when(~_is_unconverted(), F.col("adj_total"))).alias("trusted_price")
+    return (
+        cheapest_rate(drop_missing(normalized, ["adj_total"]), trusted)
+        .groupBy(*HOTEL_KEY)
+        .agg(
+            F.expr("count(*) AS nights"),
+            F.expr("count_if(adj_total IS DISTINCT FROM trusted_price) AS exposed_nights"),
+            F.expr("count_if(trusted_price IS NULL) AS unsupported_nights"),
+            F.expr("avg(adj_total) AS mean_price"),
+            F.expr("avg(trusted_price) AS trusted_mean_price"),
+        )
+        .where("exposed_nights > 0")
+    )

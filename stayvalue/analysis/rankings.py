@@ -1,5 +1,7 @@
 """Which hotels give the most for a point: overall, per region, per category and nearby."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from stayvalue.distributed.neighbours import nearest_targets
 from stayvalue.distributed.ordered import with_rank
 from stayvalue.distributed.quantiles import exact_quantiles
 from stayvalue.functions.geo import on_globe
-from stayvalue.functions.money import cents_per_point, confidence_band
+from stayvalue.functions.money import cents_per_point, confidence_band, round_cents
 from stayvalue.operators.tables import drop_missing
 from stayvalue.operators.values import exclude_names, report_columns
 from stayvalue.schemas import HOTEL_KEY, PLACE
@@ -41,14 +43,13 @@ def value_cube(valuation: Valuation) -> DataFrame:
         F.count("*").alias("listings"), F.count_if(is_high).alias("high_listings")
     )
     properties = _reported_properties(valuation).groupBy(*HOTEL_KEY, "brand", "category", "value").count()
+    dimensions = ["region", "brand", "category"]
+    subsets = [subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
     histogram = (
         salted_join(listings, properties, HOTEL_KEY, ["region"])
-        .groupingSets(
-            [["value", *region, *brand, *category] for region in ([], ["region"]) for brand in ([], ["brand"]) for category in ([], ["category"])],
-            *("value", "region", "brand", "category"),
-        )
+        .groupingSets([["value", *subset] for subset in subsets], "value", *dimensions)
         .agg(F.expr("sum(listings * count) AS report_rows"), F.expr("sum(high_listings * count) AS high_rows"))
-        .select(F.struct("region", "brand", "category").alias("cell"), "value", "report_rows", "high_rows")
+        .select(F.struct(*dimensions).alias("cell"), "value", "report_rows", "high_rows")
     )
     histogram, median = exact_quantiles(materialize(histogram, "cube"), ["cell"], "value", [0.5], weight="report_rows")
     figures = {
@@ -59,7 +60,8 @@ def value_cube(valuation: Valuation) -> DataFrame:
         "min_value": F.min("value"),
         "max_value": F.max("value"),
     }
-    return histogram.groupBy("cell").agg(*(figure.alias(name) for name, figure in figures.items())).select("cell.*", *figures)
+    cells = histogram.groupBy("cell").agg(*(figure.alias(name) for name, figure in figures.items()))
+    return cells.select("cell.*", *figures)
 
 
 def tier_values(hotels: DataFrame, chart: DataFrame) -> DataFrame:
@@ -126,3 +128,18 @@ def rank_shifts(old: DataFrame, new: DataFrame) -> DataFrame:
         .join(ranked(new, "new"), "hotel_id", "full")
         .selectExpr("hotel_id", "old_value", "new_value", "old_rank", "new_rank", "old_rank - new_rank AS places_gained")
     )
+
+
+def band_reliability(old: DataFrame, new: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """Per confidence band of an older ranking: how far its hotels' values moved in a newer one.
+
+    ``steady_share`` is the share of hotels that moved by at most ``tolerance`` cents per point.
+    """
+    both = old.join(new.selectExpr("hotel_id", "value AS new_value"), "hotel_id")
+    moved = round_cents(F.abs(F.col("new_value") - F.col("value")))
+    return both.groupBy(confidence_band("num_dates").alias("confidence")).agg(
+        F.count("*").alias("hotels"),
+        F.avg(moved).alias("mean_change"),
+        F.max(moved).alias("max_change"),
+        F.avg((moved <= tolerance).cast("int")).alias("steady_share"),
+    )

@@ -33,10 +33,11 @@ def monthly_values(nights: DataFrame, start: date = FIRST_CHECK_IN, end: date =
         raise ValueError("columns are named after months, so a season must have one to twelve")
     tests = {calendar.Month(month % 12 + 1).name.lower(): f"month_no = {month}" for month in months}
     tests["other_months"] = f"month_no NOT BETWEEN {months[0]} AND {months[-1]}"
+    means = [F.expr(f"avg(IF({test}, night_value, NULL)) AS {name}") for name, test in tests.items()]
     return (
         nights.selectExpr("*", "year(check_in_date) * 12 + month(check_in_date) - 1 AS month_no")
         .groupBy("hotel_id")
-        .agg(F.count("*").alias("nights"), *(F.expr(f"avg(IF({test}, night_value, NULL)) AS {name}") for name, test in tests.items()))
+        .agg(F.count("*").alias("nights"), *means)
     )
 
 

@@ -12,6 +12,8 @@ PERCENTILES = (25, 50, 75, 99)
 RANK_ACCURACY = 1_000
 # Distinct counts are exact up to two to this power, and have an error of about 0.8% beyond.
 SKETCH_BITS = 14
+# A day is merged in two steps, first into this many sketches, so that no task gets those of all others.
+SKETCHES_PER_DAY = 256
 
 
 def price_quantiles(priced: DataFrame) -> DataFrame:
@@ -28,19 +30,20 @@ def daily_sketches(priced: DataFrame) -> DataFrame:
     """Per UTC day of fetching: the row count, and theta sketches of the hotels and hotel nights priced."""
     return (
         drop_missing(priced, HOTEL_NIGHT_KEY)
-        .groupBy(utc_date("fetched_at").alias("fetch_day"))
+        .groupBy(utc_date("fetched_at").alias("fetch_day"), (F.spark_partition_id() % SKETCHES_PER_DAY).alias("part"))
         .agg(
             F.count("*").alias("rate_rows"),
             F.theta_sketch_agg(F.xxhash64(*HOTEL_KEY), SKETCH_BITS).alias("hotels"),
             F.theta_sketch_agg(F.xxhash64(*HOTEL_NIGHT_KEY), SKETCH_BITS).alias("hotel_nights"),
         )
+        .drop("part")
     )
 
 
 def coverage_so_far(sketches: DataFrame) -> DataFrame:
     """Distinct hotels and hotel nights per day and up to each day, from daily sketches alone.
 
-    A day may have several sketches, one from each load. The window holds one row per day.
+    A day may have any number of sketches. The window holds one row per day.
     """
     counted = ["hotels", "hotel_nights"]
     days = sketches.groupBy("fetch_day").agg(
@@ -58,10 +61,6 @@ def frequent_keys(priced: DataFrame, min_share: float = 0.01) -> DataFrame:
     Every task counts its own rows first, so only one count per key and task is shuffled. That is
     cheap enough for the counts to be exact.
     """
-    keyed = drop_missing(priced, HOTEL_KEY)
-    return (
-        keyed.groupBy(*HOTEL_KEY)
-        .agg(F.count("*").alias("estimated_rows"))
-        .withColumn("total_rows", keyed.agg(F.count("*")).scalar())
-        .where(F.col("estimated_rows") / F.col("total_rows") >= min_share)
-    )
+    counts = drop_missing(priced, HOTEL_KEY).groupBy(*HOTEL_KEY).agg(F.count("*").alias("estimated_rows"))
+    with_total = counts.withColumn("total_rows", counts.agg(F.sum("estimated_rows")).scalar())
+    return with_total.where(F.col("estimated_rows") / F.col("total_rows") >= min_share)

@@ -21,7 +21,8 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], spread_by: Sequence
     """Put aggregates of its whole group beside every row, as a window would. Keys must not be null."""
     salted = _salted(rows, spread_by)
     summary = salted.groupBy(*keys).agg(*figures, F.collect_set(SALT).alias(SALT)).withColumn(SALT, F.explode(SALT))
-    return salted.join(summary, [*keys, SALT]).drop(SALT)
+    # Spark cannot tell that the summary is the smaller side, and left alone might broadcast the rows.
+    return salted.join(summary.hint("merge"), [SALT, *keys]).drop(SALT)
 
 
 def salted_join(
@@ -30,7 +31,7 @@ def salted_join(
     """Equi-join in which the rows of one key meet ``other`` in many tasks. ``how`` is inner or left."""
     salted = _salted(rows, spread_by)
     copies = salted.select(*keys, SALT).distinct().join(other, list(keys))
-    return salted.join(copies, [*keys, SALT], how).drop(SALT)
+    return salted.join(copies, [SALT, *keys], how).drop(SALT)
 
 
 def first_rows(

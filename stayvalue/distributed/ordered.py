@@ -100,7 +100,10 @@ def as_of_join(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: st
     wins. With ``forward``, it is the earliest at or after, and the smallest wins. Rows without such
     an event get null. Rows and events are merged on one timeline and are never compared in pairs.
     """
-    pick, order, block = (F.min, F.desc(time), -_time_block(time)) if forward else (F.max, F.asc(time), _time_block(time))
+    if forward:
+        pick, order, block = F.min, F.desc(time), -_time_block(time)
+    else:
+        pick, order, block = F.max, F.asc(time), _time_block(time)
     timeline = (
         events.select(*keys, time, F.struct(time, "event").alias("_stamped"))
         .unionByName(rows.select(*keys, time), allowMissingColumns=True)

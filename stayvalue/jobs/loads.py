@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stayvalue.analysis.sketches import coverage_so_far, daily_sketches
 from stayvalue.distributed.groups import first_row
-from stayvalue.operators.rates import cheapest_rate, normalize_rates, priced_rates
+from stayvalue.operators.rates import by_listing, cheapest_rate, normalize_rates, priced_rates
 from stayvalue.operators.tables import drop_missing
 from stayvalue.schemas import HOTEL_KEY, HOTEL_NIGHT_KEY, NIGHT_KEY, RATES
 from stayvalue.sources.folders import materialize
@@ -54,7 +54,7 @@ def refresh_report(tables: Warehouse, rates: DataFrame, output: str, load_id: st
     keyed = drop_missing(Valuation(tables, rates=rates, rules=rules).normalized, HOTEL_KEY)
     load = materialize(keyed.groupBy(*NIGHT_KEY).agg(F.min("adj_total").alias("adj_total")), "load")
     touched = load.select(*HOTEL_KEY).distinct()
-    nights = stored_nights.upsert(cheapest_rate(stored_nights.with_stored(load, touched)))
+    nights = stored_nights.upsert(by_listing(cheapest_rate(stored_nights.with_stored(load, touched))))
 
     valuation = Valuation(tables, nights=nights, rules=rules)
     stored_report.upsert(valuation.report_from(valuation.matched).withColumn("load_id", F.lit(load_id)), clear=touched)

@@ -23,7 +23,8 @@ def value_intervals(
         bounds = []
         for sample, hotel_seed in zip(samples, seeds.to_numpy().astype(np.uint64), strict=True):
             values = sample.values.to_numpy()
-            draws = np.random.default_rng(hotel_seed).integers(len(values), size=(len(values), resamples), dtype=np.int32)
+            generator = np.random.default_rng(hotel_seed)
+            draws = generator.integers(len(values), size=(len(values), resamples), dtype=np.int32)
             means = np.sort(values.take(draws).mean(axis=0))
             bounds.append(means[[tail, -1 - tail]].clip(values[0], values[-1]))
         return pa.array(bounds, pa.list_(pa.float64()))

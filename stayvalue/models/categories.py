@@ -38,14 +38,16 @@ def _with_features(hotels: DataFrame, brands: DataFrame) -> DataFrame:
 
 def suggested_categories(hotels: DataFrame, chart: DataFrame, brands: DataFrame, seed: int = 42) -> DataFrame:
     """Each hotel's ``predicted_category`` from a model fitted without it. A positive ``gap`` is a bargain."""
-    examples = _with_features(hotels, brands).selectExpr("hotel_id", "category", "avg_min_rate", "features", "double(category) AS label")
+    shown = ["hotel_id", "category", "avg_min_rate"]
+    examples = _with_features(hotels, brands).selectExpr(*shown, "features", "double(category) AS label")
     regression = LinearRegression(solver="normal", regParam=0.01)
-    estimated = predict_out_of_fold(regression, materialize(examples, "examples"), ["hotel_id"], seed)
     guess = "coalesce(estimate, (array_min(chart) + array_max(chart)) / 2)"
+    nearest = f"array_min(transform(chart, option -> struct(abs(option - {guess}), option AS category))).category"
     return (
-        estimated.withColumn("chart", chart.agg(F.collect_set("category")).scalar())
-        .selectExpr("*", f"int(array_min(transform(chart, c -> struct(abs(c - {guess}), c AS nearest))).nearest) AS predicted_category")
-        .selectExpr("hotel_id", "category", "avg_min_rate", "predicted_category", "predicted_category - category AS gap")
+        predict_out_of_fold(regression, materialize(examples, "examples"), ["hotel_id"], seed)
+        .withColumn("chart", chart.agg(F.collect_set("category")).scalar())
+        .selectExpr(*shown, f"int({nearest}) AS predicted_category")
+        .selectExpr("*", "predicted_category - category AS gap")
     )
 
 

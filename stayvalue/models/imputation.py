@@ -67,7 +67,8 @@ def fill_nights(kept: DataFrame) -> DataFrame:
     ranked = grid.withColumns(
         {"levels": F.collect_list("level").over(whole_listing), "own": F.row_number().over(by_level) - 1}
     ).selectExpr("*", "size(levels) - IF(level IS NULL, 0, 1) AS others")
-    low, high = (f"get(levels, int({middle}) + IF({middle} >= own, 1, 0))" for middle in ("(others - 1) DIV 2", "others DIV 2"))
+    middles = "(others - 1) DIV 2", "others DIV 2"
+    low, high = (f"get(levels, int({middle}) + IF({middle} >= own, 1, 0))" for middle in middles)
     estimate = price_of(F.expr(f"coalesce(({low} + {high}) / 2, peer_level) + effect"))
     return ranked.select(*NIGHT_KEY, "observed_price", estimate.alias("estimated_price"))
 

@@ -105,11 +105,11 @@ def _candidate_pairs(records: DataFrame, hotels: DataFrame) -> DataFrame:
 
 def _agreement() -> Column:
     """How well a pair agrees, each feature from 0 to 1. What is missing on either side counts as 0."""
-    our_words, their_words = "split(ours.title, ' ')", "split(theirs.title, ' ')"
+    words = "split(ours.title, ' '), split(theirs.title, ' ')"
     spelt_alike = "1 - levenshtein(ours.{0}, theirs.{0}) / greatest(length(ours.{0}), length(theirs.{0}))"
     apart = distance_km("ours.position.lon", "ours.position.lat", "theirs.position.lon", "theirs.position.lat")
     features = [
-        F.expr(f"array_size(array_intersect({our_words}, {their_words})) / array_size(array_union({our_words}, {their_words}))"),
+        F.expr(f"array_size(array_intersect({words})) / array_size(array_union({words}))"),
         *(F.expr(spelt_alike.format(name)) for name in ("title", "line")),
         *(F.expr(f"double(ours.{name} = theirs.{name})") for name in ("title", "door", "postal", "town")),
         F.exp(-apart / SAME_BUILDING_KM),

@@ -35,8 +35,9 @@ def price_segments(stats: DataFrame, count: int = 5, min_prices: int = MEDIUM_DA
         .sortWithinPartitions(*HOTEL_KEY)
         .withColumn("features", array_to_vector(F.array(*scaled)))
     )
-    fits = (partial(KMeans(k=count, seed=seed + restart, maxIter=200, tol=1e-3).fit, points) for restart in range(RESTARTS))
-    best = min(run_together(stats.sparkSession, *fits), key=lambda model: round(model.summary.trainingCost / total, 9))
+    restarts = [KMeans(k=count, seed=seed + number, maxIter=200, tol=1e-3) for number in range(RESTARTS)]
+    models = run_together(stats.sparkSession, *(partial(restart.fit, points) for restart in restarts))
+    best = min(models, key=lambda model: round(model.summary.trainingCost / total, 9))
     assigned = best.transform(points)
     numbers = assigned.groupBy("prediction").agg(*(F.avg(name).alias(name) for name in FEATURES))
     numbers = numbers.select("prediction", F.row_number().over(Window.orderBy(*FEATURES)).alias("segment"))

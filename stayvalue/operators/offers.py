@@ -25,7 +25,8 @@ def _text(member: str) -> Column:
 
 def usable_address(address: str = "hotel.address") -> Column:
     """True for an address that can be read by position: its lines, then four more members."""
-    return F.expr(f"coalesce(size({address}) = {len(ADDRESS_COLUMNS) + 1} AND get(map_keys({address}), 0) = 'lines', false)")
+    members = len(ADDRESS_COLUMNS) + 1
+    return F.expr(f"(size({address}) = {members} AND get(map_keys({address}), 0) = 'lines') IS TRUE")
 
 
 def project_address(entries: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
@@ -40,8 +41,9 @@ def project_address(entries: DataFrame, keys: Sequence[str] | None = None) -> Da
     else:
         members = F.array(*(F.try_element_at("hotel.address", F.lit(key)) for key in ("lines", *keys)))
     columns = {name: _text(f"get(_members, {index})") for index, name in enumerate(ADDRESS_COLUMNS, start=1)}
+    # Behind a generator, the members are worked out once and not again in every filter on a column.
     return (
-        entries.withColumn("_members", members)
+        entries.withColumn("_members", F.explode(F.array(members)))
         .withColumn("street", F.expr("get(from_json(get(_members, 0), 'ARRAY<STRING>'), 0)"))
         .withColumns({"street": _text("street"), **columns})
         .withColumn("street_num", street_number("street"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stayvalue.functions.money import USD_RATES, to_usd
 from stayvalue.functions.text import format_city, normalize_phone
 from stayvalue.operators.tables import blanks_to_null, drop_missing
-from stayvalue.schemas import HOTEL_NIGHT_KEY, NIGHT_KEY, RATES
+from stayvalue.schemas import HOTEL_NIGHT_KEY, LISTING_KEY, NIGHT_KEY, PLACE, RATES
 
 # An award night can be cancelled, so points are valued against the cash rate that can be too.
 FLEXIBLE_RATE = "Flexible Rate"
@@ -76,6 +76,11 @@ def cheapest_rate(normalized: DataFrame, *more: Column) -> DataFrame:
     return drop_missing(normalized, NIGHT_KEY).groupBy(*NIGHT_KEY).agg(F.min("adj_total").alias("adj_total"), *more)
 
 
+def by_listing(nights: DataFrame) -> DataFrame:
+    """Lay nights out for storing, each listing's together, so that later sums shrink before they shuffle."""
+    return nights.repartition(*LISTING_KEY).sortWithinPartitions("formatted_phone", "chain_code", *PLACE)
+
+
 def lowest_quotes(priced: DataFrame, by: Sequence[str]) -> DataFrame:
     """The lowest dollar ``price`` of each hotel night within each group of the ``by`` columns."""
     quoted = drop_missing(priced, [*HOTEL_NIGHT_KEY, "adj_total"])

@@ -1,8 +1,15 @@
 """The results of the matching queries in DuckDB SQL, by brute force."""
 
 from stayvalue.plans.catalog_sql import ENRICHED_PROPERTIES
-from stayvalue.plans.fragments_sql import HOTEL, first_word, present, tidy_city
-from stayvalue.plans.valuation_sql import LISTING_VALUES, NORMALIZED_RATES
+from stayvalue.plans.fragments_sql import HOTEL, first_word, point_value, present, tidy_city
+from stayvalue.plans.valuation_sql import (
+    HOTEL_VALUES,
+    IS_BEST_ROW_OF_HOTEL,
+    LISTING_AVERAGES,
+    LISTING_VALUES,
+    NORMALIZED_RATES,
+    NOT_EXCLUDED,
+)
 
 
 def _postal_key(code: str) -> str:
@@ -26,6 +33,17 @@ WHERE hotel_id IS NOT NULL
 GROUP BY r.chain_code, formatted_phone, hotel_id
 """
 
+RECOVERED_VALUES = f"""
+SELECT hotel_id, name, brand, category, search_city, {HOTEL}, lon, lat, standard_points, num_dates, avg_min_rate,
+       {point_value("avg_min_rate", "standard_points")} AS value
+FROM ({ADDRESS_MATCHES})
+JOIN ({ENRICHED_PROPERTIES}) USING (hotel_id, chain_code)
+JOIN ({LISTING_AVERAGES}) USING ({HOTEL})
+WHERE candidates = 1 AND value IS NOT NULL AND {NOT_EXCLUDED}
+  AND hotel_id NOT IN (SELECT hotel_id FROM ({HOTEL_VALUES}))
+QUALIFY {IS_BEST_ROW_OF_HOTEL}
+"""
+
 NAME_MATCHES = f"""
 WITH sources AS (SELECT DISTINCT {HOTEL}, city, name FROM ({UNMATCHED_RATES}) WHERE {present("city, name")}),
 hotels AS (

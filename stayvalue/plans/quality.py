@@ -48,3 +48,8 @@ def unpriced_properties(spark: SparkSession, folder: str) -> DataFrame:
 def phone_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Hotel keys that mix the prices of several addresses, such as central booking numbers."""
     return quality.key_collisions(Valuation.of(spark, folder).normalized)
+
+
+def unconverted_currency_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Hotel keys whose nightly prices rest on currencies that are not converted, and so may be misvalued."""
+    return quality.currency_exposure(Valuation.of(spark, folder).normalized)

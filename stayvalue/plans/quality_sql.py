@@ -15,7 +15,8 @@ from stayvalue.schemas import CATALOG, DOUBLE, ROOM_RATES
 INPUT_PROFILE = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{field.name}' AS column_name, {position} AS position,
                '{field.dataType.simpleString()}' AS data_type, count(*) AS row_count,
-               count({field.name}) {f"FILTER (NOT isnan({field.name}))" if field.dataType == DOUBLE else ""} AS non_null_count
+               count({field.name}) {f"FILTER (NOT isnan({field.name}))" if field.dataType == DOUBLE else ""}
+               AS non_null_count
         FROM {table}"""
     for table, schema in {"room_rates": ROOM_RATES, "hotel_catalog": CATALOG}.items()
     for position, field in enumerate(schema, start=1)
@@ -79,3 +80,12 @@ SELECT {HOTEL}, count(DISTINCT (zip_code, street)) FILTER ({present("zip_code, s
        min(adj_total) AS low_price, max(adj_total) AS high_price
 FROM ({NORMALIZED_RATES}) WHERE {present(HOTEL)} GROUP BY ALL HAVING addresses >= 2
 """
+
+CURRENCY_EXPOSURE = f"""
+WITH converted AS (FROM room_rates WHERE currency IN ('USD', 'CAD'))
+SELECT {HOTEL}, count(*) AS nights, count(*) FILTER (a.adj_total IS DISTINCT FROM t.adj_total) AS exposed_nights,
+       count(*) - count(t.adj_total) AS unsupported_nights,
+       avg(a.adj_total) AS mean_price, avg(t.adj_total) AS trusted_mean_price
+FROM ({NIGHTS}) AS a LEFT JOIN (WITH room_rates AS (FROM converted) {NIGHTS}) AS t USING ({NIGHT})
+WHERE a.adj_total IS NOT NULL GROUP BY ALL HAVING exposed_nights > 0
+"""

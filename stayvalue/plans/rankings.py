@@ -37,19 +37,27 @@ def better_value_nearby(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.better_nearby(Valuation.of(spark, folder).hotels)
 
 
+def _both_collections(tables: Warehouse) -> list[DataFrame]:
+    """Hotel values from the flat rates, and from the newer stored responses."""
+    newer = Valuation(tables, rates=flatten_offers(tables.offer_responses))
+    return run_together(tables.spark, lambda: Valuation(tables).hotels, lambda: newer.hotels)
+
+
 def value_rank_shifts(spark: SparkSession, folder: str) -> DataFrame:
-    """How each hotel's value and rank moved from the flat rates to the newer stored responses."""
-    tables = Warehouse(spark, folder)
-    old, new = run_together(
-        spark, lambda: Valuation(tables).hotels, lambda: Valuation(tables, rates=flatten_offers(tables.offer_responses)).hotels
-    )
-    return rankings.rank_shifts(old, new)
+    """How each hotel's value and overall rank moved from one collection to the next."""
+    return rankings.rank_shifts(*_both_collections(Warehouse(spark, folder)))
+
+
+def confidence_band_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the confidence bands are deserved: how well each band's values held in the next collection."""
+    return rankings.band_reliability(*_both_collections(Warehouse(spark, folder)))
 
 
 def category_change_impact(spark: SparkSession, folder: str) -> DataFrame:
     """What the hotels' moves between award categories do to the value of a point."""
     tables = Warehouse(spark, folder)
-    return category_moves(Valuation(tables).hotels, category_periods(parse_placemarks(tables.catalog_files)), tables.award_chart)
+    periods = category_periods(parse_placemarks(tables.catalog_files))
+    return category_moves(Valuation(tables).hotels, periods, tables.award_chart)
 
 
 def cash_or_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from stayvalue.plans.catalog_sql import CATEGORY_HISTORY, ENRICHED_PLACEMARKS
 from stayvalue.plans.collection_sql import TIMED_OFFERS
 from stayvalue.plans.fragments_sql import HOTEL, IS_FLEXIBLE, dollars, kilometres, on_globe, phone_key, point_value, present
-from stayvalue.plans.valuation_sql import HOTEL_VALUES, KEPT_PRICES, OVERALL_VALUE, REPORT
+from stayvalue.plans.valuation_sql import CONFIDENCE, HOTEL_VALUES, KEPT_PRICES, OVERALL_VALUE, REPORT
 
 TOP_PER_REGION = f"""
 SELECT *, (rank() OVER (PARTITION BY region ORDER BY value DESC))::INTEGER AS value_rank
@@ -50,6 +50,14 @@ SELECT hotel_id, a.value AS old_value, b.value AS new_value, a.place AS old_rank
 FROM ({HOTEL_RANKS}) AS a FULL JOIN (WITH room_rates AS ({TIMED_OFFERS}) {HOTEL_RANKS}) AS b USING (hotel_id)
 """
 
+BAND_RELIABILITY = f"""
+SELECT {CONFIDENCE} AS confidence, count(*) AS hotels, avg(moved) AS mean_change, max(moved) AS max_change,
+       count(*) FILTER (moved <= 0.1::DOUBLE) / count(*) AS steady_share
+FROM (SELECT a.num_dates, round(abs(a.value - b.value), 2) AS moved
+      FROM ({HOTEL_VALUES}) AS a JOIN (WITH room_rates AS ({TIMED_OFFERS}) {HOTEL_VALUES}) AS b USING (hotel_id))
+GROUP BY confidence
+"""
+
 CATEGORY_MOVES = f"""
 SELECT h.category AS old_category, c.category AS new_category, count(*) AS hotels, h.standard_points AS old_points,
        a.standard_points AS new_points, avg(value) AS mean_old_value,

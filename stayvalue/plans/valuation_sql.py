@@ -17,8 +17,12 @@ from stayvalue.plans.fragments_sql import (
 )
 from stayvalue.schemas import RATES
 
-CONFIDENCE = "CASE WHEN num_dates BETWEEN 20 AND 25 THEN 'High' WHEN num_dates BETWEEN 8 AND 19 THEN 'Medium' ELSE 'Low' END"
+CONFIDENCE = """CASE WHEN num_dates BETWEEN 20 AND 25 THEN 'High'
+                     WHEN num_dates BETWEEN 8 AND 19 THEN 'Medium' ELSE 'Low' END"""
 NOT_EXCLUDED = "(name IS NULL OR name NOT IN (SELECT name FROM excluded_hotels))"
+IS_BEST_ROW_OF_HOTEL = f"""row_number() OVER (
+    PARTITION BY hotel_id
+    ORDER BY num_dates DESC, value DESC, search_city, {HOTEL}, category, brand, name, lon, lat) = 1"""
 
 NORMALIZED_RATES = f"""
 SELECT search_code, search_city, {tidy_city("city")} AS city, chain_code, {phone_key("phone_number")} AS formatted_phone,
@@ -47,7 +51,9 @@ SELECT *, {above("adj_total", "w_max")}::INTEGER AS is_outlier_m1,
 FROM nights JOIN ({STATISTICS_OF_NIGHTS}) USING ({HOTEL})
 """
 
-FLAGGED_NIGHTS = f"SELECT {NIGHT}, adj_total, mean_price, std, w_max, is_outlier_m1, is_outlier_m2, kept FROM ({JUDGED_NIGHTS})"
+FLAGGED_NIGHTS = f"""
+SELECT {NIGHT}, adj_total, mean_price, std, w_max, is_outlier_m1, is_outlier_m2, kept FROM ({JUDGED_NIGHTS})
+"""
 
 KEPT_PRICES = f"SELECT {NIGHT}, adj_total FROM ({JUDGED_NIGHTS}) WHERE kept AND adj_total IS NOT NULL"
 
@@ -70,8 +76,7 @@ FROM ({LISTING_AVERAGES}) AS l LEFT JOIN ({KEYED_PROPERTIES}) AS p USING ({HOTEL
 HOTEL_VALUES = f"""
 SELECT hotel_id, name, brand, category, search_city, {HOTEL}, lon, lat, standard_points, num_dates, avg_min_rate, value
 FROM ({LISTING_VALUES}) WHERE value IS NOT NULL AND hotel_id IS NOT NULL AND {NOT_EXCLUDED}
-QUALIFY row_number() OVER (
-    PARTITION BY hotel_id ORDER BY num_dates DESC, value DESC, search_city, {HOTEL}, category, brand, name, lon, lat) = 1
+QUALIFY {IS_BEST_ROW_OF_HOTEL}
 """
 
 DUPLICATE_KEYS = f"""
@@ -92,9 +97,11 @@ REPORT_FROM_RAW_INPUTS = f"WITH room_rates AS ({TIMED_OFFERS}), hotel_catalog AS
 
 REPORT_LINES = f"""
 SELECT row_number() OVER (ORDER BY value DESC, html) AS line_no, value, html
-FROM (SELECT value, '<tr>' || array_to_string(list_transform(
-                 [hotel, region, city_town, brand, category::VARCHAR, standard_points::VARCHAR, printf('%.2f', value), confidence],
-                 lambda cell: concat('<td>', cell.replace('&', '&amp;').replace('<', '&lt;').replace('>', '&gt;'), '</td>')
-             ), '') || '</tr>' AS html
+FROM (SELECT value,
+             [hotel, region, city_town, brand, category::VARCHAR, standard_points::VARCHAR,
+              printf('%.2f', value), confidence] AS texts,
+             [concat('<td>', replace(replace(replace(cell, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '</td>')
+              FOR cell IN texts] AS cells,
+             '<tr>' || array_to_string(cells, '') || '</tr>' AS html
       FROM ({REPORT}))
 """

@@ -13,6 +13,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods, which wide projections would otherwise generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams keep their state for good, so it belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

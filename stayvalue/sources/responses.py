@@ -31,7 +31,8 @@ def scan_responses(spark: SparkSession, path: str, multi_line: bool = False) ->
     """
     declared = schema(*RESPONSES, data=TEXT, errors=TEXT, _misshapen=TEXT)
     records = spark.read.schema(declared).options(**STRICT_JSON, multiLine=multi_line).json(str(path))
-    inline = F.when(F.coalesce("data", "errors").isNotNull(), F.format_string('{"data":%s,"errors":%s}', "data", "errors"))
+    members = F.format_string('{"data":%s,"errors":%s}', "data", "errors")
+    inline = F.when(F.coalesce("data", "errors").isNotNull(), members)
     responses = records.withColumn("body", F.coalesce("body", inline, "_misshapen")).select(*RESPONSES.names)
     return responses.withColumn("response_id", F.coalesce("response_id", F.xxhash64(*RESPONSES.names)))
 
@@ -61,7 +62,8 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     envelope = F.concat(F.lit('{"_answer":'), "body", F.lit(',"_complete":true}'))
     # The generator keeps later filters from being pushed below it, where each would parse again.
     parsed = responses.select("*", F.inline(F.array(F.from_json(envelope, ENVELOPE, STRICT_JSON))))
-    entries = F.when(F.expr("_complete AND _misshapen IS NOT NULL"), _entries_one_by_one())
+    has_misshapen_parts = F.expr("_complete AND _misshapen IS NOT NULL")
+    entries = F.when(has_misshapen_parts, _entries_one_by_one()).otherwise(F.col("_answer.data"))
     failure = F.expr(
         """CASE WHEN body IS NULL THEN 'transport'
                 WHEN _complete IS NULL THEN 'malformed'
@@ -69,7 +71,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
                 WHEN entries IS NULL THEN 'malformed' END"""
     )
     return (
-        parsed.select(*responses.columns, "_complete", "_answer.errors", entries.otherwise(F.col("_answer.data")).alias("entries"))
+        parsed.select(*responses.columns, "_complete", "_answer.errors", entries.alias("entries"))
         .withColumn("failure", failure)
         .withColumn("entries", F.expr("IF(failure IS NULL, entries, NULL)"))
         .drop("_complete")

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as responses and rates arrive.
 
-Rows may come days late and must still count, so no job sets a watermark. Run them on the RocksDB
-state store, which holds state on disk.
+Rows may come days late and must still count, so no job sets a watermark. Their state therefore
+grows with their tables, and ``build_session`` keeps it on disk, in RocksDB.
 """

@@ -36,5 +36,6 @@ def track_drops(rates: DataFrame, regions: DataFrame, output: str, every: str |
         undone = table.read().join(newest, SERIES_KEY, "left_semi") if table.current() else None
         table.upsert(drops.select(*SERIES_KEY, "search_city", "fetched_at", "price", "previous_price"), clear=undone)
 
-    run_stream(priced_rates(rates).select(*SERIES_KEY, "fetched_at", "adj_total"), f"{table.path}/_checkpoint", apply, every)
+    prices = priced_rates(rates).select(*SERIES_KEY, "fetched_at", "adj_total")
+    run_stream(prices, f"{table.path}/_checkpoint", apply, every)
     return table.read()

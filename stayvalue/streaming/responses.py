@@ -1,5 +1,7 @@
 """Jobs on the stream of search responses."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,13 +76,22 @@ def follow_retries(responses: DataFrame, output: str, every: str | None = None,
     """
     logged = StoredTable(responses.sparkSession, f"{output}/attempts")
     table = KeyedTable(responses.sparkSession, f"{output}/recoveries", ["response_id"])
-    reach = f"INTERVAL {minutes} MINUTES"
+    reach = F.lit(timedelta(minutes=minutes))
+    span = F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until")
+    fetched_at = F.col("fetched_at")
 
     def apply(batch: DataFrame, label: str) -> None:
         with computed(batch):
             arrived = logged.append(batch, label)
-        spans = arrived.groupBy(*REQUEST_KEY).agg(F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until"))
-        nearby = logged.read().join(spans, REQUEST_KEY).where(f"fetched_at BETWEEN since - {reach} AND until + {reach}")
+        # As constants, the batch's bounds let the scan skip the rest of the log.
+        bounds = arrived.agg(*span).select(F.unix_micros("since"), F.unix_micros("until")).first()
+        since, until = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
+        nearby = (
+            logged.read()
+            .where(fetched_at.between(since - reach, until + reach))
+            .join(arrived.groupBy(*REQUEST_KEY).agg(*span), REQUEST_KEY)
+            .where(fetched_at.between(F.col("since") - reach, F.col("until") + reach))
+        )
         table.upsert(recoveries(nearby.where("failed AND fetched_at <= until"), nearby.where("NOT failed"), minutes))
 
     run_stream(attempts(responses), f"{table.path}/_checkpoint", apply, every)

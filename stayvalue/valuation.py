@@ -10,7 +10,7 @@ from stayvalue.functions.money import SAMPLED_DATES, USD_RATES
 from stayvalue.functions.outliers import IQR_WIDTH, SIGMA_WIDTH
 from stayvalue.operators import averages, outliers, values
 from stayvalue.operators.properties import PROPERTY_COUNTRIES, enrich_properties
-from stayvalue.operators.rates import FLEXIBLE_RATE, RATE_COUNTRIES, cheapest_rate, priced_rates, with_listing
+from stayvalue.operators.rates import FLEXIBLE_RATE, RATE_COUNTRIES, by_listing, cheapest_rate, priced_rates, with_listing
 from stayvalue.operators.tables import drop_missing
 from stayvalue.schemas import HOTEL_KEY
 from stayvalue.sources.folders import materialize
@@ -82,7 +82,9 @@ class Valuation:
     @cached_property
     def nights(self) -> DataFrame:
         """The cheapest price of each listing on each date."""
-        return materialize(cheapest_rate(self.normalized), "nights") if self._nights is None else self._nights
+        if self._nights is not None:
+            return self._nights
+        return materialize(by_listing(cheapest_rate(self.normalized)), "nights")
 
     @cached_property
     def flagged(self) -> DataFrame:

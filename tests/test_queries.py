@@ -59,7 +59,9 @@ SQL = {
     "unvalued_listings": quality_sql.UNVALUED_LISTINGS,
     "unpriced_properties": quality_sql.UNPRICED_PROPERTIES,
     "phone_key_collisions": quality_sql.KEY_COLLISIONS,
+    "unconverted_currency_exposure": quality_sql.CURRENCY_EXPOSURE,
     "match_by_address": matching_sql.ADDRESS_MATCHES,
+    "recovered_point_values": matching_sql.RECOVERED_VALUES,
     "match_by_similar_name": matching_sql.NAME_MATCHES,
     "hotel_identity_clusters": matching_sql.IDENTITY_CLUSTERS,
     "outlier_threshold_sweep": prices_sql.THRESHOLD_SWEEP,
@@ -78,6 +80,7 @@ SQL = {
     "points_price_frontier": rankings_sql.FRONTIER,
     "better_value_nearby": rankings_sql.BETTER_NEARBY,
     "value_rank_shifts": rankings_sql.RANK_SHIFTS,
+    "confidence_band_reliability": rankings_sql.BAND_RELIABILITY,
     "category_change_impact": rankings_sql.CATEGORY_MOVES,
     "cash_or_points": rankings_sql.PAYMENT_ADVICE,
     "monthly_point_values": rankings_sql.MONTHLY_VALUES,

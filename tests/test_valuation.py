@@ -9,11 +9,11 @@ from stayvalue import Rules, Valuation
 from stayvalue.distributed.quantiles import VALUES_PER_TASK
 from stayvalue.operators import averages, outliers, values
 from stayvalue.plans.valuation_sql import LISTING_AVERAGES
-from stayvalue.schemas import HOTEL_KEY
+from stayvalue.schemas import DATE, DOUBLE, HOTEL_KEY, LISTING_KEY, TEXT, schema
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.rows import day, frame, hotel, rate, write_warehouse
 
-NIGHTS = "search_city string, city string, chain_code string, formatted_phone string, check_in_date date, adj_total double"
+NIGHTS = schema(**dict.fromkeys(LISTING_KEY, TEXT), check_in_date=DATE, adj_total=DOUBLE)
 
 
 def nights_of(spark, hotels):
