@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from stayvalue.functions.money import cents_per_point
 from stayvalue.functions.parsing import parse_category
 from stayvalue.functions.text import normalize_phone
-from stayvalue.operators.properties import VALUE_COUNT, award_points, brand_chain_code, latest_placemarks, widen_placemarks
+from stayvalue.operators.properties import (
+    VALUE_COUNT,
+    award_points,
+    brand_chain_code,
+    latest_placemarks,
+    widen_placemarks,
+)
 from stayvalue.operators.tables import blanks_to_null, drop_missing
 
 TRACKED_FIELDS = ["name", "brand", "category", "phone"]
@@ -42,16 +48,25 @@ def _tracked(catalog: DataFrame) -> DataFrame:
 
 def changes(catalog: DataFrame, placemarks: DataFrame) -> DataFrame:
     """The hotels that the latest placemarks add or lack, and each tracked field that they alter."""
-    old = _tracked(catalog).groupBy("hotel_id").agg(F.struct(*(F.min(name).alias(name) for name in TRACKED_FIELDS)).alias("old"))
+    old = (
+        _tracked(catalog)
+        .groupBy("hotel_id")
+        .agg(F.struct(*(F.min(name).alias(name) for name in TRACKED_FIELDS)).alias("old"))
+    )
     new = _tracked(latest_placemarks(placemarks)).select("hotel_id", F.struct(*TRACKED_FIELDS).alias("new"))
     in_both = "old IS NOT NULL AND new IS NOT NULL"
     candidates = [
         f"NOT ({in_both}), IF(old IS NULL, 'added', 'missing'), NULL, NULL",
-        *(f"{in_both} AND old.{name} IS DISTINCT FROM new.{name}, '{name}', old.{name}, new.{name}" for name in TRACKED_FIELDS),
+        *(
+            f"{in_both} AND old.{name} IS DISTINCT FROM new.{name}, '{name}', old.{name}, new.{name}"
+            for name in TRACKED_FIELDS
+        ),
     ]
     return (
         old.join(new, "hotel_id", "full")
-        .selectExpr("hotel_id", f"stack({len(candidates)}, {', '.join(candidates)}) AS (applies, change, old_value, new_value)")
+        .selectExpr(
+            "hotel_id", f"stack({len(candidates)}, {', '.join(candidates)}) AS (applies, change, old_value, new_value)"
+        )
         .where("applies")
         .drop("applies")
     )

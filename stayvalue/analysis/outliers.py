@@ -107,6 +107,11 @@ def trim_repeatedly(nights: DataFrame) -> DataFrame:
         .where(~is_outlier("max_price"))
         .join(at_start, HOTEL_KEY)
         .selectExpr(
-            *HOTEL_KEY, "passes", "prices_at_start - prices AS nights_dropped", "prices AS nights_kept", "mean_price", "max_price"
+            *HOTEL_KEY,
+            "passes",
+            "prices_at_start - prices AS nights_dropped",
+            "prices AS nights_kept",
+            "mean_price",
+            "max_price",
         )
     )

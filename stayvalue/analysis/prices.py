@@ -21,7 +21,9 @@ IS_WEEKEND = "weekday(check_in_date) IN (4, 5)"
 def price_index(flagged: DataFrame) -> DataFrame:
     """Per region and date, the median of the nights' prices relative to their hotel's median."""
     slot = ["search_city", "check_in_date"]
-    ratios = flagged.where("adj_total > 0 AND median_price > 0").selectExpr(*slot, "kept", "adj_total / median_price AS ratio")
+    ratios = flagged.where("adj_total > 0 AND median_price > 0").selectExpr(
+        *slot, "kept", "adj_total / median_price AS ratio"
+    )
     ratios, median = exact_quantiles(materialize(ratios, "ratios"), slot, "ratio", [0.5])
     return ratios.groupBy(*slot).agg(
         F.count("*").alias("listings"), F.expr("count_if(NOT kept) AS outliers"), median[0].alias("price_index")
@@ -111,7 +113,9 @@ def missed_stretches(nights: DataFrame) -> DataFrame:
     )
     before = "gap_start, day_before, day_no - previous_no - 1"
     after_the_last = "day_after, last_day, IF(next_no IS NULL, days - day_no, 0)"
-    gaps = neighbours.selectExpr(*LISTING_KEY, f"stack(2, {before}, {after_the_last}) AS (first_date, last_date, missed_dates)")
+    gaps = neighbours.selectExpr(
+        *LISTING_KEY, f"stack(2, {before}, {after_the_last}) AS (first_date, last_date, missed_dates)"
+    )
     return gaps.where("missed_dates > 0")
 
 

@@ -126,7 +126,9 @@ def rank_shifts(old: DataFrame, new: DataFrame) -> DataFrame:
     return (
         ranked(old, "old")
         .join(ranked(new, "new"), "hotel_id", "full")
-        .selectExpr("hotel_id", "old_value", "new_value", "old_rank", "new_rank", "old_rank - new_rank AS places_gained")
+        .selectExpr(
+            "hotel_id", "old_value", "new_value", "old_rank", "new_rank", "old_rank - new_rank AS places_gained"
+        )
     )
 
 

@@ -47,7 +47,10 @@ def search_yield(responses: DataFrame, regions: DataFrame) -> DataFrame:
         unnest_offers(decode_responses(responses), carried, keep_empty=True)
         .withColumn("flexible", is_wanted_rate())
         .groupBy("search_code", *carried)
-        .agg(F.expr(f"count(offer_no) DIV {deliveries} AS offers"), F.expr(f"count_if(flexible) DIV {deliveries} AS flexible"))
+        .agg(
+            F.expr(f"count(offer_no) DIV {deliveries} AS offers"),
+            F.expr(f"count_if(flexible) DIV {deliveries} AS flexible"),
+        )
     )
     per_code = per_response.groupBy("search_code").agg(
         F.expr("count(*) AS responses"),
@@ -82,7 +85,9 @@ def code_overlap(finds: DataFrame, regions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("shared"))
     )
     for side in "ab":
-        described = codes.selectExpr(f"search_code AS code_{side}", f"sites AS sites_{side}", f"search_city AS city_{side}")
+        described = codes.selectExpr(
+            f"search_code AS code_{side}", f"sites AS sites_{side}", f"search_city AS city_{side}"
+        )
         pairs = pairs.join(described, f"code_{side}")
     return pairs.selectExpr(
         *("code_a", "code_b", "sites_a", "sites_b", "shared"),
@@ -120,6 +125,8 @@ def search_cover(finds: DataFrame, regions: DataFrame) -> DataFrame:
 def nearest_centres(properties: DataFrame, regions: DataFrame, radius_km: float = SEARCH_RADIUS_KM) -> DataFrame:
     """The nearest search centre within the radius of each property position, or nulls."""
     positions = drop_missing(properties, ["hotel_id"]).where(on_globe()).select("hotel_id", "lon", "lat").distinct()
-    centres = regions.where(on_globe()).selectExpr("lon", "lat", "1 AS score", "struct(search_code, search_city) AS target")
+    centres = regions.where(on_globe()).selectExpr(
+        "lon", "lat", "1 AS score", "struct(search_code, search_city) AS target"
+    )
     nearest = nearest_targets(positions.withColumn("min_score", F.lit(0)), centres, 1, radius_km)
     return positions.join(nearest, ["lon", "lat"], "left").select("hotel_id", "lon", "lat", "target.*", "distance_km")

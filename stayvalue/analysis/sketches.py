@@ -22,7 +22,10 @@ def price_quantiles(priced: DataFrame) -> DataFrame:
     return (
         drop_missing(priced, ["chain_code", "check_in_date", "adj_total"])
         .groupBy("chain_code", F.trunc("check_in_date", "month").alias("month"))
-        .agg(F.count("*").alias("offers"), *(estimates[index].alias(f"p{percent}") for index, percent in enumerate(PERCENTILES)))
+        .agg(
+            F.count("*").alias("offers"),
+            *(estimates[index].alias(f"p{percent}") for index, percent in enumerate(PERCENTILES)),
+        )
     )
 
 
@@ -52,7 +55,9 @@ def coverage_so_far(sketches: DataFrame) -> DataFrame:
     so_far = Window.orderBy("fetch_day")
     merged = {name: F.col(name) for name in counted}
     merged |= {f"{name}_so_far": F.theta_union_agg(name, SKETCH_BITS).over(so_far) for name in counted}
-    return days.select("fetch_day", "rate_rows", *(F.theta_sketch_estimate(sketch).alias(name) for name, sketch in merged.items()))
+    return days.select(
+        "fetch_day", "rate_rows", *(F.theta_sketch_estimate(sketch).alias(name) for name, sketch in merged.items())
+    )
 
 
 def frequent_keys(priced: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -19,7 +19,11 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of them."""
     lowest = links.groupBy("node").agg(F.min("parent").alias("lowest"))
-    return links.join(lowest, "node").selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
+    return (
+        links.join(lowest, "node")
+        .selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
+        .distinct()
+    )
 
 
 def _all_stars(links: DataFrame) -> bool:

@@ -21,7 +21,11 @@ def irredundant_cover(members: DataFrame, group: str, item: str) -> DataFrame:
         strength = F.struct(F.floor(F.log2("_size") * 4), F.xxhash64(group), group)
         elected = sized.groupBy(item).agg(F.max(strength)[group].alias(group)).select(group).distinct()
         remaining = materialize(members.join(elected, group), "cover")
-        last = remaining.groupBy(item).agg(F.count("*").alias("_groups"), F.min(group).alias(group)).where("_groups = 1")
+        last = (
+            remaining.groupBy(item)
+            .agg(F.count("*").alias("_groups"), F.min(group).alias(group))
+            .where("_groups = 1")
+        )
         needed = materialize(last.select(group).distinct(), "chosen")
         closed = remaining.join(needed, group).select(item)
         chosen = chosen.unionByName(needed)

@@ -28,7 +28,9 @@ def _cube(side: float) -> Column:
 
 def _gap_to_cube(side: float) -> Column:
     """Straight-line distance from a query to its cube. No path along the surface is shorter."""
-    gaps = [f"pow(greatest(cube.{axis} * {side}D - {axis}, {axis} - (cube.{axis} + 1) * {side}D, 0), 2)" for axis in AXES]
+    gaps = [
+        f"pow(greatest(cube.{axis} * {side}D - {axis}, {axis} - (cube.{axis} + 1) * {side}D, 0), 2)" for axis in AXES
+    ]
     return F.expr(f"sqrt({' + '.join(gaps)}) - 1e-6")
 
 
@@ -57,7 +59,9 @@ def nearest_targets(
         hidden = hidden.withColumn("cube", _cube(side))
         if side < SMALLEST_SIDE_KM:
             return _closest(_sightings(visits, hidden), found, count, max_km)
-        shown = materialize(first_rows(hidden, ["cube"], [F.desc("score"), "target"], targets_per_cube, "_place"), "cubes")
+        shown = materialize(
+            first_rows(hidden, ["cube"], [F.desc("score"), "target"], targets_per_cube, "_place"), "cubes"
+        )
         sightings = _sightings(visits, shown)
         found = _closest(sightings, found, count, max_km)
         last_shown = f"_place = {targets_per_cube}"
@@ -89,4 +93,6 @@ def _closest(sightings: DataFrame, found: DataFrame | None, count: int, max_km:
     candidates = sightings.where(F.col("distance_km") <= max_km).select(*QUERY, "target", "score", "distance_km")
     if found is not None:
         candidates = candidates.unionByName(found.drop("place"))
-    return first_rows(candidates, QUERY, [F.rint(F.col("distance_km") * 10**DISTANCE_DECIMALS), "target"], count, "place")
+    return first_rows(
+        candidates, QUERY, [F.rint(F.col("distance_km") * 10**DISTANCE_DECIMALS), "target"], count, "place"
+    )

@@ -31,6 +31,8 @@ def iqr_outlier(price: Column | str, w_max: Column | str) -> Column:
     return _above(price, as_column(w_max))
 
 
-def sigma_outlier(price: Column | str, mean: Column | str, std: Column | str, k: Column | float = SIGMA_WIDTH) -> Column:
+def sigma_outlier(
+    price: Column | str, mean: Column | str, std: Column | str, k: Column | float = SIGMA_WIDTH
+) -> Column:
     """1 for a price more than ``k`` deviations above the mean, otherwise 0, also for nulls."""
     return _above(price, as_column(mean) + as_column(std) * k)

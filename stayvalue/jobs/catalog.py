@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayvalue.analysis.catalog import rejects
-from stayvalue.operators.properties import EDITION_ORDER, enrich_properties, is_identified, latest_placemarks, widen_placemarks
+from stayvalue.operators.properties import (
+    EDITION_ORDER,
+    enrich_properties,
+    is_identified,
+    latest_placemarks,
+    widen_placemarks,
+)
 from stayvalue.schemas import CATALOG, PROPERTIES
 from stayvalue.sources.csv import scan_csv, write_csv
 from stayvalue.sources.folders import materialize

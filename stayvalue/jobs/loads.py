@@ -41,7 +41,9 @@ def upsert_prices(rates: DataFrame, regions: DataFrame, output: str) -> DataFram
     return table.read()
 
 
-def refresh_report(tables: Warehouse, rates: DataFrame, output: str, load_id: str, rules: Rules | None = None) -> DataFrame:
+def refresh_report(
+    tables: Warehouse, rates: DataFrame, output: str, load_id: str, rules: Rules | None = None
+) -> DataFrame:
     """Merge a load into the stored ``nights``, revalue only its hotel keys, and return ``live_report``.
 
     One new price can move its hotel's outlier bounds and average, so the unit of work is the hotel

@@ -49,7 +49,9 @@ def publish_report(valuation: Valuation, output: str, label: str | None = None)
         lambda: write_html_table(_lines(report), f"{output}/html", REPORT_HEADINGS.values(), [F.desc("value"), "html"]),
         lambda: store(duplicate_keys(matched), f"{output}/duplicate_keys"),
     )
-    log.info("a point is worth %s cents on average, over %d rows before exclusions", overall.mean_value, overall.valued_rows)
+    log.info(
+        "a point is worth %s cents on average, over %d rows before exclusions", overall.mean_value, overall.valued_rows
+    )
     log.info("the report has %d rows", columns[0].row_count)
     for column in columns:
         log.info("  %s (%s): %d non-null", column.column_name, column.data_type, column.non_null_count)

@@ -37,7 +37,12 @@ def _partial_systems(listings: DataFrame) -> DataFrame:
                 matrices.append((np.diag(priced.sum(axis=0)) - (priced.T / counts) @ priced).ravel())
                 targets.append(np.bincount(column, log_price - (np.bincount(listing, log_price) / counts)[listing]))
             yield pa.record_batch(
-                {"search_city": batch["search_city"].take(starts), "days": calendars, "matrix": matrices, "target": targets}
+                {
+                    "search_city": batch["search_city"].take(starts),
+                    "days": calendars,
+                    "matrix": matrices,
+                    "target": targets,
+                }
             )
 
     shape = "search_city STRING, days ARRAY<INT>, matrix ARRAY<DOUBLE>, target ARRAY<DOUBLE>"
@@ -59,7 +64,11 @@ def _solved(systems: DataFrame) -> DataFrame:
                 target[rows] += part_target.values.to_numpy()
         effects = np.linalg.solve(matrix + np.eye(len(places)), target)
         yield pa.record_batch(
-            {"search_city": pa.repeat(key[0], len(places)), "day": pa.array(list(places), pa.int32()), "effect": effects}
+            {
+                "search_city": pa.repeat(key[0], len(places)),
+                "day": pa.array(list(places), pa.int32()),
+                "effect": effects,
+            }
         )
 
     return systems.groupBy("search_city").applyInArrow(solve, "search_city STRING, day INT, effect DOUBLE")

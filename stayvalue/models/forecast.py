@@ -67,7 +67,9 @@ def fit_price_model(nights: DataFrame) -> DataFrame:
             F.expr("sum(1 - 1 / nights) AS weight"),
         )
         .groupBy("search_city")
-        .agg(F.expr(f"sort_array(collect_list(array({', '.join(CURVE_TERMS)}, deviation / weight, weight))) AS calendar"))
+        .agg(
+            F.expr(f"sort_array(collect_list(array({', '.join(CURVE_TERMS)}, deviation / weight, weight))) AS calendar")
+        )
         .select(F.lit("region").alias("part"), "search_city", _fit_curve("calendar").alias("curve"))
     )
     curves = materialize(curves, "curves")
@@ -81,7 +83,10 @@ def fit_price_model(nights: DataFrame) -> DataFrame:
         )
         .groupingSets([LISTING_KEY, HOTEL_KEY, []], *LISTING_KEY)
         .agg(F.expr("sum(level * nights) / sum(nights) AS level"), F.expr("sum(log_sum) / sum(nights) AS baseline"))
-        .selectExpr("*", "CASE WHEN city IS NOT NULL THEN 'listing' WHEN chain_code IS NOT NULL THEN 'hotel' ELSE 'all' END AS part")
+        .selectExpr(
+            "*",
+            "CASE WHEN city IS NOT NULL THEN 'listing' WHEN chain_code IS NOT NULL THEN 'hotel' ELSE 'all' END AS part",
+        )
     )
     return levels.unionByName(curves, allowMissingColumns=True)
 

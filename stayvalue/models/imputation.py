@@ -57,7 +57,9 @@ def fill_nights(kept: DataFrame) -> DataFrame:
     grid = (
         salted_join(_with_peer_level(listings), dates, ["search_city"], LISTING_KEY)
         .selectExpr("*", "try_element_at(prices, check_in_date) AS observed_price")
-        .selectExpr("*", f"(deviations - coalesce({deviation}, 0)) / (weights - {weight} + {EFFECT_SHRINKAGE}D) AS effect")
+        .selectExpr(
+            "*", f"(deviations - coalesce({deviation}, 0)) / (weights - {weight} + {EFFECT_SHRINKAGE}D) AS effect"
+        )
         .selectExpr(*NIGHT_KEY, "observed_price", "peer_level", "effect", "ln(observed_price) - effect AS level")
     )
 

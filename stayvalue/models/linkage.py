@@ -92,7 +92,9 @@ def _hotels(properties: DataFrame) -> DataFrame:
 
 def _with_clues(rows: DataFrame, side: str) -> DataFrame:
     """One row per clue whose parts are all known."""
-    clues = [" || '|' || ".join([f"'{number}'", *(f"{side}.{part}" for part in parts)]) for number, parts in enumerate(CLUES)]
+    clues = [
+        " || '|' || ".join([f"'{number}'", *(f"{side}.{part}" for part in parts)]) for number, parts in enumerate(CLUES)
+    ]
     return rows.selectExpr("*", f"explode(array({', '.join(clues)})) AS clue").where("clue IS NOT NULL")
 
 

@@ -28,7 +28,9 @@ def price_segments(stats: DataFrame, count: int = 5, min_prices: int = MEDIUM_DA
     if not any(deviation for _, deviation in scales):
         return hotels.withColumn("segment", F.lit(1))
 
-    scaled = [(F.col(name) - mean) / deviation for name, (mean, deviation) in zip(FEATURES, scales, strict=True) if deviation]
+    scaled = [
+        (F.col(name) - mean) / deviation for name, (mean, deviation) in zip(FEATURES, scales, strict=True) if deviation
+    ]
     # The starting centres are drawn per partition, so the layout must follow from the data alone.
     points = (
         hotels.repartition(total // HOTELS_PER_TASK + 1, *HOTEL_KEY)
@@ -46,4 +48,6 @@ def price_segments(stats: DataFrame, count: int = 5, min_prices: int = MEDIUM_DA
 
 def segment_centres(segments: DataFrame) -> DataFrame:
     """Each segment's size and its mean level and swing."""
-    return segments.groupBy("segment").agg(F.count("*").alias("hotels"), *(F.avg(name).alias(name) for name in FEATURES))
+    return segments.groupBy("segment").agg(
+        F.count("*").alias("hotels"), *(F.avg(name).alias(name) for name in FEATURES)
+    )

@@ -51,4 +51,6 @@ def average_rate(coverage: DataFrame) -> DataFrame:
 
 def join_coverage(coverage: DataFrame) -> DataFrame:
     """Give each listing, beside its own date count, the average price of its whole hotel key."""
-    return with_group_figures(coverage, HOTEL_KEY, PLACE, _average_price()).select(*LISTING_KEY, "num_dates", "avg_min_rate")
+    return with_group_figures(coverage, HOTEL_KEY, PLACE, _average_price()).select(
+        *LISTING_KEY, "num_dates", "avg_min_rate"
+    )

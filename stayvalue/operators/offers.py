@@ -60,7 +60,11 @@ def project_room(offers: DataFrame) -> DataFrame:
     """Take the room's category, bed count and bed type from ``offer``. Each may be missing."""
     estimate = "offer.room.typeEstimated"
     return offers.withColumns(
-        {"room": _text(f"{estimate}.category"), "beds": parse_count(f"{estimate}.beds"), "bed_type": _text(f"{estimate}.bedType")}
+        {
+            "room": _text(f"{estimate}.category"),
+            "beds": parse_count(f"{estimate}.beds"),
+            "bed_type": _text(f"{estimate}.bedType"),
+        }
     )
 
 

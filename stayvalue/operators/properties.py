@@ -78,7 +78,9 @@ def award_points(properties: DataFrame, chart: DataFrame) -> DataFrame:
 
 def brand_chain_code(properties: DataFrame, brands: DataFrame) -> DataFrame:
     """Add the ``chain_code`` of each exact ``brand``, null for an unknown one."""
-    return properties.join(brands.select("brand", "chain_code"), "brand", "left").select(*properties.columns, "chain_code")
+    return properties.join(brands.select("brand", "chain_code"), "brand", "left").select(
+        *properties.columns, "chain_code"
+    )
 
 
 def enrich_properties(

@@ -21,7 +21,9 @@ def is_wanted_rate(rate_type: str = FLEXIBLE_RATE, countries: Sequence[str] = RA
     return (F.col("rate_type") == rate_type) & F.col("country").isin(*countries)
 
 
-def filter_rates(rates: DataFrame, rate_type: str = FLEXIBLE_RATE, countries: Sequence[str] = RATE_COUNTRIES) -> DataFrame:
+def filter_rates(
+    rates: DataFrame, rate_type: str = FLEXIBLE_RATE, countries: Sequence[str] = RATE_COUNTRIES
+) -> DataFrame:
     """Keep the offers with one rate label in the listed countries."""
     return rates.where(is_wanted_rate(rate_type, countries))
 

@@ -15,7 +15,11 @@ SEARCH_RADIUS_KM, BEST_RATE_ONLY, VIEW_NAME = 50, False, "LIGHT"
 
 
 def sample_dates(
-    spark: SparkSession, start: date = FIRST_CHECK_IN, end: date = LAST_CHECK_IN, draws: int = SAMPLED_DATES, seed: int = 42
+    spark: SparkSession,
+    start: date = FIRST_CHECK_IN,
+    end: date = LAST_CHECK_IN,
+    draws: int = SAMPLED_DATES,
+    seed: int = 42,
 ) -> DataFrame:
     """Draw check-in dates uniformly, with replacement. A draw depends only on its number and the seed."""
     if end < start:
@@ -52,7 +56,9 @@ def open_requests(dates: DataFrame, codes: DataFrame, attempts: DataFrame) -> Da
     """The planned requests that no attempt has answered well, with the number and time of the tries."""
     planned = _for_every_date(codes, dates.groupBy("check_in").agg(F.min("draw_no").alias("draw_no")))
     tried = attempts.groupBy(*REQUEST_KEY).agg(
-        F.count("*").alias("attempts"), F.max("fetched_at").alias("last_attempt_at"), F.every("failed").alias("unanswered")
+        F.count("*").alias("attempts"),
+        F.max("fetched_at").alias("last_attempt_at"),
+        F.every("failed").alias("unanswered"),
     )
     return (
         planned.join(tried, REQUEST_KEY, "left")

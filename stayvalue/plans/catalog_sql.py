@@ -80,7 +80,8 @@ QUALIFY row_number() OVER (PARTITION BY hotel_id ORDER BY exported_at DESC, file
 
 UPSERTED_CATALOG = f"""
 WITH incoming AS ({LATEST_PLACEMARKS})
-SELECT {CATALOG_COLUMNS}, if(hotel_id IN (SELECT hotel_id FROM hotel_catalog), 'updated', 'inserted') AS action, exported_at
+SELECT {CATALOG_COLUMNS},
+       if(hotel_id IN (SELECT hotel_id FROM hotel_catalog), 'updated', 'inserted') AS action, exported_at
 FROM incoming
 UNION ALL
 SELECT {CATALOG_COLUMNS}, 'kept', NULL FROM hotel_catalog ANTI JOIN incoming USING (hotel_id)

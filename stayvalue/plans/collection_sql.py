@@ -51,7 +51,8 @@ SELECT response_id, fetched_at, search_code,
        nullif(offer ->> '$.room.typeEstimated.category', '') AS room,
        CASE WHEN {number("beds_text")} % 1 = 0 THEN try_cast({number("beds_text")} AS INTEGER) END AS beds,
        nullif(offer ->> '$.room.typeEstimated.bedType', '') AS bed_type,
-       nullif(offer ->> '$.price.currency', '') AS currency, {number("base_text")} AS base, {number("total_text")} AS total
+       nullif(offer ->> '$.price.currency', '') AS currency, {number("base_text")} AS base,
+       {number("total_text")} AS total
 FROM texts
 """
 

@@ -28,7 +28,8 @@ SELECT r.chain_code, formatted_phone, hotel_id, count(DISTINCT check_in_date) AS
        count(*) OVER (PARTITION BY r.chain_code, formatted_phone) AS candidates
 FROM ({UNMATCHED_RATES}) AS r
 JOIN ({ENRICHED_PROPERTIES}) AS p ON p.chain_code = r.chain_code
- AND {_postal_key("zip_code")} = {_postal_key("postal_code")} AND upper({first_word("street")}) = upper({first_word("address")})
+ AND {_postal_key("zip_code")} = {_postal_key("postal_code")}
+ AND upper({first_word("street")}) = upper({first_word("address")})
 WHERE hotel_id IS NOT NULL
 GROUP BY r.chain_code, formatted_phone, hotel_id
 """
@@ -50,7 +51,8 @@ hotels AS (
     SELECT hotel_id, chain_code, lower({tidy_city("city")}) AS town, lower(name) AS theirs
     FROM ({ENRICHED_PROPERTIES}) WHERE {present("hotel_id, name")}
 ), pairs AS (
-    SELECT s.*, hotel_id, theirs, lower(name) AS ours, list_distinct(string_split(lower(name) || theirs, '')) AS alphabet
+    SELECT s.*, hotel_id, theirs, lower(name) AS ours,
+           list_distinct(string_split(lower(name) || theirs, '')) AS alphabet
     FROM sources AS s JOIN hotels AS h ON h.chain_code = s.chain_code AND town = lower(city)
 ), measured AS (
     SELECT *, levenshtein({_one_byte_letters("ours")}, {_one_byte_letters("theirs")}) AS edits,
@@ -64,7 +66,8 @@ QUALIFY row_number() OVER (PARTITION BY {HOTEL}, city, name ORDER BY similarity
 IDENTITY_CLUSTERS = f"""
 WITH RECURSIVE records AS (
     SELECT *, concat_ws('|', {HOTEL}, zip_code, street) AS label, count(*) OVER (PARTITION BY {HOTEL}) <= 5 AS own_line
-    FROM (SELECT DISTINCT {HOTEL}, zip_code, street FROM ({NORMALIZED_RATES}) WHERE {present(f"{HOTEL}, zip_code, street")})
+    FROM (SELECT DISTINCT {HOTEL}, zip_code, street FROM ({NORMALIZED_RATES})
+          WHERE {present(f"{HOTEL}, zip_code, street")})
 ), links AS (
     SELECT a.label, b.label AS other FROM records AS a JOIN records AS b USING (chain_code, zip_code, street)
     UNION

@@ -14,7 +14,8 @@ WITH settings AS (
            if(rule = 'both', by_iqr AND by_sigma, by_iqr OR by_sigma) AS dropped
     FROM ({JUDGED_NIGHTS}), settings WHERE adj_total IS NOT NULL
 ), hotels AS (
-    SELECT iqr_k, sigma_k, rule, {HOTEL}, count(*) FILTER (dropped) AS lost, avg(adj_total) FILTER (NOT dropped) AS price
+    SELECT iqr_k, sigma_k, rule, {HOTEL}, count(*) FILTER (dropped) AS lost,
+           avg(adj_total) FILTER (NOT dropped) AS price
     FROM tested GROUP BY ALL
 )
 SELECT iqr_k, sigma_k, rule, coalesce(sum(lost), 0)::BIGINT AS nights_dropped,
@@ -37,7 +38,8 @@ WITH RECURSIVE trimmed AS (
     UNION ALL
     SELECT {HOTEL}, passes + 1, at_start, list_filter(prices, lambda price: NOT {above("price", "bound")})
     FROM (SELECT *, list_avg(prices) + greatest(3 * list_stddev_samp(prices), 1.5 * (
-                        list_aggregate(prices, 'quantile_cont', 0.75) - list_aggregate(prices, 'quantile_cont', 0.25))) AS bound
+                        list_aggregate(prices, 'quantile_cont', 0.75)
+                        - list_aggregate(prices, 'quantile_cont', 0.25))) AS bound
           FROM trimmed)
     WHERE {above("list_max(prices)", "bound")}
 )
@@ -57,17 +59,20 @@ WITH lowest AS (
     SELECT (search_code, fetched_at, name, check_in_date, room, beds, bed_type, currency) AS same_room,
            chain_code, rate_type, min(total) AS price
     FROM room_rates
-    WHERE country IN ('US', 'CA') AND isfinite(total) AND total > 0 AND {present("chain_code, name, check_in_date, rate_type")}
+    WHERE country IN ('US', 'CA') AND isfinite(total) AND total > 0
+      AND {present("chain_code, name, check_in_date, rate_type")}
     GROUP BY ALL
 )
 SELECT chain_code, rate_type, count(*) AS pairs, count(*) FILTER (price < flexible) AS cheaper_pairs,
        avg(flexible / price) AS mean_ratio
-FROM (SELECT *, min(price) FILTER (rate_type = 'Flexible Rate') OVER (PARTITION BY same_room, chain_code) AS flexible FROM lowest)
+FROM (SELECT *, min(price) FILTER (rate_type = 'Flexible Rate') OVER (PARTITION BY same_room, chain_code) AS flexible
+      FROM lowest)
 WHERE rate_type <> 'Flexible Rate' AND flexible IS NOT NULL GROUP BY ALL
 """
 
 EXTRAS_SHARE = f"""
-SELECT search_city, chain_code, count(*) AS offers, avg({dollars("base")}) AS mean_base, avg({dollars("total")}) AS mean_total,
+SELECT search_city, chain_code, count(*) AS offers, avg({dollars("base")}) AS mean_base,
+       avg({dollars("total")}) AS mean_total,
        sum({dollars("total")} - {dollars("base")}) / sum({dollars("total")}) AS extras_share
 FROM ({FLEXIBLE_OFFERS}) JOIN search_regions USING (search_code)
 WHERE chain_code IS NOT NULL AND base > 0 AND total >= base GROUP BY ALL
@@ -82,7 +87,8 @@ FROM (SELECT *, dayname(check_in_date) IN ('Friday', 'Saturday') AS weekend FROM
 
 MISSED_STRETCHES = f"""
 WITH nights AS ({NIGHTS}), calendar AS (
-    SELECT DISTINCT search_city, check_in_date, dense_rank() OVER (PARTITION BY search_city ORDER BY check_in_date) AS day_no
+    SELECT DISTINCT search_city, check_in_date,
+           dense_rank() OVER (PARTITION BY search_city ORDER BY check_in_date) AS day_no
     FROM nights
 ), missed AS (
     SELECT *, day_no - row_number() OVER (PARTITION BY {LISTING} ORDER BY day_no) AS run

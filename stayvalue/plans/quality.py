@@ -15,7 +15,9 @@ def profile_input_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Size, column types and missing values of the rates and the catalogue."""
     tables = Warehouse(spark, folder)
     inputs = {"room_rates": tables.room_rates, "hotel_catalog": tables.hotel_catalog}
-    return union_batches(*(profile_table(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in inputs.items()))
+    return union_batches(
+        *(profile_table(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in inputs.items())
+    )
 
 
 def validate_rate_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,16 @@
 
 from stayvalue.plans.catalog_sql import CATEGORY_HISTORY, ENRICHED_PLACEMARKS
 from stayvalue.plans.collection_sql import TIMED_OFFERS
-from stayvalue.plans.fragments_sql import HOTEL, IS_FLEXIBLE, dollars, kilometres, on_globe, phone_key, point_value, present
+from stayvalue.plans.fragments_sql import (
+    HOTEL,
+    IS_FLEXIBLE,
+    dollars,
+    kilometres,
+    on_globe,
+    phone_key,
+    point_value,
+    present,
+)
 from stayvalue.plans.valuation_sql import CONFIDENCE, HOTEL_VALUES, KEPT_PRICES, OVERALL_VALUE, REPORT
 
 TOP_PER_REGION = f"""
@@ -35,9 +44,11 @@ FROM hotels LEFT JOIN beats ON winner = hotel_id WHERE hotel_id NOT IN (SELECT l
 
 BETTER_NEARBY = f"""
 WITH hotels AS (FROM ({HOTEL_VALUES}) AS h WHERE {on_globe("h")})
-SELECT hotel_id, (row_number() OVER (PARTITION BY hotel_id ORDER BY round(distance_km, 9), other_hotel_id))::INTEGER AS place,
+SELECT hotel_id,
+       (row_number() OVER (PARTITION BY hotel_id ORDER BY round(distance_km, 9), other_hotel_id))::INTEGER AS place,
        other_hotel_id, distance_km, value, other_value
-FROM (SELECT a.hotel_id, b.hotel_id AS other_hotel_id, {kilometres("a", "b")} AS distance_km, a.value, b.value AS other_value
+FROM (SELECT a.hotel_id, b.hotel_id AS other_hotel_id, {kilometres("a", "b")} AS distance_km, a.value,
+             b.value AS other_value
       FROM hotels AS a JOIN hotels AS b ON b.value > a.value)
 WHERE distance_km <= 10 QUALIFY place <= 3
 """
@@ -62,7 +73,8 @@ CATEGORY_MOVES = f"""
 SELECT h.category AS old_category, c.category AS new_category, count(*) AS hotels, h.standard_points AS old_points,
        a.standard_points AS new_points, avg(value) AS mean_old_value,
        avg({point_value("avg_min_rate", "a.standard_points")}) AS mean_new_value
-FROM ({HOTEL_VALUES}) AS h JOIN ({CATEGORY_HISTORY}) AS c USING (hotel_id) LEFT JOIN award_chart AS a ON a.category = c.category
+FROM ({HOTEL_VALUES}) AS h JOIN ({CATEGORY_HISTORY}) AS c USING (hotel_id)
+LEFT JOIN award_chart AS a ON a.category = c.category
 WHERE valid_to IS NULL GROUP BY ALL
 """
 
@@ -81,8 +93,10 @@ MONTHLY_VALUES = f"""
 SELECT hotel_id, count(*) AS nights,
        avg(night_value) FILTER (period = '2021-05') AS may, avg(night_value) FILTER (period = '2021-06') AS june,
        avg(night_value) FILTER (period = '2021-07') AS july, avg(night_value) FILTER (period = '2021-08') AS august,
-       avg(night_value) FILTER (period = '2021-09') AS september, avg(night_value) FILTER (period = '2021-10') AS october,
-       avg(night_value) FILTER (period = '2021-11') AS november, avg(night_value) FILTER (period = '2021-12') AS december,
+       avg(night_value) FILTER (period = '2021-09') AS september,
+       avg(night_value) FILTER (period = '2021-10') AS october,
+       avg(night_value) FILTER (period = '2021-11') AS november,
+       avg(night_value) FILTER (period = '2021-12') AS december,
        avg(night_value) FILTER (period NOT BETWEEN '2021-05' AND '2021-12') AS other_months
 FROM (SELECT *, strftime(check_in_date, '%Y-%m') AS period FROM ({HOTEL_NIGHTS})) GROUP BY hotel_id
 """

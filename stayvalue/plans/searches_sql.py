@@ -36,14 +36,17 @@ FROM ({NORMALIZED_RATES}) WHERE {present("chain_code, zip_code, street")}
 CODE_OVERLAP = f"""
 WITH finds AS (SELECT *, count(*) OVER (PARTITION BY search_code) AS sites FROM ({SITE_FINDS}))
 SELECT a.search_code AS code_a, b.search_code AS code_b, a.sites AS sites_a, b.sites AS sites_b, count(*) AS shared,
-       count(*) / (a.sites + b.sites - count(*)) AS jaccard, coalesce(a.search_city = b.search_city, false) AS same_region
+       count(*) / (a.sites + b.sites - count(*)) AS jaccard,
+       coalesce(a.search_city = b.search_city, false) AS same_region
 FROM finds AS a JOIN finds AS b ON a.site = b.site AND a.search_code < b.search_code
 GROUP BY a.search_code, b.search_code, a.sites, b.sites, same_region
 """
 
 NEAREST_CENTRES = f"""
-SELECT hotel_id, p.lon, p.lat, search_code, search_city, if(search_code IS NULL, NULL, {kilometres("p", "c")}) AS distance_km
-FROM (SELECT DISTINCT hotel_id, lon, lat FROM ({ENRICHED_PROPERTIES}) AS e WHERE hotel_id IS NOT NULL AND {on_globe("e")}) AS p
+SELECT hotel_id, p.lon, p.lat, search_code, search_city,
+       if(search_code IS NULL, NULL, {kilometres("p", "c")}) AS distance_km
+FROM (SELECT DISTINCT hotel_id, lon, lat FROM ({ENRICHED_PROPERTIES}) AS e
+      WHERE hotel_id IS NOT NULL AND {on_globe("e")}) AS p
 LEFT JOIN (FROM search_regions AS r WHERE {on_globe("r")}) AS c ON {kilometres("p", "c")} <= 50
 QUALIFY row_number() OVER (PARTITION BY hotel_id, p.lon, p.lat ORDER BY round(distance_km, 9), search_code) = 1
 """

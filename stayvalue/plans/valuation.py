@@ -16,7 +16,16 @@ from stayvalue.valuation import Valuation
 def normalize_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The flexible rates with their region, dollar price, tidy city and phone key."""
     return Valuation.of(spark, folder).normalized.select(
-        "search_code", *LISTING_KEY, "name", "street", "zip_code", "lon", "lat", "check_in_date", "adj_total", "fetched_at"
+        "search_code",
+        *LISTING_KEY,
+        "name",
+        "street",
+        "zip_code",
+        "lon",
+        "lat",
+        "check_in_date",
+        "adj_total",
+        "fetched_at",
     )
 
 
@@ -75,4 +84,6 @@ def publish_report_html(spark: SparkSession, folder: str) -> DataFrame:
 def raw_inputs_to_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report from stored responses and KML files, by way of the two CSV tables."""
     tables = Warehouse(spark, folder)
-    return report.run_from_raw(tables, tables.offer_responses, tables.catalog_files, scratch_path(spark, "run"), "first")
+    return report.run_from_raw(
+        tables, tables.offer_responses, tables.catalog_files, scratch_path(spark, "run"), "first"
+    )

@@ -25,7 +25,8 @@ IS_BEST_ROW_OF_HOTEL = f"""row_number() OVER (
     ORDER BY num_dates DESC, value DESC, search_city, {HOTEL}, category, brand, name, lon, lat) = 1"""
 
 NORMALIZED_RATES = f"""
-SELECT search_code, search_city, {tidy_city("city")} AS city, chain_code, {phone_key("phone_number")} AS formatted_phone,
+SELECT search_code, search_city, {tidy_city("city")} AS city, chain_code,
+       {phone_key("phone_number")} AS formatted_phone,
        name, street, zip_code, r.lon, r.lat, check_in_date, {dollars("total")} AS adj_total, fetched_at
 FROM (SELECT {cleaned(RATES)}, fetched_at FROM room_rates WHERE {IS_FLEXIBLE}) AS r
 LEFT JOIN search_regions USING (search_code)

@@ -49,7 +49,9 @@ def watch_failures(
             F.count_if("failed").alias("failed"),
             F.count_if(F.col("status") == THROTTLED_STATUS).alias("throttled"),
         )
-        .selectExpr("window.start AS window_start", "responses", "failed", "throttled", "failed / responses AS failure_share")
+        .selectExpr(
+            "window.start AS window_start", "responses", "failed", "throttled", "failed / responses AS failure_share"
+        )
     )
     run_stream(counts, f"{table.path}/_checkpoint", lambda batch, _: table.upsert(batch), every)
     return table.read()
@@ -64,11 +66,19 @@ def recoveries(failures: DataFrame, successes: DataFrame, minutes: int = RETRY_M
     return (
         as_of_join(waiting, events, REQUEST_KEY, "instant", forward=True)
         .withColumn("event", F.expr(f"IF(event.fetched_at <= failed_at + INTERVAL {minutes} MINUTES, event, NULL)"))
-        .selectExpr("response_id", *REQUEST_KEY, "failed_at", "event.response_id AS recovery_id", "event.fetched_at AS recovered_at")
+        .selectExpr(
+            "response_id",
+            *REQUEST_KEY,
+            "failed_at",
+            "event.response_id AS recovery_id",
+            "event.fetched_at AS recovered_at",
+        )
     )
 
 
-def follow_retries(responses: DataFrame, output: str, every: str | None = None, minutes: int = RETRY_MINUTES) -> DataFrame:
+def follow_retries(
+    responses: DataFrame, output: str, every: str | None = None, minutes: int = RETRY_MINUTES
+) -> DataFrame:
     """Keep in ``recoveries`` the outcome of every failed search.
 
     A success may arrive before or long after the failure that it mends. So all attempts are logged,
@@ -99,7 +109,11 @@ def follow_retries(responses: DataFrame, output: str, every: str | None = None,
 
 
 def raise_alerts(
-    responses: DataFrame, properties: DataFrame, output: str, every: str | None = None, threshold: float = ALERT_CENTS_PER_POINT
+    responses: DataFrame,
+    properties: DataFrame,
+    output: str,
+    every: str | None = None,
+    threshold: float = ALERT_CENTS_PER_POINT,
 ) -> DataFrame:
     """Append to ``alerts`` each quoted hotel night that is worth at least ``threshold`` cents per point.
 
@@ -107,7 +121,9 @@ def raise_alerts(
     """
     table = StoredTable(responses.sparkSession, f"{output}/alerts")
     redeemable = keyed_properties(properties).where("standard_points > 0")
-    points = materialize(redeemable.groupBy(*HOTEL_KEY).agg(F.max("standard_points").alias("standard_points")), "points")
+    points = materialize(
+        redeemable.groupBy(*HOTEL_KEY).agg(F.max("standard_points").alias("standard_points")), "points"
+    )
 
     def apply(batch: DataFrame, label: str) -> None:
         with computed(response_quotes(batch)) as quotes:

@@ -10,7 +10,14 @@ from stayvalue.functions.money import SAMPLED_DATES, USD_RATES
 from stayvalue.functions.outliers import IQR_WIDTH, SIGMA_WIDTH
 from stayvalue.operators import averages, outliers, values
 from stayvalue.operators.properties import PROPERTY_COUNTRIES, enrich_properties
-from stayvalue.operators.rates import FLEXIBLE_RATE, RATE_COUNTRIES, by_listing, cheapest_rate, priced_rates, with_listing
+from stayvalue.operators.rates import (
+    FLEXIBLE_RATE,
+    RATE_COUNTRIES,
+    by_listing,
+    cheapest_rate,
+    priced_rates,
+    with_listing,
+)
 from stayvalue.operators.tables import drop_missing
 from stayvalue.schemas import HOTEL_KEY
 from stayvalue.sources.folders import materialize
@@ -67,7 +74,9 @@ class Valuation:
         if self._properties is not None:
             return self._properties
         tables = self.tables
-        return enrich_properties(tables.hotel_catalog, tables.award_chart, tables.brand_chains, self.rules.property_countries)
+        return enrich_properties(
+            tables.hotel_catalog, tables.award_chart, tables.brand_chains, self.rules.property_countries
+        )
 
     @cached_property
     def priced(self) -> DataFrame:

@@ -48,7 +48,9 @@ def run(spark, tmp_path, output):
 
 def test_three_jobs_lead_from_json_and_kml_files_to_the_page(spark, tmp_path, output, run):
     offers = entry(rate(currency="EUR", total=350.0))
-    (tmp_path / "answers.json").write_text(json.dumps({"search_code": "LAK", "check_in": "2021-05-01", "data": [offers]}))
+    (tmp_path / "answers.json").write_text(
+        json.dumps({"search_code": "LAK", "check_in": "2021-05-01", "data": [offers]})
+    )
     (tmp_path / "hotels.kml").write_text(kml_file(0, placemark(hotel(name="Quay & Park")))["kml"])
 
     run("rates", "--responses", tmp_path / "answers.json")

@@ -77,7 +77,9 @@ def test_quantiles_of_oversized_groups_are_exact(spark, rng, monkeypatch, weight
     fractions = [0.0, 0.25, 0.5, 0.75, 1.0]
     table = frame(spark, "key string, value double, times long", [*rows, ("spread", None, 1), ("void", None, 1)])
 
-    prepared, aggregate = quantiles.exact_quantiles(table, ["key"], "value", fractions, "times" if weighted else None, 20)
+    prepared, aggregate = quantiles.exact_quantiles(
+        table, ["key"], "value", fractions, "times" if weighted else None, 20
+    )
     found = {key: rest for key, *rest in tuples(prepared.groupBy("key").agg(aggregate, F.count_distinct("_bracketed")))}
 
     assert found.pop("void")[0] is None
@@ -98,7 +100,9 @@ def test_ranks_count_the_higher_values(spark, rng, keys):
 def test_row_numbers_have_no_gaps_among_many_copies(shuffling, rng, monkeypatch):
     monkeypatch.setattr(ordered, "COPIES_PER_RUN", 30)
     rows = [(rng.randrange(50), rng.choice("xyz")) for _ in range(400)] + [(25, "x")] * 200
-    numbered = ordered.with_row_numbers(frame(shuffling, "size int, tag string", rows), [F.desc("size"), "tag"], "number")
+    numbered = ordered.with_row_numbers(
+        frame(shuffling, "size int, tag string", rows), [F.desc("size"), "tag"], "number"
+    )
     in_order = sorted(rows, key=lambda row: (-row[0], row[1]))
     assert_same_rows(numbered, [(number, *row) for number, row in enumerate(in_order, start=1)])
 
@@ -106,7 +110,9 @@ def test_row_numbers_have_no_gaps_among_many_copies(shuffling, rng, monkeypatch)
 def test_previous_rows_are_found_across_blocks(spark, rng):
     minutes = {"hot": sorted(rng.sample(range(400), 150)), "sparse": [3, 500, 90_000], None: [1]}
     rows = [(key, moment(minute), minute) for key, series in minutes.items() for minute in series]
-    lagged = ordered.with_previous(frame(spark, "key string, time timestamp, minute int", rows), ["key"], "time", ["minute"])
+    lagged = ordered.with_previous(
+        frame(spark, "key string, time timestamp, minute int", rows), ["key"], "time", ["minute"]
+    )
     expected = [(key, *pair) for key, series in minutes.items() for pair in zip(series, [None, *series], strict=False)]
     assert_same_rows(lagged.select("key", "minute", F.col("previous.minute").alias("before")), expected)
 
@@ -128,7 +134,13 @@ def test_as_of_join_takes_the_nearest_event_on_one_side(spark, rng, forward):
 
 def test_components_follow_long_chains_and_large_stars(spark, rng):
     chain, star = rng.sample(range(150), 150), range(1_000, 1_300)
-    edges = [*zip(chain, chain[1:], strict=False), *((1_299, leaf) for leaf in star), (500, 500), (601, 600), (600, 601)]
+    edges = [
+        *zip(chain, chain[1:], strict=False),
+        *((1_299, leaf) for leaf in star),
+        (500, 500),
+        (601, 600),
+        (600, 601),
+    ]
     expected = [*((node, 0) for node in range(1, 150)), *((leaf, 1_000) for leaf in star[1:]), (601, 600)]
     assert_same_rows(connected_components(frame(spark, "a int, b int", edges)), expected)
 

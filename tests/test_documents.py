@@ -39,7 +39,17 @@ def test_failures_are_told_apart(spark):
         '{"errors": "down", "data": 1}': (None, None),
     }
     cut_off = [json.dumps(good)[:-1], '{"errors": [{"status": 429}], "data": [']
-    not_one_object = ["", " ", "<html>", "null", "7", '[{"data": []}]', '{"data": []} x', '{"data": []}{}', "{'data': []}"]
+    not_one_object = [
+        "",
+        " ",
+        "<html>",
+        "null",
+        "7",
+        '[{"data": []}]',
+        '{"data": []} x',
+        '{"data": []}{}',
+        "{'data': []}",
+    ]
     malformed = [*cut_off, *not_one_object, "{}", '{"data": {}}', '{"data": null}', '{"data": "[]"}']
     bodies = [None, *api, *malformed]
     responses = responses_with(spark, *bodies, good, {"data": []}, {"data": [1]})
@@ -69,7 +79,10 @@ def test_a_misshapen_member_costs_only_itself(spark):
 @pytest.mark.parametrize(
     ("address", "expected"),
     [
-        ({"lines": ["One Way", "B"], "d": "021", "c": "X", "b": "US", "a": None}, ["One", "One Way", "021", "X", "US", None]),
+        (
+            {"lines": ["One Way", "B"], "d": "021", "c": "X", "b": "US", "a": None},
+            ["One", "One Way", "021", "X", "US", None],
+        ),
         ({"lines": [], "city": "X", "zip": 2110, "country": "US", "state": ""}, [None, None, "X", "2110", "US", None]),
         ({"lines": ["1 Way"], "city": "X", "country": "US", "state": "MA"}, [None] * 6),
         ({"zip": "021", "lines": ["1 Way"], "city": "X", "country": "US", "state": "MA"}, [None] * 6),

@@ -69,7 +69,9 @@ def test_text_cases(spark, function):
 def test_cities_are_capitalised_word_by_word(spark, pieces):
     names = ["".join(name) for name in pieces]
     words = [re.findall(r"[^\s-]+", name) for name in names]
-    expected = [" ".join(w if w in text.VERBATIM_WORDS else w[0].title() + w[1:].lower() for w in name) for name in words]
+    expected = [
+        " ".join(w if w in text.VERBATIM_WORDS else w[0].title() + w[1:].lower() for w in name) for name in words
+    ]
     assert evaluate(spark, text.format_city("x"), names) == expected
 
 
@@ -102,7 +104,14 @@ def test_no_points_give_no_value(spark):
 
 def test_confidence_bands(spark):
     dates = [7, 8, 19, 20, 25, 26]
-    assert evaluate(spark, money.confidence_band("x"), dates, "int") == ["Low", "Medium", "Medium", "High", "High", "Low"]
+    assert evaluate(spark, money.confidence_band("x"), dates, "int") == [
+        "Low",
+        "Medium",
+        "Medium",
+        "High",
+        "High",
+        "Low",
+    ]
     assert evaluate(spark, money.confidence_band("x", cap=None), [26], "int") == ["High"]
 
 
@@ -115,7 +124,9 @@ def test_outlier_tests_are_strict_and_ignore_noise_and_nulls(spark):
 
 def test_distances_cross_the_date_line(spark):
     one_degree = math.radians(geo.EARTH_RADIUS_KM)
-    distances = evaluate(spark, geo.distance_km(F.lit(179.5), F.lit(0.0), "x", F.lit(0.0)), [-179.5, -0.5, None], "double")
+    distances = evaluate(
+        spark, geo.distance_km(F.lit(179.5), F.lit(0.0), "x", F.lit(0.0)), [-179.5, -0.5, None], "double"
+    )
     assert distances == [pytest.approx(one_degree), pytest.approx(180 * one_degree), None]
 
 

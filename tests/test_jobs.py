@@ -120,7 +120,9 @@ def test_late_and_replayed_files_never_overwrite_a_newer_export(messy, output, w
     files = messy.catalog_files
     for arrived in (files.where("file_id >= 3"), files.where("file_id < 3")):
         table = catalog.upsert_catalog(messy.hotel_catalog, arrived, output)
-    assert_matches_sql(table.drop("action"), messy.folder, f"SELECT * EXCLUDE (action) FROM ({catalog_sql.UPSERTED_CATALOG})")
+    assert_matches_sql(
+        table.drop("action"), messy.folder, f"SELECT * EXCLUDE (action) FROM ({catalog_sql.UPSERTED_CATALOG})"
+    )
     assert_same_rows(catalog.upsert_catalog(messy.hotel_catalog, files, output), table)
     unusable = f"FROM ({catalog_sql.PLACEMARKS}) WHERE value_count <> 21 OR hotel_id IS NULL"
     assert_matches_sql(written("unusable_placemarks"), messy.folder, unusable)
@@ -133,7 +135,9 @@ def test_current_prices_do_not_depend_on_the_order_of_loads(messy, output):
     with crash_while_writing("current_prices"):
         loads.upsert_prices(old, messy.search_regions, output)
     for load in (old, new):
-        assert_matches_sql(loads.upsert_prices(load, messy.search_regions, output), messy.folder, loads_sql.LATEST_PRICES)
+        assert_matches_sql(
+            loads.upsert_prices(load, messy.search_regions, output), messy.folder, loads_sql.LATEST_PRICES
+        )
 
 
 def test_a_refresh_that_dies_between_its_two_tables_can_be_repeated(messy, output):
@@ -158,7 +162,10 @@ def test_a_refresh_removes_a_listing_whose_only_night_became_an_outlier(spark, t
 def test_coverage_sketches_of_several_loads_merge(spark, output):
     def load(first, last, fetch_day):
         fixed = {name: F.lit(value) for name, value in rate(fetched_at=moment(days=fetch_day)).items()}
-        varied = {"phone_number": F.expr("string(id DIV 2)"), "check_in_date": F.date_add(F.lit(day(0)), F.expr("int(id % 2)"))}
+        varied = {
+            "phone_number": F.expr("string(id DIV 2)"),
+            "check_in_date": F.date_add(F.lit(day(0)), F.expr("int(id % 2)")),
+        }
         return spark.range(first, last).withColumns(fixed | varied)
 
     loads.track_coverage(load(0, 100_000, 0), output, "a")

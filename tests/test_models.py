@@ -86,7 +86,9 @@ def test_forecast_beats_the_listing_mean_and_its_saved_model_scores_new_nights(s
 
 def test_later_prices_do_not_leak_into_the_forecast(odd, output):
     tripled = odd.nights.withColumn("adj_total", F.expr("adj_total * IF(check_in_date < DATE '2021-11-01', 1, 3)"))
-    forecasts = [learn.forecast_prices(each, output).drop("adj_total") for each in (odd, Valuation(odd.tables, nights=tripled))]
+    forecasts = [
+        learn.forecast_prices(each, output).drop("adj_total") for each in (odd, Valuation(odd.tables, nights=tripled))
+    ]
     assert_same_rows(*forecasts)
     assert forecasts[0].where("(predicted_price BETWEEN 1e-300 AND 1e300) IS NOT TRUE").isEmpty()
 
@@ -143,7 +145,9 @@ def test_a_hotels_own_category_does_not_enter_its_suggestion(odd):
         suggested = categories.suggested_categories(hotels, odd.tables.award_chart, odd.tables.brand_chains)
         return suggested.where(is_first).first().predicted_category
 
-    low, high = (odd.hotels.withColumn("category", F.when(is_first, c).otherwise(F.col("category"))) for c in (-999, 999))
+    low, high = (
+        odd.hotels.withColumn("category", F.when(is_first, c).otherwise(F.col("category"))) for c in (-999, 999)
+    )
     assert suggestion(low) == suggestion(high)
     assert 1 <= suggestion(odd.hotels.where(is_first)) <= 8
 
@@ -201,7 +205,9 @@ def test_mistakes_are_flagged_but_events_and_suites_are_not(spark, empty):
 
 def test_approximate_quantiles_stay_within_their_rank_error(spark):
     prices = spark.range(0, 60_000, 1, 7).selectExpr(
-        "IF(id < 3, 'BI', 'AL') AS chain_code", "DATE '2021-05-17' AS check_in_date", "double(id * 7919 % 60000) AS adj_total"
+        "IF(id < 3, 'BI', 'AL') AS chain_code",
+        "DATE '2021-05-17' AS check_in_date",
+        "double(id * 7919 % 60000) AS adj_total",
     )
     small, large = sketches.price_quantiles(prices).orderBy("offers").collect()
     assert small[1:] == (day(0), 3, 0.0, 7_919.0, 15_838.0, 15_838.0)
@@ -210,7 +216,9 @@ def test_approximate_quantiles_stay_within_their_rank_error(spark):
 
 def test_the_kept_search_codes_find_every_site_and_none_is_spare(valuation):
     cover = searches.search_cover(searches.site_finds(valuation.priced), valuation.tables.search_regions).toPandas()
-    finds = run_sql(valuation.tables.folder, f"SELECT search_code, site::VARCHAR AS site FROM ({SITE_FINDS})").to_pandas()
+    finds = run_sql(
+        valuation.tables.folder, f"SELECT search_code, site::VARCHAR AS site FROM ({SITE_FINDS})"
+    ).to_pandas()
     kept = finds[finds.search_code.isin(cover.search_code[cover.keep])]
     assert set(kept.site) == set(finds.site) and not cover.keep.all()
     assert set(kept.drop_duplicates("site", keep=False).search_code) == set(kept.search_code)

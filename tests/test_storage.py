@@ -16,7 +16,21 @@ from stayvalue.sources.stored import KeyedTable, StoredTable, store
 from tests.compare import assert_same_rows, joined_text
 from tests.rows import frame, rate
 
-AWKWARD_TEXTS = ["02110", "NA", " padded ", '"', 'a "b", c', "back\\", '\\"', "a\nb", "a\r\nb", "end\r", "#1", "湖é", None]
+AWKWARD_TEXTS = [
+    "02110",
+    "NA",
+    " padded ",
+    '"',
+    'a "b", c',
+    "back\\",
+    '\\"',
+    "a\nb",
+    "a\r\nb",
+    "end\r",
+    "#1",
+    "湖é",
+    None,
+]
 
 
 def pairs(spark, *rows):

@@ -60,7 +60,9 @@ def test_a_redelivered_failure_is_set_aside_once(spark, tmp_path, output):
     inbox.deliver([response(1, "<html>")])
     assert responses.collect_rates(inbox.deliver([response(1, "<html>"), response(2, None)]), output).isEmpty()
     failures = StoredTable(spark, f"{output}/collected_failures").read()
-    assert_same_rows(failures.select("response_id", "kind", "body"), [(1, "malformed", "<html>"), (2, "transport", None)])
+    assert_same_rows(
+        failures.select("response_id", "kind", "body"), [(1, "malformed", "<html>"), (2, "transport", None)]
+    )
 
 
 def test_a_recovery_is_strictly_later_within_the_hour_and_can_be_revised(spark, tmp_path, output):

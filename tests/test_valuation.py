@@ -38,7 +38,9 @@ def worked_example(spark, tmp_path_factory):
         hotel(name="Gamma Annex", hotel_id="H4", phone_number="555-000-0003", category="6.0", city="Old Baytown"),
         hotel(name="Omega", hotel_id="H5", phone_number="555-000-0004", category="8.0"),
     ]
-    return Valuation(write_warehouse(spark, tmp_path_factory.mktemp("example"), room_rates=rates, hotel_catalog=catalog))
+    return Valuation(
+        write_warehouse(spark, tmp_path_factory.mktemp("example"), room_rates=rates, hotel_catalog=catalog)
+    )
 
 
 def test_report_rows_and_order(worked_example):
@@ -106,7 +108,9 @@ def test_averages_round_exact_halves_to_even(spark):
         "placeholder": ["99999999999.99", "0.02"],
     }
     nights = nights_of(spark, {name: [*map(float, prices), None] for name, prices in hotels.items()} | {"none": [None]})
-    found = averages.average_rate(averages.date_coverage(nights.repartition(5))).select("formatted_phone", "avg_min_rate")
+    found = averages.average_rate(averages.date_coverage(nights.repartition(5))).select(
+        "formatted_phone", "avg_min_rate"
+    )
     means = {name: sum(map(Decimal, prices)) / len(prices) for name, prices in hotels.items()}
     expected = {name: float(mean.quantize(Decimal("0.01"), ROUND_HALF_EVEN)) for name, mean in means.items()}
     assert dict(tuples(found)) == expected | {"none": None}
@@ -136,7 +140,9 @@ def test_a_central_number_with_too_many_nights_for_one_task(spark, tmp_path):
         "phone_number": F.expr("IF(id < 500, '555-000-0001', '555-000-0000')"),
         "total": F.expr("round(50 + pow(pmod(xxhash64(id), 100000) / 100000, 9) * 900, 2)"),
     }
-    rates = spark.range(VALUES_PER_TASK + 5_000).withColumns({name: F.lit(value) for name, value in rate().items()} | varied)
+    rates = spark.range(VALUES_PER_TASK + 5_000).withColumns(
+        {name: F.lit(value) for name, value in rate().items()} | varied
+    )
     rates.drop("id").toPandas().to_parquet(tables.path("room_rates"), coerce_timestamps="us")
 
     valuation = Valuation(tables)
