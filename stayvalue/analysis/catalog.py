@@ -35,8 +35,8 @@ def rejects(scanned: DataFrame, chart: DataFrame, brands: DataFrame) -> DataFram
     missing = F.array(*(F.when(F.isnull(column), reason) for reason, column in MISSING_REASONS.items()))
     # With another number of values, none can be trusted to be in its column.
     reasons = F.when(F.col("value_count") == VALUE_COUNT, missing).otherwise(F.lit(["wrong_value_count"]))
-    judged = brand_chain_code(award_points(placemarks, chart), brands).withColumn("reason", F.explode(reasons))
-    return files.unionByName(drop_missing(judged, ["reason"]).select(*files.columns))
+    checked = brand_chain_code(award_points(placemarks, chart), brands).withColumn("reason", F.explode(reasons))
+    return files.unionByName(drop_missing(checked, ["reason"]).select(*files.columns))
 
 
 def _tracked(catalog: DataFrame) -> DataFrame:

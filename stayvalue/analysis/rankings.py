@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayvalue.distributed.groups import first_rows, salted_join
+from stayvalue.distributed.groups import first_rows, many_to_many_join, salted_join
 from stayvalue.distributed.neighbours import nearest_targets
 from stayvalue.distributed.ordered import with_rank
 from stayvalue.distributed.quantiles import exact_quantiles
@@ -28,7 +28,7 @@ def top_per_region(valuation: Valuation, places: int = 5) -> DataFrame:
     properties = _reported_properties(valuation).select(*HOTEL_KEY, *shown).distinct()
     # The properties of a key appear together in all its regions, so only its best can place anywhere.
     contenders = first_rows(properties, HOTEL_KEY, [F.desc("value")], places, "key_rank", ties=True)
-    paired = salted_join(valuation.coverage, contenders, HOTEL_KEY, PLACE)
+    paired = many_to_many_join(valuation.coverage, contenders, HOTEL_KEY, PLACE)
     rows = report_columns(paired, valuation.rules.confidence_cap).drop(*HOTEL_KEY).distinct()
     return first_rows(rows, ["region"], [F.desc("value")], places, "value_rank", ties=True)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayvalue.distributed.cover import irredundant_cover
-from stayvalue.distributed.groups import salted_join
+from stayvalue.distributed.groups import many_to_many_join
 from stayvalue.distributed.neighbours import nearest_targets
 from stayvalue.functions.geo import on_globe
 from stayvalue.operators.offers import unnest_offers, usable_address
@@ -79,7 +79,7 @@ def code_overlap(finds: DataFrame, regions: DataFrame) -> DataFrame:
     contested = finds.join(found_twice, "site", "left_semi")
     first, second = (contested.withColumnRenamed("search_code", name) for name in ("code_a", "code_b"))
     pairs = (
-        salted_join(first, second, ["site"], ["code_a"])
+        many_to_many_join(first, second, ["site"], ["code_a"])
         .where("code_a < code_b")
         .groupBy("code_a", "code_b")
         .agg(F.count("*").alias("shared"))

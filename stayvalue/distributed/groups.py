@@ -25,13 +25,30 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], spread_by: Sequence
     return salted.join(summary.hint("merge"), [SALT, *keys]).drop(SALT)
 
 
+def _copies(salted: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return salted.select(*keys, SALT).distinct().join(other, list(keys))
+
+
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Equi-join in which the rows of one key meet ``other`` in many tasks. ``how`` is inner or left."""
     salted = _salted(rows, spread_by)
-    copies = salted.select(*keys, SALT).distinct().join(other, list(keys))
-    return salted.join(copies, [SALT, *keys], how).drop(SALT)
+    return salted.join(_copies(salted, other, keys), [SALT, *keys], how).drop(SALT)
+
+
+def many_to_many_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A salted join for keys that can be hot on both sides.
+
+    Spark sizes tasks by what they read, so it would merge the salts of a small input back into one
+    task, however large the result. A fixed number of partitions keeps them apart.
+    """
+    salted = _salted(rows, spread_by)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = _copies(salted, other, keys).hint("merge")
+    return salted.repartition(partitions, SALT, *keys).join(copies, [SALT, *keys], how).drop(SALT)
 
 
 def first_rows(

@@ -31,7 +31,8 @@ def build_property_table(tables: Warehouse, files: DataFrame, output: str, label
     """Write the covered properties of all files, with points and chain codes, to ``properties`` as CSV."""
     placemarks = widen_placemarks(_scan_once(files, output)).select(*CATALOG.names)
     properties = enrich_properties(placemarks, tables.award_chart, tables.brand_chains)
-    return scan_csv(tables.spark, write_csv(properties, f"{output}/properties", label), PROPERTIES)
+    write_csv(properties, f"{output}/properties", label)
+    return scan_csv(tables.spark, f"{output}/properties", PROPERTIES)
 
 
 def validate_exports(tables: Warehouse, files: DataFrame, output: str) -> DataFrame:
@@ -43,15 +44,20 @@ def upsert_catalog(initial: DataFrame, files: DataFrame, output: str) -> DataFra
     """Bring the table ``catalog`` up to date by hotel id. It starts as ``initial`` if it is not there yet.
 
     Every row remembers the placemark that it came from and yields only to a newer one, so late and
-    replayed files change nothing. Placemarks that cannot be trusted go to ``unusable_placemarks``.
+    replayed files change nothing. Broken files and placemarks that cannot be trusted collect in
+    ``catalog_quarantine``, with their raw text and values.
     """
     table = KeyedTable(files.sparkSession, f"{output}/catalog", ["hotel_id"])
     if not table.current():
         never_exported = ["timestamp(NULL) AS exported_at", "bigint(NULL) AS file_id", "int(NULL) AS position"]
         table.replace(initial.selectExpr(*CATALOG.names, "'kept' AS action", *never_exported))
 
-    placemarks = widen_placemarks(_scan_once(files, output))
-    store(placemarks.where(~is_identified()), f"{output}/unusable_placemarks")
+    scanned = materialize(scan_placemarks(files), "placemarks")
+    placemarks = widen_placemarks(scanned)
+    unusable = scanned.join(placemarks.where(~is_identified()), ["file_id", "position"], "left_semi")
+    quarantine = KeyedTable(files.sparkSession, f"{output}/catalog_quarantine", ["file_id"])
+    quarantine.upsert(unusable.unionByName(scanned.where("broken_kml IS NOT NULL")))
+
     edition = F.struct(*EDITION_ORDER)
     stored = table.read().groupBy("hotel_id").agg(F.max(edition).alias("stored_edition"))
     table.upsert(

@@ -64,7 +64,7 @@ def _hand_over(rates: DataFrame, output: str, label: str | None = None) -> DataF
     size = Observation()
     folder = write_csv(rates.observe(size, F.count("*").alias("rows")), f"{output}/rates", label)
     log.info("wrote %d rates in %d columns to %s", size.get["rows"], len(rates.columns), folder)
-    return scan_csv(rates.sparkSession, folder, RATES)
+    return scan_csv(rates.sparkSession, f"{output}/rates", RATES)
 
 
 def validate_rates(rates: DataFrame, regions: DataFrame, output: str) -> DataFrame:

@@ -18,10 +18,10 @@ log = logging.getLogger(__name__)
 FORECAST_FROM = date(2021, 11, 1)
 
 
-def _store_and_judge(results: DataFrame, path: str, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Store results, and beside them the one-row verdict of ``judge``, which also goes to the log."""
+def _store_and_assess(results: DataFrame, path: str, assess: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store results, and beside them the one-row result of ``assess``, which also goes to the log."""
     stored = store(results, path)
-    log.info("held-out quality of %s: %s", path, store(judge(stored), f"{path}_quality").first().asDict())
+    log.info("held-out quality of %s: %s", path, store(assess(stored), f"{path}_quality").first().asDict())
     return stored
 
 
@@ -30,19 +30,19 @@ def forecast_prices(valuation: Valuation, output: str, cutoff: date = FORECAST_F
     is_early = F.col("check_in_date") < cutoff
     model = store(forecast.fit_price_model(valuation.nights.where(is_early)), f"{output}/price_model")
     predictions = forecast.predict_prices(model, valuation.nights.where(~is_early).where("adj_total > 0"))
-    return _store_and_judge(predictions, f"{output}/forecast", forecast.forecast_errors)
+    return _store_and_assess(predictions, f"{output}/forecast", forecast.forecast_errors)
 
 
 def fill_calendar(valuation: Valuation, output: str) -> DataFrame:
     """Write an estimated price for every listing and searched date to ``filled_nights``."""
-    return _store_and_judge(imputation.fill_nights(valuation.kept), f"{output}/filled_nights", imputation.fill_errors)
+    return _store_and_assess(imputation.fill_nights(valuation.kept), f"{output}/filled_nights", imputation.fill_errors)
 
 
 def suggest_categories(valuation: Valuation, output: str, seed: int = 42) -> DataFrame:
     """Write the category that each hotel's price, brand and place suggest to ``suggested_categories``."""
     tables = valuation.tables
     suggested = categories.suggested_categories(valuation.hotels, tables.award_chart, tables.brand_chains, seed)
-    return _store_and_judge(suggested, f"{output}/suggested_categories", categories.category_errors)
+    return _store_and_assess(suggested, f"{output}/suggested_categories", categories.category_errors)
 
 
 def segment_hotels(valuation: Valuation, output: str, seed: int = 42) -> DataFrame:
@@ -55,4 +55,4 @@ def segment_hotels(valuation: Valuation, output: str, seed: int = 42) -> DataFra
 def link_hotels(valuation: Valuation, output: str, seed: int = 42) -> DataFrame:
     """Write the catalogue hotel that each rate record most likely is to ``links``."""
     links = linkage.link_records(valuation.priced, valuation.properties, seed=seed)
-    return _store_and_judge(links, f"{output}/links", linkage.link_agreement)
+    return _store_and_assess(links, f"{output}/links", linkage.link_agreement)

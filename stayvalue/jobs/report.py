@@ -15,7 +15,7 @@ from stayvalue.operators.values import duplicate_keys, overall_value
 from stayvalue.schemas import HOTEL_KEY, PROPERTIES, RATES, REPORT_HEADINGS
 from stayvalue.session import run_together
 from stayvalue.sources.csv import scan_csv
-from stayvalue.sources.folders import materialize
+from stayvalue.sources.folders import glob_escape, materialize
 from stayvalue.sources.html import html_row, write_html_table
 from stayvalue.sources.stored import Output, store
 from stayvalue.sources.warehouse import Warehouse
@@ -71,12 +71,12 @@ def run_from_raw(
     def csv_stage(name: str, schema: StructType, build: Callable[[], DataFrame]) -> DataFrame:
         if finished := Output(spark, f"{output}/{name}").labelled(run_id):
             log.info("reusing %s", finished)
-            return scan_csv(spark, finished, schema)
+            return scan_csv(spark, glob_escape(finished), schema)
         return build()
 
     if published := Output(spark, f"{output}/report").labelled(run_id):
         log.info("reusing %s", published)
-        return spark.read.parquet(published)
+        return spark.read.parquet(glob_escape(published))
     rates, properties = run_together(
         spark,
         lambda: csv_stage("rates", RATES, lambda: build_rates_table(responses, output, run_id)),

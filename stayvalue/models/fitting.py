@@ -38,7 +38,7 @@ def price_of(log_price: Column | str) -> Column:
 
 
 def mean_log_error(estimate: str, price: str) -> Column:
-    """The aggregate by which price models are judged: the mean absolute log ratio."""
+    """The aggregate by which price models are compared: the mean absolute log ratio."""
     return F.avg(F.abs(F.log(estimate) - F.log(price)))
 
 

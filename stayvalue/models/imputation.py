@@ -78,13 +78,13 @@ def fill_nights(kept: DataFrame) -> DataFrame:
 def fill_errors(filled: DataFrame, min_nights: int = MEDIUM_DATES) -> DataFrame:
     """One row: the held-out error of the estimates, and that of the geometric mean of the other nights."""
     listing = Window.partitionBy(*LISTING_KEY)
-    judged = (
+    scored = (
         filled.where("observed_price IS NOT NULL")
         .withColumns({"nights": F.count("*").over(listing), "log_sum": F.sum(F.log("observed_price")).over(listing)})
         .where(f"nights >= {max(min_nights, 2)}")
         .selectExpr("*", "exp((log_sum - ln(observed_price)) / (nights - 1)) AS baseline_price")
     )
-    return judged.agg(
+    return scored.agg(
         F.count("*").alias("nights"),
         mean_log_error("estimated_price", "observed_price").alias("model_error"),
         mean_log_error("baseline_price", "observed_price").alias("baseline_error"),

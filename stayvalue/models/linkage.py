@@ -84,10 +84,15 @@ def _records(rates: DataFrame, properties: DataFrame) -> DataFrame:
 
 
 def _hotels(properties: DataFrame) -> DataFrame:
-    """The catalogue's hotels. Of those that agree in every clue, the smallest id stands for all."""
-    hotels = drop_missing(properties, ["hotel_id", "chain_code"]).withColumn("position", _position())
-    hotels = hotels.select("chain_code", "hotel_id", _traits("address", "postal_code").alias("theirs"))
-    return first_row(hotels, ["chain_code", *(f"theirs.{name}" for name in CLUES[-1])], ["hotel_id", "theirs"])
+    """The catalogue's hotels. Of the ``lookalikes`` that agree in every clue, the smallest id stands for all."""
+    return (
+        drop_missing(properties, ["hotel_id", "chain_code"])
+        .withColumn("position", _position())
+        .select("chain_code", "hotel_id", _traits("address", "postal_code").alias("theirs"))
+        .groupBy("chain_code", *(f"theirs.{name}" for name in CLUES[-1]))
+        .agg(F.min(F.struct("hotel_id", "theirs")).alias("first"), F.count_distinct("hotel_id").alias("lookalikes"))
+        .select("chain_code", "first.*", "lookalikes")
+    )
 
 
 def _with_clues(rows: DataFrame, side: str) -> DataFrame:
@@ -119,27 +124,30 @@ def _agreement() -> Column:
     return F.array(*(F.coalesce(feature, F.lit(0.0)) for feature in features))
 
 
-def link_records(rates: DataFrame, properties: DataFrame, min_score: float = 0.5, seed: int = 42) -> DataFrame:
+def link_records(rates: DataFrame, properties: DataFrame, min_likelihood: float = 0.5, seed: int = 42) -> DataFrame:
     """One row per rate record: the hotel that its phone names, and the likeliest one by all but the phone.
 
-    Each record is scored by a model fitted on other records. Below ``min_score`` it stays unmatched.
+    Each record is scored by a model fitted on other records. Below ``min_likelihood`` it stays
+    unmatched. Hotels that cannot be told apart share the likelihood, which lowers the ``score``.
     """
     records, hotels = run_together(
         rates.sparkSession,
         lambda: materialize(_records(rates, properties), "records"),
         lambda: materialize(_hotels(properties), "hotels"),
     )
+    label = F.expr("IF(lookalikes = 1, double(hotel_id = phone_hotel_id), NULL) AS label")
     pairs = _candidate_pairs(records, hotels).select(
-        *RECORD, "hotel_id", _agreement().alias("agreement"), F.expr("double(hotel_id = phone_hotel_id) AS label")
+        *RECORD, "hotel_id", "lookalikes", _agreement().alias("agreement"), label
     )
     examples = materialize(pairs, "pairs").withColumn("features", array_to_vector("agreement"))
     classifier = LogisticRegression(family="binomial", regParam=0.001, maxIter=30, tol=1e-4)
     plausible = (
         predict_out_of_fold(classifier, examples, ["chain_code", "name", "street"], seed)
-        .selectExpr("*", "round(1 / (1 + exp(-estimate)), 6) AS score", "hotel_id AS predicted_hotel_id")
-        .where(F.col("score") >= min_score)
+        .withColumn("likelihood", F.expr("1 / (1 + exp(-estimate))"))
+        .where(F.col("likelihood") >= min_likelihood)
+        .selectExpr("*", "round(likelihood / lookalikes, 6) AS score", "hotel_id AS predicted_hotel_id")
     )
-    best = first_row(plausible, RECORD, [F.desc("score"), F.desc("agreement"), "hotel_id"])
+    best = first_row(plausible, RECORD, [F.round("likelihood", 6).desc(), F.desc("agreement"), "hotel_id"])
     return records.join(best, RECORD, "left").select(*RECORD, "phone_hotel_id", "predicted_hotel_id", "score")
 
 

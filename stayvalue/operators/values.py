@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayvalue.distributed.groups import first_row, salted_join, with_group_figures
+from stayvalue.distributed.groups import first_row, many_to_many_join, salted_join, with_group_figures
 from stayvalue.functions.money import SAMPLED_DATES, cents_per_point, confidence_band, night_value
 from stayvalue.operators.properties import with_hotel_key
 from stayvalue.operators.rates import lowest_quotes
@@ -28,7 +28,7 @@ def match_properties(listings: DataFrame, properties: DataFrame) -> DataFrame:
     A listing without a property stays, with ``matched`` false. Repeated properties multiply rows.
     """
     candidates = keyed_properties(properties).withColumn("matched", F.lit(True))
-    return salted_join(listings, candidates, HOTEL_KEY, PLACE, "left").select(
+    return many_to_many_join(listings, candidates, HOTEL_KEY, PLACE, "left").select(
         *listings.columns,
         F.expr("matched IS NOT NULL AS matched"),
         *PROPERTY_COLUMNS,

@@ -3,7 +3,7 @@
 from stayvalue.plans.fragments_sql import IS_FLEXIBLE, cleaned, first_word, number
 from stayvalue.schemas import RATES
 
-JUDGED_RESPONSES = """
+CLASSIFIED_RESPONSES = """
 SELECT *, CASE WHEN body IS NULL THEN 'transport'
                WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
                WHEN json_type(doc, '$.errors') <> 'NULL' THEN 'api'
@@ -15,7 +15,7 @@ ATTEMPTS = f"""
 SELECT DISTINCT response_id, search_code, check_in, fetched_at, kind,
        CASE WHEN kind = 'api' THEN doc ->> '$.errors[0].status' END AS status,
        CASE kind WHEN 'api' THEN doc ->> '$.errors[0].title' WHEN 'transport' THEN transport_error END AS title
-FROM ({JUDGED_RESPONSES})
+FROM ({CLASSIFIED_RESPONSES})
 """
 
 RESPONSE_ERRORS = f"SELECT * EXCLUDE (fetched_at) FROM ({ATTEMPTS}) WHERE kind IS NOT NULL"
@@ -24,7 +24,7 @@ HOTEL_ENTRIES = f"""
 SELECT *, coalesce(len(members) = 5 AND members[1] = 'lines', false) AS usable
 FROM (SELECT *, json_keys(entry, '$.hotel.address') AS members
       FROM (SELECT response_id, search_code, fetched_at, unnest(json_extract(doc, '$.data[*]')) AS entry
-            FROM ({JUDGED_RESPONSES}) WHERE kind IS NULL))
+            FROM ({CLASSIFIED_RESPONSES}) WHERE kind IS NULL))
 """
 
 TIMED_OFFERS = f"""

@@ -2,7 +2,7 @@
 
 from stayvalue.plans.collection_sql import FLEXIBLE_OFFERS
 from stayvalue.plans.fragments_sql import HOTEL, LISTING, NIGHT, SERIES, above, dollars, present
-from stayvalue.plans.valuation_sql import JUDGED_NIGHTS, KEPT_PRICES, NIGHTS, NORMALIZED_RATES
+from stayvalue.plans.valuation_sql import KEPT_PRICES, NIGHTS, NORMALIZED_RATES, TESTED_NIGHTS
 
 THRESHOLD_SWEEP = f"""
 WITH settings AS (
@@ -12,7 +12,7 @@ WITH settings AS (
     SELECT *, {above("adj_total", "mean_price + iqr_k * (q3 - q1)")} AS by_iqr,
            {above("adj_total", "mean_price + sigma_k * std")} AS by_sigma,
            if(rule = 'both', by_iqr AND by_sigma, by_iqr OR by_sigma) AS dropped
-    FROM ({JUDGED_NIGHTS}), settings WHERE adj_total IS NOT NULL
+    FROM ({TESTED_NIGHTS}), settings WHERE adj_total IS NOT NULL
 ), hotels AS (
     SELECT iqr_k, sigma_k, rule, {HOTEL}, count(*) FILTER (dropped) AS lost,
            avg(adj_total) FILTER (NOT dropped) AS price
@@ -51,7 +51,7 @@ FROM trimmed QUALIFY passes = max(passes) OVER (PARTITION BY {HOTEL})
 PRICE_INDEX = f"""
 SELECT search_city, check_in_date, count(*) AS listings, count(*) FILTER (NOT kept) AS outliers,
        median(adj_total / median_price) AS price_index
-FROM ({JUDGED_NIGHTS}) WHERE adj_total > 0 AND median_price > 0 GROUP BY ALL
+FROM ({TESTED_NIGHTS}) WHERE adj_total > 0 AND median_price > 0 GROUP BY ALL
 """
 
 FLEXIBLE_PREMIUM = f"""

@@ -13,7 +13,7 @@ from stayvalue.plans.fragments_sql import (
     phone_key,
     tidy_city,
 )
-from stayvalue.plans.valuation_sql import JUDGED_NIGHTS, LISTING_AVERAGES, NOT_EXCLUDED
+from stayvalue.plans.valuation_sql import LISTING_AVERAGES, NOT_EXCLUDED, TESTED_NIGHTS
 from stayvalue.schemas import CATALOG, RATES, ROOM_RATES
 
 
@@ -66,13 +66,13 @@ PROPERTY_CHAINS = f"""
 SELECT hotel_id, name, brand, chain_code FROM ({CLEAN_CATALOG}) LEFT JOIN brand_chains USING (brand)
 """
 
-NIGHTS_WITH_STATISTICS = f"SELECT * EXCLUDE (is_outlier_m1, is_outlier_m2, kept) FROM ({JUDGED_NIGHTS})"
+NIGHTS_WITH_STATISTICS = f"SELECT * EXCLUDE (is_outlier_m1, is_outlier_m2, kept) FROM ({TESTED_NIGHTS})"
 
-ABOVE_WHISKER = f"SELECT {NIGHT}, adj_total, w_max FROM ({JUDGED_NIGHTS}) WHERE is_outlier_m1 = 1"
+ABOVE_WHISKER = f"SELECT {NIGHT}, adj_total, w_max FROM ({TESTED_NIGHTS}) WHERE is_outlier_m1 = 1"
 
-ABOVE_THREE_SIGMA = f"SELECT {NIGHT}, adj_total, mean_price, std FROM ({JUDGED_NIGHTS}) WHERE is_outlier_m2 = 1"
+ABOVE_THREE_SIGMA = f"SELECT {NIGHT}, adj_total, mean_price, std FROM ({TESTED_NIGHTS}) WHERE is_outlier_m2 = 1"
 
-KEPT_NIGHTS = f"SELECT {NIGHT}, adj_total FROM ({JUDGED_NIGHTS}) WHERE kept"
+KEPT_NIGHTS = f"SELECT {NIGHT}, adj_total FROM ({TESTED_NIGHTS}) WHERE kept"
 
 DATE_COUNTS = f"SELECT {LISTING}, num_dates FROM ({LISTING_AVERAGES})"
 

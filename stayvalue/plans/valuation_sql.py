@@ -44,7 +44,7 @@ FROM (SELECT {HOTEL}, count(adj_total) AS prices, avg(adj_total) AS mean_price,
 
 HOTEL_STATISTICS = f"WITH nights AS ({NIGHTS}) {STATISTICS_OF_NIGHTS}"
 
-JUDGED_NIGHTS = f"""
+TESTED_NIGHTS = f"""
 WITH nights AS ({NIGHTS})
 SELECT *, {above("adj_total", "w_max")}::INTEGER AS is_outlier_m1,
        {above("adj_total", "mean_price + 3 * std")}::INTEGER AS is_outlier_m2,
@@ -53,13 +53,13 @@ FROM nights JOIN ({STATISTICS_OF_NIGHTS}) USING ({HOTEL})
 """
 
 FLAGGED_NIGHTS = f"""
-SELECT {NIGHT}, adj_total, mean_price, std, w_max, is_outlier_m1, is_outlier_m2, kept FROM ({JUDGED_NIGHTS})
+SELECT {NIGHT}, adj_total, mean_price, std, w_max, is_outlier_m1, is_outlier_m2, kept FROM ({TESTED_NIGHTS})
 """
 
-KEPT_PRICES = f"SELECT {NIGHT}, adj_total FROM ({JUDGED_NIGHTS}) WHERE kept AND adj_total IS NOT NULL"
+KEPT_PRICES = f"SELECT {NIGHT}, adj_total FROM ({TESTED_NIGHTS}) WHERE kept AND adj_total IS NOT NULL"
 
 LISTING_AVERAGES = f"""
-WITH kept_nights AS (SELECT *, round_even(adj_total * 10000, 0)::HUGEINT AS units FROM ({JUDGED_NIGHTS}) WHERE kept)
+WITH kept_nights AS (SELECT *, round_even(adj_total * 10000, 0)::HUGEINT AS units FROM ({TESTED_NIGHTS}) WHERE kept)
 SELECT {LISTING}, num_dates, avg_min_rate, {CONFIDENCE} AS confidence
 FROM (SELECT {LISTING}, count(DISTINCT check_in_date) AS num_dates FROM kept_nights GROUP BY ALL)
 JOIN (SELECT {HOTEL}, round_even(sum(units)::DOUBLE / (count(units) * 100), 0) / 100 AS avg_min_rate

@@ -1,8 +1,10 @@
 """CSV hand-over in the common dialect: a header, doubled quotes and untrimmed values."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from stayvalue.schemas import DOUBLE, INT
 from stayvalue.sources.stored import Output, data_paths
 
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -18,5 +20,8 @@ def write_csv(rows: DataFrame, path: str, label: str | None = None) -> str:
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file or folder. A header that disagrees with ``schema`` is an error, not a shift."""
-    reader = spark.read.schema(schema).options(**DIALECT, multiLine=True, enforceSchema=False)
-    return reader.csv(data_paths(spark, path))
+    # Data-frame tools write "35000.0" for a whole number once its column has a missing value.
+    whole = [field.name for field in schema if field.dataType == INT]
+    widened = StructType([StructField(field.name, DOUBLE) if field.name in whole else field for field in schema])
+    reader = spark.read.schema(widened).options(**DIALECT, multiLine=True, enforceSchema=False)
+    return reader.csv(data_paths(spark, path)).withColumns({name: F.col(name).try_cast(INT) for name in whole})

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayvalue.analysis.redemptions import QUOTE_COLUMNS, response_quotes
-from stayvalue.distributed.groups import salted_join
 from stayvalue.distributed.ordered import as_of_join
 from stayvalue.functions.money import night_value
 from stayvalue.operators.offers import attempts, failures_among, rates_and_failures
@@ -117,7 +116,8 @@ def raise_alerts(
 ) -> DataFrame:
     """Append to ``alerts`` each quoted hotel night that is worth at least ``threshold`` cents per point.
 
-    Where properties share a hotel key, the one that costs the most points decides.
+    Where properties share a hotel key, the one that costs the most points decides. Alerts are few, so
+    the table itself serves to recognise a response that is delivered again.
     """
     table = StoredTable(responses.sparkSession, f"{output}/alerts")
     redeemable = keyed_properties(properties).where("standard_points > 0")
@@ -126,11 +126,13 @@ def raise_alerts(
     )
 
     def apply(batch: DataFrame, label: str) -> None:
-        with computed(response_quotes(batch)) as quotes:
-            valued = salted_join(quotes, points, HOTEL_KEY, ["response_id"]).select(
-                *QUOTE_COLUMNS, "standard_points", night_value("price", "standard_points").alias("night_value")
-            )
-            table.append(valued.where(F.col("night_value") >= threshold), label)
+        alerts = (
+            response_quotes(batch)
+            .join(points, HOTEL_KEY)
+            .select(*QUOTE_COLUMNS, "standard_points", night_value("price", "standard_points").alias("night_value"))
+            .where(F.col("night_value") >= threshold)
+        )
+        table.append(alerts.join(table.read(), "response_id", "left_anti") if table.current() else alerts, label)
 
-    run_stream(responses.dropDuplicates(["response_id"]), f"{table.path}/_checkpoint", apply, every)
+    run_stream(responses, f"{table.path}/_checkpoint", apply, every)
     return table.read()

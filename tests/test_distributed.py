@@ -46,14 +46,21 @@ def test_group_figures_spread_a_hot_key(shuffling):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_salted_join_equals_a_plain_join_and_spreads_a_hot_key(shuffling, how):
+@pytest.mark.parametrize("join", [groups.salted_join, groups.many_to_many_join])
+def test_salted_joins_equal_a_plain_join_and_spread_a_hot_key(shuffling, join, how):
     rows = shuffling.range(4_000).selectExpr("CASE WHEN id < 3000 THEN 0 WHEN id < 3900 THEN id END AS key", "id")
     other = frame(shuffling, "key long, tag string", [(0, "a"), (0, "a"), (0, "b"), (3_001, "c"), (None, "d")])
-    joined = groups.salted_join(rows, other, ["key"], ["id"], how)
+    joined = join(rows, other, ["key"], ["id"], how)
     assert_same_rows(joined, rows.join(other, "key", how))
     assert largest_task_share(joined) < 0.2
 
 
+def test_a_small_input_with_a_large_result_is_not_merged_into_one_task(spark):
+    rows = spark.range(0, 500, 1, 1).selectExpr("id DIV 500 AS key", "id")
+    pairs = groups.many_to_many_join(rows, rows.withColumnRenamed("id", "other"), ["key"], ["id"])
+    assert largest_task_share(pairs) < 0.25
+
+
 def test_first_rows_are_cut_before_the_shuffle(spark, capsys):
     rows = spark.range(100).selectExpr("id % 2 AS key", "id DIV 4 AS score")
     best = groups.first_rows(rows, ["key"], [F.desc("score")], 1, "place", ties=True)

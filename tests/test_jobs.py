@@ -15,7 +15,7 @@ from stayvalue.operators.requests import sample_dates
 from stayvalue.plans import catalog_sql, collection_sql, loads_sql, valuation_sql
 from stayvalue.schemas import RATES, RESPONSES, ROOM_RATES
 from stayvalue.sources.csv import scan_csv
-from stayvalue.sources.stored import Output, StoredTable
+from stayvalue.sources.stored import KeyedTable, Output, StoredTable
 from tests.compare import assert_matches_sql, assert_same_rows, joined_text, run_sql, tuples
 from tests.faults import crash_while_writing
 from tests.rows import day, entry, frame, hotel, moment, rate, response, write_warehouse
@@ -116,16 +116,20 @@ def test_a_merge_can_be_stopped_and_repeated(messy, output):
     assert_matches_sql(merged.drop("load_id"), messy.folder, loads_sql.MERGED_RATES)
 
 
-def test_late_and_replayed_files_never_overwrite_a_newer_export(messy, output, written):
+def test_late_and_replayed_files_never_overwrite_a_newer_export(messy, output):
     files = messy.catalog_files
     for arrived in (files.where("file_id >= 3"), files.where("file_id < 3")):
         table = catalog.upsert_catalog(messy.hotel_catalog, arrived, output)
     assert_matches_sql(
         table.drop("action"), messy.folder, f"SELECT * EXCLUDE (action) FROM ({catalog_sql.UPSERTED_CATALOG})"
     )
+    unusable = f"""SELECT file_id, position FROM ({catalog_sql.PLACEMARKS})
+                   WHERE value_count <> 21 OR hotel_id IS NULL UNION ALL SELECT 7, 0"""
+    quarantine = KeyedTable(messy.spark, f"{output}/catalog_quarantine", ["file_id"])
+    assert_matches_sql(quarantine.read().select("file_id", "position"), messy.folder, unusable)
+
     assert_same_rows(catalog.upsert_catalog(messy.hotel_catalog, files, output), table)
-    unusable = f"FROM ({catalog_sql.PLACEMARKS}) WHERE value_count <> 21 OR hotel_id IS NULL"
-    assert_matches_sql(written("unusable_placemarks"), messy.folder, unusable)
+    assert_matches_sql(quarantine.read().select("file_id", "position"), messy.folder, unusable)
 
 
 def test_current_prices_do_not_depend_on_the_order_of_loads(messy, output):

@@ -105,11 +105,11 @@ def test_filled_nights_cover_the_calendar_and_beat_the_listing_mean(spark, valua
     assert_same_rows(filled.drop(columns="estimated_price").to_numpy(), grid.merge(nights, "left").to_numpy())
     assert np.isfinite(np.log(filled.estimated_price)).all()
 
-    judged = filled.dropna().groupby(LISTING_KEY).filter(lambda listing: len(listing) >= 8)
-    others = judged.groupby(LISTING_KEY).observed_price.transform(lambda p: (p.prod() / p) ** (1 / (len(p) - 1)))
-    errors = [log_error(estimates, judged.observed_price) for estimates in (judged.estimated_price, others)]
+    scored = filled.dropna().groupby(LISTING_KEY).filter(lambda listing: len(listing) >= 8)
+    others = scored.groupby(LISTING_KEY).observed_price.transform(lambda p: (p.prod() / p) ** (1 / (len(p) - 1)))
+    errors = [log_error(estimates, scored.observed_price) for estimates in (scored.estimated_price, others)]
     assert errors[0] < 0.8 * errors[1]
-    assert_same_rows(StoredTable(spark, f"{output}/filled_nights_quality").read(), [(len(judged), *errors)])
+    assert_same_rows(StoredTable(spark, f"{output}/filled_nights_quality").read(), [(len(scored), *errors)])
 
 
 @pytest.mark.parametrize("changed", [("R", "A", 2), ("R", "lone", 1), ("S", "lone", 0)])

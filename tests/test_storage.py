@@ -52,6 +52,14 @@ def test_csv_from_other_tools_is_read(spark, tmp_path):
     assert_same_rows(Warehouse(spark, tmp_path).excluded_hotels, [('The "Quay", Inn',), ("007",)])
 
 
+def test_whole_numbers_may_have_a_decimal_point(spark, tmp_path):
+    (tmp_path / "points.csv").write_text("key,size\na,35000.0\nb,\nc,7\n")
+    expected = pairs(spark, ("a", 35_000), ("b", None), ("c", 7))
+    found = scan_csv(spark, tmp_path / "points.csv", expected.schema)
+    assert found.dtypes == expected.dtypes
+    assert_same_rows(found, expected)
+
+
 def test_csv_with_swapped_columns_is_refused(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("size,key\n1,2\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
