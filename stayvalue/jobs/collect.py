@@ -68,11 +68,11 @@ def _hand_over(rates: DataFrame, output: str, label: str | None = None) -> DataF
 
 
 def validate_rates(rates: DataFrame, regions: DataFrame, output: str) -> DataFrame:
-    """Split rates into ``passed_rates`` and ``quarantined_rates``, and count the broken rules."""
+    """Split rates into ``passed_rates`` and ``quarantined_rates``, and count the ``broken_rules``."""
     checked = with_broken_rules(rates, regions)
     passed, quarantined = run_together(
         rates.sparkSession,
         lambda: store(checked.where("size(broken_rules) = 0").drop("broken_rules"), f"{output}/passed_rates"),
         lambda: store(checked.where("size(broken_rules) > 0"), f"{output}/quarantined_rates"),
     )
-    return rule_counts(quarantined.unionByName(passed, allowMissingColumns=True))
+    return store(rule_counts(quarantined.unionByName(passed, allowMissingColumns=True)), f"{output}/broken_rules")

@@ -22,7 +22,8 @@ def merge_rates(offers: DataFrame, output: str, load_id: str) -> DataFrame:
     table = StoredTable(offers.sparkSession, f"{output}/stored_rates")
     new = offers.select(*RATES.names)
     if table.current():
-        new = new.subtract(table.read().select(*RATES.names))
+        stored = table.read()
+        new = new.join(stored, [new[name].eqNullSafe(stored[name]) for name in RATES.names], "left_anti")
     table.append(new.withColumn("load_id", F.lit(load_id)))
     return table.read()
 

@@ -37,7 +37,7 @@ class Output:
         return max((int(name[:NUMBER_WIDTH]) for name in self._names()), default=0) + 1
 
     def current(self) -> list[str]:
-        """The folders that make up the output now, oldest first. Any others may be expired."""
+        """The folders that make up the output now, oldest first. Older commits may be expired."""
         folders = []
         for name in filter(self._is_finished, reversed(self._names())):
             folders.append(f"{self.path}/{name}")

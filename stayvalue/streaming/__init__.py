@@ -1,5 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as responses and rates arrive.
 
+Each job returns the table that it keeps.
+
 Rows may come days late and must still count, so no job sets a watermark. Their state therefore
 grows with their tables, and ``build_session`` keeps it on disk, in RocksDB.
 """

@@ -10,15 +10,15 @@ from stayvalue.sources.stored import KeyedTable
 from stayvalue.streaming.runner import run_stream
 
 
-def track_cheapest(rates: DataFrame, regions: DataFrame, output: str, every: str | None = None) -> DataFrame:
+def track_cheapest(rates: DataFrame, regions: DataFrame, output: str, every: str | None = None) -> KeyedTable:
     """Keep in ``cheapest_nights`` the lowest price and the latest fetch of each listing and date."""
     table = KeyedTable(rates.sparkSession, f"{output}/cheapest_nights", NIGHT_KEY)
     nights = cheapest_rate(normalize_rates(rates, regions), F.max("fetched_at").alias("last_fetched_at"))
-    run_stream(nights, f"{table.path}/_checkpoint", lambda batch, _: table.upsert(batch), every)
-    return table.read()
+    run_stream(nights, table, lambda batch, _: table.upsert(batch), every)
+    return table
 
 
-def track_drops(rates: DataFrame, regions: DataFrame, output: str, every: str | None = None) -> DataFrame:
+def track_drops(rates: DataFrame, regions: DataFrame, output: str, every: str | None = None) -> KeyedTable:
     """Keep in ``price_drops`` the series whose latest quote is below the one before it.
 
     The only state is ``latest_quotes``, the two newest quotes of each series. An older quote can never
@@ -37,5 +37,5 @@ def track_drops(rates: DataFrame, regions: DataFrame, output: str, every: str |
         table.upsert(drops.select(*SERIES_KEY, "search_city", "fetched_at", "price", "previous_price"), clear=undone)
 
     prices = priced_rates(rates).select(*SERIES_KEY, "fetched_at", "adj_total")
-    run_stream(prices, f"{table.path}/_checkpoint", apply, every)
-    return table.read()
+    run_stream(prices, table, apply, every)
+    return table

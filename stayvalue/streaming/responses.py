@@ -13,14 +13,14 @@ from stayvalue.operators.values import keyed_properties
 from stayvalue.schemas import HOTEL_KEY, RATES, REQUEST_KEY
 from stayvalue.sources.folders import materialize
 from stayvalue.sources.stored import KeyedTable, StoredTable
-from stayvalue.streaming.runner import computed, run_stream
+from stayvalue.streaming.runner import computed, first_arrivals, run_stream
 
 THROTTLED_STATUS = "429"
 RETRY_MINUTES = 60
 ALERT_CENTS_PER_POINT = 1.5
 
 
-def collect_rates(responses: DataFrame, output: str, every: str | None = None) -> DataFrame:
+def collect_rates(responses: DataFrame, output: str, every: str | None = None) -> StoredTable:
     """Append each flexible offer to ``collected_rates`` once, and each failure to ``collected_failures``."""
     rates = StoredTable(responses.sparkSession, f"{output}/collected_rates")
     failures = StoredTable(responses.sparkSession, f"{output}/collected_failures")
@@ -30,14 +30,13 @@ def collect_rates(responses: DataFrame, output: str, every: str | None = None) -
             rates.append(batch.where("failure IS NULL").select(*RATES.names), label)
             failures.append(failures_among(batch), label)
 
-    unseen = rates_and_failures(responses).dropDuplicates(["response_id", *RATES.names])
-    run_stream(unseen, f"{rates.path}/_checkpoint", apply, every)
-    return rates.read()
+    run_stream(first_arrivals(rates_and_failures(responses)), rates, apply, every)
+    return rates
 
 
 def watch_failures(
     responses: DataFrame, output: str, every: str | None = None, length: str = "30 minutes", slide: str = "10 minutes"
-) -> DataFrame:
+) -> KeyedTable:
     """Keep in ``failure_windows`` how many responses failed or were throttled in each sliding window."""
     table = KeyedTable(responses.sparkSession, f"{output}/failure_windows", ["window_start"])
     counts = (
@@ -52,8 +51,8 @@ def watch_failures(
             "window.start AS window_start", "responses", "failed", "throttled", "failed / responses AS failure_share"
         )
     )
-    run_stream(counts, f"{table.path}/_checkpoint", lambda batch, _: table.upsert(batch), every)
-    return table.read()
+    run_stream(counts, table, lambda batch, _: table.upsert(batch), every)
+    return table
 
 
 def recoveries(failures: DataFrame, successes: DataFrame, minutes: int = RETRY_MINUTES) -> DataFrame:
@@ -77,7 +76,7 @@ def recoveries(failures: DataFrame, successes: DataFrame, minutes: int = RETRY_M
 
 def follow_retries(
     responses: DataFrame, output: str, every: str | None = None, minutes: int = RETRY_MINUTES
-) -> DataFrame:
+) -> KeyedTable:
     """Keep in ``recoveries`` the outcome of every failed search.
 
     A success may arrive before or long after the failure that it mends. So all attempts are logged,
@@ -90,8 +89,7 @@ def follow_retries(
     fetched_at = F.col("fetched_at")
 
     def apply(batch: DataFrame, label: str) -> None:
-        with computed(batch):
-            arrived = logged.append(batch, label)
+        arrived = logged.append(attempts(batch), label)
         # As constants, the batch's bounds let the scan skip the rest of the log.
         bounds = arrived.agg(*span).select(F.unix_micros("since"), F.unix_micros("until")).first()
         since, until = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
@@ -100,11 +98,12 @@ def follow_retries(
             .where(fetched_at.between(since - reach, until + reach))
             .join(arrived.groupBy(*REQUEST_KEY).agg(*span), REQUEST_KEY)
             .where(fetched_at.between(F.col("since") - reach, F.col("until") + reach))
+            .distinct()
         )
         table.upsert(recoveries(nearby.where("failed AND fetched_at <= until"), nearby.where("NOT failed"), minutes))
 
-    run_stream(attempts(responses), f"{table.path}/_checkpoint", apply, every)
-    return table.read()
+    run_stream(responses, table, apply, every)
+    return table
 
 
 def raise_alerts(
@@ -113,7 +112,7 @@ def raise_alerts(
     output: str,
     every: str | None = None,
     threshold: float = ALERT_CENTS_PER_POINT,
-) -> DataFrame:
+) -> StoredTable:
     """Append to ``alerts`` each quoted hotel night that is worth at least ``threshold`` cents per point.
 
     Where properties share a hotel key, the one that costs the most points decides. Alerts are few, so
@@ -134,5 +133,5 @@ def raise_alerts(
         )
         table.append(alerts.join(table.read(), "response_id", "left_anti") if table.current() else alerts, label)
 
-    run_stream(responses, f"{table.path}/_checkpoint", apply, every)
-    return table.read()
+    run_stream(responses, table, apply, every)
+    return table

@@ -4,9 +4,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayvalue.sources.folders import glob_escape, is_file
+from stayvalue.sources.stored import Output
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -21,6 +23,16 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return reader.parquet(path)
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first appears.
+
+    ``dropDuplicates`` would send all copies of a row to one task. As an aggregate, they are merged
+    in every task first. A stream's clock stands still during a batch and is the same in its replay.
+    """
+    seen = rows.withColumn("_batch", F.current_timestamp()).groupBy(*rows.columns)
+    return seen.agg(F.expr("min(_batch) = max(_batch) AS _is_new")).where("_is_new").drop("_is_new")
+
+
 @contextmanager
 def computed(batch: DataFrame) -> Iterator[DataFrame]:
     """Compute a batch in full and hold it for the block.
@@ -36,13 +48,14 @@ def computed(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def run_stream(rows: DataFrame, checkpoint: str, apply: Callable[[DataFrame, str], object], every: str | None) -> None:
+def run_stream(rows: DataFrame, table: Output, apply: Callable[[DataFrame, str], object], every: str | None) -> None:
     """Call ``apply`` with each batch and a label that is the same when the batch is replayed.
 
     Without ``every``, the call returns once all that has arrived is done. With an interval such as
-    ``"1 minute"``, it runs until stopped. Either way it goes on from ``checkpoint``.
+    ``"1 minute"``, it runs until stopped. Either way it goes on from the checkpoint that it keeps
+    in the folder of ``table``.
     """
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/_checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     query = writer.foreachBatch(lambda batch, number: apply(batch, f"batch{number}")).start()
     try:

@@ -52,13 +52,20 @@ def test_shuffled_batches_and_two_crashes_give_the_batch_result(spark, messy, tm
         job(stream, *static, output)
     with crash_while_writing(table, finished=True):
         job(stream, *static, output)
-    assert_matches_sql(job(inbox.deliver(rows.take(order[2::3])), *static, output), messy.folder, sql)
+    assert_matches_sql(job(inbox.deliver(rows.take(order[2::3])), *static, output).read(), messy.folder, sql)
+
+
+def test_a_stream_may_start_before_anything_has_arrived(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path, "offer_responses")
+    assert not responses.watch_failures(read_stream(spark, str(inbox.folder), inbox.schema), output).current()
+    windows = responses.watch_failures(inbox.deliver([response(1, None)]), output).read()
+    assert_same_rows(windows, [(moment(start), 1, 1, 0, 1.0) for start in (-20, -10, 0)])
 
 
 def test_a_redelivered_failure_is_set_aside_once(spark, tmp_path, output):
     inbox = Inbox(spark, tmp_path, "offer_responses")
     inbox.deliver([response(1, "<html>")])
-    assert responses.collect_rates(inbox.deliver([response(1, "<html>"), response(2, None)]), output).isEmpty()
+    assert responses.collect_rates(inbox.deliver([response(1, "<html>"), response(2, None)]), output).read().isEmpty()
     failures = StoredTable(spark, f"{output}/collected_failures").read()
     assert_same_rows(
         failures.select("response_id", "kind", "body"), [(1, "malformed", "<html>"), (2, "transport", None)]
@@ -69,7 +76,7 @@ def test_a_recovery_is_strictly_later_within_the_hour_and_can_be_revised(spark,
     inbox = Inbox(spark, tmp_path, "offer_responses")
 
     def outcome(*rows):
-        return responses.follow_retries(inbox.deliver(list(rows)), output).select("response_id", "recovery_id")
+        return responses.follow_retries(inbox.deliver(list(rows)), output).read().select("response_id", "recovery_id")
 
     def success(number, minutes):
         return response(number, {"data": []}, fetched_at=moment(minutes))
@@ -84,7 +91,7 @@ def test_a_series_enters_and_leaves_the_list_of_drops(spark, empty, tmp_path, ou
 
     def drops(*quotes):
         stream = inbox.deliver([rate(fetched_at=moment(minutes), total=total) for minutes, total in quotes])
-        return rates.track_drops(stream, empty.search_regions, output).select("price", "previous_price")
+        return rates.track_drops(stream, empty.search_regions, output).read().select("price", "previous_price")
 
     assert_same_rows(drops((0, 120.0), (20, 100.0)), [(100.0, 120.0)])
     assert_same_rows(drops((10, 90.0)), [])
