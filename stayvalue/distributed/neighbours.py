@@ -82,6 +82,8 @@ def nearest_targets(
             .where(_gap_to_cube(side) <= F.coalesce("distance_km", F.lit(max_km)))
         )
         visits = materialize(deeper.select(*QUERY, *AXES, "cube"), "visits")
+        if visits.isEmpty():
+            return found
 
 
 def _sightings(visits: DataFrame, shown: DataFrame) -> DataFrame:

@@ -22,8 +22,10 @@ def merge_rates(offers: DataFrame, output: str, load_id: str) -> DataFrame:
     table = StoredTable(offers.sparkSession, f"{output}/stored_rates")
     new = offers.select(*RATES.names)
     if table.current():
-        stored = table.read()
-        new = new.join(stored, [new[name].eqNullSafe(stored[name]) for name in RATES.names], "left_anti")
+        # Structs compare with nulls equal, and the hash in front lets the join sort by a single number.
+        identity = {"_hash": F.xxhash64(*RATES.names), "_offer": F.struct(*RATES.names)}
+        stored = table.read().withColumns(identity)
+        new = new.withColumns(identity).select(*identity).join(stored, list(identity), "left_anti").select("_offer.*")
     table.append(new.withColumn("load_id", F.lit(load_id)))
     return table.read()
 

@@ -11,11 +11,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from stayvalue.analysis.prices import IS_WEEKEND
 from stayvalue.models.fitting import clipped, mean_log_error, price_of, with_log_price
-from stayvalue.schemas import DOUBLE, HOTEL_KEY, LISTING_KEY
+from stayvalue.schemas import HOTEL_KEY, LISTING_KEY
 from stayvalue.sources.folders import materialize
 
 PHASE = f"unix_date(check_in_date) * {math.tau / 365.25}D"
@@ -29,21 +28,26 @@ LARGEST_DEVIATION = 0.4
 TOLERANCES = (16, 10, 6, 4, 3, 2, 2, 2, 2, 2)
 
 
-@F.arrow_udf(ArrayType(DOUBLE))
-def _fit_curve(calendars: pa.Array) -> pa.Array:
+def _fit_curve(calendar: str) -> Column:
     """Fit a ridge regression with Cauchy weights to each region's rows of terms, effect and weight."""
     penalty = np.diag(np.array([*CURVE_TERMS.values(), 1.0]) ** -2)
-    curves = []
-    for calendar in calendars:
-        *terms, effects, weights = calendar.values.flatten().to_numpy().reshape(len(calendar), -1).T
+
+    def fit(dates: np.ndarray) -> np.ndarray:
+        *terms, effects, weights = dates.T
         design = np.column_stack([*terms, np.ones_like(effects)])
         variance, misses = NIGHT_NOISE**2 / weights + DATE_NOISE**2, effects
         for tolerance in TOLERANCES:
             weighted = design.T / (variance + (misses / tolerance) ** 2)
             curve = np.linalg.solve(weighted @ design + penalty, weighted @ effects)
             misses = effects - design @ curve
-        curves.append(curve[:-1])
-    return pa.array(curves, pa.list_(pa.float64()))
+        return curve[:-1]
+
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def fit_all(calendars: pa.Array) -> pa.Array:
+        curves = [fit(dates.values.flatten().to_numpy().reshape(len(dates), -1)) for dates in calendars]
+        return pa.array(curves, pa.list_(pa.float64()))
+
+    return fit_all(calendar)
 
 
 def _on_curve() -> Column:

@@ -3,15 +3,11 @@
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from stayvalue.schemas import TEXT, schema
 
-
-@F.arrow_udf(ArrayType(schema(name=TEXT, values=ArrayType(TEXT))))
-def _placemarks(documents: pa.Array) -> pa.Array:
+def _placemarks(kml: Column) -> Column:
     """The placemarks of each document, or null if it is not well-formed.
 
     Spark's XML reader will not do: it cannot match names regardless of prefix, number the
@@ -32,8 +28,12 @@ def _placemarks(documents: pa.Array) -> pa.Array:
             for placemark in holder.iterfind(".//{*}Placemark")
         ]
 
-    shape = pa.list_(pa.struct({"name": pa.string(), "values": pa.list_(pa.string())}))
-    return pa.array([read(document.as_py() or b"") for document in documents], shape)
+    @F.arrow_udf("ARRAY<STRUCT<name: STRING, values: ARRAY<STRING>>>")
+    def read_all(documents: pa.Array) -> pa.Array:
+        shape = pa.list_(pa.struct({"name": pa.string(), "values": pa.list_(pa.string())}))
+        return pa.array([read(document.as_py() or b"") for document in documents], shape)
+
+    return read_all(kml.cast("binary"))
 
 
 def scan_kml_files(spark: SparkSession, path: str) -> DataFrame:
@@ -54,7 +54,7 @@ def scan_placemarks(files: DataFrame) -> DataFrame:
     A file that yields none still gives a row, with position 0. If the reason is that it is not
     well-formed, ``broken_kml`` holds its text.
     """
-    parsed = files.withColumn("placemarks", _placemarks(F.col("kml").cast("binary"))).selectExpr(
+    parsed = files.withColumn("placemarks", _placemarks(F.col("kml"))).selectExpr(
         "file_id", "exported_at", "placemarks", "IF(placemarks IS NULL, kml, NULL) AS broken_kml"
     )
     return parsed.select("*", F.posexplode_outer("placemarks").alias("index", "placemark")).selectExpr(

@@ -2,6 +2,7 @@
 
 import csv
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from stayvalue import Warehouse
 from stayvalue.schemas import RATES
 from stayvalue.sources.csv import scan_csv, write_csv
-from stayvalue.sources.folders import materialize
+from stayvalue.sources.folders import materialize, scratch_path
 from stayvalue.sources.html import html_row, write_html_table
 from stayvalue.sources.stored import KeyedTable, StoredTable, store
 from tests.compare import assert_same_rows, joined_text
@@ -129,3 +130,9 @@ def test_scratch_tables_go_to_the_checkpoint_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(root.removeprefix("file:") in path for path in stored.inputFiles())
     assert_same_rows(stored, [(0,), (1,), (2,)])
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_stand_in():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="all executors share"):
+        scratch_path(SimpleNamespace(sparkContext=context, conf={}), "numbers")
