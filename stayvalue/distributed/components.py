@@ -7,7 +7,7 @@ list never grows, and even a long chain needs only a logarithmic number of passe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayvalue.sources.folders import materialize
+from stayvalue.sources.folders import materialize, supersede
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -41,5 +41,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downhill = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = materialize(downhill.where("node <> parent").distinct(), "links")
     while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = supersede(links, _small_star(_large_star(links)), "links")
     return links.withColumnRenamed("parent", "root")

@@ -3,10 +3,13 @@
 import tempfile
 import uuid
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(context: SparkContext, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -37,21 +40,19 @@ def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.globStatus(location) or [])
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def _checkpoint_root(spark: SparkSession) -> str | None:
+    """The shared folder that the session names. Only a session on a single machine may name none."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master != "local" and not context.master.startswith("local["):
+    if not root and context.master != "local" and not context.master.startswith("local["):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stayvalue-"))
-    return context.getCheckpointDir()
+    return root
 
 
 @cache
-def _run_folder(context: SparkContext, root: str) -> str:
+def _run_folder(context: SparkContext, root: str | None) -> str:
     """A new folder of this run's own under ``root``, which goes away when the application ends."""
-    folder = f"{root.rstrip('/')}/stayvalue-{uuid.uuid4().hex}"
+    folder = f"{(root or tempfile.gettempdir()).rstrip('/')}/stayvalue-{uuid.uuid4().hex}"
     files, location = _locate(context, folder)
     files.mkdirs(location)
     files.deleteOnExit(location)
@@ -71,4 +72,21 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _SCRATCH_TABLES[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned and nothing reads any more. Others are left alone."""
+    for table in tables:
+        if path := _SCRATCH_TABLES.pop(table, None):
+            files, location = _locate(table.sparkSession.sparkContext, path)
+            files.delete(location, True)
+
+
+def supersede(table: DataFrame, rows: DataFrame, purpose: str) -> DataFrame:
+    """Materialize the next state of a loop and release ``table``, the state before it."""
+    following = materialize(rows, purpose)
+    release(table)
+    return following
