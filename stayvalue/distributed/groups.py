@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALT = "_salt"
+LANE = "_lane"
 SALTS = 1024
 
 
@@ -25,14 +26,32 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], spread_by: Sequence
     return salted.join(summary.hint("merge"), [SALT, *keys]).drop(SALT)
 
 
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _copies(salted: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row of ``other`` once per salt of its key, for keys with few rows in ``other``."""
     return salted.select(*keys, SALT).distinct().join(other, list(keys))
 
 
+def _spread_copies(salted: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same copies for keys with any number of rows: those are dealt into lanes, and multiplied only there."""
+    laned = other.withColumn(LANE, F.pmod(F.xxhash64(*other.columns), F.lit(SALTS)))
+    in_use = salted.select(*keys, SALT).unionByName(laned.select(*keys, LANE), allowMissingColumns=True)
+    salts = (
+        in_use.groupBy(*keys)
+        .agg(F.collect_set(SALT).alias(SALT), F.collect_set(LANE).alias(LANE))
+        .withColumn(LANE, F.explode(LANE))
+    )
+    dealt = laned.repartition(_partitions(other), LANE, *keys).join(salts.hint("merge"), [LANE, *keys])
+    return dealt.withColumn(SALT, F.explode(SALT)).drop(LANE)
+
+
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Equi-join in which the rows of one key meet ``other`` in many tasks. ``how`` is inner or left."""
+    """Equi-join in which the rows of one key meet its few rows of ``other`` in many tasks. ``how`` is inner or left."""
     salted = _salted(rows, spread_by)
     return salted.join(_copies(salted, other, keys), [SALT, *keys], how).drop(SALT)
 
@@ -46,9 +65,8 @@ def many_to_many_join(
     task, however large the result. A fixed number of partitions keeps them apart.
     """
     salted = _salted(rows, spread_by)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = _copies(salted, other, keys).hint("merge")
-    return salted.repartition(partitions, SALT, *keys).join(copies, [SALT, *keys], how).drop(SALT)
+    copies = _spread_copies(salted, other, keys).hint("merge")
+    return salted.repartition(_partitions(rows), SALT, *keys).join(copies, [SALT, *keys], how).drop(SALT)
 
 
 def first_rows(
