@@ -1,8 +1,9 @@
 """Match rates to catalogue hotels without phones, having learned from the matches that phones give.
 
-A rate record is compared with the hotels of its chain that share some clue with it: the name, the
-street, the postal code, the town or the spot on the map. A logistic regression weighs how well the
-two agree. Phones supply the training labels and nothing else.
+A rate record is compared with the hotels of its chain that share its rarest clues. In a village the
+town is clue enough. In a city it is split by street number or by a word of the name, both of which
+survive changes of spelling. A logistic regression weighs how well record and hotel agree. Phones
+supply the training labels and nothing else.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayvalue.distributed.groups import first_row
+from stayvalue.distributed.groups import first_row, first_rows, many_to_many_join
 from stayvalue.functions.geo import distance_km, on_globe
 from stayvalue.functions.parsing import non_empty
 from stayvalue.functions.text import postal_key
@@ -22,20 +23,31 @@ from stayvalue.session import run_together
 from stayvalue.sources.folders import materialize
 
 RECORD = [*HOTEL_KEY, "name", "street"]
-# What a record and a hotel must share to be compared. A clue that too many hotels share points to
-# none of them, and such a crowd is told apart by the compound clues.
-CLUES = [
-    ["title"],
-    ["door"],
-    ["postal"],
-    ["town"],
-    ["spot"],
-    ["title", "door"],
-    ["title", "postal"],
-    ["door", "postal"],
-    ["title", "door", "postal", "town", "spot"],
-]
-HOTELS_PER_CLUE = 16
+# What a record and a hotel can have in common. A ``word`` is any one word of the name.
+CLUES = {
+    "name": [
+        ["title"],
+        ["title", "postal"],
+        ["title", "number", "postal"],
+        ["word", "postal"],
+        ["word", "town"],
+        ["word", "spot"],
+        ["word", "number", "postal"],
+        ["word", "number", "town"],
+    ],
+    "place": [
+        ["town"],
+        ["postal"],
+        ["spot"],
+        ["door"],
+        ["number", "town"],
+        ["number", "postal"],
+        ["number", "spot"],
+        ["door", "postal"],
+        ["word", "postal", "spot"],
+    ],
+}
+TELLING_TRAITS = ["title", "door", "postal", "town", "spot"]
 # Spots are squares of a hundredth of a degree, about a kilometre.
 SPOTS_PER_DEGREE = 100
 # Two suppliers' positions for the same building lie about this far apart.
@@ -59,6 +71,7 @@ def _traits(street: str, postal_code: str) -> Column:
         "line": _words(street),
         # The number and first word of a street, which survive "Avenue" becoming "AVE".
         "door": F.substring_index(_words(street), " ", 2),
+        "number": F.substring_index(_words(street), " ", 1),
         "postal": postal_key(postal_code),
         "town": _words("city"),
         "spot": spot,
@@ -89,25 +102,39 @@ def _hotels(properties: DataFrame) -> DataFrame:
         drop_missing(properties, ["hotel_id", "chain_code"])
         .withColumn("position", _position())
         .select("chain_code", "hotel_id", _traits("address", "postal_code").alias("theirs"))
-        .groupBy("chain_code", *(f"theirs.{name}" for name in CLUES[-1]))
+        .groupBy("chain_code", *(f"theirs.{name}" for name in TELLING_TRAITS))
         .agg(F.min(F.struct("hotel_id", "theirs")).alias("first"), F.count_distinct("hotel_id").alias("lookalikes"))
         .select("chain_code", "first.*", "lookalikes")
     )
 
 
-def _with_clues(rows: DataFrame, side: str) -> DataFrame:
-    """One row per clue whose parts are all known."""
-    clues = [
-        " || '|' || ".join([f"'{number}'", *(f"{side}.{part}" for part in parts)]) for number, parts in enumerate(CLUES)
-    ]
-    return rows.selectExpr("*", f"explode(array({', '.join(clues)})) AS clue").where("clue IS NOT NULL")
+def _with_clues(rows: DataFrame, side: str, carry: list[str]) -> DataFrame:
+    """One row per ``clue`` whose parts are all known, with its ``family``."""
+    lists = []
+    for family, clues in CLUES.items():
+        for number, parts in enumerate(clues):
+            values = ["word" if part == "word" else f"{side}.{part}" for part in parts]
+            text = " || '|' || ".join([f"'{family}{number}'", "chain_code", *values])
+            words = f"array_distinct(split(coalesce({side}.title, ''), ' '))" if "word" in parts else "array('any')"
+            lists.append(f"transform(array_remove({words}, ''), word -> struct('{family}' AS family, {text} AS text))")
+    clues = rows.selectExpr(*carry, f"inline(concat({', '.join(lists)}))").where("text IS NOT NULL")
+    return clues.selectExpr(*carry, "family", "xxhash64(text) AS clue")
 
 
 def _candidate_pairs(records: DataFrame, hotels: DataFrame) -> DataFrame:
-    key = ["chain_code", "clue"]
-    clued = _with_clues(hotels, "theirs")
-    crowded = clued.groupBy(*key).count().where(f"count > {HOTELS_PER_CLUE}")
-    return _with_clues(records, "ours").join(clued.join(crowded, key, "left_anti"), key).drop("clue").distinct()
+    """Pair each record with all hotels that share its most telling clues of either family, however many they are.
+
+    The first and last hotel of each of its other clues are added, as examples of what a near miss looks like.
+    """
+    hotels = hotels.withColumn("entry", F.xxhash64("chain_code", "hotel_id", "theirs"))
+    theirs = _with_clues(hotels, "theirs", ["entry"]).drop("family")
+    ends = F.array(F.min("entry"), F.max("entry")).alias("ends")
+    crowds = materialize(theirs.groupBy("clue").agg(F.count("*").alias("crowd"), ends), "clues")
+    shared = materialize(_with_clues(records, "ours", RECORD).join(crowds, "clue"), "clues")
+    telling = first_rows(shared, [*RECORD, "family"], ["crowd"], 1, "place", ties=True).select(*RECORD, "clue")
+    entries = many_to_many_join(telling, theirs, ["clue"], RECORD).select(*RECORD, "entry")
+    pairs = entries.union(shared.select(*RECORD, F.explode("ends"))).distinct()
+    return pairs.join(records, RECORD).join(hotels, ["chain_code", "entry"])
 
 
 def _agreement() -> Column:
@@ -118,7 +145,7 @@ def _agreement() -> Column:
     features = [
         F.expr(f"array_size(array_intersect({words})) / array_size(array_union({words}))"),
         *(F.expr(spelt_alike.format(name)) for name in ("title", "line")),
-        *(F.expr(f"double(ours.{name} = theirs.{name})") for name in ("title", "door", "postal", "town")),
+        *(F.expr(f"double(ours.{name} = theirs.{name})") for name in ("title", "door", "number", "postal", "town")),
         F.exp(-apart / SAME_BUILDING_KM),
     ]
     return F.array(*(F.coalesce(feature, F.lit(0.0)) for feature in features))
