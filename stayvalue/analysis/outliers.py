@@ -12,7 +12,7 @@ from stayvalue.functions.outliers import iqr_outlier, sigma_outlier, whisker_bou
 from stayvalue.operators.outliers import attach_rate_stats, rate_stats
 from stayvalue.operators.tables import drop_missing, union_batches
 from stayvalue.schemas import HOTEL_KEY, PLACE
-from stayvalue.sources.folders import materialize
+from stayvalue.sources.folders import materialize, release, supersede
 
 # How many of the two tests must flag a night under each rule.
 FLAGS_NEEDED = {"both": 2, "either": 1}
@@ -97,9 +97,10 @@ def trim_repeatedly(nights: DataFrame) -> DataFrame:
         passes.append(stats)
         unfinished = stats.where(is_outlier("max_price"))
         if unfinished.isEmpty():
+            release(remaining)
             break
         trimmed = salted_join(remaining, unfinished, HOTEL_KEY, PLACE).where(~is_outlier("adj_total"))
-        remaining = materialize(trimmed.select(*HOTEL_KEY, *PLACE, "adj_total"), "trimmed")
+        remaining = supersede(remaining, trimmed.select(*HOTEL_KEY, *PLACE, "adj_total"), "trimmed")
 
     at_start = passes[0].selectExpr(*HOTEL_KEY, "prices AS prices_at_start")
     return (

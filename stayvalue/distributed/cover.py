@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayvalue.sources.folders import materialize
+from stayvalue.sources.folders import materialize, release, supersede
 
 
 def irredundant_cover(members: DataFrame, group: str, item: str) -> DataFrame:
@@ -14,13 +14,14 @@ def irredundant_cover(members: DataFrame, group: str, item: str) -> DataFrame:
     of some item is chosen, and its items are closed. The weakest group gets no vote unless it is
     some item's last, so every pass decides something.
     """
+    members = members.select(group, item)
     chosen = members.select(group).limit(0)
     while not members.isEmpty():
         sized = members.join(members.groupBy(group).agg(F.count("*").alias("_size")), group)
         # Near-equal sizes are ordered by hash, which keeps a slope of sizes from falling one per pass.
         strength = F.struct(F.floor(F.log2("_size") * 4), F.xxhash64(group), group)
         elected = sized.groupBy(item).agg(F.max(strength)[group].alias(group)).select(group).distinct()
-        remaining = materialize(members.join(elected, group), "cover")
+        remaining = supersede(members, members.join(elected, group), "cover")
         last = (
             remaining.groupBy(item)
             .agg(F.count("*").alias("_groups"), F.min(group).alias(group))
@@ -29,5 +30,6 @@ def irredundant_cover(members: DataFrame, group: str, item: str) -> DataFrame:
         needed = materialize(last.select(group).distinct(), "chosen")
         closed = remaining.join(needed, group).select(item)
         chosen = chosen.unionByName(needed)
-        members = materialize(remaining.join(closed, item, "left_anti"), "cover")
+        members = supersede(remaining, remaining.join(closed, item, "left_anti"), "cover")
+    release(members)
     return chosen

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stayvalue.distributed.groups import first_rows
 from stayvalue.functions.geo import cartesian_km, distance_km
-from stayvalue.sources.folders import materialize
+from stayvalue.sources.folders import materialize, release
 
 TARGETS_PER_CUBE = 64
 SPLITS_PER_SIDE = 4
@@ -54,7 +54,7 @@ def nearest_targets(
         visits = visits.withColumn(f"cube_{axis}", F.explode(F.expr(span)))
     visits = visits.select(*QUERY, *AXES, F.struct(*(F.col(f"cube_{axis}").alias(axis) for axis in AXES)).alias("cube"))
 
-    found = None
+    found, last_pass = None, []
     while True:
         hidden = hidden.withColumn("cube", _cube(side))
         if side < SMALLEST_SIDE_KM:
@@ -82,6 +82,8 @@ def nearest_targets(
             .where(_gap_to_cube(side) <= F.coalesce("distance_km", F.lit(max_km)))
         )
         visits = materialize(deeper.select(*QUERY, *AXES, "cube"), "visits")
+        release(shown, *last_pass)
+        last_pass = [found, hidden, visits]
         if visits.isEmpty():
             return found
 

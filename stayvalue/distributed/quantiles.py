@@ -8,11 +8,11 @@ the order, and with it the quantiles, while few distinct values remain.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from stayvalue.distributed.groups import salted_join
-from stayvalue.sources.folders import materialize
+from stayvalue.sources.folders import materialize, release, supersede
 
 VALUES_PER_TASK = 100_000
 BINS = 1024
@@ -41,8 +41,11 @@ def exact_quantiles(
         .agg(*_extent(), F.sum("_weight").alias("_total"))
         .where(f"_rows > {values_per_task} AND _low < _high")
     )
-    oversized_groups = oversized.count()
+    counted = Observation()
+    oversized = materialize(oversized.observe(counted, F.count("*").alias("groups")), "sizes")
+    oversized_groups = counted.get["groups"]
     if not oversized_groups:
+        release(oversized)
         return rows, F.percentile(value, list(fractions), times)
 
     def attach(table: DataFrame, per_group: DataFrame, how: str) -> DataFrame:
@@ -52,7 +55,7 @@ def exact_quantiles(
 
     brackets = oversized.withColumn("_fraction", F.explode(F.lit([float(fraction) for fraction in set(fractions)])))
     brackets = brackets.selectExpr(*keys, "_fraction * (_total - 1) AS _rank", "_rows", "_low", "_high")
-    brackets = _narrowed(present, materialize(brackets, "brackets"), keys, values_per_task, attach)
+    brackets = _narrowed(present, supersede(oversized, brackets, "brackets"), keys, values_per_task, attach)
 
     per_group = brackets.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_low", "_high"))).alias("_brackets"))
     edges = [F.get("_brackets", index) for index in range(len(fractions))]
@@ -90,5 +93,5 @@ def _narrowed(
             F.expr("least(min(_high), max(_low)) AS _low"),
             F.expr("greatest(min(_high), max(_low)) AS _high"),
         )
-        brackets = materialize(brackets.where(f"NOT ({too_wide})").unionByName(narrower), "brackets")
+        brackets = supersede(brackets, brackets.where(f"NOT ({too_wide})").unionByName(narrower), "brackets")
     return brackets

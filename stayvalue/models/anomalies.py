@@ -22,9 +22,9 @@ MAD_TO_SIGMA = 1.4826
 LEAST_SCATTER, LEAST_PRICE = 0.01, 0.01
 
 
-def _median(log_amount: Column) -> Column:
-    """The median to a thousandth. With at most 50,001 distinct values, a group of any size is safe."""
-    return F.median(F.rint(clipped(log_amount, 25.0) * 1000)) / 1000
+def _median(log_amount: Column, limit: float) -> Column:
+    """The median to a thousandth. With that few distinct values within ``limit``, a group of any size is safe."""
+    return F.median(F.rint(clipped(log_amount, limit) * 1000)) / 1000
 
 
 def _with_expectation(offers: DataFrame, effects: dict[str, DataFrame]) -> DataFrame:
@@ -34,11 +34,12 @@ def _with_expectation(offers: DataFrame, effects: dict[str, DataFrame]) -> DataF
     return offers.withColumn("expected", sum((F.col(f"{factor}_effect") for factor in effects), F.lit(0.0)))
 
 
-def anomaly_scores(rates: DataFrame, regions: DataFrame, threshold: float = 8.0) -> DataFrame:
+def anomaly_scores(rates: DataFrame, regions: DataFrame, threshold: float = 8.0, log_limit: float = 25.0) -> DataFrame:
     """One row per distinct priced offer of any rate, with its ``expected_price`` in dollars.
 
     ``score`` is the log ratio of price to expectation in robust standard deviations, unsigned.
-    ``verdict`` is ``too_high`` or ``too_low`` above ``threshold``, otherwise ``normal``.
+    ``verdict`` is ``too_high`` or ``too_low`` above ``threshold``, otherwise ``normal``. In the fit, though
+    not in the score, a log ratio counts as at most ``log_limit``.
     """
     distinct = with_key_and_price(rates).where("adj_total IS NOT NULL").select(*OFFER).distinct()
     # The fitting passes read only these four numbers of each offer.
@@ -49,11 +50,12 @@ def anomaly_scores(rates: DataFrame, regions: DataFrame, threshold: float = 8.0)
     effects: dict[str, DataFrame] = {}
     for factor in FITTING_ORDER:
         effects.pop(factor, None)
-        fitted = _with_expectation(offers, effects).groupBy(factor).agg(_median(residual).alias(f"{factor}_effect"))
-        effects[factor] = materialize(fitted, "effects")
+        effect = _median(residual, log_limit).alias(f"{factor}_effect")
+        effects[factor] = materialize(_with_expectation(offers, effects).groupBy(factor).agg(effect), "effects")
 
     explained = _with_expectation(offers, effects)
-    scatter = explained.agg(F.greatest(_median(F.abs(residual)) * MAD_TO_SIGMA, F.lit(LEAST_SCATTER))).scalar()
+    typical_miss = _median(F.abs(residual), log_limit)
+    scatter = explained.agg(F.greatest(typical_miss * MAD_TO_SIGMA, F.lit(LEAST_SCATTER))).scalar()
     verdict = F.when(F.col("score") <= threshold, "normal").when(residual > 0, "too_high").otherwise("too_low")
     return explained.withColumn("score", F.abs(residual) / scatter).select(
         "search_city", *OFFER, price_of("expected").alias("expected_price"), "score", verdict.alias("verdict")

@@ -12,14 +12,14 @@ from stayvalue.models.fitting import predict_out_of_fold
 from stayvalue.sources.folders import materialize
 
 # Averages outside this range of dollars come from placeholders and would tilt the regression.
-LOWEST_PRICE, HIGHEST_PRICE = 20, 3_000
+PRICE_RANGE = (20, 3_000)
 
 
-def _with_features(hotels: DataFrame, brands: DataFrame) -> DataFrame:
+def _with_features(hotels: DataFrame, brands: DataFrame, lowest: float, highest: float) -> DataFrame:
     """Describe each hotel by its price, its region's prices, its position and its brand."""
     described = hotels.select(
         *("hotel_id", "category", "avg_min_rate", "brand", "search_city"),
-        F.expr(f"ln(least(greatest(avg_min_rate, {LOWEST_PRICE}), {HIGHEST_PRICE})) AS log_price"),
+        F.expr(f"ln(least(greatest(avg_min_rate, {lowest}), {highest})) AS log_price"),
         *(F.when(on_globe(), F.col(name)).otherwise(0.0).alias(name) for name in ("lon", "lat")),
         F.when(on_globe(), 0.0).otherwise(1.0).alias("unplaced"),
     )
@@ -36,10 +36,15 @@ def _with_features(hotels: DataFrame, brands: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=inputs, outputCol="features").transform(brand_coder.transform(described))
 
 
-def suggested_categories(hotels: DataFrame, chart: DataFrame, brands: DataFrame, seed: int = 42) -> DataFrame:
-    """Each hotel's ``predicted_category`` from a model fitted without it. A positive ``gap`` is a bargain."""
+def suggested_categories(
+    hotels: DataFrame, chart: DataFrame, brands: DataFrame, seed: int = 42, prices: tuple[float, float] = PRICE_RANGE
+) -> DataFrame:
+    """Each hotel's ``predicted_category`` from a model fitted without it. A positive ``gap`` is a bargain.
+
+    The model takes an average outside the range ``prices`` as the nearer end of it.
+    """
     shown = ["hotel_id", "category", "avg_min_rate"]
-    examples = _with_features(hotels, brands).selectExpr(*shown, "features", "double(category) AS label")
+    examples = _with_features(hotels, brands, *prices).selectExpr(*shown, "features", "double(category) AS label")
     regression = LinearRegression(solver="normal", regParam=0.01)
     guess = "coalesce(estimate, (array_min(chart) + array_max(chart)) / 2)"
     nearest = f"array_min(transform(chart, option -> struct(abs(option - {guess}), option AS category))).category"

@@ -54,11 +54,12 @@ def _on_curve() -> Column:
     return F.expr(f"coalesce({' + '.join(f'curve[{index}] * {term}' for index, term in enumerate(CURVE_TERMS))}, 0)")
 
 
-def fit_price_model(nights: DataFrame) -> DataFrame:
+def fit_price_model(nights: DataFrame, largest_deviation: float = LARGEST_DEVIATION) -> DataFrame:
     """Learn from the nights with a positive price. The model is one table, so it is saved like any other.
 
     Its ``part`` says what a row describes: a ``region``'s curve, or the level of a ``listing``, of a
     ``hotel`` key or of ``all`` prices. The wider levels serve listings that were never seen.
+    In a curve, a log price counts as at most ``largest_deviation`` from its listing's median.
     """
     prices = with_log_price(nights)
     listing = Window.partitionBy(*LISTING_KEY)
@@ -67,7 +68,7 @@ def fit_price_model(nights: DataFrame) -> DataFrame:
         .where("nights > 1")
         .groupBy("search_city", "check_in_date")
         .agg(
-            F.sum(clipped(F.expr("log_price - usual"), LARGEST_DEVIATION)).alias("deviation"),
+            F.sum(clipped(F.expr("log_price - usual"), largest_deviation)).alias("deviation"),
             F.expr("sum(1 - 1 / nights) AS weight"),
         )
         .groupBy("search_city")

@@ -13,12 +13,17 @@ from stayvalue.session import run_together
 from stayvalue.sources.folders import materialize
 
 FEATURES = ["level", "swing"]
-HOTELS_PER_TASK = 200_000
 RESTARTS = 3
 
 
-def price_segments(stats: DataFrame, count: int = 5, min_prices: int = MEDIUM_DATES, seed: int = 42) -> DataFrame:
-    """Cluster hotels by standardised ``level`` and ``swing``. Segments are numbered by rising level."""
+def price_segments(
+    stats: DataFrame, count: int = 5, min_prices: int = MEDIUM_DATES, seed: int = 42, partitions: int = 8
+) -> DataFrame:
+    """Cluster hotels by standardised ``level`` and ``swing``. Segments are numbered by rising level.
+
+    The fit runs in ``partitions`` tasks, each of which takes some millions of hotels. Like the seed, their
+    number decides the starting centres.
+    """
     hotels = stats.where(f"prices >= {min_prices} AND median_price > 0").selectExpr(
         *HOTEL_KEY, "ln(median_price) AS level", "(q3 - q1) / median_price AS swing"
     )
@@ -31,9 +36,9 @@ def price_segments(stats: DataFrame, count: int = 5, min_prices: int = MEDIUM_DA
     scaled = [
         (F.col(name) - mean) / deviation for name, (mean, deviation) in zip(FEATURES, scales, strict=True) if deviation
     ]
-    # The starting centres are drawn per partition, so the layout must follow from the data alone.
+    # The starting centres are drawn per partition, so the layout must not depend on the cluster.
     points = (
-        hotels.repartition(total // HOTELS_PER_TASK + 1, *HOTEL_KEY)
+        hotels.repartition(partitions, *HOTEL_KEY)
         .sortWithinPartitions(*HOTEL_KEY)
         .withColumn("features", array_to_vector(F.array(*scaled)))
     )
