@@ -11,11 +11,12 @@ from stayvalue.distributed.ordered import as_of_join
 from stayvalue.functions.money import night_value
 from stayvalue.operators.offers import flatten_offers
 from stayvalue.operators.properties import with_hotel_key
-from stayvalue.operators.rates import lowest_quotes, priced_rates
+from stayvalue.operators.rates import lowest_quotes
 from stayvalue.operators.requests import FIRST_CHECK_IN, LAST_CHECK_IN
 from stayvalue.operators.tables import drop_missing
 from stayvalue.schemas import HOTEL_KEY, HOTEL_NIGHT_KEY
 from stayvalue.sources.folders import materialize
+from stayvalue.valuation import Rules
 
 QUOTE_COLUMNS = ["response_id", *HOTEL_NIGHT_KEY, "fetched_at", "price"]
 
@@ -57,10 +58,10 @@ def best_by_budget(nights: DataFrame, chart: DataFrame) -> DataFrame:
     )
 
 
-def response_quotes(responses: DataFrame) -> DataFrame:
+def response_quotes(responses: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The lowest flexible dollar price that each response gives for each hotel night."""
     carried = ["response_id", "fetched_at"]
-    return lowest_quotes(priced_rates(flatten_offers(responses, carried)), carried).select(*QUOTE_COLUMNS)
+    return lowest_quotes(rules.priced(flatten_offers(responses, carried)), carried).select(*QUOTE_COLUMNS)
 
 
 def values_when_fetched(quotes: DataFrame, placemarks: DataFrame) -> DataFrame:

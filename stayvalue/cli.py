@@ -1,26 +1,28 @@
 """The command line: ``python -m stayvalue JOB --warehouse FOLDER --output FOLDER``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stayvalue import schemas
+from stayvalue.analysis.stays import POINTS_BALANCE, cheapest_payments
 from stayvalue.functions.money import SAMPLED_DATES
-from stayvalue.jobs import catalog, collect, learn, loads, report
+from stayvalue.jobs import catalog, collect, editions, learn, loads, report, stays
 from stayvalue.operators.offers import build_rates
 from stayvalue.operators.rates import flexible_offers
 from stayvalue.operators.requests import FIRST_CHECK_IN, LAST_CHECK_IN
 from stayvalue.plans.registry import QUERIES
 from stayvalue.session import build_session
-from stayvalue.sources.csv import scan_csv, write_csv
+from stayvalue.sources.csv import load_csv, scan_csv, write_csv
 from stayvalue.sources.kml import scan_kml_files
+from stayvalue.sources.published import store
 from stayvalue.sources.responses import scan_responses
-from stayvalue.sources.stored import store
 from stayvalue.sources.warehouse import Warehouse, scan_parquet
 from stayvalue.streaming import rates as rate_streams
 from stayvalue.streaming import responses as response_streams
@@ -33,12 +35,19 @@ def _usd_rate(text: str) -> tuple[str, float]:
     return currency, float(rate)
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 OPTIONS = {
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "default: %(default)s"},
     "--responses": {"metavar": "PATH", "help": "JSON files of responses, in place of the table"},
     "--multi-line": {"action": "store_true", "help": "each JSON file is one document, not one per line"},
     "--kml": {"metavar": "PATH", "help": "a KML file or folder, in place of the table"},
+    "--exported-at": {"type": _instant, "help": "when the KML was exported (default: the date in each path)"},
+    "--brands": {"metavar": "PATH", "help": "brands and their chain codes as CSV, in place of the table"},
     "--rates": {"metavar": "PATH", "help": "rates as CSV, in place of the table"},
     "--properties": {"metavar": "PATH", "help": "enriched properties as CSV, in place of the catalogue"},
     "--load": {"metavar": "PATH", "help": "the new rates as Parquet (default: all of room_rates)"},
@@ -49,6 +58,14 @@ OPTIONS = {
     "--draws": {"type": int, "default": SAMPLED_DATES, "help": "dates to draw (%(default)s)"},
     "--cutoff": {"type": date.fromisoformat, "default": learn.FORECAST_FROM, "help": "first date to predict"},
     "--seed": {"type": int, "default": 42, "help": "default: %(default)s"},
+    "--table": {"metavar": "PATH", "help": "the stored rates (default: rate_log in the output folder)"},
+    "--archive": {"metavar": "PATH", "help": "the archive (default: archived_nights in the output folder)"},
+    "--before": {"type": date.fromisoformat, "required": True, "help": "the first check-in date that stays"},
+    "--balance": {"type": int, "default": POINTS_BALANCE, "help": "the points to spend (%(default)s)"},
+    "--nights": {"type": int, "default": 7, "help": "the length of a stay (%(default)s)"},
+    "--rate-type": {"default": Rules.rate_type, "help": "the label of the rates to value (%(default)s)"},
+    "--rate-countries": {"nargs": "+", "default": Rules.rate_countries, "help": "as in the rates %(default)s"},
+    "--hotel-countries": {"nargs": "+", "default": Rules.property_countries, "help": "as in the catalogue %(default)s"},
     "--usd-rate": {"type": _usd_rate, "action": "append", "metavar": "CAD=0.78", "help": "may be repeated"},
     "--iqr-width": {"type": float, "default": Rules.iqr_width, "help": "first outlier test (%(default)s)"},
     "--sigma-width": {"type": float, "default": Rules.sigma_width, "help": "second outlier test (%(default)s)"},
@@ -57,7 +74,8 @@ OPTIONS = {
     "--files-per-batch": {"type": int, "help": "the most input files in one batch"},
 }
 RESPONSES = ("--responses", "--multi-line")
-RULES = ("--usd-rate", "--iqr-width", "--sigma-width", "--no-confidence-cap")
+PRICING = ("--rate-type", "--rate-countries", "--hotel-countries", "--usd-rate")
+RULES = (*PRICING, "--iqr-width", "--sigma-width", "--no-confidence-cap")
 VALUATION = ("--rates", "--properties", *RULES)
 STREAM = ("--every", "--files-per-batch")
 
@@ -75,7 +93,15 @@ class Inputs:
         return self.tables.offer_responses
 
     def kml_files(self) -> DataFrame:
-        return scan_kml_files(self.tables.spark, self.args.kml) if self.args.kml else self.tables.catalog_files
+        if self.args.kml:
+            return scan_kml_files(self.tables.spark, self.args.kml, self.args.exported_at)
+        return self.tables.catalog_files
+
+    def _csv(self, path: str, schema: StructType, name: str) -> DataFrame:
+        return load_csv(self.tables.spark, path, schema, f"{self.args.output}/unreadable_{name}")
+
+    def rate_log(self) -> str:
+        return self.args.table or f"{self.args.output}/rate_log"
 
     def load(self) -> DataFrame:
         path = self.args.load
@@ -83,10 +109,13 @@ class Inputs:
 
     def rates(self) -> DataFrame:
         path = self.args.rates
-        return scan_csv(self.tables.spark, path, schemas.RATES) if path else self.tables.room_rates
+        return self._csv(path, schemas.RATES, "rates") if path else self.tables.room_rates
 
     def rules(self) -> Rules:
         return Rules(
+            rate_type=self.args.rate_type,
+            rate_countries=self.args.rate_countries,
+            property_countries=self.args.hotel_countries,
             usd_rates={**Rules().usd_rates, **dict(self.args.usd_rate or [])},
             iqr_width=self.args.iqr_width,
             sigma_width=self.args.sigma_width,
@@ -95,7 +124,7 @@ class Inputs:
 
     def valuation(self) -> Valuation:
         path = self.args.properties
-        properties = scan_csv(self.tables.spark, path, schemas.PROPERTIES) if path else None
+        properties = self._csv(path, schemas.PROPERTIES, "properties") if path else None
         return Valuation(self.tables, rates=self.rates(), properties=properties, rules=self.rules())
 
     def _stream(self, table: str, schema: StructType) -> DataFrame:
@@ -119,11 +148,30 @@ class Job:
 
 def _write_query(given: Inputs, args: argparse.Namespace) -> None:
     write = write_csv if args.format == "csv" else store
-    write(QUERIES[args.name](given.tables.spark, args.warehouse), f"{args.output}/{args.name}")
+    query, path = QUERIES[args.name], f"{args.output}/{args.name}"
+    side_tables = {"output": f"{path}_tables"} if "output" in inspect.signature(query).parameters else {}
+    write(query(given.tables.spark, args.warehouse, **side_tables), path)
+
+
+def _retire_rates(given: Inputs, args: argparse.Namespace) -> None:
+    archive = args.archive or f"{args.output}/archived_nights"
+    figures = loads.retire_rates(given.tables.search_regions, given.rate_log(), archive, args.before, given.rules())
+    store(figures, f"{args.output}/retirement")
+
+
+def _spend_points(given: Inputs, args: argparse.Namespace) -> None:
+    nights = stays.daily_award_nights(given.tables, given.rules())
+    store(cheapest_payments(nights, args.balance, args.nights), f"{args.output}/payments")
+
+
+def _raise_alerts(given: Inputs, args: argparse.Namespace) -> None:
+    properties = Valuation(given.tables, rules=given.rules()).properties
+    response_streams.raise_alerts(given.response_stream(), properties, args.output, args.every, rules=given.rules())
 
 
 def _merge_rates(given: Inputs, args: argparse.Namespace) -> None:
-    offers = flexible_offers(given.rates()) if args.rates else build_rates(given.responses())
+    wanted = args.rate_type, args.rate_countries
+    offers = flexible_offers(given.rates(), *wanted) if args.rates else build_rates(given.responses(), *wanted)
     loads.merge_rates(offers, args.output, args.load_id)
 
 
@@ -140,13 +188,13 @@ JOBS = {
     ),
     "rates": Job(
         "turn responses into the CSV table of flexible rates",
-        RESPONSES,
-        lambda given, a: collect.build_rates_table(given.responses(), a.output),
+        [*RESPONSES, *PRICING],
+        lambda given, a: collect.build_rates_table(given.responses(), a.output, rules=given.rules()),
     ),
     "properties": Job(
         "turn KML exports into the CSV table of properties",
-        ["--kml"],
-        lambda given, a: catalog.build_property_table(given.tables, given.kml_files(), a.output),
+        ["--kml", "--brands", "--hotel-countries"],
+        lambda given, a: catalog.build_property_table(given.tables, given.kml_files(), a.output, rules=given.rules()),
     ),
     "report": Job(
         "rank hotels by cents per point and publish the table",
@@ -155,11 +203,32 @@ JOBS = {
     ),
     "all": Job(
         "run rates, properties and report as one restartable run",
-        ["--run-id", *RESPONSES, "--kml", *RULES],
+        ["--run-id", *RESPONSES, "--kml", "--brands", *RULES],
         lambda given, a: report.run_from_raw(
             given.tables, given.responses(), given.kml_files(), a.output, a.run_id, given.rules()
         ),
     ),
+    "edition": Job(
+        "replace the rates, properties and report together, or not at all",
+        [*RESPONSES, "--kml", "--brands", *RULES],
+        lambda given, a: editions.publish_from_raw(
+            given.tables, given.responses(), given.kml_files(), a.output, given.rules()
+        ),
+    ),
+    "calendar": Job(
+        "resolve the notices of award tiers into periods",
+        [],
+        lambda given, a: stays.resolve_calendar(given.tables.award_calendar, a.output),
+    ),
+    "spend": Job("choose the nights of each stay to pay in points", ["--balance", "--nights", *RULES], _spend_points),
+    "append-rates": Job(
+        "add a load to the stored rates as it is",
+        ["--load-id", "--load", "--table"],
+        lambda given, a: loads.append_rates(given.load(), given.rate_log(), a.load_id),
+    ),
+    "retire-rates": Job(
+        "keep of past dates only their nightly prices", ["--before", "--table", "--archive", *PRICING], _retire_rates
+    ),
     "validate-rates": Job(
         "split flat rates into passed and quarantined rows",
         ["--rates"],
@@ -172,18 +241,18 @@ JOBS = {
     ),
     "merge-rates": Job(
         "add the offers in responses, or in --rates, to the stored rates",
-        ["--load-id", *RESPONSES, "--rates"],
+        ["--load-id", *RESPONSES, "--rates", *PRICING],
         _merge_rates,
     ),
     "upsert-catalog": Job(
         "bring the stored catalogue up to date from KML exports",
-        ["--kml"],
+        ["--kml", "--exported-at"],
         lambda given, a: catalog.upsert_catalog(given.tables.hotel_catalog, given.kml_files(), a.output),
     ),
     "upsert-prices": Job(
         "apply a load to the table of current prices",
-        ["--load"],
-        lambda given, a: loads.upsert_prices(given.load(), given.tables.search_regions, a.output),
+        ["--load", *PRICING],
+        lambda given, a: loads.upsert_prices(given.load(), given.tables.search_regions, a.output, given.rules()),
     ),
     "refresh-report": Job(
         "apply a load to the stored report",
@@ -192,8 +261,8 @@ JOBS = {
     ),
     "track-coverage": Job(
         "add a load to the daily sketches of hotels priced",
-        ["--load-id", "--load"],
-        lambda given, a: loads.track_coverage(given.load(), a.output, a.load_id),
+        ["--load-id", "--load", *PRICING],
+        lambda given, a: loads.track_coverage(given.load(), a.output, a.load_id, given.rules()),
     ),
     "forecast": Job(
         "fit and save the price model, and score the later nights",
@@ -202,8 +271,8 @@ JOBS = {
     ),
     "stream-rates": Job(
         "collect distinct flexible rates as responses arrive",
-        STREAM,
-        lambda given, a: response_streams.collect_rates(given.response_stream(), a.output, a.every),
+        [*STREAM, *PRICING],
+        lambda given, a: response_streams.collect_rates(given.response_stream(), a.output, a.every, given.rules()),
     ),
     "stream-failures": Job(
         "count failed searches in sliding windows",
@@ -217,22 +286,22 @@ JOBS = {
     ),
     "stream-alerts": Job(
         "raise alerts for nights of high value",
-        STREAM,
-        lambda given, a: response_streams.raise_alerts(
-            given.response_stream(), Valuation(given.tables).properties, a.output, a.every
-        ),
+        [*STREAM, *PRICING],
+        _raise_alerts,
     ),
     "stream-cheapest": Job(
         "keep each night's cheapest price as rates arrive",
-        STREAM,
+        [*STREAM, *PRICING],
         lambda given, a: rate_streams.track_cheapest(
-            given.rate_stream(), given.tables.search_regions, a.output, a.every
+            given.rate_stream(), given.tables.search_regions, a.output, a.every, given.rules()
         ),
     ),
     "stream-drops": Job(
         "keep the list of nights that have become cheaper",
-        STREAM,
-        lambda given, a: rate_streams.track_drops(given.rate_stream(), given.tables.search_regions, a.output, a.every),
+        [*STREAM, *PRICING],
+        lambda given, a: rate_streams.track_drops(
+            given.rate_stream(), given.tables.search_regions, a.output, a.every, given.rules()
+        ),
     ),
     "query": Job("run any ready-made query and write its result", ["name", "--format"], _write_query),
 }
@@ -244,10 +313,14 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=job.purpose, description=job.purpose)
-        command.add_argument("--warehouse", required=True, metavar="FOLDER", help="holds the input and lookup tables")
+        command.add_argument(
+            "--warehouse", required=name == "query", metavar="FOLDER", help="holds the tables that no option names"
+        )
         command.add_argument("--output", required=True, metavar="FOLDER", help="receives the job's tables")
         for option in job.options:
             command.add_argument(option, **OPTIONS[option])
+        others = OPTIONS.keys() - job.options
+        command.set_defaults(**{flag.strip("-").replace("-", "_"): OPTIONS[flag].get("default") for flag in others})
     return parser
 
 
@@ -256,4 +329,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("stayvalue").setLevel(logging.INFO)
-    JOBS[args.job].run(Inputs(Warehouse(spark or build_session(), args.warehouse), args), args)
+    spark = spark or build_session()
+    given = {"brand_chains": scan_csv(spark, args.brands, schemas.BRAND_CHAINS)} if args.brands else {}
+    JOBS[args.job].run(Inputs(Warehouse(spark, args.warehouse, **given), args), args)

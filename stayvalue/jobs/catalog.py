@@ -13,10 +13,12 @@ from stayvalue.operators.properties import (
 )
 from stayvalue.schemas import CATALOG, PROPERTIES
 from stayvalue.sources.csv import scan_csv, write_csv
-from stayvalue.sources.folders import materialize
+from stayvalue.sources.folders import glob_escape, materialize
 from stayvalue.sources.kml import scan_placemarks
-from stayvalue.sources.stored import KeyedTable, store
+from stayvalue.sources.published import store
+from stayvalue.sources.stored import KeyedTable
 from stayvalue.sources.warehouse import Warehouse
+from stayvalue.valuation import Rules
 
 
 def _scan_once(files: DataFrame, output: str) -> DataFrame:
@@ -27,12 +29,13 @@ def _scan_once(files: DataFrame, output: str) -> DataFrame:
     return scanned
 
 
-def build_property_table(tables: Warehouse, files: DataFrame, output: str, label: str | None = None) -> DataFrame:
+def build_property_table(
+    tables: Warehouse, files: DataFrame, output: str, label: str | None = None, rules: Rules = Rules()
+) -> DataFrame:
     """Write the covered properties of all files, with points and chain codes, to ``properties`` as CSV."""
     placemarks = widen_placemarks(_scan_once(files, output)).select(*CATALOG.names)
-    properties = enrich_properties(placemarks, tables.award_chart, tables.brand_chains)
-    write_csv(properties, f"{output}/properties", label)
-    return scan_csv(tables.spark, f"{output}/properties", PROPERTIES)
+    properties = enrich_properties(placemarks, tables.award_chart, tables.brand_chains, rules.property_countries)
+    return scan_csv(tables.spark, glob_escape(write_csv(properties, f"{output}/properties", label)), PROPERTIES)
 
 
 def validate_exports(tables: Warehouse, files: DataFrame, output: str) -> DataFrame:
@@ -47,6 +50,8 @@ def upsert_catalog(initial: DataFrame, files: DataFrame, output: str) -> DataFra
     replayed files change nothing. Broken files and placemarks that cannot be trusted collect in
     ``catalog_quarantine``, with their raw text and values.
     """
+    if not files.where("exported_at IS NULL").isEmpty():
+        raise ValueError("every file needs an export time: name one, or put its date (YYYY-MM-DD) in the path")
     table = KeyedTable(files.sparkSession, f"{output}/catalog", ["hotel_id"])
     if not table.current():
         never_exported = ["timestamp(NULL) AS exported_at", "bigint(NULL) AS file_id", "int(NULL) AS position"]
@@ -59,7 +64,7 @@ def upsert_catalog(initial: DataFrame, files: DataFrame, output: str) -> DataFra
     quarantine.upsert(unusable.unionByName(scanned.where("broken_kml IS NOT NULL")))
 
     edition = F.struct(*EDITION_ORDER)
-    stored = table.read().groupBy("hotel_id").agg(F.max(edition).alias("stored_edition"))
+    stored = table.read(near=placemarks).groupBy("hotel_id").agg(F.max(edition).alias("stored_edition"))
     table.upsert(
         latest_placemarks(placemarks)
         .join(stored, "hotel_id", "left")

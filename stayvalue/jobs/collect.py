@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from stayvalue.analysis.quality import rule_counts, with_broken_rules
 from stayvalue.functions.money import SAMPLED_DATES
 from stayvalue.operators import offers, requests
-from stayvalue.operators.rates import dedupe_offers, flexible_offers
+from stayvalue.operators.rates import flexible_offers
 from stayvalue.schemas import RATES
 from stayvalue.session import run_together
 from stayvalue.sources.csv import scan_csv, write_csv
-from stayvalue.sources.folders import materialize
-from stayvalue.sources.stored import store
+from stayvalue.sources.folders import glob_escape, materialize, release
+from stayvalue.sources.published import store
 from stayvalue.sources.warehouse import Warehouse
+from stayvalue.valuation import Rules
 
 log = logging.getLogger(__name__)
 
@@ -45,26 +46,29 @@ def list_failures(responses: DataFrame, output: str) -> DataFrame:
     return store(offers.response_errors(responses), f"{output}/failed_responses").drop("body")
 
 
-def build_rates_table(responses: DataFrame, output: str, label: str | None = None) -> DataFrame:
+def build_rates_table(responses: DataFrame, output: str, label: str | None = None, rules: Rules = Rules()) -> DataFrame:
     """Write the distinct flexible rates to ``rates`` as CSV, and the failures to ``failed_responses``.
 
-    Each body is parsed once. The rates are written last, so their commit shows that the job finished.
+    Each body is parsed once. The rates are written last, so their edition shows that the job finished.
     """
-    outcomes = materialize(offers.rates_and_failures(responses), "outcomes")
-    store(offers.failures_among(outcomes).dropDuplicates(["response_id"]), f"{output}/failed_responses")
-    return _hand_over(dedupe_offers(outcomes.where("failure IS NULL")), output, label)
+    distinct = offers.rates_and_failures(responses, rules.rate_type, rules.rate_countries).distinct()
+    outcomes = materialize(distinct, "outcomes")
+    store(offers.failures_among(outcomes), f"{output}/failed_responses")
+    rates = _hand_over(outcomes.where("failure IS NULL").select(*RATES.names), output, label)
+    release(outcomes)
+    return rates
 
 
-def export_rates(rates: DataFrame, output: str) -> DataFrame:
+def export_rates(rates: DataFrame, output: str, rules: Rules = Rules()) -> DataFrame:
     """Write the distinct flexible offers among flat rates to ``rates`` as CSV."""
-    return _hand_over(flexible_offers(rates), output)
+    return _hand_over(flexible_offers(rates, rules.rate_type, rules.rate_countries), output)
 
 
 def _hand_over(rates: DataFrame, output: str, label: str | None = None) -> DataFrame:
     size = Observation()
     folder = write_csv(rates.observe(size, F.count("*").alias("rows")), f"{output}/rates", label)
     log.info("wrote %d rates in %d columns to %s", size.get["rows"], len(rates.columns), folder)
-    return scan_csv(rates.sparkSession, f"{output}/rates", RATES)
+    return scan_csv(rates.sparkSession, glob_escape(folder), RATES)
 
 
 def validate_rates(rates: DataFrame, regions: DataFrame, output: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stayvalue.models import categories, forecast, imputation, linkage, segments
 from stayvalue.operators.outliers import rate_stats
-from stayvalue.sources.stored import store
+from stayvalue.sources.published import store
 from stayvalue.valuation import Valuation
 
 log = logging.getLogger(__name__)

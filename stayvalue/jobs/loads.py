@@ -1,14 +1,16 @@
 """Apply a new load of rates to stored tables. Replaying a load, also after a crash, changes nothing."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayvalue.analysis.sketches import coverage_so_far, daily_sketches
 from stayvalue.distributed.groups import first_row
-from stayvalue.operators.rates import by_listing, cheapest_rate, normalize_rates, priced_rates
+from stayvalue.operators.rates import cheapest_rate, search_region, with_listing
 from stayvalue.operators.tables import drop_missing
-from stayvalue.schemas import HOTEL_KEY, HOTEL_NIGHT_KEY, NIGHT_KEY, RATES
-from stayvalue.sources.folders import materialize
+from stayvalue.schemas import HOTEL_KEY, HOTEL_NIGHT_KEY, NIGHT_KEY, RATES, ROOM_RATES
+from stayvalue.sources.folders import materialize, release
 from stayvalue.sources.stored import KeyedTable, StoredTable
 from stayvalue.sources.warehouse import Warehouse
 from stayvalue.valuation import Rules, Valuation
@@ -19,25 +21,27 @@ def merge_rates(offers: DataFrame, output: str, load_id: str) -> DataFrame:
 
     Stored rows are never rewritten. Each carries the ``load_id`` that brought it.
     """
-    table = StoredTable(offers.sparkSession, f"{output}/stored_rates")
+    table = StoredTable(offers.sparkSession, f"{output}/stored_rates", RATES.names)
     new = offers.select(*RATES.names)
     if table.current():
+        new = materialize(new, "load")
         # Structs compare with nulls equal, and the hash in front lets the join sort by a single number.
         identity = {"_hash": F.xxhash64(*RATES.names), "_offer": F.struct(*RATES.names)}
-        stored = table.read().withColumns(identity)
+        stored = table.read(near=new).withColumns(identity)
         new = new.withColumns(identity).select(*identity).join(stored, list(identity), "left_anti").select("_offer.*")
     table.append(new.withColumn("load_id", F.lit(load_id)))
     return table.read()
 
 
-def upsert_prices(rates: DataFrame, regions: DataFrame, output: str) -> DataFrame:
+def upsert_prices(rates: DataFrame, regions: DataFrame, output: str, rules: Rules = Rules()) -> DataFrame:
     """Keep in ``current_prices`` the lowest price of each hotel night's latest fetch, and return the table."""
     table = KeyedTable(rates.sparkSession, f"{output}/current_prices", HOTEL_NIGHT_KEY)
     latest_first = [F.desc("fetched_at"), "price", "search_code"]
-    quotes = drop_missing(normalize_rates(rates, regions), [*HOTEL_NIGHT_KEY, "adj_total"]).selectExpr(
-        *HOTEL_NIGHT_KEY, "fetched_at", "adj_total AS price", "search_code", "search_city"
+    quotes = drop_missing(rules.priced(rates), [*HOTEL_NIGHT_KEY, "adj_total"]).selectExpr(
+        *HOTEL_NIGHT_KEY, "fetched_at", "adj_total AS price", "search_code"
     )
-    winners = first_row(quotes, HOTEL_NIGHT_KEY, latest_first)
+    winners = search_region(first_row(quotes, HOTEL_NIGHT_KEY, latest_first), regions)
+    winners = winners.select(*quotes.columns, "search_city")
     if table.current():
         winners = first_row(table.with_stored(materialize(winners, "load")), HOTEL_NIGHT_KEY, latest_first)
     table.upsert(winners)
@@ -45,7 +49,7 @@ def upsert_prices(rates: DataFrame, regions: DataFrame, output: str) -> DataFram
 
 
 def refresh_report(
-    tables: Warehouse, rates: DataFrame, output: str, load_id: str, rules: Rules | None = None
+    tables: Warehouse, rates: DataFrame, output: str, load_id: str, rules: Rules = Rules()
 ) -> DataFrame:
     """Merge a load into the stored ``nights``, revalue only its hotel keys, and return ``live_report``.
 
@@ -59,15 +63,52 @@ def refresh_report(
     keyed = drop_missing(Valuation(tables, rates=rates, rules=rules).normalized, HOTEL_KEY)
     load = materialize(keyed.groupBy(*NIGHT_KEY).agg(F.min("adj_total").alias("adj_total")), "load")
     touched = load.select(*HOTEL_KEY).distinct()
-    nights = stored_nights.upsert(by_listing(cheapest_rate(stored_nights.with_stored(load, touched))))
+    nights = stored_nights.upsert(cheapest_rate(stored_nights.with_stored(load)))
 
     valuation = Valuation(tables, nights=nights, rules=rules)
     stored_report.upsert(valuation.report_from(valuation.matched).withColumn("load_id", F.lit(load_id)), clear=touched)
     return stored_report.read().drop(*HOTEL_KEY)
 
 
-def track_coverage(rates: DataFrame, output: str, load_id: str) -> DataFrame:
+def track_coverage(rates: DataFrame, output: str, load_id: str, rules: Rules = Rules()) -> DataFrame:
     """Add a load's daily sketches to ``coverage_sketches``, and return the coverage of all loads."""
     table = StoredTable(rates.sparkSession, f"{output}/coverage_sketches")
-    table.append(daily_sketches(priced_rates(rates)), load_id)
+    table.append(daily_sketches(rules.priced(rates)), load_id)
     return coverage_so_far(table.read())
+
+
+def _rate_log(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, ["search_code", "check_in_date"])
+
+
+def append_rates(rates: DataFrame, table: str, load_id: str) -> None:
+    """Add a load to the stored rates at the path ``table`` as it is, repeats included."""
+    _rate_log(rates.sparkSession, table).append(rates.select(*ROOM_RATES.names), load_id)
+
+
+def retire_rates(regions: DataFrame, table: str, archive: str, cutoff: date, rules: Rules = Rules()) -> DataFrame:
+    """Keep of the stored rates before ``cutoff`` only their nightly prices, in ``archive``, and compact the rest.
+
+    The archive is written first and keeps the lower of two prices for a night, so a run that stopped can simply
+    be repeated. Returns per region and date the stored rows before and after, and the nights archived.
+    """
+    stored = _rate_log(regions.sparkSession, table)
+    archived = KeyedTable(regions.sparkSession, archive, NIGHT_KEY)
+    slot, is_past = ["search_city", "check_in_date"], F.col("check_in_date") < cutoff
+
+    def counted(name: str) -> DataFrame:
+        by_code = stored.read().groupBy("search_code", "check_in_date").count()
+        return search_region(by_code, regions).select(*slot, F.col("count").alias(name))
+
+    rates, before = stored.read(), materialize(counted("rows_before"), "counts")
+    nights = materialize(cheapest_rate(with_listing(rules.priced(rates.where(is_past)), regions)), "nights")
+    archived.upsert(cheapest_rate(archived.with_stored(nights)))
+    stored.replace(rates.where(~is_past | F.isnull("check_in_date")))
+    stored.clear_superseded()
+    release(nights)
+
+    rows = before.unionByName(counted("rows_after"), allowMissingColumns=True).unionByName(
+        archived.read().selectExpr(*slot, "adj_total", "1L AS archived_nights"), allowMissingColumns=True
+    )
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("rows_before", "rows_after", "archived_nights")]
+    return rows.groupBy(*slot).agg(*sums, F.avg("adj_total").alias("archived_mean"))

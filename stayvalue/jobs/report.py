@@ -3,31 +3,38 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayvalue.distributed.ordered import with_row_numbers
 from stayvalue.jobs.catalog import build_property_table
 from stayvalue.jobs.collect import build_rates_table
-from stayvalue.operators.tables import profile_table
-from stayvalue.operators.values import duplicate_keys, overall_value
+from stayvalue.operators.tables import column_profiles
+from stayvalue.operators.values import duplicate_keys
 from stayvalue.schemas import HOTEL_KEY, PROPERTIES, RATES, REPORT_HEADINGS
 from stayvalue.session import run_together
 from stayvalue.sources.csv import scan_csv
 from stayvalue.sources.folders import glob_escape, materialize
-from stayvalue.sources.html import html_row, write_html_table
-from stayvalue.sources.stored import Output, store
+from stayvalue.sources.html import html_row, html_writer, write_html_table
+from stayvalue.sources.published import Publication, store
 from stayvalue.sources.warehouse import Warehouse
 from stayvalue.valuation import Rules, Valuation
 
 log = logging.getLogger(__name__)
 
+REPORT_OUTPUTS = ("report", "html", "duplicate_keys")
+
 
 def _lines(report: DataFrame) -> DataFrame:
     return report.select("value", html_row(report.schema[name] for name in REPORT_HEADINGS).alias("html"))
 
 
+def report_page(report: DataFrame) -> Callable[[str], None]:
+    """A function that writes the report to a new folder as an HTML table, highest value first."""
+    return html_writer(_lines(report), REPORT_HEADINGS.values(), [F.desc("value"), "html"])
+
+
 def publish_html(report: DataFrame, output: str) -> DataFrame:
     """Write the report to ``html``, highest value first, and return its rows with their ``line_no``."""
     lines = with_row_numbers(materialize(_lines(report), "lines"), [F.desc("value"), "html"], "line_no")
@@ -36,50 +43,51 @@ def publish_html(report: DataFrame, output: str) -> DataFrame:
 
 
 def publish_report(valuation: Valuation, output: str, label: str | None = None) -> DataFrame:
-    """Write ``html``, the audit ``duplicate_keys`` and, last, the table ``report``.
+    """Write the table ``report``, the same as ``html``, and the audit ``duplicate_keys``.
 
-    The mean value of a point and a profile of the report's columns go to the log.
+    The mean value of a point and a profile of the report's columns are taken during the writes, and logged.
     """
-    matched = materialize(valuation.matched, "matched")
+    spark, overall, profile = valuation.tables.spark, Observation(), Observation()
+    figures = F.expr("count(value) AS rows"), F.expr("avg(rint(value * 100)) / 100 AS mean")
+    matched = materialize(valuation.matched.observe(overall, *figures), "matched")
     report = valuation.report_from(matched).drop(*HOTEL_KEY)
-    overall, columns, *_ = run_together(
-        report.sparkSession,
-        lambda: overall_value(matched.withColumn("listings", F.lit(1))).first(),
-        lambda: profile_table(report).take(len(REPORT_HEADINGS)),
-        lambda: write_html_table(_lines(report), f"{output}/html", REPORT_HEADINGS.values(), [F.desc("value"), "html"]),
-        lambda: store(duplicate_keys(matched), f"{output}/duplicate_keys"),
-    )
-    log.info(
-        "a point is worth %s cents on average, over %d rows before exclusions", overall.mean_value, overall.valued_rows
+    stored, *_ = run_together(
+        spark,
+        lambda: store(report.observe(profile, column_profiles(report).alias("columns")), f"{output}/report", label),
+        lambda: Publication(spark, f"{output}/html").publish(report_page(report), label),
+        lambda: store(duplicate_keys(matched), f"{output}/duplicate_keys", label),
     )
-    log.info("the report has %d rows", columns[0].row_count)
+    log.info("a point is worth %(mean)s cents on average, over %(rows)d rows before exclusions", overall.get)
+    columns = profile.get["columns"]
+    log.info("the report has %d rows, in %s/report and %s/html", columns[0].row_count, output, output)
     for column in columns:
         log.info("  %s (%s): %d non-null", column.column_name, column.data_type, column.non_null_count)
-    return store(report, f"{output}/report", label)
+    return stored
 
 
 def run_from_raw(
-    tables: Warehouse, responses: DataFrame, files: DataFrame, output: str, run_id: str, rules: Rules | None = None
+    tables: Warehouse, responses: DataFrame, files: DataFrame, output: str, run_id: str, rules: Rules = Rules()
 ) -> DataFrame:
     """Build the rates and the properties as CSV, and publish the report from those two files.
 
-    Each stage commits its main output last, under ``run_id``. Starting again with the same id reuses
+    Each stage publishes its main output last, under ``run_id``. Starting again with the same id reuses
     the stages that finished and redoes the others. A new id redoes everything.
     """
     spark = tables.spark
 
+    def finished(name: str) -> bool:
+        if found := Publication(spark, f"{output}/{name}").resume(run_id):
+            log.info("run %s has already written %s/%s", run_id, output, name)
+        return found
+
     def csv_stage(name: str, schema: StructType, build: Callable[[], DataFrame]) -> DataFrame:
-        if finished := Output(spark, f"{output}/{name}").labelled(run_id):
-            log.info("reusing %s", finished)
-            return scan_csv(spark, glob_escape(finished), schema)
-        return build()
-
-    if published := Output(spark, f"{output}/report").labelled(run_id):
-        log.info("reusing %s", published)
-        return spark.read.parquet(glob_escape(published))
+        return scan_csv(spark, glob_escape(f"{output}/{name}"), schema) if finished(name) else build()
+
+    if all(map(finished, REPORT_OUTPUTS)):
+        return spark.read.parquet(glob_escape(f"{output}/report"))
     rates, properties = run_together(
         spark,
-        lambda: csv_stage("rates", RATES, lambda: build_rates_table(responses, output, run_id)),
-        lambda: csv_stage("properties", PROPERTIES, lambda: build_property_table(tables, files, output, run_id)),
+        lambda: csv_stage("rates", RATES, lambda: build_rates_table(responses, output, run_id, rules)),
+        lambda: csv_stage("properties", PROPERTIES, lambda: build_property_table(tables, files, output, run_id, rules)),
     )
     return publish_report(Valuation(tables, rates=rates, properties=properties, rules=rules), output, run_id)

@@ -4,6 +4,8 @@ Averages of prices often fall on half a cent, where the order of a floating-poin
 the rounding. Prices are therefore added up as whole hundredths of a cent, in decimals.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,11 @@ UNITS_PER_CENT = 100
 LARGEST_EXACT_PRICE = "1e18"
 
 
-def date_coverage(kept: DataFrame) -> DataFrame:
+def date_coverage(kept: DataFrame, listing: Sequence[str] = LISTING_KEY) -> DataFrame:
     """One row per listing: ``num_dates``, which includes nights without a price, and its price sums."""
     exact = f"abs(adj_total) < {LARGEST_EXACT_PRICE}"
     units = f"rint(IF({exact}, adj_total, 0) * {100 * UNITS_PER_CENT})"
-    return kept.groupBy(*LISTING_KEY).agg(
+    return kept.groupBy(*listing).agg(
         F.expr("count(*) AS num_dates"),
         F.expr("count(adj_total) AS prices"),
         F.expr(f"sum(CAST({units} AS DECIMAL(24, 0))) AS price_units"),
@@ -27,7 +29,7 @@ def date_coverage(kept: DataFrame) -> DataFrame:
     )
 
 
-def _average_price() -> Column:
+def average_price() -> Column:
     """The mean price over rows of ``date_coverage``, rounded half to even to cents."""
     total, divisor = "sum(price_units)", f"(nullif(sum(prices), 0) * {UNITS_PER_CENT})"
     # What is left over an even number of cents lies in [0, 2), where doubles round ties exactly.
@@ -42,7 +44,7 @@ def average_rate(coverage: DataFrame) -> DataFrame:
     ``search_city`` and ``num_dates`` are those of the listing with the most dates.
     """
     return coverage.groupBy(*HOTEL_KEY).agg(
-        _average_price(),
+        average_price(),
         F.expr("count(*) AS listings"),
         F.expr("max(num_dates) AS num_dates"),
         F.expr("min(struct(-num_dates, search_city)).search_city AS search_city"),
@@ -51,6 +53,6 @@ def average_rate(coverage: DataFrame) -> DataFrame:
 
 def join_coverage(coverage: DataFrame) -> DataFrame:
     """Give each listing, beside its own date count, the average price of its whole hotel key."""
-    return with_group_figures(coverage, HOTEL_KEY, PLACE, _average_price()).select(
+    return with_group_figures(coverage, HOTEL_KEY, PLACE, average_price()).select(
         *LISTING_KEY, "num_dates", "avg_min_rate"
     )

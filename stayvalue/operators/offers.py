@@ -7,22 +7,14 @@ from pyspark.sql import functions as F
 
 from stayvalue.functions.parsing import parse_count, parse_date, parse_number
 from stayvalue.functions.text import rate_label, street_number
-from stayvalue.operators.rates import dedupe_offers, filter_rates, is_wanted_rate
+from stayvalue.operators.rates import FLEXIBLE_RATE, RATE_COUNTRIES, dedupe_offers, filter_rates, is_wanted_rate
 from stayvalue.schemas import RATES
-from stayvalue.sources.responses import decode_responses
+from stayvalue.sources.responses import decode_responses, member_text
 
 # What the members of an address hold after its lines, in the order in which they are sent.
 ADDRESS_COLUMNS = ("zip_code", "city", "country", "state")
 
 
-def _text(member: str) -> Column:
-    """A member's text, or null if it is empty or is the JSON of an object or array that stood in its place."""
-    return F.expr(
-        f"""CASE WHEN ascii({member}) NOT IN (0, ascii('{{'), ascii('[')) THEN {member}
-                 WHEN try_parse_json({member}) IS NULL THEN nullif({member}, '') END"""
-    )
-
-
 def usable_address(address: str = "hotel.address") -> Column:
     """True for an address that can be read by position: its lines, then four more members."""
     members = len(ADDRESS_COLUMNS) + 1
@@ -40,12 +32,12 @@ def project_address(entries: DataFrame, keys: Sequence[str] | None = None) -> Da
         members = F.when(usable_address(), F.map_values("hotel.address"))
     else:
         members = F.array(*(F.try_element_at("hotel.address", F.lit(key)) for key in ("lines", *keys)))
-    columns = {name: _text(f"get(_members, {index})") for index, name in enumerate(ADDRESS_COLUMNS, start=1)}
+    columns = {name: member_text(f"get(_members, {index})") for index, name in enumerate(ADDRESS_COLUMNS, start=1)}
     # Behind a generator, the members are worked out once and not again in every filter on a column.
     return (
         entries.withColumn("_members", F.explode(F.array(members)))
         .withColumn("street", F.expr("get(from_json(get(_members, 0), 'ARRAY<STRING>'), 0)"))
-        .withColumns({"street": _text("street"), **columns})
+        .withColumns({"street": member_text("street"), **columns})
         .withColumn("street_num", street_number("street"))
         .drop("_members")
     )
@@ -53,7 +45,7 @@ def project_address(entries: DataFrame, keys: Sequence[str] | None = None) -> Da
 
 def room_description() -> Column:
     """The free text of ``offer``, which begins with the label of its rate."""
-    return _text("offer.room.description.text")
+    return member_text("offer.room.description.text")
 
 
 def project_room(offers: DataFrame) -> DataFrame:
@@ -61,9 +53,9 @@ def project_room(offers: DataFrame) -> DataFrame:
     estimate = "offer.room.typeEstimated"
     return offers.withColumns(
         {
-            "room": _text(f"{estimate}.category"),
+            "room": member_text(f"{estimate}.category"),
             "beds": parse_count(f"{estimate}.beds"),
-            "bed_type": _text(f"{estimate}.bedType"),
+            "bed_type": member_text(f"{estimate}.bedType"),
         }
     )
 
@@ -79,18 +71,18 @@ def unnest_offers(decoded: DataFrame, carry: Sequence[str], keep_empty: bool = F
     entries = decoded.select(*carry, "search_code", explode("entries").alias("entry_no", "entry"))
     hotels = project_address(entries.select("*", "entry.*")).withColumns(
         {
-            "name": _text("hotel.name"),
-            "chain_code": _text("hotel.chainCode"),
+            "name": member_text("hotel.name"),
+            "chain_code": member_text("hotel.chainCode"),
             "lon": parse_number("hotel.longitude"),
             "lat": parse_number("hotel.latitude"),
-            "phone_number": _text("hotel.contact.phone"),
+            "phone_number": member_text("hotel.contact.phone"),
         }
     )
     offers = project_room(hotels.select("*", explode("offers").alias("offer_no", "offer"))).withColumns(
         {
             "check_in_date": parse_date("offer.checkInDate"),
             "rate_type": rate_label(room_description()),
-            "currency": _text("offer.price.currency"),
+            "currency": member_text("offer.price.currency"),
             "base": parse_number("offer.price.base"),
             "total": parse_number("offer.price.total"),
         }
@@ -103,17 +95,19 @@ def flatten_offers(responses: DataFrame, carry: Sequence[str] = ("response_id",)
     return unnest_offers(decode_responses(responses), carry)
 
 
-def build_rates(responses: DataFrame) -> DataFrame:
-    """The distinct flexible offers in the United States and Canada."""
-    return dedupe_offers(filter_rates(flatten_offers(responses)))
+def build_rates(
+    responses: DataFrame, rate_type: str = FLEXIBLE_RATE, countries: Sequence[str] = RATE_COUNTRIES
+) -> DataFrame:
+    """The distinct offers with one rate label in the listed countries."""
+    return dedupe_offers(filter_rates(flatten_offers(responses), rate_type, countries))
 
 
 def with_first_error(decoded: DataFrame) -> DataFrame:
     """Add ``status`` and ``title`` of the first error, and ``bad_body``, the text of a malformed body."""
     return decoded.selectExpr(
         "*",
-        "IF(failure = 'api', get_json_object(errors, '$[0].status'), NULL) AS status",
-        """CASE failure WHEN 'api' THEN get_json_object(errors, '$[0].title')
+        "IF(failure = 'api', get_json_object(body, '$.errors[0].status'), NULL) AS status",
+        """CASE failure WHEN 'api' THEN get_json_object(body, '$.errors[0].title')
                         WHEN 'transport' THEN transport_error END AS title""",
         "IF(failure = 'malformed', body, NULL) AS bad_body",
     )
@@ -133,14 +127,18 @@ def response_errors(responses: DataFrame) -> DataFrame:
 
 def attempts(responses: DataFrame) -> DataFrame:
     """One slim row per response: its request, its time, whether it ``failed`` and with which ``status``."""
-    return (
-        with_first_error(decode_responses(responses))
-        .selectExpr("response_id", "search_code", "check_in", "fetched_at", "failure IS NOT NULL AS failed", "status")
-        .dropDuplicates(["response_id"])
+    slim = with_first_error(decode_responses(responses)).selectExpr(
+        "response_id", "search_code", "check_in", "fetched_at", "failure IS NOT NULL AS failed", "status"
     )
+    if slim.isStreaming:
+        # A stream does not merge copies before it shuffles, so those of each input task are first merged apart.
+        slim = slim.withColumn("task", F.spark_partition_id()).dropDuplicates(["response_id", "task"]).drop("task")
+    return slim.dropDuplicates(["response_id"])
 
 
-def rates_and_failures(responses: DataFrame) -> DataFrame:
+def rates_and_failures(
+    responses: DataFrame, rate_type: str = FLEXIBLE_RATE, countries: Sequence[str] = RATE_COUNTRIES
+) -> DataFrame:
     """From a single parse: a row per flexible offer, and a row per failed response.
 
     ``failure`` tells them apart. Only failures keep the response's id and date, so that an offer
@@ -148,6 +146,6 @@ def rates_and_failures(responses: DataFrame) -> DataFrame:
     """
     carried = ["response_id", "check_in", "failure", "status", "title", "bad_body"]
     rows = unnest_offers(with_first_error(decode_responses(responses)), carried, keep_empty=True)
-    return rows.where(F.isnotnull("failure") | is_wanted_rate()).select(
+    return rows.where(F.isnotnull("failure") | is_wanted_rate(rate_type, countries)).select(
         *(F.expr(f"IF(failure IS NULL, NULL, {name}) AS {name}") for name in carried), *RATES.names
     )

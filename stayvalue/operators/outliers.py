@@ -1,5 +1,7 @@
 """Per-hotel price statistics, and the removal of nights that are too dear to be typical."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from stayvalue.schemas import HOTEL_KEY, PLACE
 STATISTICS = ["prices", "mean_price", "std", "min_price", "q1", "median_price", "q3", "max_price", "w_min", "w_max"]
 
 
-def _aggregates(nights: DataFrame) -> tuple[DataFrame, list[Column]]:
-    prepared, quartiles = exact_quantiles(nights, HOTEL_KEY, "adj_total", [0.25, 0.5, 0.75])
+def _aggregates(nights: DataFrame, key: Sequence[str] = HOTEL_KEY) -> tuple[DataFrame, list[Column]]:
+    prepared, quartiles = exact_quantiles(nights, key, "adj_total", [0.25, 0.5, 0.75])
     # Summation leaves noise in the last digits, which must not show where all prices are equal.
     constant = "min(adj_total) = max(adj_total)"
     return prepared, [
@@ -36,14 +38,16 @@ def rate_stats(nights: DataFrame, iqr_width: float = IQR_WIDTH) -> DataFrame:
     return _with_whiskers(prepared.groupBy(*HOTEL_KEY).agg(*aggregates), iqr_width).select(*HOTEL_KEY, *STATISTICS)
 
 
-def attach_rate_stats(nights: DataFrame, iqr_width: float = IQR_WIDTH) -> DataFrame:
+def attach_rate_stats(nights: DataFrame, iqr_width: float = IQR_WIDTH, key: Sequence[str] = HOTEL_KEY) -> DataFrame:
     """Put its hotel key's statistics beside every night. A hot key is split by listing."""
-    prepared, aggregates = _aggregates(nights)
-    attached = with_group_figures(prepared, HOTEL_KEY, PLACE, *aggregates)
+    prepared, aggregates = _aggregates(nights, key)
+    attached = with_group_figures(prepared, key, PLACE, *aggregates)
     return _with_whiskers(attached, iqr_width).select(*nights.columns, *STATISTICS)
 
 
-def flag_outliers(nights: DataFrame, iqr_width: float = IQR_WIDTH, sigma_width: float = SIGMA_WIDTH) -> DataFrame:
+def flag_outliers(
+    nights: DataFrame, iqr_width: float = IQR_WIDTH, sigma_width: float = SIGMA_WIDTH, key: Sequence[str] = HOTEL_KEY
+) -> DataFrame:
     """Add the statistics, both outlier flags and ``kept``, which is false only where both tests agree.
 
     The statistics include the night under test, so a hotel with ten prices or fewer loses none.
@@ -52,7 +56,7 @@ def flag_outliers(nights: DataFrame, iqr_width: float = IQR_WIDTH, sigma_width:
         "is_outlier_m1": iqr_outlier("adj_total", "w_max"),
         "is_outlier_m2": sigma_outlier("adj_total", "mean_price", "std", sigma_width),
     }
-    flagged = attach_rate_stats(nights, iqr_width).withColumns(flags)
+    flagged = attach_rate_stats(nights, iqr_width, key).withColumns(flags)
     return flagged.withColumn("kept", F.expr("is_outlier_m1 + is_outlier_m2 < 2"))
 
 

@@ -91,9 +91,11 @@ def enrich_properties(
     return brand_chain_code(award_points(covered, chart), brands)
 
 
-def build_properties(files: DataFrame, chart: DataFrame, brands: DataFrame) -> DataFrame:
+def build_properties(
+    files: DataFrame, chart: DataFrame, brands: DataFrame, countries: Sequence[str] = PROPERTY_COUNTRIES
+) -> DataFrame:
     """The enriched properties of all KML files, each with the file and position that it came from."""
-    return enrich_properties(parse_placemarks(files), chart, brands)
+    return enrich_properties(parse_placemarks(files), chart, brands, countries)
 
 
 def with_hotel_key(properties: DataFrame) -> DataFrame:

@@ -33,9 +33,11 @@ def dedupe_offers(rates: DataFrame) -> DataFrame:
     return rates.select(*RATES.names).distinct()
 
 
-def flexible_offers(rates: DataFrame) -> DataFrame:
+def flexible_offers(
+    rates: DataFrame, rate_type: str = FLEXIBLE_RATE, countries: Sequence[str] = RATE_COUNTRIES
+) -> DataFrame:
     """The distinct flexible offers among flat rates, with null for everything that is missing."""
-    return dedupe_offers(blanks_to_null(filter_rates(rates)))
+    return dedupe_offers(blanks_to_null(filter_rates(rates, rate_type, countries)))
 
 
 def search_region(rates: DataFrame, regions: DataFrame) -> DataFrame:
@@ -65,11 +67,6 @@ def with_listing(priced: DataFrame, regions: DataFrame) -> DataFrame:
     return search_region(priced, regions).withColumn("city", format_city("city"))
 
 
-def normalize_rates(rates: DataFrame, regions: DataFrame) -> DataFrame:
-    """The flexible rates with region, dollar price, tidy city and phone key. Repeats stay."""
-    return with_listing(priced_rates(rates), regions)
-
-
 def cheapest_rate(normalized: DataFrame, *more: Column) -> DataFrame:
     """One night per listing and date, with the lowest ``adj_total`` and any ``more`` aggregates.
 

@@ -29,8 +29,8 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, batches)
 
 
-def profile_table(rows: DataFrame) -> DataFrame:
-    """One row per column: its place, its type, and how many values are neither null nor NaN."""
+def column_profiles(rows: DataFrame) -> Column:
+    """An aggregate over ``rows`` that gives the rows of ``profile_table`` as an array."""
 
     def describe(position: int, field: StructField) -> Column:
         value = f"nanvl(`{field.name}`, NULL)" if field.dataType == DOUBLE else f"`{field.name}`"
@@ -42,5 +42,9 @@ def profile_table(rows: DataFrame) -> DataFrame:
             F.expr(f"count({value}) AS non_null_count"),
         )
 
-    columns = F.array(*(describe(position, field) for position, field in enumerate(rows.schema, start=1)))
-    return rows.agg(columns.alias("columns")).select(F.inline("columns"))
+    return F.array(*(describe(position, field) for position, field in enumerate(rows.schema, start=1)))
+
+
+def profile_table(rows: DataFrame) -> DataFrame:
+    """One row per column: its place, its type, and how many values are neither null nor NaN."""
+    return rows.agg(column_profiles(rows).alias("columns")).select(F.inline("columns"))

@@ -64,12 +64,12 @@ def hotel_values(valued_properties: DataFrame) -> DataFrame:
     )
 
 
-def night_values(hotels: DataFrame, kept: DataFrame) -> DataFrame:
+def night_values(hotels: DataFrame, kept: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per hotel and date: the lowest kept ``price`` of its hotel key, and its ``night_value``."""
-    slim = materialize(hotels.select("hotel_id", "search_city", "standard_points", *HOTEL_KEY), "hotels")
+    slim = materialize(hotels.select("hotel_id", "search_city", "standard_points", *carry, *HOTEL_KEY), "hotels")
     nights = salted_join(slim, lowest_quotes(kept, []), HOTEL_KEY, ["hotel_id"])
     return nights.select(
-        *("hotel_id", "search_city", "check_in_date", "price", "standard_points"),
+        *("hotel_id", "search_city", "check_in_date", "price", "standard_points", *carry),
         night_value("price", "standard_points").alias("night_value"),
     )
 

@@ -1,5 +1,5 @@
 """Ready-made queries. Each takes a session and a warehouse folder and returns a DataFrame.
 
-A query that stands for a job runs that job, with its outputs in scratch space. Beside each module, a
-``_sql`` module states the same results in plain DuckDB SQL, and the tests hold the two together.
+A query that stands for a job runs that job, with its tables in ``output`` or else in scratch space. Beside
+each module, a ``_sql`` module states the same results in plain DuckDB SQL, and the tests hold the two together.
 """

@@ -6,7 +6,7 @@ from stayvalue.analysis.catalog import category_periods, changes
 from stayvalue.jobs import catalog
 from stayvalue.operators import properties
 from stayvalue.sources.folders import scratch_path
-from stayvalue.sources.stored import store
+from stayvalue.sources.published import store
 from stayvalue.sources.warehouse import Warehouse
 
 
@@ -21,22 +21,25 @@ def enrich_properties(spark: SparkSession, folder: str) -> DataFrame:
     return properties.enrich_properties(tables.hotel_catalog, tables.award_chart, tables.brand_chains)
 
 
-def build_property_table(spark: SparkSession, folder: str) -> DataFrame:
+def build_property_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The enriched US and Canadian properties of all KML files, written as CSV and read back."""
     tables = Warehouse(spark, folder)
-    return catalog.build_property_table(tables, tables.catalog_files, scratch_path(spark, "properties"))
+    output = output or scratch_path(spark, "properties")
+    return catalog.build_property_table(tables, tables.catalog_files, output)
 
 
-def catalog_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each KML file and placemark that cannot be used, with the reason."""
     tables = Warehouse(spark, folder)
-    return catalog.validate_exports(tables, tables.catalog_files, scratch_path(spark, "rejects"))
+    output = output or scratch_path(spark, "rejects")
+    return catalog.validate_exports(tables, tables.catalog_files, output)
 
 
-def upsert_property_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_property_catalog(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The stored catalogue after each hotel's newest placemark has replaced its rows."""
     tables = Warehouse(spark, folder)
-    return catalog.upsert_catalog(tables.hotel_catalog, tables.catalog_files, scratch_path(spark, "catalog"))
+    output = output or scratch_path(spark, "catalog")
+    return catalog.upsert_catalog(tables.hotel_catalog, tables.catalog_files, output)
 
 
 def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +47,7 @@ def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes(Warehouse(spark, folder).hotel_catalog, parse_placemarks(spark, folder))
 
 
-def category_history(spark: SparkSession, folder: str) -> DataFrame:
+def category_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each hotel's award categories with the periods in which they held, as a stored table."""
-    return store(category_periods(parse_placemarks(spark, folder)), scratch_path(spark, "category-history"))
+    output = output or scratch_path(spark, "category-history")
+    return store(category_periods(parse_placemarks(spark, folder)), f"{output}/category_history")

@@ -8,15 +8,17 @@ from stayvalue.sources.folders import scratch_path
 from stayvalue.sources.warehouse import Warehouse
 
 
-def plan_search_requests(spark: SparkSession, folder: str) -> DataFrame:
+def plan_search_requests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The searches of a new collection: one per drawn check-in date and search code."""
-    return collect.plan_requests(Warehouse(spark, folder), scratch_path(spark, "plan"))
+    output = output or scratch_path(spark, "plan")
+    return collect.plan_requests(Warehouse(spark, folder), output)
 
 
-def resume_search_requests(spark: SparkSession, folder: str) -> DataFrame:
+def resume_search_requests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The planned searches without a good answer, from which a broken-off run can go on."""
     tables = Warehouse(spark, folder)
-    return collect.resume_requests(tables, tables.offer_responses, scratch_path(spark, "resume"))
+    output = output or scratch_path(spark, "resume")
+    return collect.resume_requests(tables, tables.offer_responses, output)
 
 
 def flatten_offers(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,16 +26,19 @@ def flatten_offers(spark: SparkSession, folder: str) -> DataFrame:
     return offers.flatten_offers(Warehouse(spark, folder).offer_responses)
 
 
-def response_errors(spark: SparkSession, folder: str) -> DataFrame:
+def response_errors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every failed search, with the kind of failure and its first error."""
-    return collect.list_failures(Warehouse(spark, folder).offer_responses, scratch_path(spark, "failures"))
+    output = output or scratch_path(spark, "failures")
+    return collect.list_failures(Warehouse(spark, folder).offer_responses, output)
 
 
-def build_rates_table(spark: SparkSession, folder: str) -> DataFrame:
+def build_rates_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The distinct flexible rates in the stored responses, written as CSV and read back."""
-    return collect.build_rates_table(Warehouse(spark, folder).offer_responses, scratch_path(spark, "rates"))
+    output = output or scratch_path(spark, "rates")
+    return collect.build_rates_table(Warehouse(spark, folder).offer_responses, output)
 
 
-def export_flexible_rates(spark: SparkSession, folder: str) -> DataFrame:
+def export_flexible_rates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The distinct flexible rates among the flat rates, written as CSV and read back."""
-    return collect.export_rates(Warehouse(spark, folder).room_rates, scratch_path(spark, "export"))
+    output = output or scratch_path(spark, "export")
+    return collect.export_rates(Warehouse(spark, folder).room_rates, output)

@@ -21,29 +21,34 @@ def bootstrap_value_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return value_intervals(Valuation.of(spark, folder).hotel_nights)
 
 
-def predict_nightly_price(spark: SparkSession, folder: str) -> DataFrame:
+def predict_nightly_price(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Prices from November on, predicted from earlier dates so that fewer need searching."""
-    return learn.forecast_prices(Valuation.of(spark, folder), scratch_path(spark, "forecast"))
+    output = output or scratch_path(spark, "forecast")
+    return learn.forecast_prices(Valuation.of(spark, folder), output)
 
 
-def fill_missing_nights(spark: SparkSession, folder: str) -> DataFrame:
+def fill_missing_nights(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A price for every listing on every date searched in its region, observed or not."""
-    return learn.fill_calendar(Valuation.of(spark, folder), scratch_path(spark, "fill"))
+    output = output or scratch_path(spark, "fill")
+    return learn.fill_calendar(Valuation.of(spark, folder), output)
 
 
-def predict_award_category(spark: SparkSession, folder: str) -> DataFrame:
+def predict_award_category(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The award category that each hotel looks like, which shows those placed too low or too high."""
-    return learn.suggest_categories(Valuation.of(spark, folder), scratch_path(spark, "categories"))
+    output = output or scratch_path(spark, "categories")
+    return learn.suggest_categories(Valuation.of(spark, folder), output)
 
 
-def hotel_price_segments(spark: SparkSession, folder: str) -> DataFrame:
+def hotel_price_segments(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Five peer groups of hotels, by price level and price swing."""
-    return learn.segment_hotels(Valuation.of(spark, folder), scratch_path(spark, "segments"))
+    output = output or scratch_path(spark, "segments")
+    return learn.segment_hotels(Valuation.of(spark, folder), output)
 
 
-def learned_property_matching(spark: SparkSession, folder: str) -> DataFrame:
+def learned_property_matching(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The catalogue hotel behind each rate record, from its name, address and position alone."""
-    return learn.link_hotels(Valuation.of(spark, folder), scratch_path(spark, "links"))
+    output = output or scratch_path(spark, "links")
+    return learn.link_hotels(Valuation.of(spark, folder), output)
 
 
 def price_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

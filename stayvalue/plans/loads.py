@@ -1,6 +1,6 @@
 """Stored tables that are built from one load and then brought up to date by a second."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from stayvalue.sources.warehouse import Warehouse
 # Rates stored before these instants form the first load.
 PRICES_CUTOFF = datetime(2021, 3, 12, tzinfo=UTC)
 REPORT_CUTOFF = datetime(2021, 3, 26, tzinfo=UTC)
+# Check-in dates before this one count as past.
+RETIRE_BEFORE = date(2021, 9, 1)
 
 
 def _two_loads(rates: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
@@ -25,24 +27,38 @@ def _marking_second_load(table: DataFrame, flag: str) -> DataFrame:
     return table.withColumn(flag, F.col("load_id") == "second").drop("load_id")
 
 
-def merge_new_rates(spark: SparkSession, folder: str) -> DataFrame:
+def merge_new_rates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The stored flat rates after the offers in the responses have been merged in, without duplicates."""
-    tables, output = Warehouse(spark, folder), scratch_path(spark, "merge")
+    tables, output = Warehouse(spark, folder), output or scratch_path(spark, "merge")
     loads.merge_rates(flexible_offers(tables.room_rates), output, "first")
     return _marking_second_load(loads.merge_rates(build_rates(tables.offer_responses), output, "second"), "inserted")
 
 
-def upsert_latest_prices(spark: SparkSession, folder: str, cutoff: datetime = PRICES_CUTOFF) -> DataFrame:
+def upsert_latest_prices(
+    spark: SparkSession, folder: str, cutoff: datetime = PRICES_CUTOFF, output: str | None = None
+) -> DataFrame:
     """The current price of every hotel night, which late and replayed rows cannot set back."""
-    tables, output = Warehouse(spark, folder), scratch_path(spark, "prices")
+    tables, output = Warehouse(spark, folder), output or scratch_path(spark, "prices")
     first, second = _two_loads(tables.room_rates, cutoff)
     loads.upsert_prices(first, tables.search_regions, output)
     return loads.upsert_prices(second, tables.search_regions, output)
 
 
-def refresh_redemption_report(spark: SparkSession, folder: str, cutoff: datetime = REPORT_CUTOFF) -> DataFrame:
+def refresh_redemption_report(
+    spark: SparkSession, folder: str, cutoff: datetime = REPORT_CUTOFF, output: str | None = None
+) -> DataFrame:
     """A stored report after a new load, in which only the hotels that it touches were revalued."""
-    tables, output = Warehouse(spark, folder), scratch_path(spark, "refresh")
+    tables, output = Warehouse(spark, folder), output or scratch_path(spark, "refresh")
     first, second = _two_loads(tables.room_rates, cutoff)
     loads.refresh_report(tables, first, output, "first")
     return _marking_second_load(loads.refresh_report(tables, second, output, "second"), "refreshed")
+
+
+def retire_past_rates(
+    spark: SparkSession, folder: str, cutoff: date = RETIRE_BEFORE, output: str | None = None
+) -> DataFrame:
+    """Per region and date, the stored rates before and after past dates were cut down to their nightly prices."""
+    tables, output = Warehouse(spark, folder), output or scratch_path(spark, "retire")
+    for load_id, load in zip(("first", "second"), _two_loads(tables.room_rates, PRICES_CUTOFF), strict=True):
+        loads.append_rates(load, f"{output}/rate_log", load_id)
+    return loads.retire_rates(tables.search_regions, f"{output}/rate_log", f"{output}/archived_nights", cutoff)

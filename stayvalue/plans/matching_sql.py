@@ -1,11 +1,12 @@
 """The results of the matching queries in DuckDB SQL, by brute force."""
 
 from stayvalue.plans.catalog_sql import ENRICHED_PROPERTIES
-from stayvalue.plans.fragments_sql import HOTEL, first_word, point_value, present, tidy_city
+from stayvalue.plans.fragments_sql import HOTEL, NIGHT, above, first_word, point_value, present, tidy_city
 from stayvalue.plans.valuation_sql import (
+    CONFIDENCE,
     HOTEL_VALUES,
     IS_BEST_ROW_OF_HOTEL,
-    LISTING_AVERAGES,
+    KEYED_PROPERTIES,
     LISTING_VALUES,
     NORMALIZED_RATES,
     NOT_EXCLUDED,
@@ -34,13 +35,48 @@ WHERE hotel_id IS NOT NULL
 GROUP BY r.chain_code, formatted_phone, hotel_id
 """
 
+ADDRESS = "chain_code, postal_key, street_number"
+SITE = f"{HOTEL}, postal_key, street_number"
+
+SITE_PRICES = f"""
+WITH site_nights AS (
+    SELECT {SITE}, check_in_date, min(adj_total) AS price, min(search_city) AS region
+    FROM (SELECT *, {_postal_key("zip_code")} AS postal_key, upper({first_word("street")}) AS street_number
+          FROM ({NORMALIZED_RATES}))
+    WHERE {present(f"{NIGHT}, {ADDRESS}")} GROUP BY ALL
+), bounded AS (
+    SELECT *, round_even(price * 10000, 0)::HUGEINT AS units, min(region) OVER site AS search_city,
+           avg(price) OVER site AS mean, stddev_samp(price) OVER site AS std,
+           quantile_cont(price, 0.75) OVER site - quantile_cont(price, 0.25) OVER site AS iqr
+    FROM site_nights WINDOW site AS (PARTITION BY {SITE})
+)
+SELECT {SITE}, search_city, count(*) AS num_dates,
+       round_even(sum(units)::DOUBLE / (count(units) * 100), 0) / 100 AS avg_min_rate
+FROM bounded WHERE NOT ({above("price", "mean + 1.5 * iqr")} AND {above("price", "mean + 3 * std")})
+GROUP BY ALL
+"""
+
+ADDRESSED_HOTELS = f"""
+SELECT *, count(DISTINCT hotel_id) OVER (PARTITION BY {ADDRESS}) AS hotels
+FROM (SELECT *, {_postal_key("postal_code")} AS postal_key, upper({first_word("address")}) AS street_number
+      FROM ({ENRICHED_PROPERTIES}) WHERE hotel_id IS NOT NULL)
+"""
+
+SITE_VALUES = f"""
+SELECT *, {point_value("avg_min_rate", "standard_points")} AS value
+FROM (SELECT {SITE}, num_dates, avg_min_rate, {CONFIDENCE} AS confidence, coalesce(max(hotels), 0) AS candidates,
+             max(hotel_id) FILTER (hotels = 1) AS hotel_id, max(standard_points) FILTER (hotels = 1) AS standard_points
+      FROM (FROM ({SITE_PRICES}) QUALIFY count(*) OVER (PARTITION BY {HOTEL}) > 1)
+      LEFT JOIN ({ADDRESSED_HOTELS}) USING ({ADDRESS}) GROUP BY ALL)
+"""
+
 RECOVERED_VALUES = f"""
 SELECT hotel_id, name, brand, category, search_city, {HOTEL}, lon, lat, standard_points, num_dates, avg_min_rate,
        {point_value("avg_min_rate", "standard_points")} AS value
-FROM ({ADDRESS_MATCHES})
-JOIN ({ENRICHED_PROPERTIES}) USING (hotel_id, chain_code)
-JOIN ({LISTING_AVERAGES}) USING ({HOTEL})
-WHERE candidates = 1 AND value IS NOT NULL AND {NOT_EXCLUDED}
+FROM (FROM ({SITE_PRICES}) ANTI JOIN ({KEYED_PROPERTIES}) USING ({HOTEL}) WHERE avg_min_rate IS NOT NULL
+      QUALIFY rank() OVER (PARTITION BY {ADDRESS} ORDER BY num_dates DESC, avg_min_rate DESC, formatted_phone) = 1)
+JOIN ({ADDRESSED_HOTELS}) USING ({ADDRESS})
+WHERE hotels = 1 AND value IS NOT NULL AND {NOT_EXCLUDED}
   AND hotel_id NOT IN (SELECT hotel_id FROM ({HOTEL_VALUES}))
 QUALIFY {IS_BEST_ROW_OF_HOTEL}
 """

@@ -62,9 +62,10 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.price_quantiles(priced_rates(Warehouse(spark, folder).room_rates))
 
 
-def approx_hotel_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def approx_hotel_coverage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Distinct hotels and hotel nights priced per day and so far, from stored daily sketches."""
-    return track_coverage(Warehouse(spark, folder).room_rates, scratch_path(spark, "coverage"), "all")
+    output = output or scratch_path(spark, "coverage")
+    return track_coverage(Warehouse(spark, folder).room_rates, output, "all")
 
 
 def frequent_hotel_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,10 +20,11 @@ def profile_input_tables(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def validate_rate_rows(spark: SparkSession, folder: str) -> DataFrame:
+def validate_rate_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Per search code, the rows that the valuation would lose or misprice, which are quarantined."""
     tables = Warehouse(spark, folder)
-    return validate_rates(tables.room_rates, tables.search_regions, scratch_path(spark, "validation"))
+    output = output or scratch_path(spark, "validation")
+    return validate_rates(tables.room_rates, tables.search_regions, output)
 
 
 def rate_label_census(spark: SparkSession, folder: str) -> DataFrame:

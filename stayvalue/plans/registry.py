@@ -15,12 +15,16 @@ from stayvalue.plans import (
     quality,
     rankings,
     searches,
+    stays,
     steps,
     streams,
     valuation,
 )
 
-AREAS = (collection, catalog, valuation, rankings, prices, quality, matching, searches, loads, streams, learning, steps)
+AREAS = (
+    *(collection, catalog, valuation, rankings, stays, prices, quality),
+    *(matching, searches, loads, streams, learning, steps),
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

@@ -18,35 +18,41 @@ def _rates(tables: Warehouse) -> DataFrame:
     return read_stream(tables.spark, tables.path("room_rates"), ROOM_RATES)
 
 
-def stream_collect_rates(spark: SparkSession, folder: str) -> DataFrame:
+def stream_collect_rates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The distinct flexible rates, collected as responses arrive so that a stop loses nothing."""
-    return responses.collect_rates(_responses(Warehouse(spark, folder)), scratch_path(spark, "stream")).read()
+    output = output or scratch_path(spark, "stream")
+    return responses.collect_rates(_responses(Warehouse(spark, folder)), output).read()
 
 
-def stream_failure_windows(spark: SparkSession, folder: str) -> DataFrame:
+def stream_failure_windows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Failures and throttling in sliding half-hour windows, which show the outages of a collection."""
-    return responses.watch_failures(_responses(Warehouse(spark, folder)), scratch_path(spark, "stream")).read()
+    output = output or scratch_path(spark, "stream")
+    return responses.watch_failures(_responses(Warehouse(spark, folder)), output).read()
 
 
-def stream_retry_recoveries(spark: SparkSession, folder: str) -> DataFrame:
+def stream_retry_recoveries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each failed search with the retry that made it good within an hour, if one did."""
-    return responses.follow_retries(_responses(Warehouse(spark, folder)), scratch_path(spark, "stream")).read()
+    output = output or scratch_path(spark, "stream")
+    return responses.follow_retries(_responses(Warehouse(spark, folder)), output).read()
 
 
-def stream_redemption_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_redemption_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """An alert for each freshly quoted hotel night that is worth at least 1.5 cents per point."""
     tables = Warehouse(spark, folder)
     properties = Valuation(tables).properties
-    return responses.raise_alerts(_responses(tables), properties, scratch_path(spark, "stream")).read()
+    output = output or scratch_path(spark, "stream")
+    return responses.raise_alerts(_responses(tables), properties, output).read()
 
 
-def stream_nightly_cheapest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_nightly_cheapest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each listing's cheapest price per night, kept up to date as rates arrive."""
     tables = Warehouse(spark, folder)
-    return rates.track_cheapest(_rates(tables), tables.search_regions, scratch_path(spark, "stream")).read()
+    output = output or scratch_path(spark, "stream")
+    return rates.track_cheapest(_rates(tables), tables.search_regions, output).read()
 
 
-def stream_price_drops(spark: SparkSession, folder: str) -> DataFrame:
+def stream_price_drops(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The hotel nights whose latest fetch was cheaper than the one before, a cue to rebook."""
     tables = Warehouse(spark, folder)
-    return rates.track_drops(_rates(tables), tables.search_regions, scratch_path(spark, "stream")).read()
+    output = output or scratch_path(spark, "stream")
+    return rates.track_drops(_rates(tables), tables.search_regions, output).read()

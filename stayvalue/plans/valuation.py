@@ -1,11 +1,13 @@
 """From flat rates to cents per point, stage by stage, and the report."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stayvalue.functions.money import confidence_band
-from stayvalue.jobs import report
+from stayvalue.jobs import editions, report
 from stayvalue.operators.outliers import rate_stats
-from stayvalue.operators.rates import cheapest_rate
+from stayvalue.operators.rates import cheapest_rate, flexible_offers
 from stayvalue.operators.values import duplicate_keys, sort_by_value
 from stayvalue.schemas import LISTING_KEY, NIGHT_KEY
 from stayvalue.sources.folders import materialize, scratch_path
@@ -71,19 +73,34 @@ def overall_point_value(spark: SparkSession, folder: str) -> DataFrame:
     return Valuation.of(spark, folder).overall
 
 
-def redemption_report(spark: SparkSession, folder: str) -> DataFrame:
+def redemption_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Hotels ranked by average cents per point, with a confidence band, published with its audit."""
-    return sort_by_value(report.publish_report(Valuation.of(spark, folder), scratch_path(spark, "report")))
+    output = output or scratch_path(spark, "report")
+    return sort_by_value(report.publish_report(Valuation.of(spark, folder), output))
 
 
-def publish_report_html(spark: SparkSession, folder: str) -> DataFrame:
+def publish_report_html(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The rows of the report's HTML table, numbered as they are written."""
-    return report.publish_html(Valuation.of(spark, folder).report, scratch_path(spark, "page"))
+    output = output or scratch_path(spark, "page")
+    return report.publish_html(Valuation.of(spark, folder).report, output)
 
 
-def raw_inputs_to_report(spark: SparkSession, folder: str) -> DataFrame:
+def raw_inputs_to_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The report from stored responses and KML files, by way of the two CSV tables."""
     tables = Warehouse(spark, folder)
-    return report.run_from_raw(
-        tables, tables.offer_responses, tables.catalog_files, scratch_path(spark, "run"), "first"
-    )
+    output = output or scratch_path(spark, "run")
+    return report.run_from_raw(tables, tables.offer_responses, tables.catalog_files, output, uuid.uuid4().hex)
+
+
+def publish_current_edition(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """What three fixed paths hold after an edition from the flat tables, and after one from the raw inputs.
+
+    Both use the default award chart and exclude no hotel.
+    """
+    stored, output = Warehouse(spark, folder), output or scratch_path(spark, "edition")
+    needed = ("search_regions", "brand_chains", "hotel_catalog")
+    tables = Warehouse(spark, **{name: getattr(stored, name) for name in needed})
+    editions.publish_edition(tables, flexible_offers(stored.room_rates), Valuation(tables).properties, output)
+    old = materialize(editions.edition_figures(spark, output), "figures").selectExpr("'old' AS edition", "*")
+    editions.publish_from_raw(tables, stored.offer_responses, stored.catalog_files, output)
+    return old.unionByName(editions.edition_figures(spark, output).selectExpr("'new' AS edition", "*"))

@@ -1,7 +1,8 @@
 """The results of the valuation queries in DuckDB SQL."""
 
+from stayvalue.defaults import AWARD_CHART
 from stayvalue.plans.catalog_sql import ENRICHED_PROPERTIES, PLACEMARKS
-from stayvalue.plans.collection_sql import TIMED_OFFERS
+from stayvalue.plans.collection_sql import FLEXIBLE_OFFERS, TIMED_OFFERS
 from stayvalue.plans.fragments_sql import (
     HOTEL,
     IS_FLEXIBLE,
@@ -106,3 +107,19 @@ FROM (SELECT value,
              '<tr>' || array_to_string(cells, '') || '</tr>' AS html
       FROM ({REPORT}))
 """
+
+OUTPUT_FIGURES = f"""
+SELECT output, coalesce(section, '') AS section, count(*) AS row_count, avg(figure) AS mean_figure
+FROM (SELECT 'rates' AS output, search_code AS section, total AS figure FROM ({FLEXIBLE_OFFERS})
+      UNION ALL SELECT 'properties', brand, standard_points FROM ({ENRICHED_PROPERTIES})
+      UNION ALL SELECT 'report', region, value FROM ({REPORT}))
+GROUP BY ALL
+"""
+
+EDITION_FIGURES = f"""
+WITH award_chart(category, off_peak_points, standard_points, peak_points) AS (VALUES {str(AWARD_CHART)[1:-1]}),
+     excluded_hotels AS (SELECT '' AS name WHERE false)
+SELECT 'old' AS edition, * FROM ({OUTPUT_FIGURES})
+UNION ALL
+SELECT 'new', * FROM (WITH room_rates AS ({TIMED_OFFERS}), hotel_catalog AS ({PLACEMARKS}) {OUTPUT_FIGURES})
+"""

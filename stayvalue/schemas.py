@@ -96,6 +96,7 @@ BRAND_CHAINS = schema(brand=TEXT, chain_code=TEXT, searched=FLAG)
 SEARCH_REGIONS = schema(search_code=TEXT, search_city=TEXT, lon=DOUBLE, lat=DOUBLE)
 SEARCH_DATES = schema(draw_no=LONG, check_in=DATE)
 EXCLUDED_HOTELS = schema(name=TEXT)
+AWARD_CALENDAR = schema(notice_id=LONG, hotel_id=TEXT, first_date=DATE, last_date=DATE, tier=TEXT, published_at=INSTANT)
 
 # The report's columns, with the headings under which they are published.
 REPORT_HEADINGS = {

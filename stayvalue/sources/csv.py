@@ -1,27 +1,62 @@
 """CSV hand-over in the common dialect: a header, doubled quotes and untrimmed values."""
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from stayvalue.schemas import DOUBLE, INT
-from stayvalue.sources.stored import Output, data_paths
+from stayvalue.schemas import DOUBLE, INT, TEXT
+from stayvalue.sources.folders import materialize
+from stayvalue.sources.published import Publication, store
+
+log = logging.getLogger(__name__)
 
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Values may hold line breaks, so a reader cannot split a file. Small files keep it parallel.
 ROWS_PER_FILE = 500_000
+RAW_ROW = "raw_row"
+
+
+def csv_writer(rows: DataFrame) -> Callable[[str], None]:
+    """A function that writes ``rows`` to a new folder."""
+    return rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv
 
 
 def write_csv(rows: DataFrame, path: str, label: str | None = None) -> str:
-    """Replace the CSV table at ``path`` and return the folder that holds its files."""
-    writer = rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    return Output(rows.sparkSession, path).commit(writer.csv, label=label)
+    """Replace the CSV table in the folder ``path``, and return that."""
+    return Publication(rows.sparkSession, path).publish(csv_writer(rows), label)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV file or folder. A header that disagrees with ``schema`` is an error, not a shift."""
+def _whole_numbers(schema: StructType) -> dict[str, str]:
+    """For each integer column, the test that what was read into it is one."""
+    return {field.name: f"try_cast({field.name} AS INT) <=> {field.name}" for field in schema if field.dataType == INT}
+
+
+def _read(spark: SparkSession, path: str, fields: list[StructField], **options: str) -> DataFrame:
     # Data-frame tools write "35000.0" for a whole number once its column has a missing value.
-    whole = [field.name for field in schema if field.dataType == INT]
-    widened = StructType([StructField(field.name, DOUBLE) if field.name in whole else field for field in schema])
-    reader = spark.read.schema(widened).options(**DIALECT, multiLine=True, enforceSchema=False)
-    return reader.csv(data_paths(spark, path)).withColumns({name: F.col(name).try_cast(INT) for name in whole})
+    widened = StructType([StructField(field.name, DOUBLE) if field.dataType == INT else field for field in fields])
+    return spark.read.schema(widened).options(**DIALECT, **options, multiLine=True, enforceSchema=False).csv(str(path))
+
+
+def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a CSV file or folder. A header, row or value that does not fit ``schema`` is an error."""
+    whole = {
+        name: F.expr(f"IF({test}, try_cast({name} AS INT), raise_error('{name} is not whole: ' || {name}))")
+        for name, test in _whole_numbers(schema).items()
+    }
+    return _read(spark, path, schema.fields, mode="FAILFAST").withColumns(whole)
+
+
+def load_csv(spark: SparkSession, path: str, schema: StructType, rejects: str) -> DataFrame:
+    """Read the rows of a CSV file or folder that fit ``schema``. The others are counted and stored in ``rejects``.
+
+    Those have the values that could be read and, unless their only fault is a fraction, their text in ``raw_row``.
+    """
+    fields, whole = [*schema, StructField(RAW_ROW, TEXT)], _whole_numbers(schema)
+    rows = materialize(_read(spark, path, fields, columnNameOfCorruptRecord=RAW_ROW), "csv")
+    fits = F.expr(" AND ".join([f"{RAW_ROW} IS NULL", *whole.values()]))
+    if count := store(rows.where(~fits), rejects).count():
+        log.warning("set %d unreadable rows of %s aside in %s", count, path, rejects)
+    return rows.where(fits).withColumns({name: F.col(name).try_cast(INT) for name in whole}).drop(RAW_ROW)

@@ -1,5 +1,7 @@
 """Scratch space and folder listings, on whichever file system the cluster shares."""
 
+import logging
+import posixpath
 import tempfile
 import uuid
 from functools import cache
@@ -8,12 +10,21 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
+# What this run has written. Nothing else is ever deleted.
+_MADE_HERE: set[str] = set()
 _SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
+@cache
+def _path_class(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path
+
+
 def _locate(context: SparkContext, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path_class(context)(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
@@ -29,6 +40,45 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under ``path``."""
+    files, location = _locate(spark.sparkContext, path)
+    return files.getContentSummary(location).getLength()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it is there."""
+    files, location = _locate(spark.sparkContext, path)
+    files.mkdirs(location)
+
+
+def made_here(path: str) -> str:
+    """Note that this run has just written ``path``, and return it."""
+    _MADE_HERE.add(path)
+    return path
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be free."""
+    files, location = _locate(spark.sparkContext, target)
+    if files.exists(location) or not files.rename(_path_class(spark.sparkContext)(source), location):
+        raise OSError(f"cannot move {source} to {target}")
+    if posixpath.dirname(source) in _MADE_HERE:
+        made_here(target)
+
+
+def withdraw(spark: SparkSession, path: str, keep_in: str) -> None:
+    """Take superseded output out of use. It is deleted if this run wrote it, and otherwise kept in ``keep_in``."""
+    if path in _MADE_HERE:
+        _MADE_HERE.remove(path)
+        files, location = _locate(spark.sparkContext, path)
+        files.delete(location, True)
+    else:
+        make_folder(spark, keep_in)
+        move(spark, path, f"{keep_in}/{posixpath.basename(path)}")
+        log.debug("keeping %s of an earlier run in %s", path, keep_in)
+
+
 def glob_escape(path: str) -> str:
     """A glob pattern that matches exactly ``path``."""
     return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)

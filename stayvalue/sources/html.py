@@ -1,14 +1,14 @@
 """An HTML table sink that is rendered, sorted and written by the executors."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from html import escape
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from stayvalue.functions.text import escape_html
-from stayvalue.sources.stored import Output
+from stayvalue.functions.text import HTML_ENTITIES, escape_html
+from stayvalue.sources.published import Publication
 
 
 def _cell_text(field: StructField) -> Column:
@@ -25,8 +25,8 @@ def html_row(fields: Iterable[StructField]) -> Column:
     return F.concat(F.lit("<tr><td>"), F.concat_ws("</td><td>", *cells), F.lit("</td></tr>"))
 
 
-def write_html_table(lines: DataFrame, path: str, headings: Iterable[str], order_by: Sequence[Column | str]) -> str:
-    """Replace the table at ``path`` by the ``html`` column of ``lines``, and return its folder.
+def html_writer(lines: DataFrame, headings: Iterable[str], order_by: Sequence[Column | str]) -> Callable[[str], None]:
+    """A function that writes the ``html`` column of ``lines`` to a new folder.
 
     The rows are sorted across tasks, so the UTF-8 files form one table when joined in name order.
     """
@@ -36,5 +36,22 @@ def write_html_table(lines: DataFrame, path: str, headings: Iterable[str], order
         args={"opening": f"<table>\n<thead><tr>{head}</tr></thead>\n<tbody>", "closing": "</tbody>\n</table>"},
     )
     page = lines.withColumn("_section", F.lit(1)).unionByName(frame, allowMissingColumns=True)
-    writer = page.orderBy("_section", *order_by).select("html").write
-    return Output(lines.sparkSession, path).commit(writer.text)
+    return page.orderBy("_section", *order_by).select("html").write.text
+
+
+def write_html_table(lines: DataFrame, path: str, headings: Iterable[str], order_by: Sequence[Column | str]) -> str:
+    """Replace the table in the folder ``path`` by the ``html`` column of ``lines``, and return that folder."""
+    return Publication(lines.sparkSession, path).publish(html_writer(lines, headings, order_by))
+
+
+def scan_html_table(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
+    """The cells of a table that was written here, as unescaped text."""
+    rows = spark.read.text(path, lineSep="</tr>").where("contains(value, '<td>')")
+
+    def unescaped(text: Column) -> Column:
+        for character, entity in reversed(HTML_ENTITIES.items()):
+            text = F.replace(text, F.lit(entity), F.lit(character))
+        return text
+
+    cells = rows.select(F.regexp_extract_all("value", F.lit("<td>([^<]*)</td>")).alias("cells"))
+    return cells.select(*(unescaped(F.get("cells", place)).alias(name) for place, name in enumerate(columns)))

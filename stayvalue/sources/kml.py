@@ -1,24 +1,35 @@
 """KML catalogue exports: reading the files and finding their placemarks."""
 
+import re
+from datetime import datetime
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DECLARED_ENCODING = rb"""<\?xml[^>]*encoding\s*=\s*["']([\w.-]+)"""
 
-def _placemarks(kml: Column) -> Column:
+
+def _placemarks(kml: Column, raw_bytes: bool) -> Column:
     """The placemarks of each document, or null if it is not well-formed.
 
     Spark's XML reader will not do: it cannot match names regardless of prefix, number the
     placemarks of a file, or reject a cut-off file as a whole.
     """
 
+    def parse(document: bytes) -> ElementTree.Element:
+        if not raw_bytes:
+            # Text from a table has been decoded already, whatever its declaration still says.
+            return ElementTree.fromstring(document, ElementTree.XMLParser(encoding="utf-8"))
+        declared = re.match(DECLARED_ENCODING, document)
+        return ElementTree.fromstring(document.decode(declared[1].decode()) if declared else document)
+
     def read(document: bytes) -> list[dict] | None:
         holder = ElementTree.Element("holder")
         try:
-            holder.append(ElementTree.fromstring(document, ElementTree.XMLParser(encoding="utf-8")))
-        except ElementTree.ParseError:
+            holder.append(parse(document))
+        except (ElementTree.ParseError, LookupError, ValueError):
             return None
         return [
             {
@@ -36,16 +47,16 @@ def _placemarks(kml: Column) -> Column:
     return read_all(kml.cast("binary"))
 
 
-def scan_kml_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a UTF-8 KML file, or a folder of them, as rows of the catalogue files table.
+def scan_kml_files(spark: SparkSession, path: str, exported_at: datetime | None = None) -> DataFrame:
+    """Read a KML file, or a folder of them, as rows of the catalogue files table, with ``kml`` as bytes.
 
-    A file's id is a hash of its path, and its export time is when it was last modified.
+    A file's id is a hash of its path. Its export time is ``exported_at``, or else the last ``YYYY-MM-DD`` in
+    its path, or else null. When a file was modified says only when it arrived, so that plays no part.
     """
-    return spark.read.text(str(path), wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_modification_time").alias("exported_at"),
-        F.col("value").alias("kml"),
-    )
+    day = F.regexp_extract("path", r".*(\d{4}-\d\d-\d\d)", 1)
+    dated = F.concat(day, F.lit("T00:00:00Z")).try_cast("timestamp") if exported_at is None else F.lit(exported_at)
+    files = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
+    return files.select(F.xxhash64("path").alias("file_id"), dated.alias("exported_at"), F.col("content").alias("kml"))
 
 
 def scan_placemarks(files: DataFrame) -> DataFrame:
@@ -54,9 +65,9 @@ def scan_placemarks(files: DataFrame) -> DataFrame:
     A file that yields none still gives a row, with position 0. If the reason is that it is not
     well-formed, ``broken_kml`` holds its text.
     """
-    parsed = files.withColumn("placemarks", _placemarks(F.col("kml"))).selectExpr(
-        "file_id", "exported_at", "placemarks", "IF(placemarks IS NULL, kml, NULL) AS broken_kml"
-    )
+    placemarks = _placemarks(F.col("kml"), raw_bytes=dict(files.dtypes)["kml"] == "binary")
+    broken = "IF(placemarks IS NULL, make_valid_utf8(string(kml)), NULL) AS broken_kml"
+    parsed = files.withColumn("placemarks", placemarks).selectExpr("file_id", "exported_at", "placemarks", broken)
     return parsed.select("*", F.posexplode_outer("placemarks").alias("index", "placemark")).selectExpr(
         "file_id", "coalesce(index + 1, 0) AS position", "exported_at", "placemark.*", "broken_kml"
     )

@@ -20,6 +20,9 @@ ENVELOPE = f"""
     _answer STRUCT<errors: STRING, data: ARRAY<STRUCT<hotel: {HOTEL}, offers: ARRAY<{OFFER}>>>>,
     _complete BOOLEAN, _misshapen STRING"""
 STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_misshapen"}
+# Where text is expected, Spark hands over an object or array as its JSON. To tell that from a string which only
+# looks so, such a string gets this non-character in front before it is parsed. So does one that starts with it.
+STRING_MARK = "\ufdd0"
 
 
 def scan_responses(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -37,6 +40,20 @@ def scan_responses(spark: SparkSession, path: str, multi_line: bool = False) ->
     return responses.withColumn("response_id", F.coalesce("response_id", F.xxhash64(*RESPONSES.names)))
 
 
+def _marked(body: Column) -> Column:
+    lookalike = rf'(?<!\\)"(?=[\[{{{STRING_MARK}]|\\u(?i:005b|007b|fdd0))'
+    may_have_one = F.greatest(*(body.contains(f'"{start}') for start in ("[", "{", "\\u", STRING_MARK)))
+    return F.when(may_have_one, F.regexp_replace(body, lookalike, f'"{STRING_MARK}')).otherwise(body)
+
+
+def member_text(member: str) -> Column:
+    """The text of a member of ``entries``, or null if it is empty or an object or array stood in its place."""
+    return F.expr(
+        f"""CASE WHEN ascii({member}) = {ord(STRING_MARK)} THEN substring({member}, 2)
+                 WHEN {member} <> '' AND ascii({member}) NOT IN (ascii('{{'), ascii('[')) THEN {member} END"""
+    )
+
+
 def _entries_one_by_one() -> Column:
     """Decode each array element by itself, so that a misshapen one does not take its siblings along."""
 
@@ -47,19 +64,22 @@ def _entries_one_by_one() -> Column:
         offers = F.transform(member(text, "offers", "ARRAY<STRING>"), lambda offer: F.from_json(offer, OFFER))
         return F.struct(member(text, "hotel", HOTEL).alias("hotel"), offers.alias("offers"))
 
-    return F.transform(member("body", "data", "ARRAY<STRING>"), entry)
+    return F.transform(member(_marked(F.col("body")), "data", "ARRAY<STRING>"), entry)
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Parse each body and add what it says.
 
     ``failure`` is null for a JSON object with a ``data`` array and no ``errors``. Otherwise it is
-    ``transport`` (no body), ``api`` (the service sent ``errors``) or ``malformed``. ``errors`` holds
-    that member as JSON text, and ``entries`` the hotels and offers of a successful response.
+    ``transport`` (no body), ``api`` (the service sent ``errors``) or ``malformed``. ``entries`` holds
+    the hotels and offers of a successful response, whose texts are read with ``member_text``.
     """
-    # Spark stops at the end of the first JSON value. A member behind the body is reached only if
-    # the body is one whole value, with nothing cut off and nothing trailing.
-    envelope = F.concat(F.lit('{"_answer":'), "body", F.lit(',"_complete":true}'))
+    # Spark stops at the end of the first JSON value. Only a body that is one whole value, with nothing cut off
+    # and nothing trailing, can be both the sole element of an array and a member that another one follows.
+    envelope = F.when(
+        F.expr("json_array_length('[' || body || ']') = 1"),
+        F.concat(F.lit('{"_answer":'), _marked(F.col("body")), F.lit(',"_complete":true}')),
+    )
     # The generator keeps later filters from being pushed below it, where each would parse again.
     parsed = responses.select("*", F.inline(F.array(F.from_json(envelope, ENVELOPE, STRICT_JSON))))
     has_misshapen_parts = F.expr("_complete AND _misshapen IS NOT NULL")
@@ -74,5 +94,5 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         parsed.select(*responses.columns, "_complete", "_answer.errors", entries.alias("entries"))
         .withColumn("failure", failure)
         .withColumn("entries", F.expr("IF(failure IS NULL, entries, NULL)"))
-        .drop("_complete")
+        .drop("_complete", "errors")
     )

@@ -1,22 +1,25 @@
-"""Outputs that can be replaced, appended to and upserted without ever being half there.
+"""Tables that loads append to or upsert into, without ever being half there.
 
-An output is a folder of numbered commits, such as ``00000001-full`` and ``00000002-part``. Each is
-one ordinary Spark write and counts once Spark has left its ``_SUCCESS`` marker. A ``full`` commit
-replaces all before it. Nothing is overwritten or deleted, so a job may read the table that it is
+A table is a folder of numbered commits, such as ``00000001-full`` and ``00000002-part``. Each is one
+ordinary Spark write and counts once Spark has left its ``_SUCCESS`` marker. A ``full`` commit replaces all
+before it, and a ``from00000002`` commit those from that number on. So a job may read the table that it is
 updating, and a job that dies leaves the last good state in place. One job writes at a time.
 """
 
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayvalue.sources import folders
 from stayvalue.sources.folders import exists, glob_escape, matching_names
 
-FULL, PART = "full", "part"
+FULL, PART, FROM = "full", "part", "from"
 NUMBER_WIDTH = 8
-COMMIT, DELETED = "_commit", "_deleted"
+COMMIT, DELETED, DAY, BUCKET = "_commit", "_deleted", "_day", "_bucket"
+BUCKETS = 4096
+ROWS_PER_PAGE = 4096
 
 
 class Output:
@@ -26,9 +29,8 @@ class Output:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    def _names(self, kind: str = "*", label: str | None = None) -> list[str]:
-        pattern = f"{'[0-9]' * NUMBER_WIDTH}-{kind}" + (f"-{label}" if label else "")
-        return matching_names(self.spark, self.path, pattern)
+    def _names(self) -> list[str]:
+        return matching_names(self.spark, self.path, f"{'[0-9]' * NUMBER_WIDTH}-*")
 
     def _is_finished(self, name: str) -> bool:
         return exists(self.spark, f"{self.path}/{name}/_SUCCESS")
@@ -37,17 +39,19 @@ class Output:
         return max((int(name[:NUMBER_WIDTH]) for name in self._names()), default=0) + 1
 
     def current(self) -> list[str]:
-        """The folders that make up the output now, oldest first. Older commits may be expired."""
-        folders = []
-        for name in filter(self._is_finished, reversed(self._names())):
-            folders.append(f"{self.path}/{name}")
-            if name.split("-")[1] == FULL:
-                break
-        return folders[::-1]
+        """The folders that make up the output now, oldest first."""
+        live, replaced_from = [], 10**NUMBER_WIDTH
+        for name in reversed(self._names()):
+            number, kind, *_ = name.split("-")
+            if int(number) < replaced_from and self._is_finished(name):
+                live.append(f"{self.path}/{name}")
+                replaced_from = int({FULL: 0, PART: number}.get(kind, kind.removeprefix(FROM)))
+        return live[::-1]
 
     def labelled(self, label: str) -> str | None:
         """The folder of the latest finished commit that carries ``label``, if there is one."""
-        names = self._names(f"{{{FULL},{PART}}}", _checked(label))
+        ending = [_checked(label)]
+        names = [name for name in self._names() if name.split("-", 2)[2:] == ending]
         return next((f"{self.path}/{name}" for name in reversed(names) if self._is_finished(name)), None)
 
     def commit(self, write: Callable[[str], None], kind: str = FULL, label: str | None = None) -> str:
@@ -56,57 +60,122 @@ class Output:
         write(f"{self.path}/{name}")
         if not self._is_finished(name):
             raise RuntimeError(f"{self.path}/{name} has no _SUCCESS marker; the output committer must write one")
-        return f"{self.path}/{name}"
+        return folders.made_here(f"{self.path}/{name}")
 
 
 def _checked(label: str) -> str:
-    if not re.fullmatch(r"[\w.-]+", label):
-        raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', not {label!r}")
+    if not re.fullmatch(r"\w[\w.-]*", label):
+        raise ValueError(f"a label may hold only letters, digits and '_', and after those '.' and '-', not {label!r}")
     return label
 
 
-def _scan(table: Output, folders: Sequence[str]) -> DataFrame:
-    if not folders:
-        raise FileNotFoundError(f"nothing has been stored in {table.path}")
-    return table.spark.read.parquet(*map(glob_escape, folders))
+def commit_number(folder: str) -> str:
+    """The digits with which the name of a commit folder begins."""
+    return folder.rpartition("/")[2][:NUMBER_WIDTH]
 
 
 class StoredTable(Output):
-    """A Parquet table that is replaced or appended to."""
+    """A Parquet table that is appended to.
+
+    With a ``key``, every commit is partitioned and sorted by the key's check-in date, if it has one, and by a
+    hash bucket of the key. A load then reads only the Parquet pages of its own dates and buckets.
+
+    Once there are ``max_commits`` commits, the newest are merged with those of about their size. So a large old
+    commit is rewritten only when the loads since have grown to rival it. What ``read`` returns stays valid
+    until the second merge after it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), max_commits: int = 16):
+        super().__init__(spark, path)
+        self.key = list(key)
+        self.max_commits = max_commits
+
+    def _layout(self) -> dict[str, Column]:
+        dates = [name for name in self.key if name.startswith("check_in")]
+        day = {DAY: F.coalesce(F.unix_date(name), F.lit(0)) for name in dates}
+        return {**day, BUCKET: F.pmod(F.xxhash64(*self.key), F.lit(BUCKETS)).cast("int")} if self.key else {}
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> str:
+        layout = self._layout()
+        rows = rows.withColumns(layout).hint("rebalance", *list(layout)[:1])
+        writer = (rows.sortWithinPartitions(*layout) if layout else rows).write
+        return self.commit(writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet, kind, label)
+
+    def _scan(self, commits: Sequence[str]) -> DataFrame:
+        if not commits:
+            raise FileNotFoundError(f"nothing has been stored in {self.path}")
+        return self.spark.read.parquet(*map(glob_escape, commits))
+
+    def _combined(self, commits: Sequence[str], wanted: str = "true", whole: bool = True) -> DataFrame:
+        """The ``wanted`` rows that successive commits amount to. They are ``whole`` if none comes before them."""
+        return self._scan(commits).where(wanted)
+
+    def _make_room(self) -> None:
+        commits = self.current()
+        if len(commits) < max(self.max_commits, 2):
+            return
+        self.clear_superseded()
+        sizes = [folders.size(self.spark, folder) for folder in commits]
+        first = len(commits) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        kind = f"{FROM}{int(commit_number(commits[first - 1])) + 1:0{NUMBER_WIDTH}}" if first else FULL
+        self._write(self._combined(commits[first:], whole=not first), kind)
+
+    def clear_superseded(self) -> None:
+        """Take the commits that no longer count out of the table, as ``folders.withdraw`` does. Labels are kept."""
+        commits = self.current()
+        for name in self._names():
+            if commits and f"{self.path}/{name}" not in commits and name < commit_number(commits[-1]):
+                for label in name.split("-", 2)[2:] if self._is_finished(name) else []:
+                    folders.make_folder(self.spark, f"{self.path}/_labels/{label}")
+                folders.withdraw(self.spark, f"{self.path}/{name}", f"{self.path}/_superseded")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self.commit(rows.write.parquet)
+        self._write(rows, FULL)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add ``rows`` and return them as read back. A label that is already there adds nothing."""
-        folder = (label and self.labelled(label)) or self.commit(rows.write.parquet, PART, label)
-        return self.spark.read.schema(rows.schema).parquet(glob_escape(folder))
+        """Add ``rows`` and return them, as read back where possible. A label that was used before adds nothing."""
+        self._make_room()
+        folder = label and self.labelled(label)
+        if label and not folder and exists(self.spark, f"{self.path}/_labels/{label}"):
+            return rows
+        return self.spark.read.schema(rows.schema).parquet(glob_escape(folder or self._write(rows, PART, label)))
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later commits do not change the result."""
-        return _scan(self, self.current())
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now or, with ``near``, a part of it that has all rows with the keys in there."""
+        wanted = ["true"]
+        if near is not None:
+            # The calendar and the number of buckets bound these lists.
+            touched = near.agg(*(F.collect_set(place).alias(name) for name, place in self._layout().items())).first()
+            wanted = [f"{name} IN ({', '.join(map(str, found)) or 'NULL'})" for name, found in touched.asDict().items()]
+        return self._combined(self.current(), " AND ".join(wanted)).drop(COMMIT, DELETED, DAY, BUCKET)
 
 
-class KeyedTable(Output):
-    """A Parquet table in which the rows of a key are replaced together.
+class KeyedTable(StoredTable):
+    """A stored table in which the rows of a key are replaced together.
 
     An upsert writes only the keys that it changes, and reading takes each key from the latest commit
-    that has it. The table compacts itself once it has more than ``max_commits`` commits to read.
-    Rows with a null in their key are never replaced.
+    that has it. Rows with a null in their key are never replaced.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_commits: int = 32):
-        super().__init__(spark, path)
-        self.key = list(key)
-        self.max_commits = max_commits
-
     def _stamped(self, rows: DataFrame, deleted: bool = False) -> DataFrame:
         return rows.withColumns({COMMIT: F.lit(self._next_number()), DELETED: F.lit(deleted)})
 
+    def _combined(self, commits: Sequence[str], wanted: str = "true", whole: bool = True) -> DataFrame:
+        rows = self._scan(commits).where(wanted)
+        if len(commits) > 1:
+            later = self.spark.read.schema(rows.schema).parquet(*map(glob_escape, commits[1:])).where(wanted)
+            changed = later.groupBy(*self.key).agg(F.max(COMMIT).alias("_latest"))
+            in_force = rows.join(changed, self.key, "left").where(f"_latest IS NULL OR _latest = {COMMIT}")
+            rows = in_force.select(*rows.columns)
+        # A deletion is kept for as long as there are older commits that it may apply to.
+        return rows.where(f"NOT {DELETED}") if whole else rows
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self.commit(self._stamped(rows).write.parquet)
+        super().replace(self._stamped(rows))
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` in place of all stored rows that have their keys or the keys in ``clear``.
@@ -117,36 +186,15 @@ class KeyedTable(Output):
         if clear is not None:
             cleared = self._stamped(clear.select(*self.key), deleted=True)
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        folder = self.commit(changes.write.parquet, PART)
-        if len(self.current()) > self.max_commits:
-            self.replace(self.read())
-        written = self.spark.read.schema(changes.schema).parquet(glob_escape(folder))
-        return written.where(f"NOT {DELETED}").select(*rows.columns)
-
-    def with_stored(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-        """``rows`` together with what is stored under their keys, or under those in ``keys``."""
+        return self.append(changes).where(f"NOT {DELETED}").select(*rows.columns)
+
+    def with_stored(self, rows: DataFrame) -> DataFrame:
+        """``rows``, which should be a stored table, together with what is stored here under their keys."""
         if not self.current():
             return rows
-        wanted = (rows if keys is None else keys).select(*self.key)
-        return rows.unionByName(self.read().join(wanted, self.key, "left_semi"))
-
-    def read(self) -> DataFrame:
-        """The table as it is now. Later commits do not change the result."""
-        folders = self.current()
-        rows = _scan(self, folders)
-        columns = [name for name in rows.columns if name not in (COMMIT, DELETED)]
-        if len(folders) > 1:
-            changed = _scan(self, folders[1:]).groupBy(*self.key).agg(F.max(COMMIT).alias("_latest"))
-            rows = rows.join(changed, self.key, "left").where(f"_latest IS NULL OR _latest = {COMMIT}")
-        return rows.where(f"NOT {DELETED}").select(*columns)
-
-
-def store(rows: DataFrame, path: str, label: str | None = None) -> DataFrame:
-    """Replace the table at ``path`` by ``rows`` and return it as read back."""
-    folder = Output(rows.sparkSession, path).commit(rows.write.parquet, label=label)
-    return rows.sparkSession.read.schema(rows.schema).parquet(glob_escape(folder))
+        return rows.unionByName(self.read(near=rows).join(rows.select(*self.key), self.key, "left_semi"))
 
 
 def data_paths(spark: SparkSession, path: str) -> list[str]:
-    """Where to read ``path``: its current commits if a job of this library wrote it, else itself."""
+    """Where to read ``path``: its current commits if it is an appended table, else itself."""
     return [glob_escape(folder) for folder in Output(spark, path).current()] or [str(path)]

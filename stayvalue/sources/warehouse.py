@@ -1,45 +1,64 @@
 """The input tables, found by name in one folder and read with their declared schemas."""
 
+import logging
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stayvalue import schemas
+from stayvalue import defaults, schemas
 from stayvalue.sources.csv import scan_csv
 from stayvalue.sources.folders import exists
 from stayvalue.sources.stored import data_paths
 
+log = logging.getLogger(__name__)
+
 
 def scan_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet file or folder, or an appended table of this library."""
     return spark.read.schema(schema).parquet(*data_paths(spark, path))
 
 
-def spread(documents: DataFrame, by: str) -> DataFrame:
+def spread(documents: DataFrame) -> DataFrame:
     """Give every core some documents to parse. A scan that has enough splits is not shuffled."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents if documents.rdd.getNumPartitions() >= cores else documents.repartition(cores, by)
+    return documents if documents.rdd.getNumPartitions() >= cores else documents.repartition(cores)
 
 
 class Warehouse:
     """A folder that holds each input table as ``NAME.parquet`` or, failing that, as ``NAME.csv``.
 
-    A table is opened when it is first used, so the folder needs only those that a job reads.
+    A table is opened when it is first used, so the folder needs only those that a job reads. The
+    chart, the regions, the exclusions and the award calendar have defaults. Tables can also be ``given``
+    by name, with or without a folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None, **given: DataFrame):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = folder and str(folder).rstrip("/")
+        self._given = given
 
     def path(self, name: str) -> str:
         """Where the Parquet form of a table lies."""
+        if self.folder is None:
+            raise ValueError(f"the table {name} is needed, and there is no warehouse folder to read it from")
         return f"{self.folder}/{name}.parquet"
 
+    def _has(self, file: str) -> bool:
+        return self.folder is not None and exists(self.spark, f"{self.folder}/{file}")
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        as_csv = f"{self.folder}/{name}.csv"
-        if not exists(self.spark, self.path(name)) and exists(self.spark, as_csv):
-            return scan_csv(self.spark, as_csv, schema)
+        if name in self._given:
+            return self._given[name]
+        if not self._has(f"{name}.parquet"):
+            if self._has(f"{name}.csv"):
+                return scan_csv(self.spark, f"{self.folder}/{name}.csv", schema)
+            if name in defaults.TABLES:
+                log.info("there is no table %s, so its default of %d rows applies", name, len(defaults.TABLES[name]))
+                rows = [dict(zip(schema.names, row, strict=True)) for row in defaults.TABLES[name]]
+                return self.spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
         return scan_parquet(self.spark, self.path(name), schema)
 
     @cached_property
@@ -47,10 +66,20 @@ class Warehouse:
         """One row per offer seen, not yet filtered or freed of repeats."""
         return self._read("room_rates", schemas.ROOM_RATES)
 
+    @cached_property
+    def daily_rates(self) -> DataFrame:
+        """Like ``room_rates``, from a collection that searched consecutive check-in dates."""
+        return self._read("daily_rates", schemas.ROOM_RATES)
+
+    @cached_property
+    def award_calendar(self) -> DataFrame:
+        """One row per notice that puts a range of a hotel's nights into a tier of the award chart."""
+        return self._read("award_calendar", schemas.AWARD_CALENDAR)
+
     @cached_property
     def offer_responses(self) -> DataFrame:
         """One row per stored answer to a search. Rows with the same id are copies."""
-        return spread(self._read("offer_responses", schemas.RESPONSES), "response_id")
+        return spread(self._read("offer_responses", schemas.RESPONSES))
 
     @cached_property
     def hotel_catalog(self) -> DataFrame:
@@ -60,7 +89,7 @@ class Warehouse:
     @cached_property
     def catalog_files(self) -> DataFrame:
         """One row per KML file of a catalogue export."""
-        return spread(self._read("catalog_files", schemas.CATALOG_FILES), "file_id")
+        return spread(self._read("catalog_files", schemas.CATALOG_FILES))
 
     @cached_property
     def search_regions(self) -> DataFrame:

@@ -4,21 +4,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayvalue.distributed.groups import first_rows
-from stayvalue.operators.rates import cheapest_rate, lowest_quotes, normalize_rates, priced_rates, search_region
+from stayvalue.operators.rates import cheapest_rate, lowest_quotes, search_region, with_listing
 from stayvalue.schemas import NIGHT_KEY, SERIES_KEY
 from stayvalue.sources.stored import KeyedTable
-from stayvalue.streaming.runner import run_stream
+from stayvalue.streaming.runner import computed, run_stream
+from stayvalue.valuation import Rules
 
 
-def track_cheapest(rates: DataFrame, regions: DataFrame, output: str, every: str | None = None) -> KeyedTable:
+def track_cheapest(
+    rates: DataFrame, regions: DataFrame, output: str, every: str | None = None, rules: Rules = Rules()
+) -> KeyedTable:
     """Keep in ``cheapest_nights`` the lowest price and the latest fetch of each listing and date."""
     table = KeyedTable(rates.sparkSession, f"{output}/cheapest_nights", NIGHT_KEY)
-    nights = cheapest_rate(normalize_rates(rates, regions), F.max("fetched_at").alias("last_fetched_at"))
+    nights = cheapest_rate(with_listing(rules.priced(rates), regions), F.max("fetched_at").alias("last_fetched_at"))
     run_stream(nights, table, lambda batch, _: table.upsert(batch), every)
     return table
 
 
-def track_drops(rates: DataFrame, regions: DataFrame, output: str, every: str | None = None) -> KeyedTable:
+def track_drops(
+    rates: DataFrame, regions: DataFrame, output: str, every: str | None = None, rules: Rules = Rules()
+) -> KeyedTable:
     """Keep in ``price_drops`` the series whose latest quote is below the one before it.
 
     The only state is ``latest_quotes``, the two newest quotes of each series. An older quote can never
@@ -28,14 +33,14 @@ def track_drops(rates: DataFrame, regions: DataFrame, output: str, every: str |
     table = KeyedTable(rates.sparkSession, f"{output}/price_drops", SERIES_KEY)
 
     def apply(batch: DataFrame, _: str) -> None:
-        known = latest.with_stored(lowest_quotes(batch, ["search_code", "fetched_at"]))
-        quotes = known.groupBy(*SERIES_KEY, "fetched_at").agg(F.min("price").alias("price"))
-        newest = latest.upsert(first_rows(quotes, SERIES_KEY, [F.desc("fetched_at")], 2, "age").drop("age"))
+        with computed(lowest_quotes(batch, ["search_code", "fetched_at"])) as arrived:
+            quotes = latest.with_stored(arrived).groupBy(*SERIES_KEY, "fetched_at").agg(F.min("price").alias("price"))
+            newest = latest.upsert(first_rows(quotes, SERIES_KEY, [F.desc("fetched_at")], 2, "age").drop("age"))
         previous = F.lag("price").over(Window.partitionBy(*SERIES_KEY).orderBy("fetched_at"))
         drops = search_region(newest.withColumn("previous_price", previous).where("price < previous_price"), regions)
-        undone = table.read().join(newest, SERIES_KEY, "left_semi") if table.current() else None
+        undone = table.read(near=newest).join(newest, SERIES_KEY, "left_semi") if table.current() else None
         table.upsert(drops.select(*SERIES_KEY, "search_city", "fetched_at", "price", "previous_price"), clear=undone)
 
-    prices = priced_rates(rates).select(*SERIES_KEY, "fetched_at", "adj_total")
+    prices = rules.priced(rates).select(*SERIES_KEY, "fetched_at", "adj_total")
     run_stream(prices, table, apply, every)
     return table

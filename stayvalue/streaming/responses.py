@@ -14,13 +14,14 @@ from stayvalue.schemas import HOTEL_KEY, RATES, REQUEST_KEY
 from stayvalue.sources.folders import materialize
 from stayvalue.sources.stored import KeyedTable, StoredTable
 from stayvalue.streaming.runner import computed, first_arrivals, run_stream
+from stayvalue.valuation import Rules
 
 THROTTLED_STATUS = "429"
 RETRY_MINUTES = 60
 ALERT_CENTS_PER_POINT = 1.5
 
 
-def collect_rates(responses: DataFrame, output: str, every: str | None = None) -> StoredTable:
+def collect_rates(responses: DataFrame, output: str, every: str | None = None, rules: Rules = Rules()) -> StoredTable:
     """Append each flexible offer to ``collected_rates`` once, and each failure to ``collected_failures``."""
     rates = StoredTable(responses.sparkSession, f"{output}/collected_rates")
     failures = StoredTable(responses.sparkSession, f"{output}/collected_failures")
@@ -30,7 +31,8 @@ def collect_rates(responses: DataFrame, output: str, every: str | None = None) -
             rates.append(batch.where("failure IS NULL").select(*RATES.names), label)
             failures.append(failures_among(batch), label)
 
-    run_stream(first_arrivals(rates_and_failures(responses)), rates, apply, every)
+    outcomes = rates_and_failures(responses, rules.rate_type, rules.rate_countries)
+    run_stream(first_arrivals(outcomes), rates, apply, every)
     return rates
 
 
@@ -82,7 +84,7 @@ def follow_retries(
     A success may arrive before or long after the failure that it mends. So all attempts are logged,
     and each batch settles anew the failures of its requests that lie within reach of its own times.
     """
-    logged = StoredTable(responses.sparkSession, f"{output}/attempts")
+    logged = StoredTable(responses.sparkSession, f"{output}/attempts", REQUEST_KEY)
     table = KeyedTable(responses.sparkSession, f"{output}/recoveries", ["response_id"])
     reach = F.lit(timedelta(minutes=minutes))
     span = F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until")
@@ -94,7 +96,7 @@ def follow_retries(
         bounds = arrived.agg(*span).select(F.unix_micros("since"), F.unix_micros("until")).first()
         since, until = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
         nearby = (
-            logged.read()
+            logged.read(near=arrived)
             .where(fetched_at.between(since - reach, until + reach))
             .join(arrived.groupBy(*REQUEST_KEY).agg(*span), REQUEST_KEY)
             .where(fetched_at.between(F.col("since") - reach, F.col("until") + reach))
@@ -112,13 +114,14 @@ def raise_alerts(
     output: str,
     every: str | None = None,
     threshold: float = ALERT_CENTS_PER_POINT,
+    rules: Rules = Rules(),
 ) -> StoredTable:
     """Append to ``alerts`` each quoted hotel night that is worth at least ``threshold`` cents per point.
 
     Where properties share a hotel key, the one that costs the most points decides. Alerts are few, so
     the table itself serves to recognise a response that is delivered again.
     """
-    table = StoredTable(responses.sparkSession, f"{output}/alerts")
+    table = StoredTable(responses.sparkSession, f"{output}/alerts", ["response_id"])
     redeemable = keyed_properties(properties).where("standard_points > 0")
     points = materialize(
         redeemable.groupBy(*HOTEL_KEY).agg(F.max("standard_points").alias("standard_points")), "points"
@@ -126,12 +129,14 @@ def raise_alerts(
 
     def apply(batch: DataFrame, label: str) -> None:
         alerts = (
-            response_quotes(batch)
+            response_quotes(batch, rules)
             .join(points, HOTEL_KEY)
             .select(*QUOTE_COLUMNS, "standard_points", night_value("price", "standard_points").alias("night_value"))
             .where(F.col("night_value") >= threshold)
         )
-        table.append(alerts.join(table.read(), "response_id", "left_anti") if table.current() else alerts, label)
+        with computed(alerts):
+            new = alerts.join(table.read(near=alerts), "response_id", "left_anti") if table.current() else alerts
+            table.append(new, label)
 
     run_stream(responses, table, apply, every)
     return table

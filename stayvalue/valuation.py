@@ -36,6 +36,10 @@ class Rules:
     sigma_width: float = SIGMA_WIDTH
     confidence_cap: int | None = SAMPLED_DATES
 
+    def priced(self, rates: DataFrame) -> DataFrame:
+        """The rates that these rules cover, with dollar price and phone key."""
+        return priced_rates(rates, self.rate_type, self.rate_countries, self.usd_rates)
+
 
 class Valuation:
     """Values the hotels of a warehouse. Each stage is built when it is first asked for.
@@ -52,10 +56,10 @@ class Valuation:
         rates: DataFrame | None = None,
         nights: DataFrame | None = None,
         properties: DataFrame | None = None,
-        rules: Rules | None = None,
+        rules: Rules = Rules(),
     ):
         self.tables = tables
-        self.rules = rules or Rules()
+        self.rules = rules
         self._rates, self._nights, self._properties = rates, nights, properties
 
     @classmethod
@@ -81,7 +85,7 @@ class Valuation:
     @cached_property
     def priced(self) -> DataFrame:
         """The flexible rates with dollar price and phone key."""
-        return priced_rates(self.rates, self.rules.rate_type, self.rules.rate_countries, self.rules.usd_rates)
+        return self.rules.priced(self.rates)
 
     @cached_property
     def normalized(self) -> DataFrame:

@@ -11,11 +11,12 @@ from tests.rows import write_warehouse
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "3g",
             # Thousands of tiny jobs gain nothing from the optimising compiler or a large young generation.
             "spark.driver.extraJavaOptions": (
@@ -32,6 +33,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample(spark: SparkSession) -> Warehouse:
     """A warehouse of a few hundred hotels."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Warehouse(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))
 
 

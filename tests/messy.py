@@ -62,7 +62,7 @@ def _hotels(rng: random.Random) -> list[dict]:
     ]
 
 
-def _rates(hotels: list[dict], rng: random.Random) -> list[dict]:
+def _rates(hotels: list[dict], rng: random.Random, days_apart: int = 9) -> list[dict]:
     rows = []
     for number, place in enumerate(hotels):
         usual = rate(
@@ -83,8 +83,8 @@ def _rates(hotels: list[dict], rng: random.Random) -> list[dict]:
                 fetched = moment(date_no * 7, fetch_day)
                 for label, factor in [("Flexible Rate", rng.choice([1, 1, 0.9])), ("Saver", rng.choice([0.8, 1]))]:
                     total = round(price * factor, 2)
-                    row = usual | {"check_in_date": day(date_no * 9), "rate_type": label, "fetched_at": fetched}
-                    row |= {"base": round(total * 0.9, 2), "total": total}
+                    row = usual | {"check_in_date": day(date_no * days_apart), "rate_type": label}
+                    row |= {"fetched_at": fetched, "base": round(total * 0.9, 2), "total": total}
                     row["stored_at"] = moment(date_no * 7 + 1, fetch_day + rng.choice([0] * 9 + [12]))
                     rows += [_damaged(row, ODD_RATE_VALUES, 0.006, rng)] * rng.choice([1, 1, 1, 2])
     return rows
@@ -119,6 +119,23 @@ def _exports(hotels: list[dict], rng: random.Random) -> list[dict]:
     return [*files, kml_file(6), files[0] | {"file_id": 7, "kml": files[0]["kml"][:-30]}]
 
 
+def _notices(rng: random.Random) -> list[dict]:
+    odd = {"hotel_id": [None, "", "h1"], "first_date": [None, day(99)], "last_date": [day(999)], "tier": [None, "Peak"]}
+    notices = []
+    for number in range(200):
+        start = rng.randrange(-5, 30)
+        notice = {
+            "notice_id": number,
+            "hotel_id": f"H{rng.choice([2, rng.randrange(45)])}",
+            "first_date": day(start),
+            "last_date": day(start + rng.randrange(9)),
+            "tier": rng.choice(["off_peak", "standard", "peak"]),
+            "published_at": moment(rng.randrange(5)),
+        }
+        notices += [_damaged(notice, odd, 0.03, rng)] * rng.choice([1, 1, 2])
+    return notices
+
+
 def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     hotels = _hotels(rng)
@@ -127,4 +144,6 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
         "offer_responses": _responses(_rates(hotels, rng), rng),
         "hotel_catalog": [_damaged(place, ODD_HOTEL_VALUES, 0.05, rng) for place in hotels + rng.sample(hotels, 10)],
         "catalog_files": _exports(hotels[:-2], rng),
+        "daily_rates": _rates(hotels, rng, days_apart=1),
+        "award_calendar": _notices(rng),
     }

@@ -24,6 +24,8 @@ SCHEMAS = {
     "award_chart": schemas.AWARD_CHART,
     "brand_chains": schemas.BRAND_CHAINS,
     "excluded_hotels": schemas.EXCLUDED_HOTELS,
+    "daily_rates": schemas.ROOM_RATES,
+    "award_calendar": schemas.AWARD_CALENDAR,
 }
 PLACEMARK_LAYOUT = (
     *("brand", "hotel_id", "lon", "lat", "category", None, "website_url", None, None, "localization"),

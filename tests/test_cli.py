@@ -1,11 +1,11 @@
 """The command line, from plain files to the published page."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from stayvalue.cli import JOBS, main
-from stayvalue.sources.stored import Output
 from tests.compare import joined_text
 from tests.rows import day, entry, hotel, kml_file, placemark, rate, response, write_warehouse
 
@@ -15,6 +15,8 @@ EXAMPLES = {
     "plan": (["--draws", "2", "--start", "2022-01-01", "--end", "2022-01-31"], "requests"),
     "resume": ([], "open_requests"),
     "all": (["--run-id", "april"], "html"),
+    "calendar": ([], "tier_periods"),
+    "spend": (["--balance", "50000", "--nights", "3"], "payments"),
     "validate-rates": ([], "passed_rates"),
     "validate-catalog": ([], "rejects"),
     "merge-rates": (["--load-id", "april"], "stored_rates"),
@@ -29,8 +31,9 @@ EXAMPLES = {
     "stream-alerts": ([], "alerts"),
     "stream-cheapest": ([], "cheapest_nights"),
     "stream-drops": ([], "price_drops"),
-    "query": (["nightly_cheapest_rate", "--format", "csv"], "nightly_cheapest_rate"),
+    "query": (["hotel_price_segments", "--format", "csv"], "hotel_price_segments_tables/segment_centres"),
 }
+TESTED_TOGETHER = {"rates", "properties", "report", "edition", "append-rates", "retire-rates"}
 
 
 @pytest.fixture
@@ -58,11 +61,30 @@ def test_three_jobs_lead_from_json_and_kml_files_to_the_page(spark, tmp_path, ou
     run("report", "--rates", f"{output}/rates", "--properties", f"{output}/properties", "--usd-rate", "EUR=1.2")
 
     cells = ["Quay &amp; Park", "Lakeland", "Baytown", "Alder", "5", "35000", "1.20", "Low"]
-    assert f"<tr><td>{'</td><td>'.join(cells)}</td></tr>" in joined_text(*Output(spark, f"{output}/html").current())
+    assert f"<tr><td>{'</td><td>'.join(cells)}</td></tr>" in joined_text(f"{output}/html")
 
 
-@pytest.mark.parametrize("job", [job for job in JOBS if job not in ("rates", "properties", "report")])
+def test_an_edition_needs_only_responses_kml_and_brands(spark, tmp_path, output):
+    files = {
+        "responses": json.dumps({"search_code": "SJC", "check_in": "2021-05-01", "data": [entry(rate())]}),
+        "kml": kml_file(0, placemark(hotel()))["kml"],
+        "brands": "brand,chain_code,searched\nAlder,AL,true\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    main(["edition", "--output", output, *(f"--{name}={tmp_path / name}" for name in files)], spark)
+    assert "<td>Alpha</td><td>San Francisco Bay Area, California</td>" in joined_text(f"{output}/report")
+
+
+def test_appended_rates_can_be_retired(spark, output, run):
+    run("append-rates", "--load-id", "april")
+    run("retire-rates", "--before", day(1))
+    figures = spark.read.parquet(f"{output}/retirement").select("check_in_date", "rows_after", "archived_mean")
+    assert sorted(figures.collect()) == [(day(0), 0, 546.0), (day(1), 1, None), (day(200), 1, None)]
+
+
+@pytest.mark.parametrize("job", [job for job in JOBS if job not in TESTED_TOGETHER])
 def test_job_writes_its_table(spark, output, run, job):
     arguments, table = EXAMPLES[job]
     run(job, *arguments)
-    assert Output(spark, f"{output}/{table}").current()
+    assert any(Path(output, table).rglob("part-*"))

@@ -13,7 +13,7 @@ from stayvalue.distributed import groups, ordered, quantiles
 from stayvalue.distributed.components import connected_components
 from stayvalue.distributed.cover import irredundant_cover
 from stayvalue.distributed.neighbours import nearest_targets
-from stayvalue.distributed.similarity import similar_texts
+from stayvalue.distributed.similarity import closest_texts
 from tests.compare import assert_same_rows, tuples
 from tests.rows import frame, moment
 
@@ -204,7 +204,7 @@ def edits(a, b):
 
 
 @pytest.mark.parametrize("characters_per_edit", [3, 5, 10])
-def test_similarity_join_misses_no_close_pair(spark, rng, characters_per_edit):
+def test_the_search_for_similar_texts_misses_no_closest_pair(spark, rng, characters_per_edit):
     letters = "ab é湖😀"
 
     def mutated(text):
@@ -214,8 +214,9 @@ def test_similarity_join_misses_no_close_pair(spark, rng, characters_per_edit):
         return text or "a"
 
     targets = {(size % 2, "".join(rng.choices(letters, k=size))) for size in range(1, 41) for _ in range(2)}
-    queries = {(block, mutated(text)) for block, text in sorted(targets) for _ in range(4)}
-    found = similar_texts(
+    targets |= {(block, mutated(text)) for block, text in sorted(targets)}
+    queries = {(block, mutated(text)) for block, text in sorted(targets) for _ in range(2)}
+    found = closest_texts(
         frame(spark, "block int, query string", queries),
         frame(spark, "block int, target string", targets),
         ["block"],
@@ -224,4 +225,5 @@ def test_similarity_join_misses_no_close_pair(spark, rng, characters_per_edit):
     pairs = [(block, a, b, max(len(a), len(b))) for block, a in queries for other, b in targets if block == other]
     close = [(block, a, b, 1 - edits(a, b) / n) for block, a, b, n in pairs if characters_per_edit * edits(a, b) <= n]
     assert len(close) > 50
-    assert_same_rows(found, close)
+    best = {row[:2]: row[3] for row in sorted(close, key=lambda row: row[3])}
+    assert_same_rows(found, [row for row in close if row[3] == best[row[:2]]])

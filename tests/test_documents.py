@@ -30,6 +30,13 @@ def test_an_offer_survives_the_trip_through_json(spark):
     assert_same_rows(found, [[row[name] for name in RATES.names] for row in rows] * 2)
 
 
+@pytest.mark.parametrize("misshapen", [[], [5]])
+def test_text_that_looks_like_json_stays_text(spark, misshapen):
+    texts = ["[1926]", "{}", 'say "[hi]"', "\ufdd0[", "\0nul"]
+    found = flattened(spark, *misshapen, *(entry(rate(name=text, street=text, city=text, room=text)) for text in texts))
+    assert_same_rows(found.select("name", "street", "city", "room"), [(text,) * 4 for text in texts])
+
+
 def test_failures_are_told_apart(spark):
     good = {"data": [entry(rate())]}
     api = {
@@ -49,6 +56,9 @@ def test_failures_are_told_apart(spark):
         '{"data": []} x',
         '{"data": []}{}',
         "{'data': []}",
+        json.dumps(good) + ',"x":1',
+        json.dumps(good) + ',"_complete":true}',
+        json.dumps(good) + "]",
     ]
     malformed = [*cut_off, *not_one_object, "{}", '{"data": {}}', '{"data": null}', '{"data": "[]"}']
     bodies = [None, *api, *malformed]
@@ -148,3 +158,13 @@ def test_kml_files_are_read_from_nested_folders(spark, tmp_path):
         (tmp_path / path).write_text(kml_file(0, placemark(hotel(name="Étoile")))["kml"], encoding="utf-8")
     found = tuples(parse_placemarks(scan_kml_files(spark, tmp_path)).select("file_id", "name"))
     assert list(dict(found).values()) == ["Étoile"] * 2
+
+
+def test_a_kml_file_is_read_in_the_encoding_that_it_declares(spark, tmp_path):
+    names = {"ISO-8859-1": "Hôtel", "UTF-16": "Étoile", "Shift_JIS": "湖畔館"}
+    for encoding, name in names.items():
+        text = f'<?xml version="1.0" encoding="{encoding}"?>' + kml_file(0, placemark(hotel(name=name)))["kml"]
+        (tmp_path / f"{encoding}.kml").write_text(text, encoding=encoding)
+    (tmp_path / "undeclared.kml").write_text("<kml>é</kml>", encoding="ISO-8859-1")
+    found = scan_placemarks(scan_kml_files(spark, tmp_path)).select("name", "broken_kml")
+    assert_same_rows(found, [*((name, None) for name in names.values()), (None, "<kml>\ufffd</kml>")])

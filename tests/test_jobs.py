@@ -15,15 +15,16 @@ from stayvalue.operators.requests import sample_dates
 from stayvalue.plans import catalog_sql, collection_sql, loads_sql, valuation_sql
 from stayvalue.schemas import RATES, RESPONSES, ROOM_RATES
 from stayvalue.sources.csv import scan_csv
-from stayvalue.sources.stored import KeyedTable, Output, StoredTable
+from stayvalue.sources.kml import scan_kml_files
+from stayvalue.sources.stored import KeyedTable, StoredTable
 from tests.compare import assert_matches_sql, assert_same_rows, joined_text, run_sql, tuples
 from tests.faults import crash_while_writing
-from tests.rows import day, entry, frame, hotel, moment, rate, response, write_warehouse
+from tests.rows import day, entry, frame, hotel, kml_file, moment, placemark, rate, response, write_warehouse
 
 
 @pytest.fixture
 def written(spark, output):
-    return lambda name: StoredTable(spark, f"{output}/{name}").read()
+    return lambda name: spark.read.parquet(f"{output}/{name}")
 
 
 @pytest.fixture
@@ -81,10 +82,10 @@ def test_broken_files_are_kept_for_repair(messy, output, written):
 def test_both_report_jobs_write_the_same_page_in_line_order(messy, output, written, log):
     valuation = Valuation(messy)
     rows = report.publish_report(valuation, output).count()
-    page = joined_text(*Output(messy.spark, f"{output}/html").current())
+    page = joined_text(f"{output}/html")
     lines = sorted(tuples(report.publish_html(valuation.report, output)))
 
-    assert joined_text(*Output(messy.spark, f"{output}/html").current()) == page
+    assert joined_text(f"{output}/html") == page
     assert "<th>City/Town</th>" in page and "<th>Average Value (cpp)</th>" in page
     assert page.split("<tbody>\n")[1] == "".join(f"{html}\n" for *_, html in lines) + "</tbody>\n</table>\n"
     assert_matches_sql(written("duplicate_keys"), messy.folder, valuation_sql.DUPLICATE_KEYS)
@@ -102,7 +103,7 @@ def test_a_restarted_run_reuses_finished_stages_and_redoes_the_rest(messy, outpu
     for _ in range(2):
         result = report.run_from_raw(messy, responses.limit(0), files.limit(0), output, "april")
         assert_matches_sql(result, messy.folder, valuation_sql.REPORT_FROM_RAW_INPUTS)
-    assert joined_text(*Output(messy.spark, f"{output}/html").current()).count("<tr>") == result.count() + 1
+    assert joined_text(f"{output}/html").count("<tr>") == result.count() + 1
     assert report.run_from_raw(messy, responses.limit(0), files, output, "may").isEmpty()
 
 
@@ -185,3 +186,33 @@ def test_coverage_sketches_of_several_loads_merge(spark, output):
 def test_open_requests_are_written_as_a_manifest(messy, output, written):
     collect.resume_requests(messy, messy.offer_responses, output)
     assert_same_rows(written("open_requests"), run_sql(messy.folder, collection_sql.OPEN_REQUESTS))
+
+
+def test_an_older_export_that_is_copied_in_later_changes_nothing(spark, empty, tmp_path, output):
+    def upsert(name, category, **options):
+        (tmp_path / name).write_text(kml_file(0, placemark(hotel(category=category)))["kml"])
+        files = scan_kml_files(spark, tmp_path / name, **options)
+        return catalog.upsert_catalog(empty.hotel_catalog, files, output).select("category", "exported_at")
+
+    upsert("export-2021-03-08.kml", "7")
+    assert_same_rows(upsert("export-2021-03-01.kml", "3"), [("7", moment(days=7))])
+    with pytest.raises(ValueError, match="export time"):
+        upsert("undated.kml", "1")
+    assert_same_rows(upsert("undated.kml", "1", exported_at=moment(days=9)), [("1", moment(days=9))])
+
+
+def test_retiring_can_be_stopped_and_repeated_and_loses_no_night(messy, output):
+    table, archive = f"{output}/rate_log", f"{output}/archive"
+    loads.append_rates(messy.room_rates, table, "all")
+    loads.retire_rates(messy.search_regions, table, archive, day(30))
+    for stop in ("archive", "rate_log"):
+        with crash_while_writing(stop):
+            loads.retire_rates(messy.search_regions, table, archive, day(90))
+    for _ in range(2):
+        loads.retire_rates(messy.search_regions, table, archive, day(90))
+    loads.append_rates(messy.room_rates, table, "all")
+
+    remaining, nights = StoredTable(messy.spark, table).read(), Valuation(messy).nights
+    assert_same_rows(remaining, messy.room_rates.where(f"(check_in_date < DATE '{day(90)}') IS NOT TRUE"))
+    archived = KeyedTable(messy.spark, archive, nights.columns[:-1]).read()
+    assert_same_rows(archived.unionByName(Valuation(messy, rates=remaining).nights), nights)

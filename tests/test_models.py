@@ -15,7 +15,6 @@ from stayvalue.models import anomalies, bootstrap, categories, date_effects, for
 from stayvalue.operators.outliers import rate_stats
 from stayvalue.plans.searches_sql import SITE_FINDS
 from stayvalue.schemas import LISTING_KEY, ROOM_RATES
-from stayvalue.sources.stored import StoredTable
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import day, frame, rate
 
@@ -79,9 +78,9 @@ def test_forecast_beats_the_listing_mean_and_its_saved_model_scores_new_nights(s
 
     assert np.allclose(later.baseline_price, np.exp(means))
     assert errors[0] < 0.65 * errors[1]
-    assert_same_rows(StoredTable(spark, f"{output}/forecast_quality").read(), [(len(later), *errors)])
+    assert_same_rows(spark.read.parquet(f"{output}/forecast_quality"), [(len(later), *errors)])
     unseen = frame(spark, valuation.nights.schema, [("Nowhere", "Town", "ZZ", "1", day(900), None)])
-    assert 50 < forecast.predict_prices(StoredTable(spark, f"{output}/price_model").read(), unseen).first()[-1] < 1_000
+    assert 50 < forecast.predict_prices(spark.read.parquet(f"{output}/price_model"), unseen).first()[-1] < 1_000
 
 
 def test_later_prices_do_not_leak_into_the_forecast(odd, output):
@@ -109,7 +108,7 @@ def test_filled_nights_cover_the_calendar_and_beat_the_listing_mean(spark, valua
     others = scored.groupby(LISTING_KEY).observed_price.transform(lambda p: (p.prod() / p) ** (1 / (len(p) - 1)))
     errors = [log_error(estimates, scored.observed_price) for estimates in (scored.estimated_price, others)]
     assert errors[0] < 0.8 * errors[1]
-    assert_same_rows(StoredTable(spark, f"{output}/filled_nights_quality").read(), [(len(scored), *errors)])
+    assert_same_rows(spark.read.parquet(f"{output}/filled_nights_quality"), [(len(scored), *errors)])
 
 
 @pytest.mark.parametrize("changed", [("R", "A", 2), ("R", "lone", 1), ("S", "lone", 0)])
@@ -134,7 +133,7 @@ def test_suggested_categories_beat_the_median(spark, valuation, output):
     errors = [hotels.gap.abs().mean(), (hotels.category - hotels.category.median()).abs().mean()]
     assert len(hotels) == valuation.hotels.count() and hotels.predicted_category.between(1, 8).all()
     assert errors[0] < 0.55 * errors[1]
-    assert_same_rows(StoredTable(spark, f"{output}/suggested_categories_quality").read(), [(len(hotels), *errors)])
+    assert_same_rows(spark.read.parquet(f"{output}/suggested_categories_quality"), [(len(hotels), *errors)])
 
 
 def test_a_hotels_own_category_does_not_enter_its_suggestion(odd):
@@ -164,7 +163,7 @@ def test_segments_are_tight_ordered_and_repeatable(spark, valuation, output):
     assert (squared.argmin(axis=1) + 1 == hotels.segment).mean() >= 0.98
     assert squared[hotels.index, hotels.segment - 1].sum() <= 0.4 * (points**2).to_numpy().sum()
     sizes = hotels.groupby("segment").agg({"chain_code": "size", "level": "mean", "swing": "mean"})
-    assert_same_rows(StoredTable(spark, f"{output}/segment_centres").read(), sizes.itertuples())
+    assert_same_rows(spark.read.parquet(f"{output}/segment_centres"), sizes.itertuples())
     assert_same_rows(segments.price_segments(rate_stats(valuation.nights).repartition(5)), assigned)
 
 
@@ -181,7 +180,7 @@ def test_links_agree_with_phones_and_survive_their_loss(spark, valuation, output
     agreement = (labelled.predicted_hotel_id == labelled.phone_hotel_id).mean()
     assert agreement > 0.95
     assert links.score.isna().equals(links.predicted_hotel_id.isna()) and links.score.dropna().between(0, 1).all()
-    assert_same_rows(StoredTable(spark, f"{output}/links_quality").read(), [(len(labelled), agreement)])
+    assert_same_rows(spark.read.parquet(f"{output}/links_quality"), [(len(labelled), agreement)])
 
     lost = valuation.priced.withColumn("formatted_phone", F.expr("IF(length(name) % 2 = 0, 'lost', formatted_phone)"))
     blind = linkage.link_records(lost, valuation.properties).where("formatted_phone = 'lost'").toPandas()

@@ -16,6 +16,7 @@ from stayvalue.plans import (
     quality_sql,
     rankings_sql,
     searches_sql,
+    stays_sql,
     steps_sql,
     streams_sql,
     valuation_sql,
@@ -95,6 +96,11 @@ SQL = {
     "stream_redemption_alerts": streams_sql.REDEMPTION_ALERTS,
     "stream_nightly_cheapest": streams_sql.CHEAPEST_NIGHTS,
     "stream_price_drops": streams_sql.PRICE_DROPS,
+    "publish_current_edition": valuation_sql.EDITION_FIGURES,
+    "retire_past_rates": loads_sql.RETIRED_RATES,
+    "site_point_values": matching_sql.SITE_VALUES,
+    "resolve_award_calendar": stays_sql.TIER_PERIODS,
+    "multi_night_stay_values": stays_sql.STAY_VALUES,
     "request_grid": steps_sql.REQUEST_GRID,
     "project_address": steps_sql.ADDRESSES,
     "project_room": steps_sql.ROOMS,

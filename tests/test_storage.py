@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from stayvalue import Warehouse
 from stayvalue.schemas import RATES
-from stayvalue.sources.csv import scan_csv, write_csv
-from stayvalue.sources.folders import materialize, scratch_path
+from stayvalue.sources.csv import load_csv, scan_csv, write_csv
+from stayvalue.sources.folders import materialize, release, scratch_path
 from stayvalue.sources.html import html_row, write_html_table
-from stayvalue.sources.stored import KeyedTable, StoredTable, store
+from stayvalue.sources.published import store
+from stayvalue.sources.stored import KeyedTable, StoredTable
 from tests.compare import assert_same_rows, joined_text
 from tests.rows import frame, rate
 
@@ -61,6 +62,21 @@ def test_whole_numbers_may_have_a_decimal_point(spark, tmp_path):
     assert_same_rows(found, expected)
 
 
+def test_unreadable_rows_are_refused_or_counted_and_set_aside(spark, tmp_path, output, caplog):
+    schema = frame(spark, "night date, beds int, total double", []).schema
+    # Each of these rows is damaged on purpose.
+    damaged = ["5/1/2021,1,9.5", '2021-05-01,1,"1,200.00"', "2021-05-01,2.5,9.5", "2021-05-01,1"]
+    (tmp_path / "in").mkdir()
+    for number, line in enumerate(damaged):
+        (tmp_path / f"in/{number}.csv").write_text(f"night,beds,total\n,2.0,{number}\n{line}\n")
+        with pytest.raises(Exception, match="MALFORMED|not whole"):
+            scan_csv(spark, tmp_path / f"in/{number}.csv", schema).collect()
+    assert_same_rows(load_csv(spark, tmp_path / "in", schema, output), [(None, 2, float(n)) for n in range(4)])
+    expected = [(None if "2.5" in line else line,) for line in damaged]
+    assert_same_rows(spark.read.parquet(output).selectExpr("btrim(raw_row, '\n')"), expected)
+    assert "set 4 unreadable rows" in caplog.text
+
+
 def test_csv_with_swapped_columns_is_refused(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("size,key\n1,2\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
@@ -80,13 +96,12 @@ def test_html_files_form_one_ordered_table(spark, output):
     assert joined_text(folder).splitlines() == [*head, *body, "</tbody>", "</table>"]
 
 
-def test_replacing_a_table_spares_everything_else_in_its_folder(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
-    first = store(pairs(spark, ("a", 1)), tmp_path)
-    store(first.withColumn("size", F.col("size") + 1), tmp_path)
-    assert_same_rows(StoredTable(spark, tmp_path).read(), [("a", 2)])
-    assert_same_rows(first, [("a", 1)])
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+def test_replacing_a_table_spares_everything_else_in_its_folder(spark, output):
+    first = store(pairs(spark, ("a", 1)), output)
+    Path(output, "_notes.txt").write_text("keep me")
+    store(first.withColumn("size", F.col("size") + 1), output)
+    assert_same_rows(spark.read.parquet(output), [("a", 2)])
+    assert Path(output, "_notes.txt").read_text() == "keep me"
 
 
 def test_a_failed_write_leaves_the_last_good_state(spark, output):
@@ -112,7 +127,7 @@ def test_a_label_cannot_leave_the_folder(spark, output):
         StoredTable(spark, output).append(pairs(spark), "../elsewhere")
 
 
-@pytest.mark.parametrize("max_commits", [2, 32])
+@pytest.mark.parametrize("max_commits", [2, 3, 32])
 def test_upserts_replace_and_clear_whole_keys(spark, tmp_path, max_commits):
     table = KeyedTable(spark, tmp_path / "odd [name]", ["key"], max_commits)
     table.replace(pairs(spark, ("a", 1), ("a", 2), ("b", 3), ("c", 4), ("c", 4), (None, 5)))
@@ -125,6 +140,15 @@ def test_upserts_replace_and_clear_whole_keys(spark, tmp_path, max_commits):
     assert len(table.current()) <= max_commits
 
 
+def test_a_deletion_outlives_a_merge_that_spares_the_deleted_row(spark, output):
+    table = KeyedTable(spark, output, ["id"], max_commits=3)
+    table.replace(spark.range(50_000))
+    for number in range(4):
+        table.upsert(spark.range(0), clear=spark.range(number, number + 1))
+    assert table.current()[0].endswith("00000001-full")
+    assert_same_rows(table.read().where("id < 6"), [(4,), (5,)])
+
+
 def test_scratch_tables_go_to_the_checkpoint_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -132,6 +156,15 @@ def test_scratch_tables_go_to_the_checkpoint_folder(spark):
     assert_same_rows(stored, [(0,), (1,), (2,)])
 
 
+def test_only_a_scratch_table_itself_can_be_released(spark):
+    stored = materialize(spark.range(3), "numbers")
+    folder = Path(stored.inputFiles()[0].removeprefix("file://")).parent
+    release(stored.select("id"), spark.read.parquet(str(folder)))
+    assert folder.exists()
+    release(stored)
+    assert not folder.exists()
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_stand_in():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="all executors share"):
