@@ -6,7 +6,7 @@ is enough to hash the short run of words, the anchor, at each cover position: a
 
 Only anchors that several documents share are extended to the full windows around them. Both steps are
 plain aggregations by fingerprint, so documents are never paired and a passage in a third of the corpus
-is merged inside every task before it is shuffled.
+is merged inside every task before it is shuffled. Exact copies of a whole text skip both steps.
 """
 
 from dataclasses import dataclass
@@ -14,11 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayvalue.llm.batches import id_and_text, lists_of, map_texts
 from stayvalue.llm.words import Words, covered
+from stayvalue.sources.folders import materialize, release
 
 # Perfect difference sets, by period.
 COVERS = {
@@ -51,7 +52,8 @@ class _Passes:
         width = self.window - self.period + 1
         on_cover = np.isin(np.arange(self.period), COVERS[self.period])[words.positions % self.period]
         starts = np.flatnonzero(on_cover & (words.remaining >= width))
-        eligible = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False) & (words.counts >= self.window)
+        original = pc.and_not(batch["doc_id"].is_valid(), batch["is_copy"]).to_numpy(zero_copy_only=False)
+        eligible = original & (words.counts >= self.window)
         starts = starts[eligible[words.rows[starts]]]
         return starts, words.fingerprints(starts, width)
 
@@ -79,6 +81,7 @@ class _Passes:
         starts = self._extended(batch, words)
         repeats = starts[~_listed(words.rows[starts], words.fingerprints(starts, self.window), batch["own_windows"])]
         removed = covered(repeats, self.window, len(words.words))
+        removed |= (batch["is_copy"].to_numpy(zero_copy_only=False) & (words.counts >= self.window))[words.rows]
         kept = np.flatnonzero(~removed)
         kept_bounds = np.searchsorted(kept, words.bounds)
         firsts = np.flatnonzero(removed & (~np.roll(removed, 1) | (words.positions == 0)))
@@ -93,6 +96,22 @@ class _Passes:
         }
 
 
+def _digest() -> Column:
+    return F.array(*(F.xxhash64(F.lit(half), "text") for half in (0, 1)))
+
+
+def _with_copies_marked(texts: DataFrame) -> DataFrame:
+    """Add ``is_copy``: whether a document with a smaller id has the very same text."""
+    digests = materialize(texts.select("doc_id", _digest().alias("digest")), "digests")
+    ends = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    copied = materialize(ends.where("first_id < last_id"), "copied")
+    later = digests.join(copied, "digest").where("doc_id > first_id")
+    copies = materialize(later.groupBy("doc_id").agg(F.collect_set("digest").alias("digests")), "copies")
+    release(digests, copied)
+    is_copy = F.coalesce(F.array_contains("digests", _digest()), F.lit(False))
+    return texts.join(copies.hint("merge"), "doc_id", "left").select("doc_id", "text", is_copy.alias("is_copy"))
+
+
 def remove_repeated_passages(
     docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -110,7 +129,8 @@ def remove_repeated_passages(
         raise ValueError("a window has at least one word")
     # An anchor keeps at least a third of the window, so that it is rarely shared by chance.
     passes = _Passes(window, max(period for period in COVERS if period == 1 or 3 * period <= 2 * window))
-    texts = id_and_text(docs, id_col, text_col)
+    # All passes read this join and join on its key again, so the texts are shuffled once.
+    texts = _with_copies_marked(id_and_text(docs, id_col, text_col))
 
     own_anchors = (
         map_texts(texts, passes.anchors, "anchor long, doc_id long")
@@ -120,7 +140,6 @@ def remove_repeated_passages(
         .groupBy("doc_id")
         .agg(F.collect_list("anchor").alias("own_anchors"))
     )
-    # Both later passes read this join, so the texts are shuffled once.
     anchored = texts.join(own_anchors.hint("merge"), "doc_id", "left")
     own_windows = (
         map_texts(anchored, passes.windows, "low long, high long, doc_id long")
