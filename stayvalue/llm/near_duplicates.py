@@ -24,7 +24,7 @@ from stayvalue.llm.batches import id_and_text, map_texts, named
 from stayvalue.llm.setsketch import REGISTER, estimate_jaccard, sketch_sets
 from stayvalue.llm.sieve import Sieve
 from stayvalue.llm.tiles import assign_tiles, smallest_reachable, with_components
-from stayvalue.llm.words import Words, sorted_distinct
+from stayvalue.llm.words import Words, run_fingerprints, scramble, sorted_distinct
 from stayvalue.sources.folders import materialize, release
 
 # A pair is verified unless its estimate is more than so many standard errors below the threshold.
@@ -90,7 +90,14 @@ class Similarity:
             "registers": list(map(bytes, sketch_sets(np.concatenate(sets), sizes, self.bands * self.band_size))),
         }
 
-    def screen(self, tile: pa.Table) -> pa.Table:
+    def _earlier_bands(self, sketches: np.ndarray) -> np.ndarray:
+        """The members' buckets in each band before the first that all of them share."""
+        registers = scramble(sketches.ravel().astype(np.uint64))
+        buckets = run_fingerprints(registers, np.arange(0, len(registers), self.band_size), self.band_size)
+        buckets = buckets.reshape(len(sketches), self.bands)
+        return buckets.T[: (buckets == buckets[0]).all(axis=0).argmax()]
+
+    def screen(self, tile: pa.Table, of_bucket: bool) -> pa.Table:
         """The members of a tile that may, by their sketches, be near duplicates of one in another component."""
         sizes, components, left, inner = (
             tile[name].to_numpy() for name in ("n_shingles", "component_id", "left", "inner")
@@ -100,6 +107,9 @@ class Similarity:
         hosts = np.flatnonzero(left)[:, None]
         due = (~left | (inner & (hosts < np.arange(len(tile))))) & (components[hosts] != components)
         due &= np.minimum(sizes[hosts], sizes) / np.maximum(sizes[hosts], sizes) >= self.threshold
+        # A pair that shares several buckets is compared in the first.
+        for buckets in self._earlier_bands(sketches) if of_bucket else []:
+            due &= buckets[hosts] != buckets
         rows, others = np.nonzero(due)
         plausible = np.zeros(len(tile), bool)
         for start in range(0, len(rows), PAIRS_PER_ESTIMATE):
@@ -169,7 +179,9 @@ def _unsettled_groups(members: DataFrame, components: DataFrame) -> DataFrame:
     return groups
 
 
-def _links(groups: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(
+    groups: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: Similarity, of_buckets: bool
+) -> DataFrame:
     """Verified links that connect the same documents as comparing every host with all of its group would."""
     key = F.xxhash64("doc_id")
     sketched = groups.join(Sieve(groups, key).passing(distinct.drop("digest", "last_id"), key), "doc_id")
@@ -177,7 +189,7 @@ def _links(groups: DataFrame, distinct: DataFrame, texts: DataFrame, similarity:
     tiles = assign_tiles(sketched, ["group_id"], "text_hash", share)
     plausible = materialize(
         tiles.groupBy("tile").applyInArrow(
-            lambda tile: similarity.screen(tile), tiles.select("tile", "doc_id", "text_hash").schema
+            lambda tile: similarity.screen(tile, of_buckets), tiles.select("tile", "doc_id", "text_hash").schema
         ),
         "plausible",
     )
@@ -217,10 +229,10 @@ def near_duplicate_groups(
 
     members = _bucket_members(distinct, similarity)
     led = materialize(_leader_groups(members), "groups")
-    early_links = _links(led, distinct, texts, similarity)
+    early_links = _links(led, distinct, texts, similarity, of_buckets=False)
     settled = connected_components(early_links)
     unsettled = _unsettled_groups(members, settled)
-    late_links = _links(unsettled, distinct, texts, similarity)
+    late_links = _links(unsettled, distinct, texts, similarity, of_buckets=True)
     components = connected_components(copies.union(settled).union(late_links))
     release(distinct, members, led, early_links, settled, unsettled, late_links)
     return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", components)
