@@ -12,7 +12,8 @@ from stayvalue.sources.folders import materialize, supersede
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the smallest node around it."""
-    lowest = links.groupBy(F.col("node").alias("parent")).agg(F.min(links.parent).alias("lowest"))
+    # As an aggregate, the key is shuffled anew for the join. Only then can Spark split the join of a large star.
+    lowest = links.groupBy("node").agg(F.min("node"), F.min("parent")).drop("node").toDF("parent", "lowest")
     return links.join(lowest, "parent", "left").selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
