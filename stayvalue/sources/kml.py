@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayvalue.functions.parsing import non_empty
+
 DECLARED_ENCODING = rb"""<\?xml[^>]*encoding\s*=\s*["']([\w.-]+)"""
 
 
@@ -53,7 +55,7 @@ def scan_kml_files(spark: SparkSession, path: str, exported_at: datetime | None
     A file's id is a hash of its path. Its export time is ``exported_at``, or else the last ``YYYY-MM-DD`` in
     its path, or else null. When a file was modified says only when it arrived, so that plays no part.
     """
-    day = F.regexp_extract("path", r".*(\d{4}-\d\d-\d\d)", 1)
+    day = non_empty(F.regexp_extract("path", r".*(\d{4}-\d\d-\d\d)", 1))
     dated = F.concat(day, F.lit("T00:00:00Z")).try_cast("timestamp") if exported_at is None else F.lit(exported_at)
     files = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
     return files.select(F.xxhash64("path").alias("file_id"), dated.alias("exported_at"), F.col("content").alias("kml"))

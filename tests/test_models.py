@@ -85,9 +85,8 @@ def test_forecast_beats_the_listing_mean_and_its_saved_model_scores_new_nights(s
 
 def test_later_prices_do_not_leak_into_the_forecast(odd, output):
     tripled = odd.nights.withColumn("adj_total", F.expr("adj_total * IF(check_in_date < DATE '2021-11-01', 1, 3)"))
-    forecasts = [
-        learn.forecast_prices(each, output).drop("adj_total") for each in (odd, Valuation(odd.tables, nights=tripled))
-    ]
+    both = {"plain": odd, "tripled": Valuation(odd.tables, nights=tripled)}
+    forecasts = [learn.forecast_prices(each, f"{output}/{name}").drop("adj_total") for name, each in both.items()]
     assert_same_rows(*forecasts)
     assert forecasts[0].where("(predicted_price BETWEEN 1e-300 AND 1e300) IS NOT TRUE").isEmpty()
 
