@@ -35,17 +35,21 @@ def _copies(salted: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFra
     return salted.select(*keys, SALT).distinct().join(other, list(keys))
 
 
-def _spread_copies(salted: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same copies for keys with any number of rows: those are dealt into lanes, and multiplied only there."""
+def _spread_copies(salted: DataFrame, other: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """The same copies for keys with any number of rows: those are dealt into lanes, and multiplied only there.
+
+    A key that ``other`` lacks gets a row of nulls, which still carries its ``figures``.
+    """
     laned = other.withColumn(LANE, F.pmod(F.xxhash64(*other.columns), F.lit(SALTS)))
-    in_use = salted.select(*keys, SALT).unionByName(laned.select(*keys, LANE), allowMissingColumns=True)
     salts = (
-        in_use.groupBy(*keys)
-        .agg(F.collect_set(SALT).alias(SALT), F.collect_set(LANE).alias(LANE))
-        .withColumn(LANE, F.explode(LANE))
+        salted.unionByName(laned.select(*keys, LANE), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(*figures, F.collect_set(SALT).alias(SALT), F.collect_set(LANE).alias(LANE))
+        .where(F.size(SALT) > 0)
+        .withColumn(LANE, F.explode_outer(LANE))
     )
-    dealt = laned.repartition(_partitions(other), LANE, *keys).join(salts.hint("merge"), [LANE, *keys])
-    return dealt.withColumn(SALT, F.explode(SALT)).drop(LANE)
+    dealt = laned.repartition(_partitions(other), LANE, *keys).join(salts.hint("merge"), [LANE, *keys], "right")
+    return dealt.withColumn(SALT, F.explode(SALT))
 
 
 def salted_join(
@@ -57,15 +61,21 @@ def salted_join(
 
 
 def many_to_many_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    figures: Sequence[Column] = (),
 ) -> DataFrame:
-    """A salted join for keys that can be hot on both sides.
+    """A salted join for keys that can be hot on both sides, which can add ``figures`` of each key's ``rows`` too.
 
     Spark sizes tasks by what they read, so it would merge the salts of a small input back into one
     task, however large the result. A fixed number of partitions keeps them apart.
     """
     salted = _salted(rows, spread_by)
-    copies = _spread_copies(salted, other, keys).hint("merge")
+    copies = _spread_copies(salted, other, keys, *figures)
+    copies = (copies.where(F.isnotnull(LANE)) if how == "inner" else copies).drop(LANE).hint("merge")
     return salted.repartition(_partitions(rows), SALT, *keys).join(copies, [SALT, *keys], how).drop(SALT)
 
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from stayvalue.distributed.groups import first_row, many_to_many_join, salted_join, with_group_figures
 from stayvalue.functions.money import SAMPLED_DATES, cents_per_point, confidence_band, night_value
+from stayvalue.operators.averages import average_price
 from stayvalue.operators.properties import with_hotel_key
 from stayvalue.operators.rates import lowest_quotes
 from stayvalue.operators.tables import drop_missing
-from stayvalue.schemas import HOTEL_KEY, PLACE
+from stayvalue.schemas import HOTEL_KEY, LISTING_KEY, PLACE
 from stayvalue.sources.folders import materialize
 
 PROPERTY_COLUMNS = ["hotel_id", "name", "property_city", "brand", "category", "lon", "lat", "standard_points"]
@@ -22,14 +23,15 @@ def keyed_properties(properties: DataFrame) -> DataFrame:
     return keyed.select(*HOTEL_KEY, *PROPERTY_COLUMNS)
 
 
-def match_properties(listings: DataFrame, properties: DataFrame) -> DataFrame:
+def match_properties(coverage: DataFrame, properties: DataFrame) -> DataFrame:
     """One row per listing and property that share a hotel key, with cents per point as ``value``.
 
+    ``coverage`` is as from ``date_coverage``, and each key's average price is taken in the same pass.
     A listing without a property stays, with ``matched`` false. Repeated properties multiply rows.
     """
     candidates = keyed_properties(properties).withColumn("matched", F.lit(True))
-    return many_to_many_join(listings, candidates, HOTEL_KEY, PLACE, "left").select(
-        *listings.columns,
+    return many_to_many_join(coverage, candidates, HOTEL_KEY, PLACE, "left", [average_price()]).select(
+        *(*LISTING_KEY, "num_dates", "avg_min_rate"),
         F.expr("matched IS NOT NULL AS matched"),
         *PROPERTY_COLUMNS,
         cents_per_point("avg_min_rate", "standard_points").alias("value"),

@@ -127,7 +127,7 @@ class Valuation:
     @cached_property
     def matched(self) -> DataFrame:
         """Each listing with every property of its hotel key, or with none."""
-        return values.match_properties(self.listings, self.properties)
+        return values.match_properties(self.coverage, self.properties)
 
     @cached_property
     def property_values(self) -> DataFrame:
