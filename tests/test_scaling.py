@@ -104,3 +104,12 @@ def test_names_of_one_brand_are_not_all_compared(spark, monkeypatch):
     )
     assert_same_rows(found.select("target", "query"), typos.items())
     assert sum(pairs) < 4 * len(names)
+
+
+def test_names_of_one_brand_without_any_match_are_mostly_never_compared(spark, monkeypatch):
+    rng = random.Random(1)
+    sides = [[(0, f"alder inn and suites {letters(rng, 20)}") for _ in range(500)] for _ in range(2)]
+    pairs = rows_returned(monkeypatch, similarity, "_candidates")
+    queries = frame(spark, "block int, query string", sides[0])
+    assert similarity.closest_texts(queries, frame(spark, "block int, target string", sides[1]), ["block"], 5).isEmpty()
+    assert sum(pairs) < 0.03 * 500 * 500
