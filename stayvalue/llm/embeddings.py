@@ -3,6 +3,9 @@
 This follows Abbas et al., "SemDeDup" (2023), which misses pairs that a cell border separates. Here such
 pairs are found too. Of two linked vectors in different cells, one lies within half the linking distance
 of the border between them, and so is also sent to the other cell as a guest.
+
+Vectors travel to their cells rounded to one byte per component, and meet there under a threshold that allows
+for the rounding. Only those that find a partner are then fetched in full and compared in double precision.
 """
 
 import math
@@ -14,14 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayvalue.distributed.components import connected_components
-from stayvalue.llm.batches import lists_of, named, offsets_of
+from stayvalue.llm.batches import cut_bytes, lists_of, named, offsets_of, text_bytes
 from stayvalue.llm.sampling import bounded_sample
 from stayvalue.llm.tiles import assign_tiles, smallest_reachable, with_components
-from stayvalue.sources.folders import materialize, release
+from stayvalue.sources.folders import materialize, release, supersede
 
 # Vectors meet the centres so many at a time.
 ROWS_PER_PRODUCT = 512
 KMEANS_PASSES = 10
+SCREENED = ["tile", "left", "inner", "digest"]
 
 
 def _matrix(vectors: pa.Array, width: int = 1) -> np.ndarray:
@@ -36,6 +40,13 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _rounded(rows: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Each padded row as a string of signed bytes of its own length, scaled to use their whole range."""
+    steps = np.rint(rows * (127 / np.abs(rows).max(axis=1, keepdims=True))).astype(np.int8)
+    unpadded = steps[np.arange(rows.shape[1]) < lengths[:, None]]
+    return cut_bytes(unpadded.tobytes(), offsets_of(lengths)).cast(pa.binary())
+
+
 def _spherical_kmeans(points: np.ndarray, cells: int) -> np.ndarray:
     """Unit centres for unit ``points``, which come in random order."""
     centres = points[:cells].copy()
@@ -59,33 +70,52 @@ def _fit_centres(distinct: DataFrame, cell_rows: int, sample_rows: int, seed: in
 
 
 def _place(distinct: DataFrame, centres: np.ndarray, margin: float) -> DataFrame:
-    """Add each vector's ``home`` cell, and as ``cells`` that one and all whose border is within ``margin``."""
+    """Add each vector ``rounded``, its ``home`` cell, and as ``cells`` that one and all within ``margin``."""
     shared = distinct.sparkSession.sparkContext.broadcast(centres)
 
-    @F.arrow_udf("STRUCT<home: BIGINT, cells: ARRAY<BIGINT>>")
+    @F.arrow_udf("STRUCT<home: BIGINT, cells: ARRAY<BIGINT>, rounded: BINARY>")
     def locate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         centres, width = shared.value, shared.value.shape[1]
         for vectors in batches:
             for start in range(0, len(vectors), ROWS_PER_PRODUCT):
-                closeness = _unit(_matrix(vectors.slice(start, ROWS_PER_PRODUCT), width))[:, :width] @ centres.T
+                part = vectors.slice(start, ROWS_PER_PRODUCT)
+                rows = _unit(_matrix(part, width))
+                closeness = rows[:, :width] @ centres.T
                 home = closeness.argmax(axis=1)
                 apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
                 near = closeness.max(axis=1, keepdims=True) - closeness <= margin * apart + 1e-7
                 cells = lists_of(np.nonzero(near)[1], offsets_of(near.sum(axis=1)))
-                yield pa.StructArray.from_arrays([pa.array(home), cells], ["home", "cells"])
+                rounded = _rounded(rows, part.value_lengths().to_numpy())
+                yield pa.StructArray.from_arrays([pa.array(home), cells, rounded], ["home", "cells", "rounded"])
 
     return distinct.withColumn("place", locate("vector")).select(*distinct.columns, "place.*")
 
 
+def _close_pairs(tile: pa.Table, vectors: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The tile's hosts, and for each of them which members it meets at a cosine of ``threshold`` or more."""
+    left, inner = tile["left"].to_numpy(), tile["inner"].to_numpy()
+    hosts, lengths = np.flatnonzero(left), np.linalg.norm(vectors, axis=1)
+    close = vectors[hosts] @ vectors.T / np.outer(lengths[hosts], lengths) >= threshold
+    return hosts, close & (~left | (inner & (hosts[:, None] < np.arange(len(tile)))))
+
+
+def _screen_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    """The members of a tile that may, by their rounded vectors, have a link there. None that has one is left out."""
+    data, _ = text_bytes(tile["rounded"].combine_chunks())
+    vectors = np.frombuffer(data, np.int8).reshape(len(tile), -1).astype(float)
+    # Rounding moved each component by at most a half, which turned no vector by more than this angle.
+    tilt = math.asin(min(math.sqrt(vectors.shape[1]) / 2 / np.linalg.norm(vectors, axis=1).min(), 1))
+    hosts, close = _close_pairs(tile, vectors, math.cos(min(math.acos(threshold) + 2 * tilt, math.pi)) - 1e-9)
+    plausible = close.any(axis=0)
+    plausible[hosts] |= close.any(axis=1)
+    return tile.select(SCREENED).filter(plausible)
+
+
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """For each linked vector of a tile, its number of ``links`` there and the smallest id that they lead to."""
     tile = tile.sort_by("vec_id")
-    ids, copies, home, left, inner = (tile[name].to_numpy() for name in ("vec_id", "copies", "home", "left", "inner"))
-    hosts = np.flatnonzero(left)
-    vectors = _matrix(tile["vector"].combine_chunks())
-    lengths = np.linalg.norm(vectors, axis=1)
-    linked = vectors[hosts] @ vectors.T / np.outer(lengths[hosts], lengths) >= threshold
-    linked &= ~left | (inner & (hosts[:, None] < np.arange(len(tile))))
+    ids, copies, home = (tile[name].to_numpy() for name in ("vec_id", "copies", "home"))
+    hosts, linked = _close_pairs(tile, _matrix(tile["vector"].combine_chunks()), threshold)
 
     # Two vectors that are guests in each other's cell meet twice. They count in the cell of the lower number.
     cells = tile["cells"].combine_chunks().take(hosts)
@@ -101,6 +131,22 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"digest": tile["digest"], "vec_id": ids, "links": links, "root": roots}).filter(links > 0)
 
 
+def _links(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """What ``_compare_tile`` finds in the tiles of all cells."""
+    members = placed.withColumn("cell", F.explode("cells")).selectExpr(
+        "label", "length(rounded) AS width", "cell", "digest", "rounded", "cell <> home AS guest"
+    )
+    tiles = assign_tiles(members, ["label", "width", "cell"], "digest", F.lit(1 / block_rows)).drop("guest")
+    plausible = materialize(
+        tiles.groupBy("tile").applyInArrow(lambda tile: _screen_tile(tile, threshold), tiles.select(*SCREENED).schema),
+        "plausible",
+    )
+    fetched = plausible.join(placed.select("digest", "vec_id", "copies", "home", "cells", "vector"), "digest")
+    fetched = fetched.withColumn("cells", F.when(F.col("left"), F.col("cells"))).groupBy("tile")
+    columns = "digest array<long>, vec_id long, links long, root long"
+    return supersede(plausible, fetched.applyInArrow(lambda tile: _compare_tile(tile, threshold), columns), "links")
+
+
 def _comparable(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     return finite & F.exists(vector, lambda value: value != 0)
@@ -148,13 +194,8 @@ def embedding_duplicates(
     )
 
     centres = _fit_centres(distinct, cell_rows, sample_rows, seed)
-    placed = materialize(_place(distinct, centres, reach * math.sqrt(2 - 2 * threshold) / 2), "cells")
-    members = placed.select("*", F.size("vector").alias("width"), F.explode("cells").alias("cell")).withColumns(
-        {"guest": F.expr("cell <> home"), "cells": F.expr("IF(cell = home, cells, array())")}
-    )
-    tiles = assign_tiles(members, ["label", "width", "cell"], "digest", F.lit(1 / block_rows)).groupBy("tile")
-    columns = "digest array<long>, vec_id long, links long, root long"
-    found = materialize(tiles.applyInArrow(lambda tile: _compare_tile(tile, threshold), columns), "links")
+    placed = supersede(distinct, _place(distinct, centres, reach * math.sqrt(2 - 2 * threshold) / 2), "cells")
+    found = _links(placed, threshold, block_rows)
 
     own = placed.selectExpr("digest", "vec_id", "copies - 1 AS links")
     totals = materialize(
@@ -167,5 +208,5 @@ def embedding_duplicates(
     counted = rows.select("vec_id", "digest").join(totals, "digest", "left")
     copies = counted.where("first_id IS NOT NULL").select("vec_id", "first_id")
     components = connected_components(found.select("vec_id", "root").union(copies))
-    release(distinct, placed, found)
+    release(placed, found)
     return with_components(counted.selectExpr("vec_id", "coalesce(links, 0) AS n_links"), "vec_id", components)

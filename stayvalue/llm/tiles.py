@@ -9,7 +9,29 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayvalue.distributed.groups import with_group_figures
+from stayvalue.distributed.groups import salted_join
+from stayvalue.sources.folders import materialize
+
+# Up to this many groups, their numbers of blocks are broadcast. Beyond it, they are joined with a salt.
+BROADCAST_GROUPS = 100_000
+
+
+def _with_block_counts(members: DataFrame, keys: list[str], member: str, share: Column) -> DataFrame:
+    """Add how many blocks of ``hosts`` and of ``guests`` its group has. Most have one of each, and are not listed."""
+
+    def blocks(counted: Column) -> Column:
+        return F.ceil(F.sum(F.when(counted, share).otherwise(0).cast("decimal(18, 9)"))).cast("long")
+
+    guest = F.col("guest")
+    sizes = members.groupBy(*keys).agg(
+        blocks(~guest).alias("hosts"), F.greatest(blocks(guest), F.lit(1)).alias("guests")
+    )
+    listed = materialize(sizes.where("hosts <> 1 OR guests <> 1"), "blocks")
+    if listed.count() <= BROADCAST_GROUPS:
+        sized = members.join(F.broadcast(listed), keys, "left")
+    else:
+        sized = salted_join(members, listed, keys, [member], "left")
+    return sized.fillna(1, ["hosts", "guests"])
 
 
 def assign_tiles(members: DataFrame, keys: list[str], member: str, share: Column) -> DataFrame:
@@ -19,14 +41,7 @@ def assign_tiles(members: DataFrame, keys: list[str], member: str, share: Column
     tile's block of hosts, and ``inner``, for the one tile in which that block is also compared with itself.
     So every pair that includes a host meets exactly once: left beside not left, or both left and inner.
     """
-    guest = F.col("guest")
-    sized = with_group_figures(
-        members,
-        keys,
-        [member],
-        F.ceil(F.sum(F.when(guest, 0).otherwise(share).cast("decimal(18, 9)"))).alias("hosts"),
-        F.greatest(F.ceil(F.sum(F.when(guest, share).cast("decimal(18, 9)"))), F.lit(1)).alias("guests"),
-    ).withColumns({name: F.col(name).cast("long") for name in ("hosts", "guests")})
+    sized = _with_block_counts(members, keys, member, share)
     copies = sized.where("hosts > 0").selectExpr(
         "*",
         f"IF(guest, hosts + pmod(hash({member}), guests), pmod(hash({member}), hosts)) AS block",

@@ -74,6 +74,21 @@ def test_a_cosine_of_exactly_the_threshold_links(spark):
     assert_same_rows(embedding_duplicates(frame(spark, SCHEMA, rows)), expected)
 
 
+def test_rounding_neither_loses_nor_adds_a_pair_at_the_edge_of_the_threshold(spark):
+    random, rows = np.random.default_rng(6), []
+    for pair in range(150):
+        first, across = random.normal(size=(2, 96))
+        # Beside one large component, the others are rounded the most coarsely.
+        first[0] *= 10 ** (pair % 3)
+        first /= np.linalg.norm(first)
+        across -= (across @ first) * first
+        cosine = 0.98 + (1e-9 if pair % 2 else -1e-9)
+        second = cosine * first + math.sqrt(1 - cosine**2) * across / np.linalg.norm(across)
+        rows += [(2 * pair, first.tolist(), pair), (2 * pair + 1, second.tolist(), pair)]
+    found = embedding_duplicates(frame(spark, SCHEMA, rows), label_col="label")
+    assert_same_rows(found.select("vec_id", "n_links"), [(number, label % 2) for number, _, label in rows])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 0)]])
 def test_nothing_to_compare(spark, rows):
     assert_same_rows(embedding_duplicates(frame(spark, SCHEMA, rows)), brute_force(rows))
