@@ -6,6 +6,8 @@
    near copies of any size with one comparison per member.
 4. Buckets that still hold several components are compared in full, in tiles, except within the largest
    component. So no candidate is dropped, however crowded its bucket.
+5. Pages of one template crowd a bucket without being near duplicates. Before such a bucket is compared, an
+   exact count of the shingles that its members share rules out the pairs that cannot reach the threshold.
 
 A comparison estimates similarities from the sketches, and reads only the texts that may be similar enough.
 """
@@ -20,17 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayvalue.distributed.components import connected_components
+from stayvalue.distributed.groups import with_group_figures
 from stayvalue.llm.batches import id_and_text, map_texts, named
 from stayvalue.llm.setsketch import REGISTER, estimate_jaccard, sketch_sets
 from stayvalue.llm.sieve import Sieve
 from stayvalue.llm.tiles import assign_tiles, smallest_reachable, with_components
 from stayvalue.llm.words import Words, run_fingerprints, scramble, sorted_distinct
-from stayvalue.sources.folders import materialize, release
+from stayvalue.sources.folders import materialize, release, supersede
 
 # A pair is verified unless its estimate is more than so many standard errors below the threshold.
 STANDARD_ERRORS = 5
 PAIRS_PER_ESTIMATE = 1 << 13
 CELLS_PER_PRODUCT = 1 << 21
+# Beyond so many blocks of hosts, the copies for a bucket's tiles are about as large as its members' shingles.
+CROWDED_BLOCKS = 8
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -90,6 +95,12 @@ class Similarity:
             "registers": list(map(bytes, sketch_sets(np.concatenate(sets), sizes, self.bands * self.band_size))),
         }
 
+    def shingles(self, batch: pa.RecordBatch) -> dict:
+        """Every shingle of every text, beside the text's component."""
+        sets = self._sets(Words(batch["text"], lower=True))
+        components = np.repeat(batch["component_id"].to_numpy(), list(map(len, sets)))
+        return {"component_id": components, "shingle": np.concatenate(sets)}
+
     def _earlier_bands(self, sketches: np.ndarray) -> np.ndarray:
         """The members' buckets in each band before the first that all of them share."""
         registers = scramble(sketches.ravel().astype(np.uint64))
@@ -179,6 +190,46 @@ def _unsettled_groups(members: DataFrame, components: DataFrame) -> DataFrame:
     return groups
 
 
+def _common_shares(crowd: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each ``doc_id`` of the crowd, an upper bound on the ``share`` of its set that other components there have."""
+    key = F.xxhash64("doc_id")
+    wanted = Sieve(crowd, key).passing(texts, key).dropDuplicates(["doc_id", "text_hash"]).join(crowd, "doc_id")
+    held = map_texts(wanted, similarity.shingles, "component_id long, shingle long").distinct()
+    holders = held.groupBy("shingle").agg(F.min("component_id").alias("component_id"), F.count("*").alias("holders"))
+    private = holders.where("holders = 1").selectExpr("component_id", "-1 AS common")
+    common = held.selectExpr("component_id", "1 AS common").union(private)
+    common = materialize(common.groupBy("component_id").agg(F.sum("common").alias("common")), "common")
+    sized = crowd.join(common, "component_id").join(distinct.select("doc_id", "n_shingles"), "doc_id")
+    return supersede(common, sized.groupBy("doc_id").agg(F.expr("max(common / n_shingles) AS share")), "shares")
+
+
+def _thinned(groups: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Supersede ``groups`` by ones that hold the same links in fewer pairs.
+
+    A text that shares less than the threshold ``t`` of its set has no link in a crowded bucket, and leaves it.
+    Texts that share less than ``2t / (1 + t)`` cannot link with each other, so they may be its guests.
+    """
+    sizes = groups.where("NOT guest").groupBy("group_id").count()
+    crowded = materialize(sizes.where(f"count > {CROWDED_BLOCKS * similarity.block_rows}").drop("count"), "crowded")
+    if crowded.isEmpty():
+        release(crowded)
+        return groups
+    members, threshold = groups.join(crowded, "group_id"), similarity.threshold
+    crowd = materialize(members.select("doc_id", "component_id").distinct(), "crowd")
+    shares = _common_shares(crowd, distinct, texts, similarity)
+    distant = F.col("share") < 2 * threshold / (1 + threshold) - 1e-9
+    staying = with_group_figures(
+        members.join(shares.where(F.col("share") >= threshold), "doc_id").withColumn("distant", distant),
+        ["group_id"],
+        ["doc_id"],
+        F.expr("count_if(distant) > count_if(guest) AS mostly_distant"),
+    ).withColumn("guest", F.expr("IF(mostly_distant, distant, guest)"))
+    others = groups.join(crowded, "group_id", "left_anti")
+    thinned = materialize(others.unionByName(staying.select(*groups.columns)), "groups")
+    release(groups, crowded, crowd, shares)
+    return thinned
+
+
 def _links(
     groups: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: Similarity, of_buckets: bool
 ) -> DataFrame:
@@ -231,7 +282,7 @@ def near_duplicate_groups(
     led = materialize(_leader_groups(members), "groups")
     early_links = _links(led, distinct, texts, similarity, of_buckets=False)
     settled = connected_components(early_links)
-    unsettled = _unsettled_groups(members, settled)
+    unsettled = _thinned(_unsettled_groups(members, settled), distinct, texts, similarity)
     late_links = _links(unsettled, distinct, texts, similarity, of_buckets=True)
     components = connected_components(copies.union(settled).union(late_links))
     release(distinct, members, led, early_links, settled, unsettled, late_links)

@@ -4,8 +4,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from stayvalue.llm import queries
+from stayvalue.llm import near_duplicates, queries
 from stayvalue.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from stayvalue.llm.setsketch import BASE, RATE, estimate_jaccard, sketch_sets
 from stayvalue.llm.words import scramble
@@ -70,6 +71,27 @@ def test_groups_equal_brute_force_with_crowded_buckets_chains_and_odd_rows(spark
     assert_same_rows(found, brute_force(rows, shingle))
 
 
+def test_pages_of_one_template_are_not_all_compared_and_lose_no_link(spark, rng, monkeypatch):
+    def pairs(groups):
+        sizes = groups.groupBy("group_id").agg(F.expr("count_if(NOT guest) * count(*) AS pairs"))
+        return sizes.agg(F.sum("pairs")).first()[0]
+
+    def counting(groups, *others):
+        counts.append(pairs(groups))
+        groups = thin(groups, *others)
+        counts.append(pairs(groups))
+        return groups
+
+    thin, counts, template = near_duplicates._thinned, [], prose(rng, 104)
+    monkeypatch.setattr(near_duplicates, "_thinned", counting)
+    # Of 100 common shingles, the pages with 3 words of their own reach exactly 0.8 with those that have 22.
+    pages = [template + prose(rng, own) for own in [*range(40, 13, -1)] * 20 + [3, 3]]
+    pages += [edited(rng, page, 1) for page in pages[:10]]
+    rows = with_odd_rows([" ".join(words) for words in pages])
+    assert_same_rows(near_duplicate_groups(documents(spark, rows), Similarity(block_rows=6)), brute_force(rows, 5))
+    assert counts[1] < counts[0] / 10
+
+
 def test_exactly_the_threshold_links_and_one_document_of_each_group_stays(spark):
     rows = [(1, "a b c d e f g h"), (2, "A b c d e f g h i"), (3, "p q r s t u v"), (4, "p q r s t u v w")]
     staying = [rows[0], rows[2], rows[3], (5, None), (6, None), (None, rows[0][1])]
