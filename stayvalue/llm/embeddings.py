@@ -2,7 +2,8 @@
 
 This follows Abbas et al., "SemDeDup" (2023), which misses pairs that a cell border separates. Here such
 pairs are found too. Of two linked vectors in different cells, one lies within half the linking distance
-of the border between them, and so is also sent to the other cell as a guest.
+of the border between them, and so is also sent to the other cell as a guest. Cells that are still crowded
+are divided in turn, so their number grows with the table.
 
 Vectors travel to their cells rounded to one byte per component, and meet there under a threshold that allows
 for the rounding. Only those that find a partner are then fetched in full and compared in double precision.
@@ -17,29 +18,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayvalue.distributed.components import connected_components
-from stayvalue.llm.batches import cut_bytes, lists_of, named, offsets_of, text_bytes
+from stayvalue.llm.batches import cut_bytes, named, offsets_of, text_bytes
+from stayvalue.llm.cells import (
+    CELL,
+    ROWS_PER_PRODUCT,
+    SAMPLED_PER_CENTRE,
+    Division,
+    divide_crowded,
+    marked_cells,
+    matrix,
+    nearby_cells,
+    spherical_kmeans,
+    unit,
+)
 from stayvalue.llm.sampling import bounded_sample
 from stayvalue.llm.tiles import assign_tiles, smallest_reachable, with_components
 from stayvalue.sources.folders import materialize, release, supersede
 
-# Vectors meet the centres so many at a time.
-ROWS_PER_PRODUCT = 512
-KMEANS_PASSES = 10
+# A cell is divided if it has more than so many times the hosts that it should.
+CROWDING = 8
 SCREENED = ["tile", "left", "inner", "digest"]
 
 
-def _matrix(vectors: pa.Array, width: int = 1) -> np.ndarray:
-    """Vectors as rows of doubles, padded with zeros and scaled by powers of two so that no square overflows."""
-    lengths = vectors.value_lengths().to_numpy()
-    rows = np.zeros((len(vectors), lengths.max(initial=width)))
-    rows[np.arange(rows.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-
-
-def _unit(rows: np.ndarray) -> np.ndarray:
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-
 def _rounded(rows: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Each padded row as a string of signed bytes of its own length, scaled to use their whole range."""
     steps = np.rint(rows * (127 / np.abs(rows).max(axis=1, keepdims=True))).astype(np.int8)
@@ -47,26 +47,14 @@ def _rounded(rows: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return cut_bytes(unpadded.tobytes(), offsets_of(lengths)).cast(pa.binary())
 
 
-def _spherical_kmeans(points: np.ndarray, cells: int) -> np.ndarray:
-    """Unit centres for unit ``points``, which come in random order."""
-    centres = points[:cells].copy()
-    chunks = np.array_split(points, math.ceil(len(points) / ROWS_PER_PRODUCT))
-    for _ in range(KMEANS_PASSES):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, np.concatenate([(chunk @ centres.T).argmax(axis=1) for chunk in chunks]), points)
-        moved = np.linalg.norm(sums, axis=1) > 0
-        centres[moved] = _unit(sums[moved])
-    return centres
-
-
 def _fit_centres(distinct: DataFrame, cell_rows: int, sample_rows: int, seed: int) -> np.ndarray:
     """Enough centres to cut the largest label into cells of ``cell_rows``, given ten sampled vectors for each."""
     total, largest = distinct.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
     sample = bounded_sample(distinct.select("digest", "vector"), total or 0, sample_rows, seed).toArrow()
     if not len(sample):
         return np.ones((1, 1))
-    cells = math.ceil(min(largest / cell_rows, len(sample) / 10))
-    return _spherical_kmeans(_unit(_matrix(sample["vector"].combine_chunks())), cells)
+    cells = math.ceil(min(largest / cell_rows, len(sample) / SAMPLED_PER_CENTRE))
+    return spherical_kmeans(unit(matrix(sample["vector"].combine_chunks())), cells)
 
 
 def _place(distinct: DataFrame, centres: np.ndarray, margin: float) -> DataFrame:
@@ -79,13 +67,9 @@ def _place(distinct: DataFrame, centres: np.ndarray, margin: float) -> DataFrame
         for vectors in batches:
             for start in range(0, len(vectors), ROWS_PER_PRODUCT):
                 part = vectors.slice(start, ROWS_PER_PRODUCT)
-                rows = _unit(_matrix(part, width))
-                closeness = rows[:, :width] @ centres.T
-                home = closeness.argmax(axis=1)
-                apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
-                near = closeness.max(axis=1, keepdims=True) - closeness <= margin * apart + 1e-7
-                cells = lists_of(np.nonzero(near)[1], offsets_of(near.sum(axis=1)))
-                rounded = _rounded(rows, part.value_lengths().to_numpy())
+                rows = unit(matrix(part, width))
+                home, near = nearby_cells(rows, centres, margin)
+                cells, rounded = marked_cells(near), _rounded(rows, part.value_lengths().to_numpy())
                 yield pa.StructArray.from_arrays([pa.array(home), cells, rounded], ["home", "cells", "rounded"])
 
     return distinct.withColumn("place", locate("vector")).select(*distinct.columns, "place.*")
@@ -115,7 +99,7 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """For each linked vector of a tile, its number of ``links`` there and the smallest id that they lead to."""
     tile = tile.sort_by("vec_id")
     ids, copies, home = (tile[name].to_numpy() for name in ("vec_id", "copies", "home"))
-    hosts, linked = _close_pairs(tile, _matrix(tile["vector"].combine_chunks()), threshold)
+    hosts, linked = _close_pairs(tile, matrix(tile["vector"].combine_chunks()), threshold)
 
     # Two vectors that are guests in each other's cell meet twice. They count in the cell of the lower number.
     cells = tile["cells"].combine_chunks().take(hosts)
@@ -131,16 +115,18 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"digest": tile["digest"], "vec_id": ids, "links": links, "root": roots}).filter(links > 0)
 
 
-def _links(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+def _links(placed: DataFrame, threshold: float, division: Division, block_rows: int) -> DataFrame:
     """What ``_compare_tile`` finds in the tiles of all cells."""
     members = placed.withColumn("cell", F.explode("cells")).selectExpr(
-        "label", "length(rounded) AS width", "cell", "digest", "rounded", "cell <> home AS guest"
+        "label", "length(rounded) AS width", "cell", "digest", "vector", "rounded", "cell <> home AS guest"
     )
-    tiles = assign_tiles(members, ["label", "width", "cell"], "digest", F.lit(1 / block_rows)).drop("guest")
+    members, scratch = divide_crowded(members, division)
+    tiles = assign_tiles(members.drop("vector"), CELL, "digest", F.lit(1 / block_rows)).drop("guest")
     plausible = materialize(
         tiles.groupBy("tile").applyInArrow(lambda tile: _screen_tile(tile, threshold), tiles.select(*SCREENED).schema),
         "plausible",
     )
+    release(*scratch)
     fetched = plausible.join(placed.select("digest", "vec_id", "copies", "home", "cells", "vector"), "digest")
     fetched = fetched.withColumn("cells", F.when(F.col("left"), F.col("cells"))).groupBy("tile")
     columns = "digest array<long>, vec_id long, links long, root long"
@@ -170,9 +156,10 @@ def embedding_duplicates(
     Returns for each row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest
     id that links lead to) and ``kept`` (that id is its own).
 
-    Centres are fitted on at most ``sample_rows`` vectors, and every vector is indexed. With ``reach`` 1 no link
-    is missed whatever the centres are, so ``cell_rows`` and ``block_rows`` only affect speed and memory. A
-    lower ``reach`` sends vectors to fewer neighbouring cells, and 0 compares within cells alone.
+    The first centres are fitted on at most ``sample_rows`` vectors, those that divide a crowded cell on about
+    1,280 of its own, and every vector is indexed. With ``reach`` 1 no link is missed whatever the centres are,
+    so ``cell_rows`` and ``block_rows`` only affect speed and memory. A lower ``reach`` sends vectors to fewer
+    neighbouring cells, and 0 compares within cells alone.
 
     A row links with nothing if its id, label or vector is null, or its vector is empty, zero or has a null or
     non-finite component. A row without an id has no component and is kept. Repeated rows link with each
@@ -194,8 +181,9 @@ def embedding_duplicates(
     )
 
     centres = _fit_centres(distinct, cell_rows, sample_rows, seed)
-    placed = supersede(distinct, _place(distinct, centres, reach * math.sqrt(2 - 2 * threshold) / 2), "cells")
-    found = _links(placed, threshold, block_rows)
+    distance = reach * math.sqrt(2 - 2 * threshold)
+    placed = supersede(distinct, _place(distinct, centres, distance / 2), "cells")
+    found = _links(placed, threshold, Division(distance, cell_rows, CROWDING * cell_rows, seed), block_rows)
 
     own = placed.selectExpr("digest", "vec_id", "copies - 1 AS links")
     totals = materialize(

@@ -49,6 +49,15 @@ def test_all_links_are_found_across_cells_and_blocks(spark):
     assert_same_rows(found, brute_force(rows))
 
 
+def test_all_links_are_counted_once_when_the_sample_leaves_cells_crowded(spark):
+    crowd = np.random.default_rng(4).normal([3, 1, 0, 0], 0.02, (120, 4))
+    rows = scattered(700, 4) + [(1_000 + number, vector.tolist(), 0) for number, vector in enumerate(crowd)]
+    rows += [(2_000 + number, vector, label) for number, vector, label in scattered(300, 3) + rows[:20]]
+    table = frame(spark, SCHEMA, rows).selectExpr("vec_id", "embedding", "string(label) AS label")
+    found = embedding_duplicates(table, label_col="label", cell_rows=8, block_rows=32, sample_rows=30)
+    assert_same_rows(found, brute_force(rows))
+
+
 def test_a_shorter_reach_and_a_small_sample_keep_most_links_and_add_none(spark):
     random = np.random.default_rng(5)
     vectors = np.repeat(random.normal(size=(300, 32)), 2, axis=0) + random.normal(0, 0.1, (600, 32))
