@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayvalue.distributed.partitions import sized_distinct
 from stayvalue.functions.money import USD_RATES, to_usd
 from stayvalue.functions.text import format_city, normalize_phone
 from stayvalue.operators.tables import blanks_to_null, drop_missing
-from stayvalue.schemas import HOTEL_NIGHT_KEY, LISTING_KEY, NIGHT_KEY, PLACE, RATES
+from stayvalue.schemas import FOUND_HOTEL, HOTEL_NIGHT_KEY, LISTING_KEY, NIGHT_KEY, PLACE, RATES
 
 # An award night can be cancelled, so points are valued against the cash rate that can be too.
 FLEXIBLE_RATE = "Flexible Rate"
@@ -30,7 +31,7 @@ def filter_rates(
 
 def dedupe_offers(rates: DataFrame) -> DataFrame:
     """The distinct rows in the twenty rate columns. An offer found by two searches stays twice."""
-    return rates.select(*RATES.names).distinct()
+    return sized_distinct(rates.select(*RATES.names), FOUND_HOTEL)
 
 
 def flexible_offers(

@@ -27,6 +27,8 @@ SERIES_KEY = ["search_code", *HOTEL_NIGHT_KEY]
 # A site is a building, whichever phone it gives.
 SITE_KEY = ["chain_code", "zip_code", "street"]
 REQUEST_KEY = ["search_code", "check_in"]
+# A hotel as one search code found it. Its offers repeat most of their text, so they compress well together.
+FOUND_HOTEL = ["search_code", "name", *SITE_KEY, "phone_number"]
 
 RATES = schema(
     search_code=TEXT,

@@ -2,9 +2,11 @@
 
 import logging
 import posixpath
+import random
 import tempfile
 import uuid
 from functools import cache
+from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -46,6 +48,13 @@ def size(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
+def input_size(rows: DataFrame, probes: int = 64) -> int:
+    """About how many bytes the files behind ``rows`` hold, judging by at most ``probes`` of them."""
+    paths = sorted(rows.inputFiles())
+    probed = random.Random(0).sample(paths, min(probes, len(paths)))
+    return sum(size(rows.sparkSession, unquote(path)) for path in probed) * len(paths) // max(len(probed), 1)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder unless it is there."""
     files, location = _locate(spark.sparkContext, path)

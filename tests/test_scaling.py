@@ -9,15 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayvalue import Valuation
-from stayvalue.distributed import groups, similarity
+from stayvalue.distributed import groups, partitions, similarity
 from stayvalue.models import linkage
+from stayvalue.operators.rates import dedupe_offers
+from stayvalue.schemas import RATES
 from stayvalue.sources.stored import KeyedTable, StoredTable
 from tests.compare import assert_same_rows
 from tests.rows import frame, hotel, rate, write_warehouse
 
 
-def records_read(spark, action):
-    """How many records the scans of ``action`` hand on, by Spark's own task metrics."""
+def stages_run(spark, action):
+    """Spark's own task metrics for each stage of ``action``."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     action()
@@ -25,7 +27,22 @@ def records_read(spark, action):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def records_read(spark, action):
+    """How many records the scans of ``action`` hand on."""
+    return sum(stage.inputRecords() for stage in stages_run(spark, action))
+
+
+def stored_offers(spark, path, start, end):
+    """Distinct made-up offers in one Parquet file, forty for each hotel."""
+    texts = ("name", "street", "zip_code", "city", "phone_number")
+    columns = {field.name: F.lit(rate()[field.name]).cast(field.dataType) for field in RATES}
+    columns |= {name: F.expr(f"md5('{name}' || (id DIV 40))") for name in texts}
+    columns |= {"check_in_date": F.expr("date_from_unix_date(int(id % 20))"), "total": F.expr("double(id % 40)")}
+    spark.range(start, end, 1, 1).withColumns(columns).drop("id").write.parquet(str(path))
+    return spark.read.parquet(str(path))
 
 
 def rows_returned(monkeypatch, module, name):
@@ -52,6 +69,32 @@ def test_the_copies_for_a_key_that_is_hot_on_both_sides_come_from_many_tasks(spa
     assert sum(sizes) == 2_000 * groups.SALTS and max(sizes) < 0.2 * sum(sizes)
 
 
+def test_offers_are_not_held_in_memory_by_the_task_that_reads_them(spark, tmp_path):
+    offers = stored_offers(spark, tmp_path / "offers", 0, 4_000)
+    expected = offers.collect()
+    stages = stages_run(spark, lambda: assert_same_rows(dedupe_offers(offers.union(offers)), expected))
+    assert [stage.peakExecutionMemory() for stage in stages if stage.inputRecords()] == [0]
+
+
+def test_more_offers_are_deduplicated_by_more_tasks_and_not_by_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "FILE_BYTES_PER_TASK", 6_000)
+    largest = []
+    for times in (1, 4):
+        count = times * 2_000 * spark.sparkContext.defaultParallelism
+        distinct = dedupe_offers(stored_offers(spark, tmp_path / f"{times}00% of a+b", 0, count))
+        sizes = [row["count"] for row in distinct.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == count
+        largest.append(max(sizes))
+    assert largest[1] < 2 * largest[0]
+
+
+def test_copies_of_one_offer_are_merged_before_they_are_shuffled(spark):
+    offer = frame(spark, RATES, [rate(name=None, check_in_date=None)])
+    copies, expected = offer.withColumn("copy", F.explode(F.expr("sequence(1, 100000)"))), offer.collect()
+    stages = stages_run(spark, lambda: assert_same_rows(dedupe_offers(copies), expected))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+
+
 @pytest.mark.parametrize("key", [["id"], ["id", "check_in_date"]])
 def test_a_load_of_one_key_reads_a_small_share_of_the_table(spark, output, key):
     def rows(start, end):
