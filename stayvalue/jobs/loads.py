@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from stayvalue.analysis.sketches import coverage_so_far, daily_sketches
 from stayvalue.distributed.groups import first_row
+from stayvalue.distributed.partitions import sized_partitions
 from stayvalue.operators.rates import cheapest_rate, search_region, with_listing
 from stayvalue.operators.tables import drop_missing
-from stayvalue.schemas import HOTEL_KEY, HOTEL_NIGHT_KEY, NIGHT_KEY, RATES, ROOM_RATES
+from stayvalue.schemas import FOUND_HOTEL, HOTEL_KEY, HOTEL_NIGHT_KEY, NIGHT_KEY, RATES, ROOM_RATES
 from stayvalue.sources.folders import materialize, release
 from stayvalue.sources.stored import KeyedTable, StoredTable
 from stayvalue.sources.warehouse import Warehouse
@@ -19,17 +20,20 @@ from stayvalue.valuation import Rules, Valuation
 def merge_rates(offers: DataFrame, output: str, load_id: str) -> DataFrame:
     """Append to ``stored_rates`` those of the distinct ``offers`` that it lacks, and return the table.
 
-    Stored rows are never rewritten. Each carries the ``load_id`` that brought it.
+    Stored rows are never rewritten. Each carries the ``load_id`` that brought it. A hotel's offers stay
+    together in every shuffle and file, where they take a fraction of the room of scattered ones.
     """
-    table = StoredTable(offers.sparkSession, f"{output}/stored_rates", RATES.names)
-    new = offers.select(*RATES.names)
+    table = StoredTable(offers.sparkSession, f"{output}/stored_rates", RATES.names, group=FOUND_HOTEL)
+    hotel = F.xxhash64(*FOUND_HOTEL)
+    new = load = offers.select(*RATES.names)
     if table.current():
-        new = materialize(new, "load")
-        # Structs compare with nulls equal, and the hash in front lets the join sort by a single number.
-        identity = {"_hash": F.xxhash64(*RATES.names), "_offer": F.struct(*RATES.names)}
-        stored = table.read(near=new).withColumns(identity)
-        new = new.withColumns(identity).select(*identity).join(stored, list(identity), "left_anti").select("_offer.*")
-    table.append(new.withColumn("load_id", F.lit(load_id)))
+        load = materialize(load.sortWithinPartitions(hotel), "load")
+        stored = table.read(near=load).selectExpr(*RATES.names, "true AS _stored")
+        both = sized_partitions(stored.unionByName(load.withColumn("_stored", F.lit(False))), FOUND_HOTEL)
+        new = both.groupBy(*RATES.names).agg(F.max("_stored").alias("_stored")).where("NOT _stored").drop("_stored")
+    # Behind a generator, the sort is not dropped as needless before the shuffle that it makes smaller.
+    table.append(new.sortWithinPartitions(hotel).withColumn("load_id", F.explode(F.lit([load_id]))))
+    release(load)
     return table.read()
 
 

@@ -78,17 +78,22 @@ class StoredTable(Output):
     """A Parquet table that is appended to.
 
     With a ``key``, every commit is partitioned and sorted by the key's check-in date, if it has one, and by a
-    hash bucket of the key. A load then reads only the Parquet pages of its own dates and buckets.
+    hash bucket of the key. A load then reads only the Parquet pages of its own dates and buckets. With a
+    ``group``, it is partitioned by those columns instead and sorted as before. Rows that repeat long texts then
+    share a file, whose dictionaries hold each text once.
 
     Once there are ``max_commits`` commits, the newest are merged with those of about their size. So a large old
     commit is rewritten only when the loads since have grown to rival it. What ``read`` returns stays valid
     until the second merge after it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), max_commits: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), max_commits: int = 16, group: Sequence[str] = ()
+    ):
         super().__init__(spark, path)
         self.key = list(key)
         self.max_commits = max_commits
+        self.group = list(group)
 
     def _layout(self) -> dict[str, Column]:
         dates = [name for name in self.key if name.startswith("check_in")]
@@ -97,7 +102,7 @@ class StoredTable(Output):
 
     def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> str:
         layout = self._layout()
-        rows = rows.withColumns(layout).hint("rebalance", *list(layout)[:1])
+        rows = rows.withColumns(layout).hint("rebalance", *(self.group or list(layout)[:1]))
         writer = (rows.sortWithinPartitions(*layout) if layout else rows).write
         return self.commit(writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE).parquet, kind, label)
 

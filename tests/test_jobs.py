@@ -117,6 +117,16 @@ def test_a_merge_can_be_stopped_and_repeated(messy, output):
     assert_matches_sql(merged.drop("load_id"), messy.folder, loads_sql.MERGED_RATES)
 
 
+def test_a_merge_finds_the_offers_of_a_table_that_was_partitioned_by_date(spark, output):
+    held = [rate(), rate(name=None, check_in_date=None), dict.fromkeys(RATES.names)]
+    added = [rate(total=100.01), rate(name="alpha"), rate(name="", check_in_date=None)]
+    table = StoredTable(spark, f"{output}/stored_rates", RATES.names)
+    table.append(frame(spark, RATES, held).withColumn("load_id", F.lit("march")))
+    merged = loads.merge_rates(frame(spark, RATES, held + added), output, "april")
+    for load_id, rows in (("march", held), ("april", added)):
+        assert_same_rows(merged.where(F.col("load_id") == load_id).drop("load_id"), frame(spark, RATES, rows))
+
+
 def test_late_and_replayed_files_never_overwrite_a_newer_export(messy, output):
     files = messy.catalog_files
     for arrived in (files.where("file_id >= 3"), files.where("file_id < 3")):

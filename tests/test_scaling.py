@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stayvalue import Valuation
 from stayvalue.distributed import groups, partitions, similarity
+from stayvalue.jobs import loads
 from stayvalue.models import linkage
 from stayvalue.operators.rates import dedupe_offers
 from stayvalue.schemas import RATES
@@ -95,6 +96,21 @@ def test_copies_of_one_offer_are_merged_before_they_are_shuffled(spark):
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
 
 
+def test_a_merge_does_not_shuffle_the_texts_of_a_hotel_once_for_each_offer(spark, tmp_path, output):
+    # As with large tables, nothing is broadcast and a commit has several files.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    first = stored_offers(spark, tmp_path / "first", 0, 20_000)
+    second = stored_offers(spark, tmp_path / "second", 18_000, 38_000)
+    stages = stages_run(spark, lambda: [loads.merge_rates(first, output, "a"), loads.merge_rates(second, output, "b")])
+    merged = StoredTable(spark, f"{output}/stored_rates").read()
+    assert_same_rows(merged.groupBy("load_id").count(), [("a", 20_000), ("b", 18_000)])
+    assert sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages) < 150 * 40_000
+    files = merged.select("load_id", "name", F.input_file_name()).distinct()
+    assert files.groupBy("load_id", "name").count().where("count > 1").isEmpty()
+
+
 @pytest.mark.parametrize("key", [["id"], ["id", "check_in_date"]])
 def test_a_load_of_one_key_reads_a_small_share_of_the_table(spark, output, key):
     def rows(start, end):
