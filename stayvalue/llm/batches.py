@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stayvalue.session import limit_transfers
+
 BATCH_BYTES = 2 << 20
 # Charged to every row on top of its text, so that a batch of tiny texts stays small too.
 ROW_BYTES = 512
-TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def named(name: str) -> Column:
@@ -41,15 +42,9 @@ def balanced_slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> list[sli
     return [slice(*run) for run in pairwise(np.unique(np.searchsorted(ends, goals, side="right")).tolist())]
 
 
-def _limit_transfers(spark: SparkSession) -> None:
-    """Spark buffers each batch for Python outside its heap, 64 MB by default. A session's own limit is kept."""
-    if spark.conf.get(TRANSFER_SETTING, None) is None:
-        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
-
-
 def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping], schema: str) -> DataFrame:
     """Apply ``function`` to batches of rows that have a ``text``. It returns the columns of ``schema`` by name."""
-    _limit_transfers(rows.sparkSession)
+    limit_transfers(rows.sparkSession)
     shape = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +59,7 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping], sc
 
 def text_function(text: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that ``function`` computes from batches of texts, one value for each."""
-    _limit_transfers(SparkSession.active())
+    limit_transfers(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayvalue.functions.parsing import non_empty
+from stayvalue.session import limit_transfers
 
 DECLARED_ENCODING = rb"""<\?xml[^>]*encoding\s*=\s*["']([\w.-]+)"""
 
@@ -44,7 +45,9 @@ def _placemarks(kml: Column, raw_bytes: bool) -> Column:
     @F.arrow_udf("ARRAY<STRUCT<name: STRING, values: ARRAY<STRING>>>")
     def read_all(documents: pa.Array) -> pa.Array:
         shape = pa.list_(pa.struct({"name": pa.string(), "values": pa.list_(pa.string())}))
-        return pa.array([read(document.as_py() or b"") for document in documents], shape)
+        # As Python objects placemarks take several times the room, so only one document's are held that way.
+        parsed = [pa.array([read(document.as_py() or b"")], shape) for document in documents]
+        return pa.chunked_array(parsed, shape).combine_chunks()
 
     return read_all(kml.cast("binary"))
 
@@ -65,8 +68,9 @@ def scan_placemarks(files: DataFrame) -> DataFrame:
     """One row per placemark at any depth, with its ``position`` from 1, ``name`` and ``values``.
 
     A file that yields none still gives a row, with position 0. If the reason is that it is not
-    well-formed, ``broken_kml`` holds its text.
+    well-formed, ``broken_kml`` holds its text. Python gets a few megabytes of whole files at a time.
     """
+    limit_transfers(files.sparkSession)
     placemarks = _placemarks(F.col("kml"), raw_bytes=dict(files.dtypes)["kml"] == "binary")
     broken = "IF(placemarks IS NULL, make_valid_utf8(string(kml)), NULL) AS broken_kml"
     parsed = files.withColumn("placemarks", placemarks).selectExpr("file_id", "exported_at", "placemarks", broken)

@@ -5,6 +5,7 @@ import string
 import uuid
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,10 +14,14 @@ from stayvalue.distributed import groups, partitions, similarity
 from stayvalue.jobs import loads
 from stayvalue.models import linkage
 from stayvalue.operators.rates import dedupe_offers
+from stayvalue.plans import valuation_sql
+from stayvalue.plans.registry import QUERIES
 from stayvalue.schemas import RATES
+from stayvalue.sources import warehouse
 from stayvalue.sources.stored import KeyedTable, StoredTable
-from tests.compare import assert_same_rows
-from tests.rows import frame, hotel, rate, write_warehouse
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.messy import messy_tables
+from tests.rows import frame, hotel, kml_file, placemark, rate, write_warehouse
 
 
 def stages_run(spark, action):
@@ -172,3 +177,33 @@ def test_names_of_one_brand_without_any_match_are_mostly_never_compared(spark, m
     queries = frame(spark, "block int, query string", sides[0])
     assert similarity.closest_texts(queries, frame(spark, "block int, target string", sides[1]), ["block"], 5).isEmpty()
     assert sum(pairs) < 0.03 * 500 * 500
+
+
+@pytest.mark.parametrize(
+    ("name", "sql"),
+    [
+        pytest.param("raw_inputs_to_report", valuation_sql.REPORT_FROM_RAW_INPUTS, id="report"),
+    ],
+)
+def test_a_task_hands_its_exports_to_python_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch, name, sql):
+    received, arrow_udf = tmp_path / "batch_sizes", F.arrow_udf
+
+    def recording_udf(result_type):
+        def decorate(function):
+            def record(documents: pa.Array) -> pa.Array:
+                with received.open("a") as sizes:
+                    print(documents.nbytes, file=sizes)
+                return function(documents)
+
+            return arrow_udf(result_type)(record)
+
+        return decorate
+
+    monkeypatch.setattr(F, "arrow_udf", recording_udf)
+    monkeypatch.setattr(warehouse, "spread", lambda documents: documents.coalesce(1))
+    tables, wordy = messy_tables(), placemark(hotel(description="x" * 250_000))
+    tables["catalog_files"] += [kml_file(1_000 + number, wordy) for number in range(48)]
+    folder = write_warehouse(spark, tmp_path / "tables", **tables).folder
+    assert_matches_sql(QUERIES[name](spark.newSession(), folder), folder, sql)
+    sizes = [int(size) for size in received.read_text().split()]
+    assert sum(sizes) > 12_000_000 and max(sizes) < 5_000_000
