@@ -14,7 +14,7 @@ from stayvalue.distributed import groups, partitions, similarity
 from stayvalue.jobs import loads
 from stayvalue.models import linkage
 from stayvalue.operators.rates import dedupe_offers
-from stayvalue.plans import rankings_sql, valuation_sql
+from stayvalue.plans import catalog_sql, rankings_sql, valuation_sql
 from stayvalue.plans.registry import QUERIES
 from stayvalue.schemas import RATES
 from stayvalue.sources import warehouse
@@ -184,6 +184,7 @@ def test_names_of_one_brand_without_any_match_are_mostly_never_compared(spark, m
     [
         pytest.param("raw_inputs_to_report", valuation_sql.REPORT_FROM_RAW_INPUTS, id="report"),
         pytest.param("category_change_impact", rankings_sql.CATEGORY_MOVES, id="category_moves"),
+        pytest.param("catalog_changes", catalog_sql.CATALOG_CHANGES, id="catalog_changes"),
     ],
 )
 def test_a_task_hands_its_exports_to_python_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch, name, sql):
