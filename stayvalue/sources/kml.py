@@ -1,9 +1,13 @@
 """KML catalogue exports: reading the files and finding their placemarks."""
 
+import io
 import re
+from collections.abc import Iterator
 from datetime import datetime
+from itertools import accumulate, batched, pairwise
 from xml.etree import ElementTree
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +16,8 @@ from stayvalue.functions.parsing import non_empty
 from stayvalue.session import limit_transfers
 
 DECLARED_ENCODING = rb"""<\?xml[^>]*encoding\s*=\s*["']([\w.-]+)"""
+# As Python objects a document takes some ten times its size, so only this much of it is held that way.
+PIECE_SIZE, PLACEMARKS_AT_ONCE = 64 << 10, 256
 
 
 def _placemarks(kml: Column, raw_bytes: bool) -> Column:
@@ -20,34 +26,63 @@ def _placemarks(kml: Column, raw_bytes: bool) -> Column:
     Spark's XML reader will not do: it cannot match names regardless of prefix, number the
     placemarks of a file, or reject a cut-off file as a whole.
     """
-
-    def parse(document: bytes) -> ElementTree.Element:
-        if not raw_bytes:
-            # Text from a table has been decoded already, whatever its declaration still says.
-            return ElementTree.fromstring(document, ElementTree.XMLParser(encoding="utf-8"))
-        declared = re.match(DECLARED_ENCODING, document)
-        return ElementTree.fromstring(document.decode(declared[1].decode()) if declared else document)
-
-    def read(document: bytes) -> list[dict] | None:
-        holder = ElementTree.Element("holder")
-        try:
-            holder.append(parse(document))
-        except (ElementTree.ParseError, LookupError, ValueError):
-            return None
-        return [
+    shape = pa.struct({"name": pa.string(), "values": pa.list_(pa.string())})
+
+    def uncopied(documents: pa.Array) -> list[pa.Buffer]:
+        # Taking a value out of the array would copy it, even as a buffer.
+        documents = documents.fill_null(b"").cast(pa.large_binary())
+        _, offsets, data = documents.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(documents) + 1, 8 * documents.offset)
+        return [data[start:end] for start, end in pairwise(bounds.tolist())]
+
+    def pieces(document: pa.Buffer) -> Iterator[bytes | str]:
+        source = pa.BufferReader(document)
+        if raw_bytes and (declared := re.match(DECLARED_ENCODING, document)):
+            source = io.TextIOWrapper(source, declared[1].decode(), newline="")
+        while piece := source.read(PIECE_SIZE):
+            yield piece
+
+    def detach_finished(element: ElementTree.Element) -> ElementTree.Element:
+        # Only a last child can still be open. A placemark leaves the tree whole or not at all.
+        finished = ElementTree.Element("holder")
+        while len(element) and element.tag.rpartition("}")[2] != "Placemark":
+            finished.extend(element[:-1])
+            del element[:-1]
+            element = element[0]
+        return finished
+
+    def parse(document: pa.Buffer) -> Iterator[ElementTree.Element]:
+        builder = ElementTree.TreeBuilder()
+        holder = builder.start("holder", {})
+        # Text from a table has been decoded already, whatever its declaration still says.
+        parser = ElementTree.XMLParser(target=builder, encoding=None if raw_bytes else "utf-8")
+        for piece in pieces(document):
+            parser.feed(piece)
+            yield detach_finished(holder)
+        parser.close()
+        yield holder
+
+    def read(document: pa.Buffer) -> list[pa.Array] | None:
+        placemarks = (
             {
                 "name": placemark.findtext("{*}name") or None,
                 "values": [value.text or None for value in placemark.iterfind("{*}ExtendedData/{*}Data/{*}value")],
             }
+            for holder in parse(document)
             for placemark in holder.iterfind(".//{*}Placemark")
-        ]
+        )
+        try:
+            return [pa.array(some, shape) for some in batched(placemarks, PLACEMARKS_AT_ONCE)]
+        except (ElementTree.ParseError, LookupError, ValueError):
+            return None
 
     @F.arrow_udf("ARRAY<STRUCT<name: STRING, values: ARRAY<STRING>>>")
     def read_all(documents: pa.Array) -> pa.Array:
-        shape = pa.list_(pa.struct({"name": pa.string(), "values": pa.list_(pa.string())}))
-        # As Python objects placemarks take several times the room, so only one document's are held that way.
-        parsed = [pa.array([read(document.as_py() or b"")], shape) for document in documents]
-        return pa.chunked_array(parsed, shape).combine_chunks()
+        parsed = [read(document) for document in uncopied(documents)]
+        offsets = [0, *accumulate(sum(map(len, parts or [])) for parts in parsed)]
+        placemarks = pa.chunked_array([part for parts in parsed for part in parts or []], shape).combine_chunks()
+        broken = pa.array([parts is None for parts in parsed], pa.bool_())
+        return pa.ListArray.from_arrays(offsets, placemarks, mask=broken)
 
     return read_all(kml.cast("binary"))
 

@@ -168,3 +168,27 @@ def test_a_kml_file_is_read_in_the_encoding_that_it_declares(spark, tmp_path):
     (tmp_path / "undeclared.kml").write_text("<kml>é</kml>", encoding="ISO-8859-1")
     found = scan_placemarks(scan_kml_files(spark, tmp_path)).select("name", "broken_kml")
     assert_same_rows(found, [*((name, None) for name in names.values()), (None, "<kml>\ufffd</kml>")])
+
+
+@pytest.mark.parametrize("piece_size", [1, 7, 100])
+def test_placemarks_do_not_depend_on_where_a_file_is_cut_into_pieces(spark, tmp_path, monkeypatch, piece_size):
+    monkeypatch.setattr("stayvalue.sources.kml.PIECE_SIZE", piece_size)
+    monkeypatch.setattr("stayvalue.sources.kml.PLACEMARKS_AT_ONCE", 3)
+    text = """<k:kml xmlns:k="urn:maps"><Folder><Folder><Placemark><name>湖畔<!-- x -->館</name></Placemark></Folder>
+        <k:Placemark><name>Outer</name><Placemark><name>Inner</name></Placemark><ExtendedData><Data>
+        <value>a&amp;\nb</value></Data><Data><value><![CDATA[<湖>]]></value></Data></ExtendedData><Point/>
+        </k:Placemark></Folder><NoPlacemark><Placemark/>
+        <Placemark><name>Last</name></Placemark></NoPlacemark></k:kml>"""
+    found = [("湖畔館", []), ("Outer", ["a&\nb", "<湖>"]), ("Inner", []), (None, []), ("Last", [])]
+    expected = [(position, *fields, None) for position, fields in enumerate(found, start=1)]
+    columns = ["position", "name", "values", "broken_kml"]
+
+    documents = [text, text[:-1], None, text]
+    files = frame(spark, CATALOG_FILES, [kml_file(number) | {"kml": kml} for number, kml in enumerate(documents)])
+    unread = [(0, None, None, text[:-1]), (0, None, None, None)]
+    assert_same_rows(scan_placemarks(files.coalesce(1)).select(*columns), expected * 2 + unread)
+
+    for encoding in ("UTF-8", "UTF-16", "Shift_JIS"):
+        declared = f'<?xml version="1.0" encoding="{encoding}"?>{text}'
+        (tmp_path / f"{encoding}.kml").write_text(declared, encoding=encoding, newline="\r\n")
+    assert_same_rows(scan_placemarks(scan_kml_files(spark, tmp_path)).select(*columns), expected * 3)

@@ -2,6 +2,7 @@
 
 import random
 import string
+import tracemalloc
 import uuid
 from pathlib import Path
 
@@ -209,3 +210,37 @@ def test_a_task_hands_its_exports_to_python_a_few_megabytes_at_a_time(spark, tmp
     assert_matches_sql(QUERIES[name](spark.newSession(), folder), folder, sql)
     sizes = [int(size) for size in received.read_text().split()]
     assert sum(sizes) > 12_000_000 and max(sizes) < 5_000_000
+
+
+@pytest.mark.parametrize(
+    ("name", "sql"),
+    [
+        pytest.param("category_change_impact", rankings_sql.CATEGORY_MOVES, id="category_moves"),
+    ],
+)
+def test_a_large_export_is_never_held_whole_as_python_objects(spark, tmp_path, monkeypatch, name, sql):
+    measured, arrow_udf = tmp_path / "peaks", F.arrow_udf
+
+    def measuring_udf(result_type):
+        def decorate(function):
+            def measure(documents: pa.Array) -> pa.Array:
+                # The first call imports modules, which must not count.
+                function(documents[:0])
+                tracemalloc.start()
+                placemarks = function(documents)
+                with measured.open("a") as peaks:
+                    print(tracemalloc.get_traced_memory()[1], file=peaks)
+                tracemalloc.stop()
+                return placemarks
+
+            return arrow_udf(result_type)(measure)
+
+        return decorate
+
+    monkeypatch.setattr(F, "arrow_udf", measuring_udf)
+    tables = messy_tables()
+    export = kml_file(1_000, *(placemark(hotel(hotel_id=f"NEW{number}")) for number in range(8_000)))
+    tables["catalog_files"].append(export)
+    folder = write_warehouse(spark, tmp_path / "tables", **tables).folder
+    assert_matches_sql(QUERIES[name](spark, folder), folder, sql)
+    assert max(map(int, measured.read_text().split())) < len(export["kml"]) / 2
