@@ -1,5 +1,7 @@
 """Spark session set-up, and running independent Spark actions side by side."""
 
+import logging
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -7,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -38,6 +42,20 @@ def limit_transfers(spark: SparkSession) -> None:
         spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
 
 
+def _byte_count(size: str) -> int:
+    """The bytes in a Spark setting such as ``512k`` or ``64MB``."""
+    number, unit = re.match(r"\s*(\d+)([kmg]?)", size.lower()).groups()
+    return int(number) << {"": 0, "k": 10, "m": 20, "g": 30}[unit]
+
+
+def enforce_transfer_limit(spark: SparkSession) -> None:
+    """Like ``limit_transfers``, but a session's own limit is kept only if it is no larger."""
+    limit_transfers(spark)
+    if _byte_count(own := spark.conf.get(TRANSFER_SETTING)) > TRANSFER_BYTES:
+        log.warning("lowering %s from %s to %d to bound Python's memory", TRANSFER_SETTING, own, TRANSFER_BYTES)
+        spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run actions that do not depend on each other at once, and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

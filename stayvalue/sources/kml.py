@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayvalue.functions.parsing import non_empty
-from stayvalue.session import limit_transfers
+from stayvalue.session import enforce_transfer_limit
 
 DECLARED_ENCODING = rb"""<\?xml[^>]*encoding\s*=\s*["']([\w.-]+)"""
 # As Python objects a document takes some ten times its size, so only this much of it is held that way.
@@ -105,7 +105,7 @@ def scan_placemarks(files: DataFrame) -> DataFrame:
     A file that yields none still gives a row, with position 0. If the reason is that it is not
     well-formed, ``broken_kml`` holds its text. Python gets a few megabytes of whole files at a time.
     """
-    limit_transfers(files.sparkSession)
+    enforce_transfer_limit(files.sparkSession)
     placemarks = _placemarks(F.col("kml"), raw_bytes=dict(files.dtypes)["kml"] == "binary")
     broken = "IF(placemarks IS NULL, make_valid_utf8(string(kml)), NULL) AS broken_kml"
     parsed = files.withColumn("placemarks", placemarks).selectExpr("file_id", "exported_at", "placemarks", broken)

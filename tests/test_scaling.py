@@ -18,7 +18,7 @@ from stayvalue.operators.rates import dedupe_offers
 from stayvalue.plans import catalog_sql, rankings_sql, valuation_sql
 from stayvalue.plans.registry import QUERIES
 from stayvalue.schemas import RATES
-from stayvalue.sources import warehouse
+from stayvalue.sources import kml, warehouse
 from stayvalue.sources.stored import KeyedTable, StoredTable
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.messy import messy_tables
@@ -212,6 +212,30 @@ def test_a_task_hands_its_exports_to_python_a_few_megabytes_at_a_time(spark, tmp
     assert sum(sizes) > 12_000_000 and max(sizes) < 5_000_000
 
 
+@pytest.mark.parametrize(
+    ("own_limit", "largest"), [("1g", 5_000_000), ("64MB", 5_000_000), ("8000000", 5_000_000), ("512k", 1_000_000)]
+)
+def test_a_session_can_make_batches_of_exports_smaller_but_not_larger(spark, tmp_path, monkeypatch, own_limit, largest):
+    received, read_placemarks = tmp_path / "batch_sizes", kml._placemarks
+
+    @F.arrow_udf("binary")
+    def record(documents: pa.Array) -> pa.Array:
+        with received.open("a") as sizes:
+            print(documents.nbytes, file=sizes)
+        return documents
+
+    monkeypatch.setattr(kml, "_placemarks", lambda text, **how: read_placemarks(record(text.cast("binary")), **how))
+    monkeypatch.setattr(warehouse, "spread", lambda documents: documents.coalesce(1))
+    tables, wordy = messy_tables(), placemark(hotel(description="x" * 250_000))
+    tables["catalog_files"] += [kml_file(1_000 + number, wordy) for number in range(48)]
+    folder = write_warehouse(spark, tmp_path / "tables", **tables).folder
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_limit)
+    assert_matches_sql(QUERIES["catalog_changes"](session, folder), folder, catalog_sql.CATALOG_CHANGES)
+    sizes = [int(size) for size in received.read_text().split()]
+    assert sum(sizes) > 12_000_000 and max(sizes) < largest
+
+
 @pytest.mark.parametrize(
     ("name", "sql"),
     [
